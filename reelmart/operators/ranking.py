@@ -78,3 +78,8 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= size)
+
+
+def most_frequent(count: str, *columns: str) -> Column:
+    """An aggregate: the struct of `columns` with the highest `count`; ties go to the smallest."""
+    return F.min(F.struct((-F.col(count)).alias("_rarity"), *columns))
