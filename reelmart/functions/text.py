@@ -33,6 +33,12 @@ def words(text: Column) -> Column:
     return F.array_remove(_pieces(text), "")
 
 
+def bare_words(text: Column) -> Column:
+    """The words without markup and punctuation, as models want them; null text has none."""
+    prose = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"</?[a-z]++\s*+/?>", " ")
+    return F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}\d]++(?:'\p{L}++)?"), 0)
+
+
 def without(token_list: Column, stop_words: Collection[str]) -> Column:
     """`token_list` less the given lower-case words, keeping order and repeats."""
     listed = sorted(stop_words)

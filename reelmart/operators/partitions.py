@@ -12,3 +12,14 @@ def spread(scan: DataFrame) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows that are about to multiply.
+
+    Adaptive execution sizes partitions by what goes in and would merge these; a stated number of
+    partitions prevents that.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
