@@ -9,6 +9,7 @@ The Arrow functions are local closures over the standard library, so executors n
 this package installed.
 """
 
+import re
 from collections import Counter
 from xml.etree import ElementTree
 
@@ -30,13 +31,13 @@ FIELD_COLUMNS = {
     "phoneNumber": "phone_number",
 }
 
-_NOT_LITERAL = r"<>&\x00-\x1f\ufffe\uffff"
-_GAP = r"[ \t\r\n]*+"
+# Characters that stand for themselves in XML text. Java tests a list faster than many ranges.
+_LITERAL = "".join(character for character in map(chr, range(32, 127)) if character not in "<>&")
+_TEXT = rf"[{re.escape(_LITERAL)}\xa0-\ud7ff]*+"
 _USUAL_LAYOUT = (
-    r'\A(?:<\?xml version="1\.0" encoding="UTF-8"\?>)?+'
-    + rf"{_GAP}<([A-Za-z_]\w*+)>{_GAP}<log>{_GAP}"
-    + "".join(f"(?:<{tag}>([^{_NOT_LITERAL}]*+)</{tag}>{_GAP})?" for tag in FIELD_COLUMNS)
-    + rf"</log>{_GAP}</\1>{_GAP}\z"
+    r'\A(?:<\?xml version="1\.0" encoding="UTF-8"\?>)?+<([a-z]++)><log>'
+    + "".join(f"(?:<{tag}>({_TEXT})</{tag}>)?" for tag in FIELD_COLUMNS)
+    + r"</log></\1>\z"
 )
 
 
@@ -74,25 +75,19 @@ def with_log_fields(logs: DataFrame) -> DataFrame:
     whatever the root is called. It is null if that element is absent or empty, or if the
     document is unreadable.
     """
-    document, usual, parts = F.col("log"), F.col("_usual"), F.col("_parts")
-    unusual = usual[0] == ""
-    either = F.when(unusual, _parse_any_layout(F.when(unusual, document))).otherwise(usual)
-    fields = {
-        column: F.expr(f"nullif(_parts[{position}], '')")
-        for position, column in enumerate(FIELD_COLUMNS.values(), start=1)
-    }
+    document, unusual = F.col("log"), F.expr("_usual[0] = ''")
+    parsed = _parse_any_layout(F.when(unusual, document))
+    parts = F.when(unusual, parsed).otherwise(F.col("_usual"))
+    fields = [
+        f"nullif(_parts[{place}], '') AS {column}"
+        for place, column in enumerate(FIELD_COLUMNS.values(), start=1)
+    ]
     # The one-row generator keeps later filters from being pushed down as further parses.
     return (
         logs.withColumn("_usual", _match_usual_layout(document))
-        .withColumn("_parts", F.explode(F.array(either)))
-        .withColumns(
-            {
-                "well_formed": parts.isNotNull(),
-                "log_date": parse_log_date(fields["date_text"]),
-                **fields,
-            }
-        )
-        .drop("_usual", "_parts")
+        .withColumn("_parts", F.explode(F.array(parts)))
+        .selectExpr("* EXCEPT (_usual, _parts)", "_parts IS NOT NULL AS well_formed", *fields)
+        .withColumn("log_date", parse_log_date(F.col("date_text")))
     )
 
 
@@ -102,8 +97,9 @@ def skeleton(document: Column) -> Column:
     Elements, emptiness and well-formedness are unchanged, so questions about structure can be
     answered from the few distinct skeletons instead of from every document.
     """
-    plain_text = rf"""(?:[^{_NOT_LITERAL}"'%-]++|-(?!-))++"""
-    return F.regexp_replace(document, f">{plain_text}</", ">x</")
+    # Quotes, dashes and percent signs could end an attribute, a comment or a declaration.
+    plain = re.escape("".join(character for character in _LITERAL if character not in "\"'%-"))
+    return F.regexp_replace(document, rf">(?:[{plain}\xa0-\ud7ff]++|-(?!-))++</", ">x</")
 
 
 def element_paths(document: Column) -> Column:

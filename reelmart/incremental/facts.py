@@ -79,4 +79,4 @@ class IncrementalFacts:
     def _weigh(self, review_counts: DataFrame, purchases: list[str]) -> DataFrame:
         totals = self._customers.read(purchases).groupBy("cid")
         summed = totals.agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
-        return facts.review_weights(review_counts, summed, HotKeys(review_counts, "cid"))
+        return facts.review_weights(review_counts, summed, HotKeys.of(review_counts, "cid"))

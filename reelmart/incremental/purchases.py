@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.dates import wall_clock
-from reelmart.operators.joins import same_values
 from reelmart.plans.cleaning import type_purchases
 from reelmart.sources.scratch import materialize
 from reelmart.sources.store import Store
@@ -13,6 +12,8 @@ from reelmart.sources.store import Store
 LINE = schemas.TYPED_PURCHASES.names
 STORED_LINES = schemas.struct(schemas.TYPED_PURCHASES, landed_at=schemas.TIMESTAMP)
 
+_DIGEST = ["digest_high", "digest_low"]
+
 
 class PurchaseLines:
     """Stores each line as it first landed.
@@ -32,20 +33,21 @@ class PurchaseLines:
         """
         if label in self.table.labels():
             return
-        lines = type_purchases(delivery)
+        lines = _with_digest(type_purchases(delivery))
         # Resends are few. Once written, their size is known, and if they can be broadcast the
-        # delivery is filtered without a second shuffle.
+        # lines themselves are never shuffled.
         resent = materialize(self._resent_lines(lines))
-        is_late_copy = resent["is_stored"] | (lines["landed_at"] > resent["first_landed_at"])
-        fresh = lines.join(resent, [*same_values(lines, resent, LINE), is_late_copy], "left_anti")
+        fresh = lines.join(resent, _DIGEST, "left").where(
+            "is_stored IS NULL OR NOT is_stored AND landed_at = first_landed_at"
+        )
         self.table.append(fresh, label)
 
     def _resent_lines(self, lines: DataFrame) -> DataFrame:
-        """The distinct delivered lines that are stored already or landed at several times."""
-        known = self._stored_within_dates_of(lines).withColumn("landed_at", F.lit(None))
+        """The digests of delivered lines that are stored already or landed at several times."""
+        stored = _with_digest(self._stored_within_dates_of(lines))
         return (
-            lines.unionByName(known)
-            .groupBy(*LINE)
+            lines.unionByName(stored.withColumn("landed_at", F.lit(None)))
+            .groupBy(*_DIGEST)
             .agg(
                 F.expr("any(landed_at IS NULL) AS is_stored"),
                 F.expr("min(landed_at) AS first_landed_at"),
@@ -63,3 +65,13 @@ class PurchaseLines:
         dated = F.col("invoice_date")
         in_span = dated.between(*map(wall_clock, span)) if span[0] else F.lit(False)
         return stored.where(dated.isNull() | in_span)
+
+
+def _with_digest(lines: DataFrame) -> DataFrame:
+    """Add 128 bits that stand for the eight columns; a trillion lines clash once in 10^14 loads.
+
+    The hash skips nulls, so which columns are null is hashed too.
+    """
+    content = ", ".join(f"{column}, {column} IS NULL" for column in LINE)
+    halves = [f"xxhash64({seed}, {content}) AS {half}" for seed, half in enumerate(_DIGEST)]
+    return lines.selectExpr("*", *halves)

@@ -1,7 +1,7 @@
 """Turning delivered CSV files into typed records, each accepted or rejected with a reason.
 
 A file is one row of text and is cut into records on its own, so a stray quote cannot reach into
-another file. Nothing is shuffled, and every step also works on a stream.
+another file. Records are never shuffled, and every step also works on a stream.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelmart import schemas
+from reelmart.operators.partitions import spread
 from reelmart.sources.csv_feeds import DIALECT, as_text
 from reelmart.sources.store import Store
 
@@ -55,8 +56,9 @@ def judge_records(files: DataFrame, feed: str) -> DataFrame:
     layout = schemas.struct(as_text(schema), _misfit=schemas.STRING)
     options = {**DIALECT, "columnNameOfCorruptRecord": "_misfit"}
     fields = F.from_csv("record", layout.simpleString(), options)
+    records = split_records(spread(files.where(F.col("feed") == feed)))
     # The one-row generator keeps later filters from being pushed down as further parses.
-    parsed = split_records(files.where(F.col("feed") == feed)).select("*", F.inline(F.array(fields)))
+    parsed = records.select("*", F.inline(F.array(fields)))
 
     values = {field.name: _value(field) for field in schema if field.dataType != schemas.STRING}
     reason = F.when(F.col("_misfit").isNotNull(), WRONG_FIELD_COUNT)

@@ -1,6 +1,7 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,39 +30,51 @@ def splittable_join(
     return keyed[0].join(keyed[1], [*on, "_key_hash"], how).drop("_key_hash")
 
 
+@dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of one column, and into how many slices to cut each.
+    """The most frequent values of the column `key`, and into how many slices to cut each.
 
-    `rows` should be cheap to read, such as the raw feed: only the key column is scanned. At most
-    `MAX_HOT_KEYS` hashes are broadcast, and any other key holds under 1/`MAX_HOT_KEYS` of the
-    rows. The choice affects only the balance of a join, never its result.
+    `slices` has at most `MAX_HOT_KEYS` rows of two numbers and is broadcast; any other key holds
+    under 1/`MAX_HOT_KEYS` of the rows. It affects only the balance of a join, never its result.
     """
 
-    def __init__(self, rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE):
-        self._key_hash = F.xxhash64(key).alias("_hot_hash")
-        self._slices = F.broadcast(
-            rows.groupBy(self._key_hash)
+    key: str
+    slices: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> "HotKeys":
+        """`rows` should be cheap to read, such as the raw feed: only the key column is scanned."""
+        needed = f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) AS hot_slices"
+        hottest = (
+            rows.groupBy(F.xxhash64(key).alias("hot_hash"))
             .count()
             .where(f"count > {rows_per_slice}")
-            .orderBy(F.desc("count"), "_hot_hash")
+            .orderBy(F.desc("count"), "hot_hash")
             .limit(MAX_HOT_KEYS)
-            .selectExpr("_hot_hash", f"least(ceil(count / {rows_per_slice}), {MAX_SLICES}) _slices")
         )
+        return cls(key, hottest.selectExpr("hot_hash", needed))
+
+    def salt(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `column`, which puts each row in one of its key's slices.
+
+        The salt is a hash of the row, so a retried task sends every row where it went before.
+        Count exact copies into one row first, or they share a slice.
+        """
+        content = ", ".join(f"`{name}`" for name in rows.columns)
+        return self._sliced(rows, f"pmod(xxhash64({content}), nvl(hot_slices, 1)) AS {column}")
+
+    def copy(self, rows: DataFrame, column: str) -> DataFrame:
+        """Repeat each row for every slice of its key, which `column` numbers."""
+        return self._sliced(rows, f"explode(sequence(0L, nvl(hot_slices, 1) - 1)) AS {column}")
 
     def join(
         self, many: DataFrame, one: DataFrame, on: Sequence[str], how: str = "inner"
     ) -> DataFrame:
-        """An inner or left join in which a hot key's rows in `many` are salted over its slices.
-
-        `one` has one row per value of `on`, which is copied to each slice. The salt is a hash of
-        the row, so a retried task sends every row where it went before; count exact copies
-        into one row first, or they share a slice.
-        """
-        slices = F.coalesce("_slices", F.lit(1))
-        salted = self._sliced(many, F.pmod(F.xxhash64(*many.columns), slices))
-        copied = self._sliced(one, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
+        """An inner or left join of the salted `many` with `one`, which has a row per key."""
+        salted, copied = self.salt(many, "_slice"), self.copy(one, "_slice")
         return salted.join(copied, [*on, "_slice"], how).drop("_slice")
 
-    def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
-        sized = rows.select("*", self._key_hash).join(self._slices, "_hot_hash", "left")
-        return sized.select(*rows.columns, number.alias("_slice"))
+    def _sliced(self, rows: DataFrame, slice_sql: str) -> DataFrame:
+        is_hot = F.expr(f"xxhash64(`{self.key}`) = hot_hash")
+        sized = rows.join(F.broadcast(self.slices), is_hot, "left")
+        return sized.selectExpr("* EXCEPT (hot_hash, hot_slices)", slice_sql)

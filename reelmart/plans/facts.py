@@ -60,7 +60,7 @@ def review_weights(review_counts: DataFrame, totals: DataFrame, busy: HotKeys) -
 def weigh_reviews(reviews: DataFrame, lines: DataFrame) -> DataFrame:
     """`review_weights` of staged reviews and exported purchase lines."""
     counts = count_reviews(reviews, "id_review", "cid")
-    return review_weights(counts, customer_totals(lines), HotKeys(reviews, "cid"))
+    return review_weights(counts, customer_totals(lines), HotKeys.of(reviews, "cid"))
 
 
 def count_sessions(logs: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def audit_fact_loss(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> Da
     counted = reviews.groupBy(
         F.trunc("landed_at", "month").alias("landed_month"), "id_review", "cid"
     ).agg(F.count("*").alias("reviews"), F.sum("positive_review").alias("positive_reviews"))
-    with_buyers = HotKeys(reviews, "cid").join(counted, buyers, ["cid"], "left")
+    with_buyers = HotKeys.of(reviews, "cid").join(counted, buyers, ["cid"], "left")
     return (
         splittable_join(with_buyers, logged, ["id_review"], "left")
         .groupBy("landed_month", F.expr(_REVIEW_OUTCOME).alias("outcome"))

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from reelmart import schemas
+from reelmart.sources.catalog import literal
 
 # Texts of more bytes are counted by their SHA-256 digest, which is one character longer in hex.
 _LONGEST_KEPT = 63
@@ -16,54 +16,36 @@ _LONGEST_KEPT = 63
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per column its rows, missing and distinct values and, for text, blanks and greatest length.
 
-    Null and NaN are missing. Each table is read once, as (column, value) pairs that are counted
-    before the shuffle, so a dominant value costs one row per task.
+    Null and NaN are missing. Each column is scanned on its own, so columnar files are read once
+    in all. Values are counted before the shuffle, so a dominant one costs one row per task.
     """
-    columns = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    cells = [
-        rows.selectExpr(
-            "inline(array({}))".format(
-                ", ".join(_cell(n, field) for n, (t, field) in enumerate(columns) if t == table)
-            )
-        )
-        for table, rows in tables.items()
-    ]
-    measured = (
-        reduce(DataFrame.union, cells)
-        .groupBy("number", "value", "is_blank", "length")
-        .count()
-        .groupBy("number")
-        .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(count) FILTER (WHERE value IS NULL) AS missing"),
-            F.expr("count(value) AS distinct_values"),
-            F.expr("sum(count) FILTER (WHERE is_blank) AS blank"),
-            F.expr("max(length) AS max_length"),
-        )
-    )
-    listed = [
-        F.struct(*map(F.lit, (n, table, field.name, field.dataType == schemas.STRING)))
-        for n, (table, field) in enumerate(columns)
+    profiles = [
+        _profile_column(table, rows, field) for table, rows in tables.items() for field in rows.schema
     ]
-    every_column = measured.sparkSession.tvf.inline(F.array(*listed))
-    return (
-        every_column.toDF("number", "table_name", "column_name", "is_text")
-        .join(measured, "number", "left")
-        .fillna(0, ["row_count", "missing", "distinct_values", "blank"])
-        .withColumn("blank", F.expr("IF(is_text, blank, NULL)"))
-        .drop("number", "is_text")
-    )
+    return reduce(DataFrame.union, profiles)
 
 
-def _cell(number: int, field: StructField) -> str:
-    """SQL for one value as a struct that has the same type for every column."""
-    column, is_blank, length = f"`{field.name}`", "false", "INT(NULL)"
+def _profile_column(table: str, rows: DataFrame, field: StructField) -> DataFrame:
+    cells = rows.select(rows[field.name].alias("value"))
+    text_measures = ["BIGINT(NULL) AS blank", "INT(NULL) AS max_length"]
     if field.dataType == schemas.STRING:
-        value = f"IF(octet_length({column}) > {_LONGEST_KEPT}, sha2({column}, 256), {column})"
-        is_blank = rf"ascii({column}) <= 32 AND NOT {column} RLIKE r'\S'"
-        length = f"length({column})"
+        cells = cells.selectExpr(
+            f"IF(octet_length(value) > {_LONGEST_KEPT}, sha2(value, 256), value) AS value",
+            r"value < '!' AND NOT value RLIKE r'\S' AS is_blank",
+            "length(value) AS length",
+        )
+        text_measures = [
+            "nvl(sum(count) FILTER (WHERE is_blank), 0) AS blank",
+            "max(length) AS max_length",
+        ]
     elif field.dataType in (schemas.FLOAT, schemas.DOUBLE):
-        value = f"CASE WHEN {column} = 0 THEN '0' WHEN NOT isnan({column}) THEN STRING({column}) END"
-    else:
-        value = f"STRING({column})"
-    return f"struct({number} AS number, {value} AS value, {is_blank} AS is_blank, {length} AS length)"
+        cells = cells.selectExpr("nanvl(value, NULL) AS value")
+    counted = cells.groupBy(*cells.columns).count()
+    return counted.selectExpr(
+        f"{literal(table)} AS table_name",
+        f"{literal(field.name)} AS column_name",
+        "nvl(sum(count), 0) AS row_count",
+        "nvl(sum(count) FILTER (WHERE value IS NULL), 0) AS missing",
+        "count(value) AS distinct_values",
+        *text_measures,
+    )

@@ -56,7 +56,7 @@ def facts_counted_once(reviews: DataFrame, logs: DataFrame, lines: DataFrame) ->
         .selectExpr("cid", "spend / all_reviews AS share")
     )
     return (
-        HotKeys(kept, "cid")
+        HotKeys.of(kept, "cid")
         .join(kept, shares, ["cid"], "left")
         .groupBy(*MEMBERS)
         .agg(

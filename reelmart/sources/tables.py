@@ -49,10 +49,14 @@ class BatchTable:
         return [entry.label for entry in self._journal.entries()]
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or those of some batches. Later batches don't show in the result."""
+        """The rows as of now, or those of some batches. Later appends don't show in the result."""
+        return self.read_numbered(labels).drop(BATCH)
+
+    def read_numbered(self, labels: Collection[str] | None = None) -> DataFrame:
+        """As `read`, with each row's batch number."""
         numbers = [e.number for e in self._live() if labels is None or e.label in labels]
         chosen = f"{BATCH} IN ({', '.join(map(str, numbers))})" if numbers else "false"
-        return self.spark.table(identifier(self.name)).where(chosen).drop(BATCH)
+        return self.spark.table(identifier(self.name)).where(chosen)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns False, having done nothing, if `label` was used before."""
@@ -130,9 +134,7 @@ class KeyedTable:
         """The rows as of now. Later upserts don't show in the result."""
         if self.versions.live_batches() <= 1:
             return self.versions.read()
-        stored = self.versions.spark.table(identifier(self.versions.name))
-        aged = stored.where(F.col(BATCH) <= len(self.labels())).selectExpr("*", self._age)
-        return aged.where("_age = 1").drop(BATCH, "_age")
+        return self._newest(self.versions.read_numbered())
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace `rows`, one per key. Returns False if `label` was used before."""
@@ -142,11 +144,16 @@ class KeyedTable:
         return is_new
 
     def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Upsert `rows`, one per key, after `combine` has folded in the stored rows of their keys."""
+        """Upsert `rows`, one per key, once `combine` has folded in the stored rows of their keys.
+
+        Only the versions of those keys are sorted.
+        """
         labels = self.labels()
         if labels and label not in labels:
-            rows = materialize(rows)
-            stored = self.read()
+            rows, stored = materialize(rows), self.versions.read_numbered()
             touched = stored.join(rows, same_values(stored, rows, self.keys), "left_semi")
-            rows = combine(touched.unionByName(rows))
+            rows = combine(self._newest(touched).unionByName(rows))
         return self.upsert(rows, label)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return versions.selectExpr("*", self._age).where("_age = 1").drop(BATCH, "_age")

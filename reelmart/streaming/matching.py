@@ -5,42 +5,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.dates import as_instant
+from reelmart.operators.joins import HotKeys
 from reelmart.operators.pairing import having
 from reelmart.plans.cleaning import extract_logs, flag_reviews
+from reelmart.sources.store import Store
 from reelmart.streaming.runtime import Streams
 
 MATCHES_TABLE = "review_log_matches"
 WAIT_HOURS = 168
 
+_LOG_FIELDS = ("log_date", "device", "os", "location")
+
 
 def match_streams(
-    streams: Streams, reviews: DataFrame, logs: DataFrame, wait_hours: int = WAIT_HOURS
+    streams: Streams,
+    reviews: DataFrame,
+    logs: DataFrame,
+    history: tuple[DataFrame, DataFrame] | None = None,
+    wait_hours: int = WAIT_HOURS,
 ) -> StreamingQuery:
     """Append to `MATCHES_TABLE` each review and log of one id that landed within `wait_hours`.
 
     Text and XML are reduced to fields before they enter the state, and watermarks release a row
     once the other stream has moved past its wait.
+
+    Adaptive execution cannot split a stream's state. Give past reviews and logs as `history`, on
+    every start, and the ids that crowd either feed are salted over many tasks.
     """
-    left = _timed(flag_reviews(having(reviews, "id_review")), "review")
-    right = _timed(extract_logs(having(logs, "id_review")), "log")
+    sides = {
+        "review": flag_reviews(having(reviews, "id_review")),
+        "log": extract_logs(having(logs, "id_review")).select("id_review", "landed_at", *_LOG_FIELDS),
+    }
+    keys = ["id_review"]
+    for (crowded, other), past in zip((("review", "log"), ("log", "review")), history or ()):
+        if hot := _hot_ids(streams.store, crowded, past):
+            keys.append(f"{crowded}_slice")
+            sides[crowded] = hot.salt(sides[crowded], keys[-1])
+            sides[other] = hot.copy(sides[other], keys[-1])
+
+    left, right = (_timed(rows, side) for side, rows in sides.items())
     wait = f"INTERVAL {wait_hours} HOURS"
-    condition = f"review_id = log_id AND log_time >= review_time - {wait} AND log_time <= review_time + {wait}"
-    matches = left.join(right, F.expr(condition)).selectExpr(
-        "review_id AS id_review",
-        "cid",
-        "positive_review",
-        "log_date",
-        "device",
-        "os",
-        "location",
-        "review_landed_at",
-        "log_landed_at",
+    in_time = F.expr(f"log_time >= review_time - {wait} AND log_time <= review_time + {wait}")
+    matches = left.join(right, [*(left[key] == right[key] for key in keys), in_time]).select(
+        left["id_review"], "cid", "positive_review", *_LOG_FIELDS, "review_landed_at", "log_landed_at"
     )
     return streams.append(matches, MATCHES_TABLE)
 
 
+def _hot_ids(store: Store, side: str, past: DataFrame) -> HotKeys | None:
+    """Found on the first start and stored, because rows in the state must keep their slices."""
+    found = HotKeys.of(having(past, "id_review"), "id_review").slices
+    table = store.batch_table(f"{MATCHES_TABLE}_hot_{side}_ids", found.schema.toNullable())
+    table.append(found, "first-start")
+    return None if table.read().isEmpty() else HotKeys("id_review", table.read())
+
+
 def _timed(feed: DataFrame, side: str) -> DataFrame:
     timed = feed.withColumn(f"{side}_time", as_instant(F.col("landed_at")))
-    renamed = timed.withColumnsRenamed({"id_review": f"{side}_id", "landed_at": f"{side}_landed_at"})
+    renamed = timed.withColumnRenamed("landed_at", f"{side}_landed_at")
     # A row exactly on the watermark counts as late, and one landing time can span two batches.
     return renamed.withWatermark(f"{side}_time", "1 second")

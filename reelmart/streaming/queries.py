@@ -74,8 +74,9 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with each log of its id that landed within a week of it."""
     archive = Archive(spark, data_dir)
-    streams = _replay(matching.match_streams, _by_year(archive.reviews), _by_year(archive.logs))
-    return streams.store.read(matching.MATCHES_TABLE)
+    reviews, logs = _by_year(archive.reviews), _by_year(archive.logs)
+    job = partial(matching.match_streams, history=(reviews[0], logs[0]))
+    return _replay(job, reviews, logs).store.read(matching.MATCHES_TABLE)
 
 
 def stream_reviews_without_log(spark: SparkSession, data_dir: str) -> DataFrame:
