@@ -10,6 +10,7 @@ from reelmart.functions.money import has_customer
 from reelmart.ingest import records
 from reelmart.plans.cleaning import type_purchases
 from reelmart.session import side_by_side
+from reelmart.sources.archive import PURCHASE_FEED
 from reelmart.sources.store import Store
 
 NO_CUSTOMER = "no_customer"
@@ -18,7 +19,7 @@ OUTCOMES = (records.WRONG_FIELD_COUNT, records.UNREADABLE_VALUES, NO_CUSTOMER, L
 
 CLAIMS = schemas.struct(schemas.FILE_ID, feed=schemas.STRING)
 LEDGER = schemas.struct(CLAIMS, **dict.fromkeys(("records", *OUTCOMES), schemas.BIGINT))
-STORED_SCHEMAS = records.FEED_SCHEMAS | {records.PURCHASE_FEED: schemas.TYPED_PURCHASES}
+STORED_SCHEMAS = records.FEED_SCHEMAS | {PURCHASE_FEED: schemas.TYPED_PURCHASES}
 
 
 class FileLoader:
@@ -59,11 +60,11 @@ class FileLoader:
     def _append_records(self, files: DataFrame, label: str) -> None:
         judged = {feed: records.judge_records(files, feed) for feed in self.tables}
         lacks_customer = F.when(has_customer(F.col("customer_id")), None).otherwise(NO_CUSTOMER)
-        judged[records.PURCHASE_FEED] = judged[records.PURCHASE_FEED].withColumn(
+        judged[PURCHASE_FEED] = judged[PURCHASE_FEED].withColumn(
             "reason", F.coalesce("reason", lacks_customer)
         )
         loaded = {feed: records.accepted(rows) for feed, rows in judged.items()}
-        loaded[records.PURCHASE_FEED] = type_purchases(loaded[records.PURCHASE_FEED])
+        loaded[PURCHASE_FEED] = type_purchases(loaded[PURCHASE_FEED])
         set_aside = reduce(DataFrame.union, map(records.rejected, judged.values()))
         side_by_side(
             files.sparkSession,

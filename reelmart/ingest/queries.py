@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.ingest.ledger import FileLoader
-from reelmart.ingest.records import LOG_FEED, PURCHASE_FEED, REVIEW_FEED, parse_files
-from reelmart.sources.archive import Archive
+from reelmart.ingest.records import parse_files
+from reelmart.sources.archive import LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
 from reelmart.sources.store import Store
 
 

@@ -10,12 +10,10 @@ from pyspark.sql.types import StructField
 
 from reelmart import schemas
 from reelmart.operators.partitions import spread
+from reelmart.sources.archive import LOG_FEED, PURCHASE_FEED, REVIEW_FEED
 from reelmart.sources.csv_feeds import DIALECT, as_text
 from reelmart.sources.store import Store
 
-REVIEW_FEED = "movie_reviews"
-LOG_FEED = "log_reviews"
-PURCHASE_FEED = "user_purchase"
 FEED_SCHEMAS = {
     REVIEW_FEED: schemas.RAW_REVIEWS,
     LOG_FEED: schemas.RAW_LOGS,

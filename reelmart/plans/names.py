@@ -2,6 +2,8 @@
 
 from dataclasses import asdict, dataclass
 
+DATABASE = "movie_analytics"
+
 
 @dataclass(frozen=True)
 class TableNames:

@@ -1,4 +1,7 @@
-"""The jobs that load raw purchase files into the typed table and export it for the warehouse."""
+"""The jobs that load raw purchase files into the typed table and export it for the warehouse.
+
+The typed table lies in the catalog or, for a shop that keeps it there, in an outside database.
+"""
 
 from urllib.parse import unquote
 
@@ -9,11 +12,12 @@ from reelmart.plans.cleaning import purchases_as_text, type_purchases
 from reelmart.plans.names import TableNames
 from reelmart.sources.catalog import identifier, register_external
 from reelmart.sources.csv_feeds import read_feed
+from reelmart.sources.database import Database
 from reelmart.sources.tables import BatchTable
 
 
 def open_typed_table(spark: SparkSession, table: str, folder: str | None = None) -> BatchTable:
-    """The typed purchase table, created if it does not exist; by default in its database's folder."""
+    """The typed purchase table, created if need be; by default in its database's folder."""
     if folder is None:
         database, _, name = table.rpartition(".")
         home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
@@ -37,33 +41,54 @@ def load_purchases(
     its lines, unless both loads give the same `load_id`.
     """
     typed = open_typed_table(spark, table, folder)
-    lines = read_feed(
-        spark,
-        input_file,
-        schemas.RAW_PURCHASES,
-        multiline=multiline,
-        timestamp_format=timestamp_format,
-    )
-    typed.append(type_purchases(lines), load_id)
+    typed.append(_typed_lines(spark, input_file, multiline, timestamp_format), load_id)
     return typed.read()
 
 
+def load_into_database(
+    database: Database,
+    input_file: str,
+    table: str,
+    *,
+    multiline: bool = True,
+    timestamp_format: str | None = None,
+) -> None:
+    """As `load_purchases`, for a typed table in an outside database."""
+    database.append(_typed_lines(database.spark, input_file, multiline, timestamp_format), table)
+
+
 def export_purchases(
     spark: SparkSession,
     typed_table: str,
     output_path: str,
     *,
     table: str = TableNames.purchases_export,
+    database: Database | None = None,
 ) -> DataFrame:
     """Write customer, quantity and price as headered CSV and return the table over the files.
 
-    Fails if `output_path` exists.
+    `typed_table` is read from `database` if one is given. Fails if `output_path` exists.
     """
-    lines = purchases_as_text(spark.table(identifier(typed_table)))
-    lines.write.mode("errorifexists").csv(output_path, header=True, compression="none")
+    if database is None:
+        typed = spark.table(identifier(typed_table))
+    else:
+        # Some databases hand back a 32-bit price as a double.
+        typed = database.read(typed_table, "invoice_date").to(schemas.TYPED_PURCHASES)
+    writer = purchases_as_text(typed).write.mode("errorifexists")
+    writer.csv(output_path, header=True, compression="none")
     register_export(spark, table, output_path)
     return spark.table(identifier(table))
 
 
 def register_export(spark: SparkSession, table: str, folder: str) -> None:
+    """Make `table` the external table over a folder of exported lines."""
     register_external(spark, table, folder, schemas.EXPORTED_PURCHASES, "csv", {"header": "true"})
+
+
+def _typed_lines(
+    spark: SparkSession, path: str, multiline: bool, timestamp_format: str | None
+) -> DataFrame:
+    raw = read_feed(
+        spark, path, schemas.RAW_PURCHASES, multiline=multiline, timestamp_format=timestamp_format
+    )
+    return type_purchases(raw)

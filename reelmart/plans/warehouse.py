@@ -18,7 +18,7 @@ from reelmart.functions.text import KEYWORD
 from reelmart.plans import purchases, staging
 from reelmart.plans.dimensions import DIMENSIONS, create_dimensions
 from reelmart.plans.facts import compare_facts, resolve_facts, write_facts
-from reelmart.plans.names import TableNames
+from reelmart.plans.names import DATABASE, TableNames
 from reelmart.plans.stages import RunPolicy, Stage, run_stage
 from reelmart.session import side_by_side
 from reelmart.sources.catalog import create_database, identifier, register_external, unregister
@@ -43,7 +43,7 @@ class WarehouseConfig:
     logs_file: str
     purchases_file: str
     root: str
-    database: str = "movie_analytics"
+    database: str = DATABASE
     names: TableNames = TableNames()
     keyword: str = KEYWORD
     strict_logs: bool = False

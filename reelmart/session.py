@@ -18,8 +18,12 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Whatever `settings` or spark-submit state wins over the SQL defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    """Start a session. Whatever `settings` or spark-submit state wins over the SQL defaults.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    conf = SparkConf().setAppName(app_name).set("spark.ui.enabled", "false")
+    conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:

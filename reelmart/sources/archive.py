@@ -3,10 +3,22 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from reelmart import schemas
 
+REVIEW_FEED = "movie_reviews"
+LOG_FEED = "log_reviews"
+PURCHASE_FEED = "user_purchase"
+DELIVERED_FILES = "raw_files"
+TABLES = {
+    REVIEW_FEED: schemas.LANDED_REVIEWS,
+    LOG_FEED: schemas.LANDED_LOGS,
+    PURCHASE_FEED: schemas.LANDED_PURCHASES,
+    DELIVERED_FILES: schemas.DELIVERED_FILES,
+    "review_labels": schemas.REVIEW_LABELS,
+    "stop_words": schemas.STOP_WORDS,
+}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -17,29 +29,33 @@ class Archive:
 
     @property
     def reviews(self) -> DataFrame:
-        return self._read("movie_reviews", schemas.LANDED_REVIEWS)
+        return self.read(REVIEW_FEED)
 
     @property
     def logs(self) -> DataFrame:
-        return self._read("log_reviews", schemas.LANDED_LOGS)
+        return self.read(LOG_FEED)
 
     @property
     def purchases(self) -> DataFrame:
-        return self._read("user_purchase", schemas.LANDED_PURCHASES)
+        return self.read(PURCHASE_FEED)
 
     @property
     def files(self) -> DataFrame:
         """Delivered CSV files that are not parsed yet, one per row."""
-        return self._read("raw_files", schemas.DELIVERED_FILES)
+        return self.read(DELIVERED_FILES)
 
     @property
     def labels(self) -> DataFrame:
         """Hand labels that say whether a review's writer liked the film."""
-        return self._read("review_labels", schemas.REVIEW_LABELS)
+        return self.read("review_labels")
 
     @property
     def stop_words(self) -> DataFrame:
-        return self._read("stop_words", schemas.STOP_WORDS)
+        return self.read("stop_words")
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+    def read(self, table: str) -> DataFrame:
+        """One of `TABLES`, with its declared schema."""
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

@@ -4,33 +4,36 @@ The files of 2021 arrive first. The job processes them and stops; then the rest
 job is started again from its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.ingest.records import PURCHASE_FEED
 from reelmart.plans.cleaning import flag_reviews, type_purchases, widen_purchases
 from reelmart.session import side_by_side
-from reelmart.sources.archive import Archive
+from reelmart.sources.archive import DELIVERED_FILES, LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
 from reelmart.sources.replay import YEAR_END, deliveries
 from reelmart.sources.store import Store
+from reelmart.sources.tables import BATCH
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Streams, watch
+from reelmart.streaming.runtime import Inbox, Streams, await_all
+
+# The deliveries of each table, in order.
+Arrivals = Mapping[str, Sequence[DataFrame]]
 
 
 def stream_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review flagged as it arrived and stored exactly once."""
-    streams = _replay(staging.stage_review_stream, _by_year(Archive(spark, data_dir).reviews))
-    return streams.store.read(staging.REVIEWS_TABLE)
+    store = _replay(spark, staging.stage_review_stream, _by_year(spark, data_dir, REVIEW_FEED))
+    return store.read(staging.REVIEWS_TABLE)
 
 
 def stream_log_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct log staged once, however often it was sent."""
-    streams = _replay(staging.stage_log_stream, _by_year(Archive(spark, data_dir).logs))
-    return streams.store.read(staging.LOGS_TABLE).drop("batch")
+    store = _replay(spark, staging.stage_log_stream, _by_year(spark, data_dir, LOG_FEED))
+    return store.read(staging.LOGS_TABLE).drop(BATCH)
 
 
 def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,26 +41,26 @@ def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = Archive(spark, data_dir).files.where(f"feed = '{PURCHASE_FEED}'")
     middle = files.selectExpr("nvl(min(file_id) DIV 2 + max(file_id) DIV 2, 0)").first()[0]
     halves = [files.where(files.file_id <= middle), files.where(files.file_id > middle)]
-    streams = _replay(staging.load_purchase_stream, halves)
-    return streams.store.read(staging.PURCHASES_TABLE).drop("batch")
+    store = _replay(spark, staging.load_purchase_stream, {DELIVERED_FILES: halves})
+    return store.read(staging.PURCHASES_TABLE).drop(BATCH)
 
 
 def stream_log_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions per day and platform, with past days corrected by late logs."""
-    streams = _replay(totals.count_daily_logs, _by_year(Archive(spark, data_dir).logs))
-    return streams.store.read(totals.DAILY_COUNTS_TABLE)
+    store = _replay(spark, totals.count_daily_logs, _by_year(spark, data_dir, LOG_FEED))
+    return store.read(totals.DAILY_COUNTS_TABLE)
 
 
 def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's running purchase totals."""
-    streams = _replay(totals.total_customer_spend, _by_year(Archive(spark, data_dir).purchases))
-    return streams.store.read(totals.CUSTOMER_SPEND_TABLE)
+    store = _replay(spark, totals.total_customer_spend, _by_year(spark, data_dir, PURCHASE_FEED))
+    return store.read(totals.CUSTOMER_SPEND_TABLE)
 
 
 def stream_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day revenue per country, without the lines that landed over a week late."""
-    streams = _replay(totals.total_revenue_windows, _by_year(Archive(spark, data_dir).purchases))
-    return streams.store.read(totals.REVENUE_TABLE)
+    store = _replay(spark, totals.total_revenue_windows, _by_year(spark, data_dir, PURCHASE_FEED))
+    return store.read(totals.REVENUE_TABLE)
 
 
 def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,15 +71,15 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
         reviews=flag_reviews(archive.reviews),
         lines=widen_purchases(type_purchases(archive.purchases)),
     )
-    return _replay(job, _by_year(archive.logs)).store.read(totals.FACTS_TABLE)
+    return _replay(spark, job, _by_year(spark, data_dir, LOG_FEED)).read(totals.FACTS_TABLE)
 
 
 def stream_review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with each log of its id that landed within a week of it."""
-    archive = Archive(spark, data_dir)
-    reviews, logs = _by_year(archive.reviews), _by_year(archive.logs)
-    job = partial(matching.match_streams, history=(reviews[0], logs[0]))
-    return _replay(job, reviews, logs).store.read(matching.MATCHES_TABLE)
+    arrivals = _by_year(spark, data_dir, REVIEW_FEED, LOG_FEED)
+    history = (arrivals[REVIEW_FEED][0], arrivals[LOG_FEED][0])
+    store = _replay(spark, partial(matching.match_streams, history=history), arrivals)
+    return store.read(matching.MATCHES_TABLE)
 
 
 def stream_reviews_without_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,31 +88,31 @@ def stream_reviews_without_log(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(streams: Streams, reviews: DataFrame, logs: DataFrame) -> StreamingQuery:
         return MissingLogAlerts(streams).start(reviews, logs)
 
-    archive = Archive(spark, data_dir)
-    watcher = MissingLogAlerts(_replay(job, _by_year(archive.reviews), _by_year(archive.logs)))
+    store = _replay(spark, job, _by_year(spark, data_dir, REVIEW_FEED, LOG_FEED))
+    watcher = MissingLogAlerts(Streams(store))
     watcher.close()
     return watcher.alerts.read()
 
 
 def stream_review_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's sessions of reviews at most two hours apart, open ones included."""
-    streams = _replay(sessions.track_sessions, _by_year(Archive(spark, data_dir).reviews))
-    return sessions.all_sessions(streams)
-
-
-def _by_year(feed: DataFrame) -> list[DataFrame]:
-    return deliveries(feed, [YEAR_END])
-
-
-def _replay(job: Callable, *feeds: list[DataFrame]) -> Streams:
-    """Land each feed's deliveries in turn, and after each run `job` until it has caught up."""
-    spark = feeds[0][0].sparkSession
-    streams = Streams(Store.temporary(spark))
-    inboxes = [streams.store.folder(f"inbox-{number}") for number in range(len(feeds))]
-    for delivered in zip(*feeds):
-        arrivals = list(zip(delivered, inboxes))
-        side_by_side(spark, *[partial(rows.write.parquet, box, "append") for rows, box in arrivals])
-        started = job(streams, *[watch(spark, box, rows.schema) for rows, box in arrivals])
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
-    return streams
+    store = _replay(spark, sessions.track_sessions, _by_year(spark, data_dir, REVIEW_FEED))
+    return sessions.all_sessions(Streams(store))
+
+
+def _by_year(spark: SparkSession, data_dir: str, *feeds: str) -> Arrivals:
+    return {feed: deliveries(Archive(spark, data_dir).read(feed), [YEAR_END]) for feed in feeds}
+
+
+def _replay(spark: SparkSession, job: Callable, arrivals: Arrivals) -> Store:
+    """Land each table's deliveries in turn, and after each run `job` until it has caught up."""
+    store = Store.temporary(spark)
+    inbox = Inbox(spark, store.folder("inbox"))
+    for delivered in zip(*arrivals.values()):
+        landings = [
+            partial(rows.write.parquet, inbox.path(table), "append")
+            for table, rows in zip(arrivals, delivered)
+        ]
+        side_by_side(spark, *landings)
+        await_all(job(Streams(store), *map(inbox.read, arrivals)))
+    return store

@@ -11,8 +11,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
+from reelmart.sources.archive import TABLES, Archive
 from reelmart.sources.catalog import identifier
 from reelmart.sources.folders import Folder
 from reelmart.sources.store import Store
@@ -30,16 +30,39 @@ STREAM_DEFAULTS = {
     # Joins a busy account's rows into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_POLL_SECONDS = 5
 _STARTING = Lock()
 
 
-def watch(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive in `folder`, oldest first and at most `max_files` a batch."""
-    Folder(spark, folder).create()
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+@dataclass(frozen=True)
+class Inbox(Archive):
+    """An archive whose tables are folders in which files keep arriving, read as streams.
+
+    Files are taken oldest first, and at most `max_files` of a table in one batch.
+    """
+
+    max_files: int | None = None
+
+    def landed(self) -> Archive:
+        """The files that are there now, as ordinary tables."""
+        return Archive(self.spark, self.folder)
+
+    def read(self, table: str) -> DataFrame:
+        Folder(self.spark, self.path(table)).create()
+        limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+        reader = self.spark.readStream.schema(TABLES[table]).options(**limit)
+        return reader.parquet(self.path(table))
+
+
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait for the streams of a job to end. If one fails, stop the others and raise its error."""
+    queries = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @dataclass(frozen=True)
