@@ -13,6 +13,7 @@ from reelmart.plans import purchases, staging
 from reelmart.plans.names import TableNames
 from reelmart.plans.stages import RunPolicy
 from reelmart.plans.warehouse import STAGES, Warehouse, WarehouseConfig
+from reelmart.quality.integrity import check_star_schema
 from reelmart.sources.database import Database
 
 # Credentials come from the environment, because a command line is visible to other users.
@@ -70,6 +71,17 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     warehouse.changes().groupBy("change").count().show()
 
 
+def check(spark: SparkSession, options: Namespace) -> None:
+    """Check the stored facts against the dimensions and the staged tables; fail on a violation."""
+    warehouse = _warehouse(spark, options)
+    warehouse.register()
+    checks = check_star_schema(spark, warehouse.names).collect()
+    for row in checks:
+        print(f"{row.check}: {row.violations} violations")
+    if any(row.violations for row in checks):
+        raise SystemExit("the warehouse is inconsistent; refresh it")
+
+
 def add_commands(commands) -> None:
     reviews = add_command(commands, "stage-reviews", stage_reviews)
     _add_staging_options(reviews, TableNames.reviews)
@@ -97,6 +109,8 @@ def add_commands(commands) -> None:
     _add_warehouse_options(refreshing)
     refreshing.add_argument("--build-id", help="give a failed refresh's id again to resume it")
 
+    _add_warehouse_options(add_command(commands, "check", check))
+
 
 def _add_input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--input-file", required=True, help="headered CSV file, folder or glob")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.cli.options import add_command, add_job_choice, add_store_options, open_store
-from reelmart.plans.cleaning import flag_reviews, type_purchases, widen_purchases
+from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
 from reelmart.streaming.runtime import Inbox, Streams, await_all
@@ -45,7 +45,7 @@ def _revenue(streams: Streams, inbox: Inbox) -> list[StreamingQuery]:
 def _facts(streams: Streams, inbox: Inbox) -> StreamingQuery:
     """Update the facts from logs, against the reviews and purchases present at the first start."""
     landed = inbox.landed()
-    lines = widen_purchases(type_purchases(landed.purchases))
+    lines = exported_lines(landed.purchases)
     return totals.total_facts(streams, inbox.logs, flag_reviews(landed.reviews), lines)
 
 

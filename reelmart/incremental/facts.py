@@ -18,7 +18,7 @@ from reelmart import schemas
 from reelmart.operators.joins import HotKeys
 from reelmart.operators.pairing import count_reviews
 from reelmart.plans import facts
-from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases, widen_purchases
+from reelmart.plans.cleaning import exported_lines, extract_logs, flag_reviews
 from reelmart.session import side_by_side
 from reelmart.sources.store import Store
 
@@ -54,7 +54,7 @@ class IncrementalFacts:
         summaries = {
             self._reviews: count_reviews(flag_reviews(reviews), "id_review", "cid"),
             self._sessions: facts.count_sessions(extract_logs(logs)),
-            self._customers: facts.customer_totals(widen_purchases(type_purchases(purchases))),
+            self._customers: facts.customer_totals(exported_lines(purchases)),
         }
         appends = [partial(table.append, rows, label) for table, rows in summaries.items()]
         side_by_side(reviews.sparkSession, *appends)
@@ -63,20 +63,20 @@ class IncrementalFacts:
     def _gain(self, old: list[str], new: list[str]) -> DataFrame:
         """What the deliveries labelled `new` add to the facts of those labelled `old`."""
         new_reviews, new_sessions = self._reviews.read(new), self._sessions.read(new)
-        gained = self._weigh(new_reviews, old + new)
+        weigh = partial(self._weigh, HotKeys.of(self._reviews.read(old + new), "cid"))
+        gained = weigh(new_reviews, old + new)
         if not old:
             return facts.apply_weights(new_sessions, gained)
         old_reviews = self._reviews.read(old)
-        gained = gained.union(self._weigh(old_reviews, new))
-        newly_logged = old_reviews.join(new_sessions, "id_review", "left_semi")
-        standing = self._weigh(newly_logged, old)
+        gained = gained.union(weigh(old_reviews, new))
+        standing = weigh(old_reviews.join(new_sessions, "id_review", "left_semi"), old)
         return facts.add_up(
-            facts.apply_weights(self._sessions.read(old + new), gained).union(
-                facts.apply_weights(new_sessions, standing)
+            facts.weigh_sessions(self._sessions.read(old + new), gained).union(
+                facts.weigh_sessions(new_sessions, standing)
             )
         )
 
-    def _weigh(self, review_counts: DataFrame, purchases: list[str]) -> DataFrame:
+    def _weigh(self, busy: HotKeys, review_counts: DataFrame, purchases: list[str]) -> DataFrame:
         totals = self._customers.read(purchases).groupBy("cid")
         summed = totals.agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
-        return facts.review_weights(review_counts, summed, HotKeys.of(review_counts, "cid"))
+        return facts.review_weights(review_counts, summed, busy)

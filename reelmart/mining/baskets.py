@@ -16,7 +16,7 @@ from reelmart.operators.pairing import having
 from reelmart.operators.partitions import spread, spread_by
 from reelmart.sources.scratch import materialize
 
-MAX_ORDINARY_LINES = 256
+MAX_ORDINARY_LINES = 1_024
 TILE_SIDE = 256
 
 

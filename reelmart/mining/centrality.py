@@ -13,7 +13,7 @@ from reelmart.sources.scratch import materialize
 
 # Up to this many products, scores are broadcast and the edges are never shuffled.
 MAX_BROADCAST_PRODUCTS = 200_000
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def rank_products(
@@ -26,30 +26,34 @@ def rank_products(
 
     An edge weighs as much as its two products have baskets in common.
     """
-    edges = materialize(both_ways(baskets.ordinary_pairs()))
+    edges = both_ways(materialize(baskets.ordinary_pairs()))
     pools = None if baskets.large is None else _pools(baskets.large)
-    products = materialize(_degrees(edges, pools))
+    # The iterations join and group by number, which is several times cheaper than by text.
+    products = materialize(_degrees(edges, pools).withColumn("id", F.monotonically_increasing_id()))
     count = max(products.count(), 1)
 
-    def with_values(rows: DataFrame, per_product: DataFrame) -> DataFrame:
+    def attach(rows: DataFrame, per_product: DataFrame, key: str) -> DataFrame:
         if count <= max_broadcast:
-            return rows.join(F.broadcast(per_product), "a")
-        return splittable_join(rows, per_product, ["a"])
+            return rows.join(F.broadcast(per_product), key)
+        return splittable_join(rows, per_product, [key])
 
-    links = materialize(with_values(edges, products).selectExpr("a", "b", "baskets / strength AS share"))
+    aimed = attach(edges, products.selectExpr("a AS b", "id AS target"), "b")
+    links = materialize(
+        attach(aimed, products, "a").selectExpr("id", "target", "baskets / strength AS share")
+    )
     if pools is not None:
-        pools = materialize(with_values(pools, products).select("basket", "a", "strength"))
+        pools = materialize(attach(pools, products, "a").select("basket", "id", "strength"))
 
-    scores = products.select("a", F.lit(1 / count).alias("score"))
+    scores = products.select("id", F.lit(1 / count).alias("score"))
     next_score = ((1 - damping) / count + damping * F.sum("flow")).alias("score")
     for iteration in range(1, iterations + 1):
-        flows = with_values(links, scores).selectExpr("b AS a", "score * share AS flow")
+        flows = attach(links, scores, "id").selectExpr("target AS id", "score * share AS flow")
         if pools is not None:
-            flows = flows.union(_pool_flows(with_values(pools, scores)))
-        scores = flows.groupBy("a").agg(next_score)
+            flows = flows.union(_pool_flows(attach(pools, scores, "id")))
+        scores = flows.groupBy("id").agg(next_score)
         if pools is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return products.join(scores, "a").selectExpr("a AS stock_code", "neighbours", "score")
+    return products.join(scores, "id").selectExpr("a AS stock_code", "neighbours", "score")
 
 
 def _pools(large: DataFrame) -> DataFrame:
@@ -59,9 +63,9 @@ def _pools(large: DataFrame) -> DataFrame:
 
 
 def _pool_flows(members: DataFrame) -> DataFrame:
-    paid = members.selectExpr("basket", "a", "score / strength AS paid")
+    paid = members.selectExpr("basket", "id", "score / strength AS paid")
     pooled = paid.groupBy("basket").agg(F.sum("paid").alias("pooled"))
-    return splittable_join(paid, pooled, ["basket"]).selectExpr("a", "pooled - paid AS flow")
+    return splittable_join(paid, pooled, ["basket"]).selectExpr("id", "pooled - paid AS flow")
 
 
 def _degrees(edges: DataFrame, pools: DataFrame | None) -> DataFrame:

@@ -3,6 +3,9 @@
 A word's meaning is the vector of the words around it, weighted by positive pointwise mutual
 information: the matrix that skip-gram embeddings factorise (Levy and Goldberg, 2014). Kept sparse
 as a table, it needs no vocabulary limit, and the result is the same on every run.
+
+Opposites fit the same sentences, so "dull" is as close to "good" as "lovely" is. They are told
+apart by the reviews they turn up in.
 """
 
 from pyspark.sql import DataFrame
@@ -10,61 +13,85 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import KEYWORD, bare_words
 from reelmart.operators.joins import splittable_join
+from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
 from reelmart.text.tokens import lower_cased
 
+_CONTEXT = ["offset", "nearby"]
 
-def learn_meanings(reviews: DataFrame, reach: int = 2, min_occurrences: int = 5) -> DataFrame:
-    """The `weight` of each `word` on each context: a `nearby` word at an `offset` up to `reach`.
 
-    Stop words stay as context, where "not" and "very" say much.
+def nearest_words(
+    reviews: DataFrame,
+    stop_words: DataFrame,
+    keyword: str = KEYWORD,
+    size: int = 20,
+    reach: int = 2,
+    min_occurrences: int = 5,
+) -> DataFrame:
+    """The `size` words closest to the keyword by cosine `similarity`, stop words aside.
+
+    `lift` says how much more often than the average word each is found in a review that has the
+    keyword. Only words with a lift above 1 are proposed.
     """
-    offsets = ", ".join(str(offset) for offset in range(-reach, reach + 1) if offset)
-    counts = materialize(
+    keyword = keyword.lower()
+    counts = _count_contexts(reviews, keyword, reach)
+    words = materialize(
+        counts.where("offset = 1")
+        .groupBy("word")
+        .agg(F.sum("together").alias("occurrences"), F.sum("with_keyword").alias("with_keyword"))
+    )
+    usual_share = words.agg(F.expr("sum(with_keyword) / sum(occurrences)")).scalar()
+    candidates = (
+        words.where((F.col("occurrences") >= min_occurrences) & (F.col("word") != keyword))
+        .withColumn("lift", F.try_divide(F.expr("with_keyword / occurrences"), usual_share))
+        .where("lift > 1")
+        .join(lower_cased(stop_words), "word", "left_anti")
+    )
+    similar = _similarities(_meanings(counts, words, min_occurrences), keyword)
+    proposed = candidates.join(similar, "word")
+    ranked = top_per_group(proposed, ["keyword"], [F.desc("similarity"), "word"], size)
+    return ranked.select("keyword", "rank", "word", "similarity", "lift", "occurrences")
+
+
+def _count_contexts(reviews: DataFrame, keyword: str, reach: int) -> DataFrame:
+    """How often each `word` comes `together` with a `nearby` one at an `offset` up to `reach`.
+
+    Only the words ahead are counted; seen from the other word, they are the words behind. Stop
+    words stay as context, where "not" and "very" say much. Beyond a text's end lies ''.
+    """
+    ahead = materialize(
         reviews.select(bare_words(F.col("review_str")).alias("words"))
-        .selectExpr("words", f"explode(array({offsets})) AS offset")
-        .selectExpr(
-            "offset",
-            "inline(transform(words, (w, i) -> (w AS word, nvl(get(words, i + offset), '') AS nearby)))",
-        )
-        .groupBy("word", "offset", "nearby")
-        .agg(F.count("*").alias("together"))
+        .withColumn("has_keyword", F.array_contains("words", keyword))
+        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
+        .selectExpr("*", f"explode(sequence(1, {reach})) AS offset")
+        .groupBy("word", "offset", F.expr("nvl(get(words, place + offset), '') AS nearby"))
+        .agg(F.count("*").alias("together"), F.count_if("has_keyword").alias("with_keyword"))
     )
-    words = counts.where("offset = 1").groupBy("word").agg(F.sum("together").alias("occurrences"))
-    contexts = counts.groupBy("offset", "nearby").agg(F.sum("together").alias("uses"))
+    both_ways = "stack(2, word, offset, nearby, nearby, -offset, word) AS (word, offset, nearby)"
+    return ahead.selectExpr(both_ways, "together", "with_keyword").where("word != ''")
+
+
+def _meanings(counts: DataFrame, words: DataFrame, min_together: int) -> DataFrame:
+    """The `weight` of each word on each context; rarer meetings than `min_together` are noise."""
+    contexts = counts.groupBy(*_CONTEXT).agg(F.sum("together").alias("uses"))
     tokens = words.agg(F.sum("occurrences")).scalar()
-    known = splittable_join(counts, words.where(F.col("occurrences") >= min_occurrences), ["word"])
-    return (
-        splittable_join(known, contexts, ["offset", "nearby"])
+    regular = splittable_join(counts.where(F.col("together") >= min_together), words, ["word"])
+    return materialize(
+        splittable_join(regular, contexts, _CONTEXT)
         .withColumn("weight", F.log(F.expr("together / occurrences / uses") * tokens))
         .where("weight > 0")
-        .select("word", "occurrences", "offset", "nearby", "weight")
+        .select("word", *_CONTEXT, "weight")
     )
 
 
-def nearest_words(
-    meanings: DataFrame, stop_words: DataFrame, keyword: str = KEYWORD, size: int = 20
-) -> DataFrame:
-    """The `size` words, stop words aside, whose vectors are closest to the keyword's by cosine."""
-    meanings = materialize(meanings)
-    is_keyword = F.col("word") == keyword.lower()
-    target = meanings.where(is_keyword).selectExpr("offset", "nearby", "weight AS target")
+def _similarities(meanings: DataFrame, keyword: str) -> DataFrame:
+    """The cosine between the `keyword`'s vector and that of each word that shares a context."""
+    target = meanings.where(F.col("word") == keyword).toDF("keyword", *_CONTEXT, "target")
     target_length = target.agg(F.expr("sqrt(sum(target * target))")).scalar()
-    closest = (
-        meanings.where(~is_keyword)
-        .join(target, ["offset", "nearby"], "left")
-        .groupBy("word", "occurrences")
-        .agg(F.expr("sum(weight * target) / sqrt(sum(weight * weight)) AS projection"))
-        .where("projection IS NOT NULL")
-        .join(lower_cased(stop_words), "word", "left_anti")
-        .orderBy(F.desc("projection"), "word")
-        .limit(size)
-        .agg(F.expr("sort_array(collect_list((-projection AS cost, word, occurrences))) AS listed"))
-        .selectExpr("posexplode(listed) AS (place, entry)")
-    )
-    return closest.select(
-        F.expr("place + 1 AS rank"),
-        "entry.word",
-        (-F.col("entry.cost") / target_length).alias("similarity"),
-        "entry.occurrences",
+    cosine = F.expr("sum(weight * target) / sqrt(sum(weight * weight))") / target_length
+    return (
+        meanings.join(target, _CONTEXT, "left")
+        .groupBy("word")
+        .agg(F.max("keyword").alias("keyword"), cosine.alias("similarity"))
+        .where("keyword IS NOT NULL")
     )

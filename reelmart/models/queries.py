@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.models.neighbours import learn_meanings, nearest_words
+from reelmart.models.neighbours import nearest_words
 from reelmart.models.recommendations import owned_before, recommend
 from reelmart.models.repeat_purchase import forecast_repeat_purchases
 from reelmart.models.segments import describe_buyers, segment_buyers
@@ -26,7 +26,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = materialize(assign_roles(archive.reviews, archive.labels, HELD_OUT_FROM))
     path = f"{scratch_folder(spark, 'model')}/sentiment"
     train_classifier(reviews.where("role = 'train'"), path)
-    return score_reviews(reviews, path).select("id_review", "role", "probability", "predicted")
+    return score_reviews(reviews, path, "role")
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +58,4 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words used most like the keyword, as candidates for widening the rule."""
     archive = Archive(spark, data_dir)
-    return nearest_words(learn_meanings(spread(archive.reviews)), archive.stop_words)
+    return nearest_words(spread(archive.reviews), archive.stop_words)

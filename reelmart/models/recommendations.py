@@ -26,7 +26,7 @@ def owned_before(lines: DataFrame, moment: str) -> DataFrame:
     return earlier.select("customer_id", "stock_code").distinct()
 
 
-def recommend(owned: DataFrame, size: int = 10, tastes: int = 12, iterations: int = 6) -> DataFrame:
+def recommend(owned: DataFrame, size: int = 10, tastes: int = 12, iterations: int = 5) -> DataFrame:
     """For each customer, the `size` likeliest products of their taste that they do not own."""
     owned = materialize(owned)
     dealt = owned.withColumn("taste", F.expr(f"pmod(xxhash64(customer_id), {tastes})"))

@@ -1,27 +1,35 @@
-"""A classifier that learns from hand labels whether a review's writer liked the film."""
+"""A classifier that learns from hand labels whether a review's writer liked the film.
+
+It is naive Bayes over phrases of up to three words, which carry negations such as "not very
+good". Training is a count instead of an iterative fit, and the model is a table of phrases that
+anyone can read. It grows with the vocabulary, so scoring joins it instead of holding it in memory.
+"""
+
+import math
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart import schemas
 from reelmart.functions.dates import wall_clock
+from reelmart.functions.text import bare_words
+from reelmart.operators.partitions import spread
 from reelmart.operators.versions import REVIEW_PRECEDENCE, current_version
+from reelmart.sources.scratch import materialize
 
-# Words without their punctuation, and each two and three in a row, which carry negations.
-# This is part of the saved model, so that scoring needs nothing but `review_str`.
-_TERMS = r"""
-    SELECT * EXCEPT (words), concat(
+# A phrase's evidence is the log of how much more often liked reviews use it, in thousandths.
+# Whole numbers add up the same in any order, so equal texts get exactly equal probabilities.
+PHRASES = schemas.struct(phrase=schemas.STRING, evidence=schemas.BIGINT)
+# The log odds that a writer liked the film are `intercept` + `slope` * the review's evidence.
+CALIBRATION = schemas.struct(intercept=schemas.DOUBLE, slope=schemas.DOUBLE)
+
+_EVIDENCE_UNIT = 0.001
+_DISTINCT_PHRASES = """
+    array_distinct(concat(
         words,
         transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1))),
         transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1), get(words, i + 2)))
-    ) AS terms
-    FROM (
-        SELECT *, regexp_extract_all(lower(nvl(review_str, '')), r"[\p{L}\p{N}']+", 0) AS words
-        FROM __THIS__
-    )
+    ))
 """
 
 
@@ -43,26 +51,70 @@ def assign_roles(reviews: DataFrame, labels: DataFrame, test_from: str) -> DataF
     )
 
 
-def train_classifier(examples: DataFrame, path: str, hash_bits: int = 18) -> None:
-    """Fit logistic regression to `review_str` and `liked`, and save it at the new `path`.
+def train_classifier(examples: DataFrame, path: str, min_z_score: float = 2.5) -> None:
+    """Learn `liked` from the `review_str` of one row per id, and save the model at a new `path`.
 
-    Terms are hashed, so the model's size does not depend on the vocabulary.
+    A phrase is kept if its evidence is at least `min_z_score` standard errors from none.
     """
-    # One empty text of each kind is a prior of even odds, for when labels are few or one-sided.
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("''", "INT(id)")
-    stages = [
-        SQLTransformer(statement=_TERMS),
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=2**hash_bits, binary=True),
-        LogisticRegression(labelCol="liked", regParam=0.01, standardization=False, maxIter=20),
-    ]
-    model = Pipeline(stages=stages).fit(examples.select("review_str", "liked").union(prior))
-    model.save(path)
-
-
-def score_reviews(reviews: DataFrame, path: str) -> DataFrame:
-    """Add the saved model's `probability` that the writer liked the film, and its verdict."""
-    scored = PipelineModel.load(path).transform(reviews)
-    probability = vector_to_array("probability")[1].alias("probability")
-    return scored.select(*reviews.columns, probability).selectExpr(
-        "*", "INT(probability > 0.5) AS predicted"
+    counts = materialize(
+        _phrases(examples, "liked")
+        .groupBy("phrase")
+        .agg(F.expr("sum(liked) AS likes"), F.expr("sum(1 - liked) AS dislikes"))
+    )
+    overall = counts.agg(F.expr("ln((sum(likes) + 1) / (sum(dislikes) + 1))")).scalar()
+    log_ratio = F.expr("ln((likes + 1) / (dislikes + 1))") - overall
+    error = F.expr("sqrt(1 / (likes + 1) + 1 / (dislikes + 1))")
+    telling = counts.where("phrase IS NOT NULL").where(F.abs(log_ratio) >= min_z_score * error)
+    evidence = F.round(log_ratio / _EVIDENCE_UNIT).cast("bigint").alias("evidence")
+    telling.select("phrase", evidence).write.parquet(f"{path}/phrases")
+
+    intercept, slope = _calibrate(_weigh(examples, path, "liked"))
+    row = examples.sparkSession.range(1, numPartitions=1).select(F.lit(intercept), F.lit(slope))
+    row.toDF(*CALIBRATION.names).write.parquet(f"{path}/calibration")
+
+
+def score_reviews(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
+    """Per `id_review`, the `kept` columns and the saved model's `probability` and verdict."""
+    reader = reviews.sparkSession.read.schema(CALIBRATION)
+    intercept, slope = reader.parquet(f"{path}/calibration").first()
+    probability = 1 / (1 + F.exp(-(intercept + slope * F.col("evidence"))))
+    return (
+        _weigh(reviews, path, *kept)
+        .select("id_review", *kept, probability.alias("probability"))
+        .withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
     )
+
+
+def _phrases(reviews: DataFrame, *kept: str) -> DataFrame:
+    """A row for each distinct `phrase` of each review, and a null one for a review without words."""
+    worded = spread(reviews).select(*kept, bare_words(F.col("review_str")).alias("words"))
+    return worded.selectExpr(*kept, f"explode_outer({_DISTINCT_PHRASES}) AS phrase")
+
+
+def _weigh(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
+    """The total `evidence` of each review under the phrases saved at `path`."""
+    known = reviews.sparkSession.read.schema(PHRASES).parquet(f"{path}/phrases")
+    return (
+        _phrases(reviews, "id_review", *kept)
+        .join(known, "phrase", "left")
+        .groupBy("id_review", *kept)
+        .agg(F.expr("nvl(sum(evidence), 0) AS evidence"))
+    )
+
+
+def _calibrate(weighed: DataFrame) -> tuple[float, float]:
+    """Intercept and slope by linear discriminant analysis of the examples' evidence.
+
+    Overlapping phrases say the same thing several times, so evidence taken at face value is too
+    sure of itself. The slope only ever tones it down.
+    """
+    classes = weighed.groupBy("liked").agg(F.count("*"), F.avg("evidence"), F.var_pop("evidence"))
+    moments = {liked: rest for liked, *rest in classes.collect()}
+    dislikes, disliked_mean, disliked_variance = moments.get(0, (0, 0.0, 0.0))
+    likes, liked_mean, liked_variance = moments.get(1, (0, 0.0, 0.0))
+    prior, gap = math.log((likes + 1) / (dislikes + 1)), liked_mean - disliked_mean
+    if not likes or not dislikes or gap <= 0:
+        return prior, 0.0
+    variance = (likes * liked_variance + dislikes * disliked_variance) / (likes + dislikes)
+    slope = gap / max(variance, gap / _EVIDENCE_UNIT)
+    return prior - slope * (liked_mean + disliked_mean) / 2, slope

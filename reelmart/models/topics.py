@@ -1,60 +1,90 @@
 """What reviews talk about, by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.functions.text import bare_words, positive_flag
 from reelmart.sources.scratch import materialize
 from reelmart.text.tokens import drop_stop_words
 
-_TOPICS = "topic INT, top_words ARRAY<STRING>, reviews BIGINT, positive_share DOUBLE"
-# Reviews per step of the online optimiser.
-_MINI_BATCH = 1_000
+TOPICS = "topic INT, top_words ARRAY<STRING>, reviews BIGINT, positive_share DOUBLE"
+# Each step of the online optimiser looks at no fewer reviews than this.
+_SMALLEST_STEP = 1_000
+_TOPICS_PER_REVIEW = 3
 
 
 def find_topics(
     reviews: DataFrame,
     stop_words: DataFrame,
-    topics: int = 8,
+    topics: int = 10,
     top_words: int = 10,
-    vocabulary: int = 10_000,
-    max_share: float = 0.05,
-    iterations: int = 30,
+    vocabulary_size: int = 4_096,
+    max_share: float = 0.15,
+    steps: int = 20,
 ) -> DataFrame:
     """Each topic's leading words, the reviews mainly about it, and their positive share.
 
     Words in more than `max_share` of the reviews are the phrasing that all reviews have in
-    common, and are ignored like stop words. Every review with a vocabulary word gets a topic.
+    common, and are ignored like stop words. Reviews with no word of the vocabulary are counted
+    in a row whose topic is null, so `reviews` adds up to all of them.
     """
     text = F.col("review_str")
-    tokenized = reviews.select(positive_flag(text).alias("positive"), bare_words(text).alias("words"))
-    cleaned = materialize(drop_stop_words(tokenized, "words", stop_words))
+    worded = reviews.select(positive_flag(text).alias("positive"), bare_words(text).alias("words"))
+    cleaned = materialize(drop_stop_words(worded, "words", stop_words))
     count = cleaned.count()
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary, maxDF=max(max_share * count, 2)
+    counter = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=vocabulary_size,
+        minDF=2,
+        maxDF=max(max_share * count, 2),
+        binary=True,
     ).fit(cleaned)
-    documents = materialize(vectorizer.transform(cleaned).drop("words"))
+    if not (vocabulary := counter.vocabulary):
+        unassigned = _measure(cleaned.withColumn("topic", F.lit(None).cast("int")))
+        return unassigned.to(StructType.fromDDL(TOPICS))
+
+    documents = materialize(counter.transform(cleaned).drop("words"))
     model = LDA(
         k=topics,
-        maxIter=iterations,
-        subsamplingRate=min(1.0, _MINI_BATCH / count),
-        learningOffset=1.0,
+        maxIter=steps,
+        # However many reviews there are, the steps together take in at least that many.
+        subsamplingRate=min(1.0, max(1 / steps, _SMALLEST_STEP / count)),
+        learningOffset=1,
+        # A fixed, even prior keeps topics that start badly from dying out.
+        docConcentration=[_TOPICS_PER_REVIEW / topics],
+        optimizeDocConcentration=False,
         seed=0,
     ).fit(documents)
-    mixture = vector_to_array("topicDistribution")
-    sizes = (
-        model.transform(documents)
-        .select("positive", mixture.alias("mixture"))
-        .groupBy(F.expr("IF(array_max(mixture) > 0, array_position(mixture, array_max(mixture)) - 1, NULL) AS topic"))
-        .agg(F.count("*").alias("reviews"), F.avg("positive").alias("positive_share"))
+    sizes = _measure(_with_main_topic(documents, model))
+    named = _leading_words(reviews.sparkSession, model, vocabulary, top_words)
+    return named.join(sizes, "topic", "full").fillna(0, ["reviews"])
+
+
+def _with_main_topic(documents: DataFrame, model: LDAModel) -> DataFrame:
+    mixed = model.transform(documents).withColumn("mixture", vector_to_array("topicDistribution"))
+    main = "INT(array_position(mixture, nullif(array_max(mixture), 0)) - 1)"
+    return mixed.withColumn("topic", F.expr(main))
+
+
+def _measure(assigned: DataFrame) -> DataFrame:
+    return assigned.groupBy("topic").agg(
+        F.count("*").alias("reviews"), F.avg("positive").alias("positive_share")
     )
-    words = vectorizer.vocabulary
-    described = [
-        (row.topic, [words[index] for index in row.termIndices])
-        for row in model.describeTopics(top_words).collect()
-    ]
-    named = reviews.sparkSession.createDataFrame(described, "topic INT, top_words ARRAY<STRING>")
-    return named.join(sizes, "topic", "left").fillna(0, ["reviews"])
+
+
+def _leading_words(
+    spark: SparkSession, model: LDAModel, vocabulary: list[str], size: int
+) -> DataFrame:
+    """Per topic, the words that are both common in it and commoner than in the others."""
+    counts = model.topicsMatrix().toArray()
+    in_topic, overall = counts / counts.sum(axis=0), counts.sum(axis=1) / counts.sum()
+    strength = in_topic.T * np.log(in_topic.T / overall)
+    strongest = np.argsort(-strength, kind="stable")[:, :size]
+    lists = F.lit([[vocabulary[index] for index in indexes] for indexes in strongest])
+    return spark.tvf.posexplode(lists).toDF("topic", "top_words")

@@ -15,16 +15,16 @@ def positions_sql(source: str, by: Sequence[str] = (), range_bits: int = RANGE_B
     `source` is a query with one row per `value` in each group of `by`. Null comes first. With
     weights of 1, `position` is the row number.
 
-    The values with the smallest hashes are an even sample, and serve as fences between ranges.
-    Each range is sorted on its own, behind one row per earlier range that carries that range's
-    total. Fences depend on the values alone, not on partitioning or chance, so nothing has to be
-    stored and the query can be the text of a view.
+    The values with the smallest hashes are spread evenly, and serve as fences between ranges.
+    Each range is sorted on its own, behind one row that carries the total of all earlier ranges.
+    Fences depend on the values alone, not on partitioning or chance, so nothing has to be stored
+    and the query can be the text of a view.
     """
     groups = "".join(f"`{column}`, " for column in by)
     steps = ", ".join(str(2**bit) for bit in reversed(range(range_bits)))
     return f"""
         WITH source AS ({source}),
-        sample AS (
+        posts AS (
             SELECT value FROM source ORDER BY xxhash64(value), value LIMIT {2**range_bits - 1}
         ),
         ranged AS (
@@ -32,14 +32,16 @@ def positions_sql(source: str, by: Sequence[str] = (), range_bits: int = RANGE_B
                    aggregate(array({steps}), 0, (passed, step) ->
                        IF(get(fences, passed + step - 1) <= value, passed + step, passed)
                    ) AS value_range
-            FROM (SELECT *, (SELECT sort_array(collect_list(value)) FROM sample) fences FROM source)
+            FROM (SELECT *, (SELECT sort_array(collect_list(value)) FROM posts) fences FROM source)
         ),
         stacked AS (
             SELECT {groups}value_range, true AS is_value, value, weight FROM ranged
             UNION ALL
-            SELECT {groups}explode(sequence(value_range + 1, max(last_range) + 1)),
-                   false, NULL, sum(weight)
-            FROM ranged GROUP BY {groups}value_range
+            SELECT {groups}value_range, false, NULL, sum(sum(weight)) OVER (
+                PARTITION BY {groups}last_range ORDER BY value_range
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            )
+            FROM ranged GROUP BY {groups}last_range, value_range
         )
         SELECT {groups}value, weight, position
         FROM (

@@ -54,7 +54,7 @@ def purchases_as_text(typed: DataFrame) -> DataFrame:
     return typed.select("customer_id", "quantity", price.alias("unit_price"))
 
 
-def widen_purchases(typed: DataFrame) -> DataFrame:
-    """The rows that exporting typed lines to CSV and reading them back would give."""
-    text = purchases_as_text(typed)
+def exported_lines(purchases: DataFrame) -> DataFrame:
+    """The rows that loading raw lines, exporting them to CSV and reading them back would give."""
+    text = purchases_as_text(type_purchases(purchases))
     return text.select(*[text[f.name].cast(f.dataType) for f in schemas.EXPORTED_PURCHASES])

@@ -68,10 +68,15 @@ def count_sessions(logs: DataFrame) -> DataFrame:
     return count_logs(logs, "id_review", *MEMBERS)
 
 
+def weigh_sessions(sessions: DataFrame, weights: DataFrame) -> DataFrame:
+    """What each row of `count_sessions` adds to its fact row under `review_weights`."""
+    matched = splittable_join(sessions, weights, ["id_review"])
+    return matched.selectExpr(*MEMBERS, *[f"logs * {m} AS {m}" for m in MEASURES])
+
+
 def apply_weights(sessions: DataFrame, weights: DataFrame) -> DataFrame:
     """The fact rows that `count_sessions` and `review_weights` give together."""
-    matched = splittable_join(sessions, weights, ["id_review"])
-    return matched.groupBy(*MEMBERS).agg(*[F.expr(f"sum(logs * {m}) AS {m}") for m in MEASURES])
+    return add_up(weigh_sessions(sessions, weights))
 
 
 def facts_by_member(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -79,6 +84,12 @@ def facts_by_member(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> Da
     return apply_weights(count_sessions(logs), weigh_reviews(reviews, lines))
 
 
+def staged_facts(spark: SparkSession, names: TableNames) -> DataFrame:
+    """`facts_by_member` of the staged tables in `names`."""
+    staged = (names.reviews, names.logs, names.purchases_export)
+    return facts_by_member(*[spark.table(identifier(name)) for name in staged])
+
+
 def build_facts(
     spark: SparkSession, names: TableNames, folder: str, *, overwrite: bool = False
 ) -> DataFrame:
@@ -100,8 +111,7 @@ def write_facts(spark: SparkSession, names: TableNames, path: str) -> None:
     Ids are attached last, to one row per fact. Dimensions grow with the data, so whether one is
     broadcast is left to Spark, which decides by its measured size.
     """
-    staged = (names.reviews, names.logs, names.purchases_export)
-    facts = facts_by_member(*[spark.table(identifier(name)) for name in staged])
+    facts = staged_facts(spark, names)
     for dimension in DIMENSIONS:
         facts = facts.join(dimension.read(spark, names), dimension.column)
     facts.select(*schemas.FACTS.names).write.parquet(path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart import schemas
 from reelmart.operators.partitions import spread
 from reelmart.plans import dimensions
-from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases, widen_purchases
+from reelmart.plans.cleaning import exported_lines, extract_logs, flag_reviews, type_purchases
 from reelmart.plans.facts import build_facts
 from reelmart.plans.names import TableNames
 from reelmart.plans.purchases import export_purchases, load_purchases, open_typed_table
@@ -72,7 +72,7 @@ def facts_movie_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table, keyed by the ids of the four dimensions."""
     store, names = _empty_store(spark)
     archive = Archive(spark, data_dir)
-    lines = widen_purchases(type_purchases(archive.purchases))
+    lines = exported_lines(archive.purchases)
 
     def stage_dimensions() -> None:
         stage(extract_logs(archive.logs.drop("landed_at")), store.folder("logs"), names.logs)

@@ -55,7 +55,9 @@ class WarehouseConfig:
 class Warehouse:
     """A warehouse at `config.root`. Each build has a folder and a journal of finished stages."""
 
-    def __init__(self, spark: SparkSession, config: WarehouseConfig, policy: RunPolicy | None = None):
+    def __init__(
+        self, spark: SparkSession, config: WarehouseConfig, policy: RunPolicy | None = None
+    ):
         self.spark, self.config, self.policy = spark, config, policy or RunPolicy()
         self.names = config.names.in_database(config.database)
         self._refreshes = Journal(spark, f"{config.root}/builds")
@@ -80,6 +82,10 @@ class Warehouse:
         if build_id not in self._builds():
             self._run(build_id, self._private_database(build_id), STAGES)
             self._refreshes.record(build_id, self._journal(build_id).root)
+        self.register()
+
+    def register(self) -> None:
+        """Put the finished tables of the current build into this session's catalog."""
         self._register(self._builds()[-1], self.config.database)
 
     def facts(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.cleaning import customer_lines, extract_logs, flag_reviews, type_purchases
 from reelmart.plans.purchases import open_typed_table
 from reelmart.quality.audits import audit_fact_loss, audit_fanout, audit_review_keys
+from reelmart.quality.delays import count_delays
 from reelmart.quality.logs import (
     count_elements,
     count_epoch_days,
@@ -76,3 +77,9 @@ def purchase_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = open_typed_table(spark, store.name("purchases_typed"))
     typed.append(type_purchases(raw))
     return store.publish(reconcile_purchases(raw, typed.read()), "purchase_reconciliation")
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their own date logs and purchases land, to choose how long to wait."""
+    archive = Archive(spark, data_dir)
+    return count_delays(extract_logs(archive.logs), archive.purchases)

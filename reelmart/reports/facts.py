@@ -1,4 +1,4 @@
-"""Summaries of the facts, and a companion fact table in which nothing counts twice."""
+"""The facts summed up, traced back to reviews, respelled, and with nothing counted twice."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import season_of
 from reelmart.functions.money import total
 from reelmart.operators.joins import HotKeys
-from reelmart.operators.pairing import having
+from reelmart.operators.pairing import count_pairs, having
 from reelmart.operators.versions import LOG_PRECEDENCE, REVIEW_PRECEDENCE, current_version
 from reelmart.plans.cleaning import extract_logs, flag_reviews
+from reelmart.plans.dimensions import TEXT_DIMENSIONS
 from reelmart.plans.facts import MEASURES, MEMBERS, add_up, customer_totals, measure_sums
 from reelmart.sources.scratch import materialize
 
 _CALENDAR = ("year", "season", "month")
-_LEVEL = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'season' WHEN 3 THEN 'year' ELSE 'all' END"
+_LEVEL = "decode(grouping_id(), 0, 'month', 1, 'season', 3, 'year', 'all')"
 
 
 def calendar_rollup(facts: DataFrame) -> DataFrame:
@@ -37,6 +38,43 @@ def platform_cube(facts: DataFrame) -> DataFrame:
     return facts.cube("device", "os", "location").agg(*measure_sums(), active_days)
 
 
+def contributions(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each review id and customer adds to each fact row; the rows add up to the facts.
+
+    This is the join of logs, reviews and purchases behind the facts. Where that join has `pairs`
+    times `purchase_lines` rows, this has one.
+    """
+    paired = count_pairs(reviews, logs, MEMBERS, with_cid=True)
+    return (
+        HotKeys.of(reviews, "cid")
+        .join(paired, customer_totals(lines), ["cid"])
+        .selectExpr(
+            *MEMBERS,
+            "id_review",
+            "cid",
+            "pairs",
+            "lines AS purchase_lines",
+            "pairs * spend AS amount_spent",
+            "positive_pairs * lines AS review_score",
+            "pairs * lines AS review_count",
+        )
+    )
+
+
+def merge_spellings(facts: DataFrame, variants: DataFrame) -> DataFrame:
+    """Facts keyed by member, with each member in `variants` replaced by its preferred spelling."""
+    misspelled = materialize(variants.where("member != preferred"))
+    for dimension in TEXT_DIMENSIONS:
+        column = dimension.column
+        fixes = misspelled.where(F.col("dimension") == dimension.name)
+        facts = (
+            facts.join(fixes.selectExpr(f"member AS {column}", "preferred"), column, "left")
+            .withColumn(column, F.coalesce("preferred", column))
+            .drop("preferred")
+        )
+    return add_up(facts)
+
+
 def facts_counted_once(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataFrame:
     """Facts from the current version of each raw review and log, with or without purchases.
 

@@ -2,16 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.cleaning import (
-    customer_lines,
-    extract_logs,
-    flag_reviews,
-    type_purchases,
-    widen_purchases,
-)
-from reelmart.plans.facts import facts_by_member
+from reelmart.plans.cleaning import customer_lines, exported_lines, extract_logs, flag_reviews
+from reelmart.plans.facts import MEMBERS, facts_by_member
+from reelmart.quality.logs import find_spelling_variants
 from reelmart.reports import audience, customers, facts, sales, sessions, timeline
 from reelmart.sources.archive import Archive
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import Store
 
 
@@ -25,6 +21,19 @@ def facts_platform_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.platform_cube(_facts(spark, data_dir))
 
 
+def fact_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews and customers behind each fact row, with what each adds to its measures."""
+    return facts.contributions(*_reviews_and_logs(spark, data_dir), _exported(spark, data_dir))
+
+
+def facts_by_preferred_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts with the spellings of one device, location or system merged into the commonest."""
+    reviews, logs = _reviews_and_logs(spark, data_dir)
+    logs = materialize(logs.select("id_review", *MEMBERS))
+    exact = facts_by_member(reviews, logs, _exported(spark, data_dir))
+    return facts.merge_spellings(exact, find_spelling_variants(logs))
+
+
 def facts_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored companion fact table, in which each review and each unit of spend counts once."""
     archive = Archive(spark, data_dir)
@@ -135,6 +144,9 @@ def _reviews_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return _reviews(spark, data_dir), extract_logs(Archive(spark, data_dir).logs)
 
 
+def _exported(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exported_lines(Archive(spark, data_dir).purchases)
+
+
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    exported = widen_purchases(type_purchases(Archive(spark, data_dir).purchases))
-    return facts_by_member(*_reviews_and_logs(spark, data_dir), exported)
+    return facts_by_member(*_reviews_and_logs(spark, data_dir), _exported(spark, data_dir))

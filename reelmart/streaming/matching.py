@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart import schemas
 from reelmart.functions.dates import as_instant
 from reelmart.operators.joins import HotKeys
 from reelmart.operators.pairing import having
@@ -15,6 +16,7 @@ MATCHES_TABLE = "review_log_matches"
 WAIT_HOURS = 168
 
 _LOG_FIELDS = ("log_date", "device", "os", "location")
+_HOT_IDS = schemas.struct(side=schemas.STRING, hot_hash=schemas.BIGINT, hot_slices=schemas.BIGINT)
 
 
 def match_streams(
@@ -32,32 +34,43 @@ def match_streams(
     Adaptive execution cannot split a stream's state. Give past reviews and logs as `history`, on
     every start, and the ids that crowd either feed are salted over many tasks.
     """
+    sessions = extract_logs(having(logs, "id_review"))
     sides = {
         "review": flag_reviews(having(reviews, "id_review")),
-        "log": extract_logs(having(logs, "id_review")).select("id_review", "landed_at", *_LOG_FIELDS),
+        "log": sessions.select("id_review", "landed_at", *_LOG_FIELDS),
     }
     keys = ["id_review"]
-    for (crowded, other), past in zip((("review", "log"), ("log", "review")), history or ()):
-        if hot := _hot_ids(streams.store, crowded, past):
-            keys.append(f"{crowded}_slice")
-            sides[crowded] = hot.salt(sides[crowded], keys[-1])
-            sides[other] = hot.copy(sides[other], keys[-1])
+    for crowded, hot in (_hot_ids(streams.store, history) if history else {}).items():
+        keys.append(f"{crowded}_slice")
+        for side, rows in sides.items():
+            sides[side] = hot.salt(rows, keys[-1]) if side == crowded else hot.copy(rows, keys[-1])
 
     left, right = (_timed(rows, side) for side, rows in sides.items())
     wait = f"INTERVAL {wait_hours} HOURS"
     in_time = F.expr(f"log_time >= review_time - {wait} AND log_time <= review_time + {wait}")
-    matches = left.join(right, [*(left[key] == right[key] for key in keys), in_time]).select(
-        left["id_review"], "cid", "positive_review", *_LOG_FIELDS, "review_landed_at", "log_landed_at"
-    )
-    return streams.append(matches, MATCHES_TABLE)
+    matches = left.join(right, [*(left[key] == right[key] for key in keys), in_time])
+    details = ("cid", "positive_review", *_LOG_FIELDS, "review_landed_at", "log_landed_at")
+    return streams.append(matches.select(left["id_review"], *details), MATCHES_TABLE)
 
 
-def _hot_ids(store: Store, side: str, past: DataFrame) -> HotKeys | None:
-    """Found on the first start and stored, because rows in the state must keep their slices."""
-    found = HotKeys.of(having(past, "id_review"), "id_review").slices
-    table = store.batch_table(f"{MATCHES_TABLE}_hot_{side}_ids", found.schema.toNullable())
-    table.append(found, "first-start")
-    return None if table.read().isEmpty() else HotKeys("id_review", table.read())
+def _hot_ids(store: Store, history: tuple[DataFrame, DataFrame]) -> dict[str, HotKeys]:
+    """The ids that crowd each side, for the sides that have any.
+
+    They are found on the first start and stored, because rows in the state must keep their slices.
+    """
+    table = store.batch_table(f"{MATCHES_TABLE}_hot_ids", _HOT_IDS)
+    if not table.labels():
+        of_reviews, of_logs = (
+            HotKeys.of(having(past, "id_review"), "id_review").slices.withColumn("side", F.lit(side))
+            for side, past in zip(("review", "log"), history)
+        )
+        table.append(of_reviews.union(of_logs))
+    stored = table.read()
+    crowded = sorted(row.side for row in stored.select("side").distinct().collect())
+    return {
+        side: HotKeys("id_review", stored.where(F.col("side") == side).drop("side"))
+        for side in crowded
+    }
 
 
 def _timed(feed: DataFrame, side: str) -> DataFrame:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.plans.cleaning import flag_reviews, type_purchases, widen_purchases
+from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.session import side_by_side
 from reelmart.sources.archive import DELIVERED_FILES, LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
 from reelmart.sources.replay import YEAR_END, deliveries
@@ -69,7 +69,7 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(
         totals.total_facts,
         reviews=flag_reviews(archive.reviews),
-        lines=widen_purchases(type_purchases(archive.purchases)),
+        lines=exported_lines(archive.purchases),
     )
     return _replay(spark, job, _by_year(spark, data_dir, LOG_FEED)).read(totals.FACTS_TABLE)
 

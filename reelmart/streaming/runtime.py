@@ -30,6 +30,7 @@ STREAM_DEFAULTS = {
     # Joins a busy account's rows into sessions before they are shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ONLY_WITH_INPUT = STREAM_DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _POLL_SECONDS = 5
 _STARTING = Lock()
 
@@ -104,17 +105,21 @@ class Streams:
                 # State is committed only as the batch is computed, so it still has to run.
                 batch.write.format("noop").mode("append").save()
 
-        with self._writer(rows, name) as writer:
+        # In update mode a batch without input has no output, and state can wait to be evicted.
+        with self._writer(rows, name, _ONLY_WITH_INPUT) as writer:
             return writer.outputMode("update").foreachBatch(write_batch).start()
 
     @contextmanager
-    def _writer(self, rows: DataFrame, name: str) -> Iterator[DataStreamWriter]:
+    def _writer(
+        self, rows: DataFrame, name: str, defaults: Mapping[str, str] = STREAM_DEFAULTS
+    ) -> Iterator[DataStreamWriter]:
         spark = rows.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", self.checkpoint(name))
         # Stateful streams run without adaptive execution and keep their first partition count.
         cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _STARTING, _unless_set(spark, STREAM_DEFAULTS | cores):
-            yield rows.writeStream.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger)
+        with _STARTING, _unless_set(spark, {**defaults, **cores}):
+            yield writer.trigger(**trigger)
 
 
 @contextmanager

@@ -48,7 +48,9 @@ def frequent_words(
     threshold = share * 3 / 4
     occurrences = (
         _flagged_words(reviews, keyword)
-        .selectExpr("positive_review", "explode(words) AS word")
+        # For a plain explode, Spark would tokenize once more to filter out the empty lists.
+        .selectExpr("positive_review", "explode_outer(words) AS word")
+        .where("word IS NOT NULL")
         .join(lower_cased(stop_words), "word", "left_anti")
     )
     sketches = (
