@@ -30,8 +30,8 @@ def season_of(date_column: str) -> Column:
 
 def parse_log_date(text: Column) -> Column:
     """A real date written exactly as MM-dd-yyyy; null for anything else."""
-    exact = r"\A(\d\d)-(\d\d)-(?!0000)(\d{4})\z"
-    return F.regexp_replace(text, f"{exact}|(?s).+", "$3-$1-$2").try_cast("date")
+    year_first = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 5))
+    return F.when(text.rlike(r"\A\d\d-\d\d-(?!0000)\d{4}\z"), year_first.try_cast("date"))
 
 
 def month_of(date_column: str) -> Column:

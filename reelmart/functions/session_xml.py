@@ -1,19 +1,20 @@
 """Fields and element paths of the XML documents in the session logs.
 
-Most documents have the collector's usual flat layout, which one pattern both validates and
-takes apart inside the JVM. Only the others are handed, in Arrow batches, to a full XML parser.
-`from_xml` cannot stand in for that parser: it ignores namespaces, returns the markup of mixed
-content and stops reading at the end of the root element.
+`from_xml` cannot give these: it ignores namespaces, returns the markup of mixed content and stops
+reading at the end of the root element. Documents go to an Arrow function instead. Most have the
+collector's usual flat layout, which one vectorised pattern both validates and takes apart; only
+the others meet a full XML parser.
 
-The Arrow functions are local closures over the standard library, so executors need not have
-this package installed.
+The Arrow functions are local closures, so executors need not have this package installed.
 """
 
 import re
 from collections import Counter
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -31,41 +32,46 @@ FIELD_COLUMNS = {
     "phoneNumber": "phone_number",
 }
 
-# Characters that stand for themselves in XML text. Java tests a list faster than many ranges.
-_LITERAL = "".join(character for character in map(chr, range(32, 127)) if character not in "<>&")
-_TEXT = rf"[{re.escape(_LITERAL)}\xa0-\ud7ff]*+"
-_USUAL_LAYOUT = (
-    r'\A(?:<\?xml version="1\.0" encoding="UTF-8"\?>)?+<([a-z]++)><log>'
-    + "".join(f"(?:<{tag}>({_TEXT})</{tag}>)?" for tag in FIELD_COLUMNS)
-    + r"</log></\1>\z"
+# Text in which every character stands for itself.
+_TEXT = r"[^<>&\x00-\x1f\x{fffe}\x{ffff}]*"
+_GAP = r"[ \t\r\n]*"
+_USUAL_LAYOUT = _GAP.join(
+    [
+        r'\A(?:<\?xml version="1\.0" encoding="UTF-8"\?>)?',
+        "<reviewlog>",
+        "<log>",
+        *[f"(?:<{tag}>(?P<{column}>{_TEXT})</{tag}>)?" for tag, column in FIELD_COLUMNS.items()],
+        "</log>",
+        "</reviewlog>",
+        r"\z",
+    ]
 )
 
 
-def _match_usual_layout(document: Column) -> Column:
-    """The root's name and the six field texts; all empty if the layout is another one."""
-    groups = "<".join(f"${number}" for number in range(1, len(FIELD_COLUMNS) + 2))
-    return F.split(F.regexp_replace(document, f"{_USUAL_LAYOUT}|(?s).+", groups), "<")
-
+def log_fields(document: Column) -> Column:
+    """A struct of the texts of `FIELD_COLUMNS`; null if the document is not well-formed."""
 
-def _parse_any_layout(document: Column) -> Column:
-    """The root's name and the six field texts; null if the document is not well-formed."""
-
-    def texts(xml: str) -> list[str | None] | None:
+    def parse(xml: str | None) -> dict[str, str | None] | None:
         try:
-            root = ElementTree.fromstring(xml)
+            entries = ElementTree.fromstring(xml or "").findall("log")
         except ElementTree.ParseError:
             return None
         first = {}
-        for entry in root.findall("log"):
+        for entry in entries:
             for field in entry:
                 first.setdefault(field.tag, field.text)
-        return [root.tag, *map(first.get, FIELD_COLUMNS)]
+        return {column: first.get(tag) for tag, column in FIELD_COLUMNS.items()}
 
     def parse_logs(documents: pa.Array) -> pa.Array:
-        parsed = [texts(xml) if xml else None for xml in documents.to_pylist()]
-        return pa.array(parsed, pa.list_(pa.string()))
+        matched = pc.extract_regex(documents, _USUAL_LAYOUT)
+        unusual = pc.indices_nonzero(matched.is_null())
+        parsed = pa.array([parse(xml) for xml in documents.take(unusual).to_pylist()], matched.type)
+        chosen = np.arange(len(matched))
+        chosen[unusual.to_numpy()] = len(matched) + np.arange(len(parsed))
+        return pa.concat_arrays([matched, parsed]).take(chosen)
 
-    return F.arrow_udf(parse_logs, ArrayType(STRING))(F.make_valid_utf8(document))
+    fields = struct(**dict.fromkeys(FIELD_COLUMNS.values(), STRING))
+    return F.arrow_udf(parse_logs, fields)(F.make_valid_utf8(document))
 
 
 def with_log_fields(logs: DataFrame) -> DataFrame:
@@ -75,18 +81,11 @@ def with_log_fields(logs: DataFrame) -> DataFrame:
     whatever the root is called. It is null if that element is absent or empty, or if the
     document is unreadable.
     """
-    document, unusual = F.col("log"), F.expr("_usual[0] = ''")
-    parsed = _parse_any_layout(F.when(unusual, document))
-    parts = F.when(unusual, parsed).otherwise(F.col("_usual"))
-    fields = [
-        f"nullif(_parts[{place}], '') AS {column}"
-        for place, column in enumerate(FIELD_COLUMNS.values(), start=1)
-    ]
+    fields = [f"nullif(_fields.{column}, '') AS {column}" for column in FIELD_COLUMNS.values()]
     # The one-row generator keeps later filters from being pushed down as further parses.
     return (
-        logs.withColumn("_usual", _match_usual_layout(document))
-        .withColumn("_parts", F.explode(F.array(parts)))
-        .selectExpr("* EXCEPT (_usual, _parts)", "_parts IS NOT NULL AS well_formed", *fields)
+        logs.withColumn("_fields", F.explode(F.array(log_fields(F.col("log")))))
+        .selectExpr("* EXCEPT (_fields)", "_fields IS NOT NULL AS well_formed", *fields)
         .withColumn("log_date", parse_log_date(F.col("date_text")))
     )
 
@@ -97,8 +96,8 @@ def skeleton(document: Column) -> Column:
     Elements, emptiness and well-formedness are unchanged, so questions about structure can be
     answered from the few distinct skeletons instead of from every document.
     """
-    # Quotes, dashes and percent signs could end an attribute, a comment or a declaration.
-    plain = re.escape("".join(character for character in _LITERAL if character not in "\"'%-"))
+    # Beside markup, quotes, dashes and percent signs could end an attribute, comment or declaration.
+    plain = re.escape("".join(sorted(set(map(chr, range(32, 127))) - set("<>&\"'%-"))))
     return F.regexp_replace(document, rf">(?:[{plain}\xa0-\ud7ff]++|-(?!-))++</", ">x</")
 
 

@@ -10,6 +10,8 @@ from reelmart import schemas
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # Left at its default, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

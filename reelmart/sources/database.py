@@ -13,6 +13,8 @@ from reelmart.sources.scratch import materialize
 
 # Rows travel in blocks instead of one by one, and times keep having no zone.
 _DEFAULT_PROPERTIES = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
+_ROW = "landing_row"
+_DRAW = "landing_draw"
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class Database:
         The database finds the bounds, and sends only the columns that are selected later.
         """
         reader, properties = self.spark.read, self._properties()
-        column = self._quoted([split_on])
+        [column] = self._quoted([split_on])
         bounds = f"(SELECT min({column}) AS earliest, max({column}) AS latest FROM {table}) bounds"
         earliest, latest = reader.jdbc(self.url, bounds, properties=properties).first()
         if earliest == latest or self.connections == 1:
@@ -51,22 +53,32 @@ class Database:
         """Add all of `rows` to a table, or none of them. The table is created if need be.
 
         Tasks commit on their own, so they fill a landing table, which one statement then copies.
-        A task that is run again after its commit lands its rows twice; their numbers tell them
-        from rows that really are repeated.
+        A task that is run again after its commit lands its rows twice. Each row therefore has a
+        fixed number and each landing of it a random one, and only the lowest landing is copied.
         """
-        numbered = materialize(rows.withColumn("landing_row", F.monotonically_increasing_id()))
-        landing, columns = f"{table}_{unique_name()}", self._quoted(rows.columns)
-        self._write(numbered.drop("landing_row").limit(0), table)
-        self._write(numbered.limit(0), landing)
+        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        # Spark's own random functions repeat their values in a repeated task.
+        draw = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        landed, landing = numbered.withColumn(_DRAW, draw), f"{table}_{unique_name()}"
+        self._write(landed.drop(_ROW, _DRAW).limit(0), table)
+        self._write(landed.limit(0), landing)
         try:
-            self._write(numbered, landing)
-            self._execute(
-                f"INSERT INTO {table} ({columns}) "
-                f"SELECT {columns} FROM (SELECT DISTINCT * FROM {landing}) landed"
-            )
+            self._write(landed, landing)
+            self._execute(self._copy_statement(landing, table, rows.columns))
         finally:
             self._execute(f"DROP TABLE {landing}")
 
+    def _copy_statement(self, landing: str, table: str, columns: list[str]) -> str:
+        row, draw, *names = self._quoted([_ROW, _DRAW, *columns])
+        listed = ", ".join(names)
+        return f"""
+            INSERT INTO {table} ({listed})
+            SELECT {listed}
+            FROM {landing}
+            JOIN (SELECT {row} AS kept_row, min({draw}) AS kept_draw FROM {landing} GROUP BY {row}) k
+            ON {row} = kept_row AND {draw} = kept_draw
+        """
+
     def _properties(self) -> dict[str, str]:
         return _DEFAULT_PROPERTIES | dict(self.properties)
 
@@ -81,10 +93,10 @@ class Database:
         properties.putAll(dict(self.properties))
         return java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _quoted(self, columns: list[str]) -> str:
+    def _quoted(self, columns: list[str]) -> list[str]:
         with closing(self._connect()) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        return ", ".join(f"{quote}{column}{quote}" for column in columns)
+        return [f"{quote}{column}{quote}" for column in columns]
 
     def _execute(self, statement: str) -> None:
         with closing(self._connect()) as connection:

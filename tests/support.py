@@ -1,29 +1,92 @@
-"""Helpers shared by the tests: the data folders, DuckDB, and comparing results."""
+"""Helpers shared by the tests: making small inputs, running DuckDB, and comparing results."""
 
+import csv
 import math
 import os
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelmart.registry import sql_for
-
-TABLES = (
-    "movie_reviews",
-    "log_reviews",
-    "user_purchase",
-    "raw_files",
-    "review_labels",
-    "stop_words",
-)
+from reelmart.sources.archive import TABLES
 
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def at(days: float = 0, **more: float) -> datetime:
+    """A time counted from the start of 2021."""
+    return datetime(2021, 1, 1) + timedelta(days=days, **more)
+
+
+def log_xml(date="04-25-2021", device="Mobile", location="Aldmere", os="Lumen", **more) -> str:
+    """A session log in the usual layout, without the fields that are None."""
+    fields = {"logDate": date, "device": device, "location": location, "os": os, **more}
+    body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in fields.items() if text is not None)
+    return f"<reviewlog><log>{body}</log></reviewlog>"
+
+
+def purchase(customer=1.0, quantity=1, price=2.5, date=at(), invoice="100", code="A") -> tuple:
+    """A raw purchase line."""
+    return (invoice, code, "poster", quantity, date, price, customer, "Albrenia")
+
+
+def arrow_table(schema: StructType, rows: Sequence[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Sequence[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_archive(folder: Path, **tables: Sequence[tuple]) -> str:
+    """Add one file to each table of an archive; those not given get one without rows."""
+    for table, schema in TABLES.items():
+        path = folder / f"{table}.parquet"
+        path.mkdir(parents=True, exist_ok=True)
+        file = path / f"part-{len(list(path.iterdir()))}.parquet"
+        pq.write_table(arrow_table(schema, tables.get(table, [])), file)
+    return str(folder)
+
+
+def write_csv(path: Path, schema: StructType, rows: Sequence[tuple]) -> str:
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([schema.names, *rows])
+    return str(path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, in its final form if the result has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the archive's tables as views."""
     connection = duckdb.connect()
