@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT date_trunc('month', invoice_date)::DATE AS invoice_month, quantity,
-           coalesce(nullif(quantity * unit_price, 'NaN'::DOUBLE), 0) AS amount,
+           if(NOT isnan(quantity * unit_price), quantity * unit_price, 0) AS amount,
            try_cast(trunc(customer_id) AS BIGINT) IS NULL AS dropped
     FROM user_purchase
 )

@@ -1,6 +1,6 @@
 """Matching the review stream with the log stream. Each must come in the order of `landed_at`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +16,7 @@ MATCHES_TABLE = "review_log_matches"
 WAIT_HOURS = 168
 
 _LOG_FIELDS = ("log_date", "device", "os", "location")
+_CLOCK_CHANGE_HOURS = 2
 _HOT_IDS = schemas.struct(side=schemas.STRING, hot_hash=schemas.BIGINT, hot_slices=schemas.BIGINT)
 
 
@@ -46,9 +47,13 @@ def match_streams(
             sides[side] = hot.salt(rows, keys[-1]) if side == crowded else hot.copy(rows, keys[-1])
 
     left, right = (_timed(rows, side) for side, rows in sides.items())
-    wait = f"INTERVAL {wait_hours} HOURS"
-    in_time = F.expr(f"log_time >= review_time - {wait} AND log_time <= review_time + {wait}")
-    matches = left.join(right, [*(left[key] == right[key] for key in keys), in_time])
+    conditions = [
+        *[left[key] == right[key] for key in keys],
+        _within("landed_at", wait_hours),
+        # This bounds the state. It has slack because Spark adds to zoned times in local days.
+        _within("time", wait_hours + _CLOCK_CHANGE_HOURS),
+    ]
+    matches = left.join(right, conditions)
     details = ("cid", "positive_review", *_LOG_FIELDS, "review_landed_at", "log_landed_at")
     return streams.append(matches.select(left["id_review"], *details), MATCHES_TABLE)
 
@@ -78,3 +83,10 @@ def _timed(feed: DataFrame, side: str) -> DataFrame:
     renamed = timed.withColumnRenamed("landed_at", f"{side}_landed_at")
     # A row exactly on the watermark counts as late, and one landing time can span two batches.
     return renamed.withWatermark(f"{side}_time", "1 second")
+
+
+def _within(column: str, hours: int) -> Column:
+    """Whether the review's and the log's `column` are at most `hours` apart."""
+    review, log = F.col(f"review_{column}"), F.col(f"log_{column}")
+    wait = F.expr(f"INTERVAL {hours} HOURS")
+    return log.between(review - wait, review + wait)
