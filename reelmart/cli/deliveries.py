@@ -1,8 +1,9 @@
-"""The command that merges one delivery into a stored table."""
+"""Commands that take deliveries into stored tables."""
 
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.cli.options import add_command, add_job_choice, add_store_options, open_store
 from reelmart.incremental.dimensions import StableDimensions
@@ -10,7 +11,8 @@ from reelmart.incremental.facts import IncrementalFacts
 from reelmart.incremental.logs import MonthlyLogs
 from reelmart.incremental.purchases import PurchaseLines
 from reelmart.incremental.reviews import CurrentReviews
-from reelmart.ingest.ledger import FileLoader
+from reelmart.ingest.ledger import OUTCOMES, FileLoader
+from reelmart.ingest.records import read_files
 from reelmart.plans.cleaning import extract_logs
 from reelmart.sources.archive import Archive
 from reelmart.sources.store import Store
@@ -63,7 +65,17 @@ def merge(spark: SparkSession, options: Namespace) -> None:
     JOBS[options.job](open_store(spark, options), delivery, options.number)
 
 
+def load_files(spark: SparkSession, options: Namespace) -> None:
+    """Load each new CSV file of a drop folder once, and sum up what became of all records."""
+    ledger = FileLoader(open_store(spark, options)).load(read_files(spark, options.drop_folder))
+    ledger.groupBy("feed").agg(*[F.sum(outcome).alias(outcome) for outcome in OUTCOMES]).show()
+
+
 def add_commands(commands) -> None:
+    loading = add_command(commands, "load-files", load_files)
+    loading.add_argument("--drop-folder", required=True, help="holds <feed>/*.csv for each feed")
+    add_store_options(loading)
+
     parser = add_command(commands, "merge", merge)
     add_job_choice(parser, JOBS)
     parser.add_argument("--delivery", required=True, help="folder laid out like the archive")

@@ -9,7 +9,7 @@ from reelmart.cli.options import add_command, add_job_choice, add_store_options,
 from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Inbox, Streams, await_all
+from reelmart.streaming.runtime import Inbox, Streams
 
 
 def _reviews(streams: Streams, inbox: Inbox) -> StreamingQuery:
@@ -37,9 +37,9 @@ def _customer_spend(streams: Streams, inbox: Inbox) -> StreamingQuery:
     return totals.total_customer_spend(streams, inbox.purchases)
 
 
-def _revenue(streams: Streams, inbox: Inbox) -> list[StreamingQuery]:
+def _revenue(streams: Streams, inbox: Inbox) -> StreamingQuery:
     """Keep seven-day revenue per country, and set very late lines aside."""
-    return totals.total_revenue_windows(streams, inbox.purchases)
+    return totals.total_revenue(streams, inbox.purchases)
 
 
 def _facts(streams: Streams, inbox: Inbox) -> StreamingQuery:
@@ -82,7 +82,7 @@ JOBS = {
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Process feed files as they arrive. Starting a job again on the same root resumes it."""
     streams = Streams(open_store(spark, options), options.interval)
-    await_all(JOBS[options.job](streams, Inbox(spark, options.inbox, options.max_files)))
+    JOBS[options.job](streams, Inbox(spark, options.inbox, options.max_files)).awaitTermination()
 
 
 def add_commands(commands) -> None:

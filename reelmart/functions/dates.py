@@ -46,15 +46,9 @@ def wall_clock(moment: str | date | datetime) -> Column:
 
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds from the epoch to a timestamp without zone."""
-    seconds = (timestamp - F.expr(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def as_instant(timestamp: Column) -> Column:
     """A timestamp without zone read as UTC, because watermarks accept only zoned times."""
     return F.timestamp_micros(epoch_micros(timestamp))
-
-
-def utc_date(instant: Column) -> Column:
-    """The calendar day of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

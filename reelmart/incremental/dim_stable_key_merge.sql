@@ -7,6 +7,7 @@ WITH members AS (
     GROUP BY dimension, member
 )
 SELECT dimension,
-       row_number() OVER (PARTITION BY dimension ORDER BY delivery, member NULLS FIRST) AS member_id,
+       row_number() OVER (PARTITION BY dimension ORDER BY delivery, member NULLS FIRST)
+           AS member_id,
        member, delivery
 FROM members

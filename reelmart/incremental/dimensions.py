@@ -58,8 +58,10 @@ class StableDimensions:
             create_view(
                 store.spark,
                 store.name(f"stable_{dimension.role}"),
-                f"SELECT member_id AS {dimension.key}, CAST(member AS {kind}) AS {dimension.column} "
-                f"FROM {identifier(self.table.name)} WHERE dimension = '{dimension.name}'",
+                f"""
+                SELECT member_id AS {dimension.key}, CAST(member AS {kind}) AS {dimension.column}
+                FROM {identifier(self.table.name)} WHERE dimension = '{dimension.name}'
+                """,
             )
 
     def merge(self, staged_logs: DataFrame, delivery: int) -> None:
@@ -74,6 +76,7 @@ class StableDimensions:
             positions(weighted, ["dimension"])
             # One row per dimension.
             .join(F.broadcast(last_ids), "dimension", "left")
-            .selectExpr("dimension", "coalesce(last_id, 0) + position AS member_id", "value AS member")
+            .withColumn("member_id", F.expr("coalesce(last_id, 0) + position"))
+            .withColumns({"member": F.col("value"), "delivery": F.lit(delivery)})
         )
-        self.table.append(numbered.withColumn("delivery", F.lit(delivery)), str(delivery))
+        self.table.append(numbered, str(delivery))

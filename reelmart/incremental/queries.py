@@ -36,7 +36,7 @@ def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logs_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the monthly log table up to mid-2022, merge in the rest, and count what each month gained."""
+    """Fill the monthly log table up to mid-2022, merge in the rest, and count each month's gain."""
     table = MonthlyLogs(Store.temporary(spark))
     earlier, later = deliveries(Archive(spark, data_dir).logs, [MID_YEAR])
     table.merge(earlier)

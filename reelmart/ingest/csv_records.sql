@@ -1,8 +1,10 @@
--- Every record of every file with its fields. A separator counts where the quotes before it are even.
+-- Every record of every file with its fields.
+-- A separator counts where the quotes before it are even.
 WITH pieces AS (
     SELECT file_id, feed, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
     FROM (
-        SELECT *, regexp_extract_all(ltrim(csv_text, chr(65279)), '\r?\n|[",\r]|[^",\r\n]+') AS pieces
+        SELECT *, regexp_extract_all(ltrim(csv_text, chr(65279)), '\r?\n|[",\r]|[^",\r\n]+')
+            AS pieces
         FROM raw_files
     )
 ),
@@ -24,7 +26,8 @@ fields AS (
     GROUP BY ALL
 )
 SELECT file_id, feed,
-       list(nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '') ORDER BY field) AS fields
+       list(nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '') ORDER BY field)
+           AS fields
 FROM fields
 GROUP BY file_id, feed, line
 HAVING count(*) > 1 OR count(raw) > 0

@@ -1,7 +1,8 @@
 -- uses: csv_records, read_purchase_files
 WITH counted AS (
     SELECT file_id, feed,
-           CASE feed WHEN 'movie_reviews' THEN 3 WHEN 'log_reviews' THEN 2 WHEN 'user_purchase' THEN 8
+           CASE feed WHEN 'movie_reviews' THEN 3 WHEN 'log_reviews' THEN 2
+               WHEN 'user_purchase' THEN 8
            END AS width,
            (SELECT count(*) FROM csv_records AS r WHERE r.file_id = f.file_id) AS found,
            (SELECT list(len(fields)) FROM csv_records AS r WHERE r.file_id = f.file_id) AS widths,

@@ -49,7 +49,8 @@ class FileLoader:
         if not unclaimed.isEmpty():
             self._claims.append(unclaimed)
         for label in self._open_claims():
-            self._append_records(files.join(self._claims.read([label]), "file_id", "left_semi"), label)
+            claimed = files.join(self._claims.read([label]), "file_id", "left_semi")
+            self._append_records(claimed, label)
             self.ledger.append(self._count_stored(label), label)
         return self.ledger.read()
 

@@ -4,7 +4,7 @@ A file is one row of text and is cut into records on its own, so a stray quote c
 another file. Records are never shuffled, and every step also works on a stream.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -36,6 +36,19 @@ _WRITTEN_AS = {
 }
 
 
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files `<folder>/<feed>/*.csv`, one row each.
+
+    `file_id` is a hash of the feed and the file's name, so it stays the same when the folder moves.
+    """
+    name = F.substring_index("_metadata.file_path", "/", -2)
+    return spark.read.text(f"{folder}/*/*.csv", wholetext=True).select(
+        F.xxhash64(name).alias("file_id"),
+        F.substring_index(name, "/", 1).alias("feed"),
+        F.col("value").alias("csv_text"),
+    )
+
+
 def split_records(files: DataFrame) -> DataFrame:
     """Each file's `record`s, numbered from 1, without its header and its empty lines."""
     text = F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import splittable_join
-from reelmart.operators.pairing import count_pairs, having
+from reelmart.operators.pairing import having
+from reelmart.operators.ranking import top_per_group
 
 
 def link_accounts(reviews: DataFrame, logs: DataFrame, max_sharers: int = 20) -> DataFrame:
@@ -14,12 +15,7 @@ def link_accounts(reviews: DataFrame, logs: DataFrame, max_sharers: int = 20) ->
     A value that more than `max_sharers` accounts use, such as a gateway, says nothing about who
     is behind them and links nobody. `group_id` is the group's smallest cid.
     """
-    contacts = logs.unpivot("id_review", ["ip", "phone_number"], "kind", "contact")
-    uses = (
-        count_pairs(reviews, contacts, ["kind", "contact"], with_cid=True)
-        .select("kind", "contact", "cid")
-        .distinct()
-    )
+    uses = _contact_uses(reviews, logs, max_sharers)
     # Linking each sharer to the first connects them all, with one edge each.
     shared = (
         uses.groupBy("kind", "contact")
@@ -39,3 +35,17 @@ def link_accounts(reviews: DataFrame, logs: DataFrame, max_sharers: int = 20) ->
     return splittable_join(accounts, sizes, ["group_id"], "left").selectExpr(
         "cid", "group_id", "coalesce(group_size, 1) AS group_size"
     )
+
+
+def _contact_uses(reviews: DataFrame, logs: DataFrame, max_sharers: int) -> DataFrame:
+    """Each `kind` of `contact` with the accounts that use it, or with enough to prove it a gateway.
+
+    One more than `max_sharers` of a review id's accounts already rule out all of its contacts, so
+    an id that crowds both feeds is never matched account by contact.
+    """
+    writers = having(reviews, "id_review", "cid").select("id_review", "cid").distinct()
+    enough = top_per_group(writers, ["id_review"], ["cid"], max_sharers + 1)
+    listed = logs.unpivot("id_review", ["ip", "phone_number"], "kind", "contact")
+    contacts = having(listed, "id_review", "contact").distinct()
+    matched = splittable_join(contacts, enough, ["id_review"])
+    return matched.select("kind", "contact", "cid").distinct()

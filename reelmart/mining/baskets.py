@@ -19,6 +19,8 @@ from reelmart.sources.scratch import materialize
 MAX_ORDINARY_LINES = 1_024
 TILE_SIDE = 256
 
+_MAX_BROADCAST_BASKETS = 500_000
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -35,13 +37,15 @@ class Baskets:
             .where("quantity > 0")
             .selectExpr("invoice_number AS basket", "stock_code AS product")
         )
-        long = materialize(items.groupBy("basket").count().where(F.col("count") > max_ordinary_lines))
+        sizes = items.groupBy("basket").count()
+        long = materialize(sizes.where(F.col("count") > max_ordinary_lines).select("basket"))
         large = None
-        if not long.isEmpty():
+        if found := long.count():
+            long = F.broadcast(long) if found <= _MAX_BROADCAST_BASKETS else long
             large = materialize(items.join(long, "basket", "left_semi").distinct())
             items = items.join(long, "basket", "left_anti")
-        gathered = items.groupBy("basket").agg(F.expr("sort_array(collect_set(product)) AS products"))
-        return cls(spread(materialize(gathered.drop("basket"))), large)
+        products = F.sort_array(F.collect_set("product")).alias("products")
+        return cls(spread(materialize(items.groupBy("basket").agg(products).drop("basket"))), large)
 
     def count(self) -> int:
         large = 0 if self.large is None else self.large.select("basket").distinct().count()

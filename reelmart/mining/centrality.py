@@ -1,9 +1,12 @@
 """Weighted PageRank of products in the network of joint purchases.
 
-Ordinary baskets are folded into weighted edges once. A large basket would be a clique, so it is
-kept as a pool instead: each of its products pays in, and takes out what the others paid.
+Ordinary baskets are folded into weighted edges once. A large basket would be a clique, so it
+becomes a node of its own instead, a pool: each of its products pays in, and takes out what the
+others paid. Nodes are numbered, because joining on numbers is several times cheaper than on text.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +14,18 @@ from reelmart.mining.baskets import Baskets, both_ways, tiled_pairs
 from reelmart.operators.joins import splittable_join
 from reelmart.sources.scratch import materialize
 
-# Up to this many products, scores are broadcast and the edges are never shuffled.
-MAX_BROADCAST_PRODUCTS = 200_000
+# Up to this many products and pools, scores are broadcast and the edges are never shuffled.
+MAX_BROADCAST_NODES = 200_000
 _ITERATIONS_PER_CHECKPOINT = 2
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
 
 def rank_products(
     baskets: Baskets,
     iterations: int = 20,
     damping: float = 0.85,
-    max_broadcast: int = MAX_BROADCAST_PRODUCTS,
+    max_broadcast: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """`neighbours` and `score` of each product that shares a basket. Scores add up to 1.
 
@@ -28,60 +33,68 @@ def rank_products(
     """
     edges = both_ways(materialize(baskets.ordinary_pairs()))
     pools = None if baskets.large is None else _pools(baskets.large)
-    # The iterations join and group by number, which is several times cheaper than by text.
     products = materialize(_degrees(edges, pools).withColumn("id", F.monotonically_increasing_id()))
     count = max(products.count(), 1)
-
-    def attach(rows: DataFrame, per_product: DataFrame, key: str) -> DataFrame:
-        if count <= max_broadcast:
-            return rows.join(F.broadcast(per_product), key)
-        return splittable_join(rows, per_product, [key])
-
-    aimed = attach(edges, products.selectExpr("a AS b", "id AS target"), "b")
-    links = materialize(
-        attach(aimed, products, "a").selectExpr("id", "target", "baskets / strength AS share")
-    )
-    if pools is not None:
-        pools = materialize(attach(pools, products, "a").select("basket", "id", "strength"))
+    nodes = count if pools is None else count + pools.select("basket").distinct().count()
+    join = _broadcast_join if nodes <= max_broadcast else splittable_join
+    hops = _hops(edges, pools, products, join)
 
     scores = products.select("id", F.lit(1 / count).alias("score"))
-    next_score = ((1 - damping) / count + damping * F.sum("flow")).alias("score")
+    damped = (1 - damping) / count + damping * F.col("score")
     for iteration in range(1, iterations + 1):
-        flows = attach(links, scores, "id").selectExpr("target AS id", "score * share AS flow")
-        if pools is not None:
-            flows = flows.union(_pool_flows(attach(pools, scores, "id")))
-        scores = flows.groupBy("id").agg(next_score)
-        if pools is not None or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        for links in hops:
+            flows = join(links, scores, ["id"]).selectExpr("target AS id", "score * share AS flow")
+            scores = flows.groupBy("id").agg(F.sum("flow").alias("score"))
+        scores = scores.withColumn("score", damped)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
     return products.join(scores, "id").selectExpr("a AS stock_code", "neighbours", "score")
 
 
-def _pools(large: DataFrame) -> DataFrame:
-    """Each product `a` of each large basket, with the number of `others` in it."""
-    others = large.groupBy("basket").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    return materialize(splittable_join(large.withColumnRenamed("product", "a"), others, ["basket"]))
+def _broadcast_join(rows: DataFrame, per_node: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(per_node), list(on))
 
 
-def _pool_flows(members: DataFrame) -> DataFrame:
-    paid = members.selectExpr("basket", "id", "score / strength AS paid")
-    pooled = paid.groupBy("basket").agg(F.sum("paid").alias("pooled"))
-    return splittable_join(paid, pooled, ["basket"]).selectExpr("id", "pooled - paid AS flow")
+def _pools(large: DataFrame) -> DataFrame:
+    """Each product `a` of each large `basket`, numbered below zero, with the `others` in it."""
+    sizes = large.groupBy("basket").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
+    numbered = materialize(sizes.withColumn("id", -1 - F.monotonically_increasing_id()))
+    members = splittable_join(large, numbered, ["basket"])
+    return materialize(members.selectExpr("id AS basket", "product AS a", "others"))
+
+
+def _hops(
+    edges: DataFrame, pools: DataFrame | None, products: DataFrame, join: Join
+) -> list[DataFrame]:
+    """The steps of one iteration. In each, node `id` passes a `share` of its score to `target`."""
+    aimed = join(edges, products.selectExpr("a AS b", "id AS target"), ["b"])
+    links = join(aimed, products, ["a"]).selectExpr("id", "target", "baskets / strength AS share")
+    if pools is None:
+        return [materialize(links)]
+    members = join(pools, products, ["a"])
+    paying_in = members.selectExpr("id", "basket", "1 / strength")
+    less_own_payment = members.selectExpr("id", "id", "-1 / strength")
+    paying_out = members.selectExpr("basket AS id", "id AS target", "1D AS share")
+    keeping = products.selectExpr("id", "id", "1D")
+    return [
+        materialize(links.union(paying_in).union(less_own_payment)),
+        materialize(paying_out.union(keeping)),
+    ]
 
 
 def _degrees(edges: DataFrame, pools: DataFrame | None) -> DataFrame:
     """Per product `a`, its distinct `neighbours` and its `strength`, the total of its weights."""
-    if pools is None:
-        parts = edges.selectExpr("a", "1L AS neighbours", "baskets AS strength")
-    else:
-        parts = _degree_parts_with_pools(edges, pools)
+    parts = edges.selectExpr("a", "1L AS neighbours", "baskets AS strength")
+    if pools is not None:
+        parts = parts.union(_degrees_from_pools(edges, pools))
     return parts.groupBy("a").agg(*[F.sum(name).alias(name) for name in ("neighbours", "strength")])
 
 
-def _degree_parts_with_pools(edges: DataFrame, pools: DataFrame) -> DataFrame:
-    """Rows that add up to `_degrees`, found without combining the products of a pool.
+def _degrees_from_pools(edges: DataFrame, pools: DataFrame) -> DataFrame:
+    """What the pools add to `_degrees`, found without combining the products of a pool.
 
     Products that are in exactly the same pools are of one kind and meet the same products there,
-    so only kinds are combined. An edge adds a neighbour unless its two kinds meet in a pool.
+    so only kinds are combined. A neighbour that an edge gives as well is taken off again.
     """
     signature = "concat_ws(':', bit_xor(xxhash64(basket)), bit_xor(xxhash64(1, basket))) AS kind"
     kinds = materialize(pools.groupBy("a").agg(F.expr(signature)))
@@ -91,14 +104,18 @@ def _degree_parts_with_pools(edges: DataFrame, pools: DataFrame) -> DataFrame:
         both_ways(tiled_pairs(present))
         .selectExpr("a AS kind", "b AS other_kind")
         .union(sizes.select("other_kind", "other_kind"))
-        .withColumn("meet", F.lit(True))
     )
-    met_in_pools = meetings.join(sizes, "other_kind").groupBy("kind").agg(F.sum("count").alias("met"))
+    met = meetings.join(sizes, "other_kind").groupBy("kind").agg(F.sum("count").alias("met"))
+    met_twice = (
+        edges.join(kinds.toDF("b", "other_kind"), "b")
+        .groupBy("a", "other_kind")
+        .count()
+        .join(kinds, "a")
+        .join(meetings, ["kind", "other_kind"], "left_semi")
+    )
     return (
-        edges.join(kinds, "a", "left")
-        .join(kinds.toDF("b", "other_kind"), "b", "left")
-        .join(meetings, ["kind", "other_kind"], "left")
-        .selectExpr("a", "BIGINT(meet IS NULL) AS neighbours", "baskets AS strength")
-        .union(splittable_join(kinds, met_in_pools, ["kind"]).selectExpr("a", "met - 1", "0"))
-        .union(pools.selectExpr("a", "0", "others"))
+        splittable_join(kinds, met, ["kind"])
+        .selectExpr("a", "met - 1 AS neighbours", "0L AS strength")
+        .union(met_twice.selectExpr("a", "-count", "0L"))
+        .union(pools.selectExpr("a", "0L", "others"))
     )

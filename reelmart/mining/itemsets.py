@@ -41,7 +41,8 @@ def frequent_sets(
     pairs = materialize(baskets.frequent_pairs(needed))
     levels = [pairs.selectExpr("array(a) AS prefix", "b AS product", "baskets")]
     no_prefix = "CAST(array() AS ARRAY<STRING>) AS prefix"
-    followers = _branch(_as_arrays(baskets, pairs).selectExpr(no_prefix, "products", "1L AS baskets"))
+    whole = _as_arrays(baskets, pairs).selectExpr(no_prefix, "products", "1L AS baskets")
+    followers = _branch(whole)
     while not levels[-1].isEmpty():
         alike = _branch(_narrow(followers, levels[-1])).groupBy("prefix", "products")
         followers = materialize(alike.agg(F.sum("baskets").alias("baskets")))

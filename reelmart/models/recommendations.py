@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import wall_clock
+from reelmart.functions.money import total
 from reelmart.operators.joins import splittable_join
 from reelmart.operators.ranking import positions, top_per_group
 from reelmart.sources.scratch import materialize
@@ -30,48 +31,52 @@ def recommend(owned: DataFrame, size: int = 10, tastes: int = 12, iterations: in
     """For each customer, the `size` likeliest products of their taste that they do not own."""
     owned = materialize(owned)
     dealt = owned.withColumn("taste", F.expr(f"pmod(xxhash64(customer_id), {tastes})"))
-    chances = _learn_tastes(dealt, tastes)
+    model = _learn_tastes(dealt, tastes)
     for _ in range(iterations - 1):
-        assigned = splittable_join(owned, _assign_tastes(owned, chances, tastes), ["customer_id"])
-        chances = _learn_tastes(assigned, tastes)
+        assigned = splittable_join(owned, _assign_tastes(owned, model, tastes), ["customer_id"])
+        model = _learn_tastes(assigned, tastes)
 
-    listed = chances.selectExpr("stock_code", "posexplode(chances) AS (taste, score)")
-    ordered = listed.selectExpr("taste", "struct(-score AS cost, stock_code) AS value", "1 AS weight")
-    charts = positions(ordered, ["taste"]).selectExpr(
-        "taste", "position", "value.stock_code", "-value.cost AS score"
-    )
     # A customer's first (owned + size) chart places always hold `size` products new to them.
-    places = _assign_tastes(owned, chances, tastes).selectExpr(
-        "customer_id", "taste", f"explode(sequence(1, owned + {size})) AS position"
-    )
-    new = places.join(charts, ["taste", "position"]).join(
-        owned, ["customer_id", "stock_code"], "left_anti"
+    new = (
+        _assign_tastes(owned, model, tastes)
+        .selectExpr("customer_id", "taste", f"explode(sequence(1, owned + {size})) AS position")
+        .join(_charts(model), ["taste", "position"])
+        .join(owned, ["customer_id", "stock_code"], "left_anti")
     )
     best = top_per_group(new, ["customer_id"], ["position"], size)
     return best.select("customer_id", "rank", "stock_code", "score")
 
 
 def _learn_tastes(assigned: DataFrame, tastes: int) -> DataFrame:
-    """Per product, the array of its `chances` under each taste."""
-    columns = [f"taste_{taste}" for taste in range(tastes)]
+    """Per product, the array of its `log_chances` under each taste."""
+    columns = {f"taste_{taste}": F.expr(f"count_if(taste = {taste})") for taste in range(tastes)}
     counts = materialize(
         assigned.groupBy("stock_code").agg(
-            F.expr("count(*) AS owners"),
-            *[F.expr(f"count_if(taste = {taste}) AS {column}") for taste, column in enumerate(columns)],
+            F.count("*").alias("owners"), *[count.alias(name) for name, count in columns.items()]
         )
     )
-    totals = counts.selectExpr(*[f"nvl(sum({c}), 0) AS {c}" for c in ("owners", *columns)]).first()
+    totals = counts.agg(*[total(name).alias(name) for name in ("owners", *columns)]).first()
     prior = f"{_PRIOR_PURCHASES} * owners / {totals.owners}"
-    chances = [f"({column} + {prior}) / {totals[column] + _PRIOR_PURCHASES}" for column in columns]
-    return counts.selectExpr("stock_code", f"array({', '.join(chances)}) AS chances")
+    logs = [f"ln(({name} + {prior}) / {totals[name] + _PRIOR_PURCHASES})" for name in columns]
+    return counts.selectExpr("stock_code", f"array({', '.join(logs)}) AS log_chances")
 
 
-def _assign_tastes(owned: DataFrame, chances: DataFrame, tastes: int) -> DataFrame:
+def _assign_tastes(owned: DataFrame, model: DataFrame, tastes: int) -> DataFrame:
     """Per customer, the `taste` under which their products are likeliest, and how many they own."""
-    fits = ", ".join(f"sum(ln(chances[{taste}]))" for taste in range(tastes))
+    fits = ", ".join(f"sum(log_chances[{taste}])" for taste in range(tastes))
+    best = "INT(array_position(fits, array_max(fits)) - 1)"
     return (
-        owned.join(chances, "stock_code")
+        owned.join(model, "stock_code")
         .groupBy("customer_id")
         .agg(F.expr(f"array({fits}) AS fits"), F.expr("count(*) AS owned"))
-        .selectExpr("customer_id", "INT(array_position(fits, array_max(fits)) - 1) AS taste", "owned")
+        .selectExpr("customer_id", f"{best} AS taste", "owned")
+    )
+
+
+def _charts(model: DataFrame) -> DataFrame:
+    """Each taste's products by `position`, likeliest first, with their chance as `score`."""
+    listed = model.selectExpr("stock_code", "posexplode(log_chances) AS (taste, log_chance)")
+    order = "struct(-log_chance AS cost, stock_code) AS value"
+    return positions(listed.selectExpr("taste", order, "1 AS weight"), ["taste"]).selectExpr(
+        "taste", "position", "value.stock_code", "exp(-value.cost) AS score"
     )

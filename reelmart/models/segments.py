@@ -42,8 +42,9 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     raw = buyers.withColumn("raw", array_to_vector(F.expr(_FEATURES)))
     scaled = StandardScaler(inputCol="raw", outputCol="features").fit(raw).transform(raw)
     attempts = [
-        partial(KMeans(k=segments, predictionCol="segment", seed=seed, tol=0.01, maxIter=50).fit, scaled)
+        KMeans(k=segments, predictionCol="segment", seed=seed, tol=0.01, maxIter=50)
         for seed in range(starts)
     ]
-    best = min(side_by_side(buyers.sparkSession, *attempts), key=lambda m: m.summary.trainingCost)
+    models = side_by_side(buyers.sparkSession, *[partial(each.fit, scaled) for each in attempts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(scaled).select(*buyers.columns, "segment")

@@ -2,7 +2,7 @@
 
 It is naive Bayes over phrases of up to three words, which carry negations such as "not very
 good". Training is a count instead of an iterative fit, and the model is a table of phrases that
-anyone can read. It grows with the vocabulary, so scoring joins it instead of holding it in memory.
+anyone can read.
 """
 
 import math
@@ -23,7 +23,12 @@ PHRASES = schemas.struct(phrase=schemas.STRING, evidence=schemas.BIGINT)
 # The log odds that a writer liked the film are `intercept` + `slope` * the review's evidence.
 CALIBRATION = schemas.struct(intercept=schemas.DOUBLE, slope=schemas.DOUBLE)
 
+# The size of the model, which is broadcast so that scoring shuffles one number per review.
+MAX_PHRASES = 100_000
+
 _EVIDENCE_UNIT = 0.001
+# Keeps the slope finite when all examples of a kind have the same evidence.
+_LEAST_VARIANCE = _EVIDENCE_UNIT**-2
 _DISTINCT_PHRASES = """
     array_distinct(concat(
         words,
@@ -54,7 +59,7 @@ def assign_roles(reviews: DataFrame, labels: DataFrame, test_from: str) -> DataF
 def train_classifier(examples: DataFrame, path: str, min_z_score: float = 2.5) -> None:
     """Learn `liked` from the `review_str` of one row per id, and save the model at a new `path`.
 
-    A phrase is kept if its evidence is at least `min_z_score` standard errors from none.
+    It holds the surest of the phrases whose evidence is `min_z_score` standard errors from none.
     """
     counts = materialize(
         _phrases(examples, "liked")
@@ -63,9 +68,15 @@ def train_classifier(examples: DataFrame, path: str, min_z_score: float = 2.5) -
     )
     overall = counts.agg(F.expr("ln((sum(likes) + 1) / (sum(dislikes) + 1))")).scalar()
     log_ratio = F.expr("ln((likes + 1) / (dislikes + 1))") - overall
-    error = F.expr("sqrt(1 / (likes + 1) + 1 / (dislikes + 1))")
-    telling = counts.where("phrase IS NOT NULL").where(F.abs(log_ratio) >= min_z_score * error)
-    evidence = F.round(log_ratio / _EVIDENCE_UNIT).cast("bigint").alias("evidence")
+    z_score = F.abs(log_ratio) / F.expr("sqrt(1 / (likes + 1) + 1 / (dislikes + 1))")
+    telling = (
+        counts.where("phrase IS NOT NULL")
+        .select("phrase", log_ratio.alias("log_ratio"), z_score.alias("z_score"))
+        .where(F.col("z_score") >= min_z_score)
+        .orderBy(F.desc("z_score"), "phrase")
+        .limit(MAX_PHRASES)
+    )
+    evidence = F.round(F.col("log_ratio") / _EVIDENCE_UNIT).cast("bigint").alias("evidence")
     telling.select("phrase", evidence).write.parquet(f"{path}/phrases")
 
     intercept, slope = _calibrate(_weigh(examples, path, "liked"))
@@ -86,19 +97,22 @@ def score_reviews(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
 
 
 def _phrases(reviews: DataFrame, *kept: str) -> DataFrame:
-    """A row for each distinct `phrase` of each review, and a null one for a review without words."""
+    """A row per review and distinct `phrase`; a review without words gets a null one."""
     worded = spread(reviews).select(*kept, bare_words(F.col("review_str")).alias("words"))
     return worded.selectExpr(*kept, f"explode_outer({_DISTINCT_PHRASES}) AS phrase")
 
 
 def _weigh(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
-    """The total `evidence` of each review under the phrases saved at `path`."""
+    """The `evidence` of each review under the phrases saved at `path`.
+
+    The sum is divided by the root of the number of phrases, or long texts would outweigh the rest.
+    """
     known = reviews.sparkSession.read.schema(PHRASES).parquet(f"{path}/phrases")
     return (
         _phrases(reviews, "id_review", *kept)
-        .join(known, "phrase", "left")
+        .join(F.broadcast(known), "phrase", "left")
         .groupBy("id_review", *kept)
-        .agg(F.expr("nvl(sum(evidence), 0) AS evidence"))
+        .agg(F.expr("nvl(sum(evidence) / sqrt(count(evidence) + 1), 0) AS evidence"))
     )
 
 
@@ -106,7 +120,7 @@ def _calibrate(weighed: DataFrame) -> tuple[float, float]:
     """Intercept and slope by linear discriminant analysis of the examples' evidence.
 
     Overlapping phrases say the same thing several times, so evidence taken at face value is too
-    sure of itself. The slope only ever tones it down.
+    sure of itself.
     """
     classes = weighed.groupBy("liked").agg(F.count("*"), F.avg("evidence"), F.var_pop("evidence"))
     moments = {liked: rest for liked, *rest in classes.collect()}
@@ -116,5 +130,5 @@ def _calibrate(weighed: DataFrame) -> tuple[float, float]:
     if not likes or not dislikes or gap <= 0:
         return prior, 0.0
     variance = (likes * liked_variance + dislikes * disliked_variance) / (likes + dislikes)
-    slope = gap / max(variance, gap / _EVIDENCE_UNIT)
+    slope = gap / max(variance, _LEAST_VARIANCE)
     return prior - slope * (liked_mean + disliked_mean) / 2, slope

@@ -6,6 +6,7 @@ staged logs. `reelmart.incremental.dimensions` keeps ids that never move.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import season_sql
 from reelmart.operators.ranking import positions_sql
 from reelmart.plans.names import TableNames
+from reelmart.session import side_by_side
 from reelmart.sources.catalog import create_view, identifier
+from reelmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,21 @@ def create_dimension(spark: SparkSession, dimension: Dimension, names: TableName
 
 
 def create_dimensions(spark: SparkSession, names: TableNames) -> None:
-    for dimension in DIMENSIONS:
-        create_dimension(spark, dimension, names)
+    """Create the season rule and all four views."""
+    side_by_side(spark, *[partial(create_dimension, spark, d, names) for d in DIMENSIONS])
+
+
+def snapshot_dimensions(spark: SparkSession, names: TableNames) -> dict[Dimension, DataFrame]:
+    """The present rows of each view, computed once.
+
+    Dimensions grow with the data, so they get no broadcast hint. With their true sizes known,
+    Spark broadcasts those that fit instead of shuffling the facts by a handful of devices.
+    """
+
+    def snapshot(dimension: Dimension) -> tuple[Dimension, DataFrame]:
+        return dimension, materialize(dimension.read(spark, names))
+
+    return dict(side_by_side(spark, *[partial(snapshot, dimension) for dimension in DIMENSIONS]))
 
 
 def as_members(

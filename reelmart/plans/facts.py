@@ -15,10 +15,12 @@ from reelmart import schemas
 from reelmart.functions.money import line_amount
 from reelmart.operators.joins import HotKeys, splittable_join
 from reelmart.operators.pairing import count_logs, count_reviews
-from reelmart.plans.dimensions import DIMENSIONS
+from reelmart.plans.dimensions import snapshot_dimensions
 from reelmart.plans.names import TableNames
+from reelmart.session import side_by_side
 from reelmart.sources.catalog import identifier, register_external
 from reelmart.sources.folders import unique_name
+from reelmart.sources.scratch import materialize
 
 MEMBERS = schemas.FACT_MEMBERS.names
 MEASURES = schemas.FACT_MEASURES.names
@@ -108,12 +110,15 @@ def build_facts(
 def write_facts(spark: SparkSession, names: TableNames, path: str) -> None:
     """Write the facts to `path` and point the fact table at it.
 
-    Ids are attached last, to one row per fact. Dimensions grow with the data, so whether one is
-    broadcast is left to Spark, which decides by its measured size.
+    Ids are attached last, to one row per fact.
     """
-    facts = staged_facts(spark, names)
-    for dimension in DIMENSIONS:
-        facts = facts.join(dimension.read(spark, names), dimension.column)
+    facts, members = side_by_side(
+        spark,
+        lambda: materialize(staged_facts(spark, names)),
+        lambda: snapshot_dimensions(spark, names),
+    )
+    for dimension, rows in members.items():
+        facts = facts.join(rows, dimension.column)
     facts.select(*schemas.FACTS.names).write.parquet(path)
     register_external(spark, names.facts, path, schemas.FACTS)
 
@@ -121,8 +126,8 @@ def write_facts(spark: SparkSession, names: TableNames, path: str) -> None:
 def resolve_facts(spark: SparkSession, names: TableNames) -> DataFrame:
     """The stored facts with their ids resolved through the dimensions, and the date's season."""
     facts = spark.table(identifier(names.facts))
-    for dimension in DIMENSIONS:
-        facts = facts.join(dimension.read(spark, names), dimension.key)
+    for dimension, rows in snapshot_dimensions(spark, names).items():
+        facts = facts.join(rows, dimension.key)
     return facts.select("log_date", "season", "device", "location", "os", *MEASURES)
 
 

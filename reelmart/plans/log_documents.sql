@@ -13,11 +13,13 @@ classified AS (
                 WHEN regexp_full_match(piece, '</[\w.-]+\s*>') THEN 'close'
                 WHEN regexp_full_match(piece, '<[A-Za-z_][\w.-]*(\s+[\w.-]+="[^"]*")*\s*/?>')
                     THEN if(piece LIKE '%/>', 'empty', 'open')
-                WHEN regexp_full_match(piece, '([^<&]|&(amp|lt|gt|quot|apos|#\d+|#x[[:xdigit:]]+);)+')
+                WHEN regexp_full_match(piece,
+                    '([^<&]|&(amp|lt|gt|quot|apos|#\d+|#x[[:xdigit:]]+);)+')
                     THEN 'text'
                 ELSE 'broken' END AS kind
     FROM (
-        SELECT md5(log) AS document, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+        SELECT md5(log) AS document, unnest(pieces) AS piece, generate_subscripts(pieces, 1)
+            AS place
         FROM pieces
     )
 ),

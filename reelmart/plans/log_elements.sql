@@ -14,7 +14,8 @@ paths AS (
     SELECT children.document, children.place, concat_ws('/', path, tag)
     FROM children JOIN paths ON children.document = paths.document AND parent = paths.place
 ),
-first_children AS (SELECT document, parent AS place, min(place) AS first_child FROM children GROUP BY 1, 2),
+first_children AS (SELECT document, parent AS place, min(place) AS first_child
+    FROM children GROUP BY 1, 2),
 texts AS (
     SELECT pieces.document, element AS place, string_agg(
         CASE WHEN kind = 'cdata' THEN piece[10:-4]

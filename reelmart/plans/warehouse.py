@@ -93,13 +93,13 @@ class Warehouse:
         return resolve_facts(self.spark, self.names)
 
     def changes(self) -> DataFrame:
-        """The fact rows that the last refresh added or changed, with their old measures."""
-        if len(builds := self._builds()) < 2:
-            raise ValueError("the warehouse has not been refreshed yet")
-        database = self._private_database(builds[-2])
-        self._register(builds[-2], database)
-        old = resolve_facts(self.spark, self.config.names.in_database(database))
-        return compare_facts(old, self.facts())
+        """The fact rows that the current build added or changed, with their old measures."""
+        builds = self._builds()
+        if len(builds) < 2 or not self._journal(builds[-2]).find(FACTS_STAGE):
+            first = self.facts()
+            return compare_facts(first.limit(0), first)
+        old, new = side_by_side(self.spark, partial(self._facts_of, builds[-2]), self.facts)
+        return compare_facts(old, new)
 
     def control_totals(self) -> DataFrame:
         """Each table's `row_count` and `control_total`, to check one build against another."""
@@ -122,6 +122,11 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, measured)
 
+    def _facts_of(self, build_id: str) -> DataFrame:
+        database = self._private_database(build_id)
+        self._register(build_id, database)
+        return resolve_facts(self.spark, self.config.names.in_database(database))
+
     def _builds(self) -> list[str]:
         return [FIRST_BUILD, *(entry.label for entry in self._refreshes.entries())]
 
@@ -158,7 +163,7 @@ class Warehouse:
 
 def _define_stages(spark: SparkSession, config: WarehouseConfig, names: TableNames) -> list[Stage]:
     file_format = config.staging_format or staging.default_format(spark)
-    options = {"file_format": file_format, "multiline": config.multiline}
+    files = {"file_format": file_format, "multiline": config.multiline}
 
     def register_typed(folder: str) -> None:
         unregister(spark, names.purchases_typed)
@@ -177,19 +182,16 @@ def _define_stages(spark: SparkSession, config: WarehouseConfig, names: TableNam
         )
 
     def export(folder: str) -> None:
-        purchases.export_purchases(
-            spark, names.purchases_typed, folder, table=names.purchases_export
-        )
+        typed, table = names.purchases_typed, names.purchases_export
+        purchases.export_purchases(spark, typed, folder, table=table)
 
     def stage_reviews(folder: str) -> None:
-        staging.stage_reviews(
-            spark, config.reviews_file, folder, table=names.reviews, keyword=config.keyword, **options
-        )
+        source, keyword = config.reviews_file, config.keyword
+        staging.stage_reviews(spark, source, folder, table=names.reviews, keyword=keyword, **files)
 
     def stage_logs(folder: str) -> None:
-        staging.stage_logs(
-            spark, config.logs_file, folder, table=names.logs, strict=config.strict_logs, **options
-        )
+        source, strict = config.logs_file, config.strict_logs
+        staging.stage_logs(spark, source, folder, table=names.logs, strict=strict, **files)
 
     def create_views(_folder: str) -> None:
         create_dimensions(spark, names)

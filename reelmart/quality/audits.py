@@ -69,9 +69,6 @@ def audit_fanout(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataF
 
 
 def _rows_and_versions(feed: DataFrame, side: str, *content: str) -> DataFrame:
-    version = fingerprint(*map(F.col, content))
-    return (
-        having(feed, "id_review")
-        .groupBy("id_review")
-        .agg(F.count("*").alias(f"{side}_rows"), F.count_distinct(version).alias(f"{side}_versions"))
-    )
+    rows, versions = F.count("*"), F.count_distinct(fingerprint(*map(F.col, content)))
+    by_id = having(feed, "id_review").groupBy("id_review")
+    return by_id.agg(rows.alias(f"{side}_rows"), versions.alias(f"{side}_versions"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
-from reelmart.plans.dimensions import DIMENSIONS
+from reelmart.plans.dimensions import snapshot_dimensions
 from reelmart.plans.facts import MEASURES, MEMBERS, measure_sums, staged_facts
 from reelmart.plans.names import TableNames
 from reelmart.sources.catalog import identifier
@@ -38,8 +38,8 @@ def check_star_schema(spark: SparkSession, names: TableNames) -> DataFrame:
         .groupBy(*schemas.FACT_KEYS.names)
         .agg(F.count("*").alias("stored_rows"), *measure_sums())
     )
-    for dimension in DIMENSIONS:
-        stored = stored.join(dimension.read(spark, names), dimension.key, "left")
+    for dimension, members in snapshot_dimensions(spark, names).items():
+        stored = stored.join(members, dimension.key, "left")
     due = staged_facts(spark, names).withColumnsRenamed({m: f"due_{m}" for m in MEASURES})
     counts = [f"count_if({violated}) AS {check}" for check, violated in VIOLATIONS.items()]
     counted = stored.join(due, MEMBERS, "full").selectExpr(*counts)

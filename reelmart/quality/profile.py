@@ -20,7 +20,9 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     in all. Values are counted before the shuffle, so a dominant one costs one row per task.
     """
     profiles = [
-        _profile_column(table, rows, field) for table, rows in tables.items() for field in rows.schema
+        _profile_column(table, rows, field)
+        for table, rows in tables.items()
+        for field in rows.schema
     ]
     return reduce(DataFrame.union, profiles)
 

@@ -1,7 +1,8 @@
 -- uses: customer_lines
 WITH sales AS (
     SELECT customer_id, invoice_date,
-           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(invoice_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM customer_lines
     WHERE quantity > 0 AND invoice_date IS NOT NULL
 ),

@@ -11,7 +11,8 @@ WITH months AS (
 SELECT *,
        (SELECT sold_amount FROM months AS other
         WHERE other.country IS NOT DISTINCT FROM months.country
-          AND other.invoice_month = months.invoice_month - INTERVAL 1 MONTH) AS previous_sold_amount,
+          AND other.invoice_month = months.invoice_month - INTERVAL 1 MONTH)
+              AS previous_sold_amount,
        sum(sold_amount) OVER (PARTITION BY country, year(invoice_month) ORDER BY invoice_month)
            AS year_to_date
 FROM months

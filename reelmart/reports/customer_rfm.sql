@@ -1,7 +1,8 @@
 -- uses: customer_lines
 WITH buyers AS (
     SELECT customer_id,
-           ((max(max(invoice_date)) OVER ())::DATE - max(invoice_date)::DATE)::INTEGER AS recency_days,
+           ((max(max(invoice_date)) OVER ())::DATE - max(invoice_date)::DATE)::INTEGER
+               AS recency_days,
            count(DISTINCT invoice_number) AS frequency, coalesce(fsum(amount), 0) AS monetary,
            count(*) OVER () AS n
     FROM customer_lines

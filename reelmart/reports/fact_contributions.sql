@@ -8,7 +8,8 @@ WITH triples AS (
     WHERE log_date IS NOT NULL AND device IS NOT NULL AND location IS NOT NULL AND os IS NOT NULL
     GROUP BY ALL
 ),
-buyers AS (SELECT customer_id AS cid, count(*) AS purchase_lines FROM purchase_export_job GROUP BY 1)
+buyers AS (SELECT customer_id AS cid, count(*) AS purchase_lines
+    FROM purchase_export_job GROUP BY 1)
 SELECT log_date, device, location, os, id_review, cid, review_count // purchase_lines AS pairs,
        purchase_lines, amount_spent, review_score, review_count
 FROM triples JOIN buyers USING (cid)

@@ -1,7 +1,8 @@
 -- uses: current_reviews, extracted_logs, customer_lines
 WITH current_logs AS (
     SELECT * FROM extracted_logs
-    QUALIFY row_number() OVER (PARTITION BY id_review ORDER BY landed_at DESC, log DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id_review
+        ORDER BY landed_at DESC, log DESC NULLS LAST) = 1
 ),
 kept AS (
     SELECT log_date, device, location, os, positive_review,

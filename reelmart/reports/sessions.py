@@ -20,7 +20,10 @@ def top_locations(reviews: DataFrame, logs: DataFrame, size: int = 10) -> DataFr
     counts = (
         count_pairs(reviews, logs.withColumn("year", F.year("log_date")), ["year", "location"])
         .groupBy("year", "location")
-        .agg(F.expr("count(*) AS reviews"), F.expr("count_if(positive_pairs > 0) AS positive_reviews"))
+        .agg(
+            F.expr("count(*) AS reviews"),
+            F.expr("count_if(positive_pairs > 0) AS positive_reviews"),
+        )
     )
     ranked = top_per_group(counts, ["year"], [F.desc("reviews"), "location"], size)
     return ranked.select("year", "rank", "location", "reviews", "positive_reviews")
@@ -88,7 +91,7 @@ def address_bursts(reviews: DataFrame, logs: DataFrame, min_accounts: int = 3) -
         .agg(
             F.expr("count(DISTINCT cid) AS accounts"),
             F.expr("count(DISTINCT id_review) AS reviews"),
-            F.expr("count(DISTINCT id_review) FILTER (WHERE positive_pairs > 0) AS positive_reviews"),
+            F.expr("count(DISTINCT IF(positive_pairs > 0, id_review, NULL)) AS positive_reviews"),
         )
         .where(F.col("accounts") >= min_accounts)
         .withColumn("burst_days", F.count("*").over(Window.partitionBy("ip")))

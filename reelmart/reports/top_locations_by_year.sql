@@ -6,7 +6,8 @@ WITH counted AS (
     WHERE log_date IS NOT NULL AND location IS NOT NULL
     GROUP BY ALL
 )
-SELECT year, (row_number() OVER (PARTITION BY year ORDER BY reviews DESC, location))::INTEGER AS rank,
+SELECT year, (row_number() OVER (PARTITION BY year ORDER BY reviews DESC, location))::INTEGER
+    AS rank,
        location, reviews, positive_reviews
 FROM counted
 QUALIFY rank <= 10

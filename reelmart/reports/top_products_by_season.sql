@@ -7,7 +7,8 @@ WITH sold AS (
     GROUP BY ALL
 )
 SELECT year, season,
-       (row_number() OVER (PARTITION BY year, season ORDER BY units DESC, stock_code))::INTEGER AS rank,
+       (row_number() OVER (PARTITION BY year, season ORDER BY units DESC, stock_code))::INTEGER
+           AS rank,
        stock_code, units, revenue
 FROM sold
 QUALIFY rank <= 10

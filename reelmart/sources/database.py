@@ -21,7 +21,7 @@ _DRAW = "landing_draw"
 class Database:
     """The database at a JDBC `url`, used through at most `connections` at a time.
 
-    `properties` are those of Spark's JDBC source, such as `user`, `password` and `driver`.
+    `properties` are those of Spark's JDBC source, such as `user` and `password`.
     """
 
     spark: SparkSession
@@ -75,8 +75,9 @@ class Database:
             INSERT INTO {table} ({listed})
             SELECT {listed}
             FROM {landing}
-            JOIN (SELECT {row} AS kept_row, min({draw}) AS kept_draw FROM {landing} GROUP BY {row}) k
-            ON {row} = kept_row AND {draw} = kept_draw
+            JOIN (
+                SELECT {row} AS kept_row, min({draw}) AS kept_draw FROM {landing} GROUP BY {row}
+            ) kept ON {row} = kept_row AND {draw} = kept_draw
         """
 
     def _properties(self) -> dict[str, str]:

@@ -8,7 +8,6 @@ holds is skipped, which makes deliveries and micro-batches safe to repeat.
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import same_values

@@ -58,9 +58,10 @@ class MissingLogAlerts:
         unmatched = self._without_log(events.where("feed = 'review'"), logs)
         kept = materialize(unmatched.unionByName(logs, allowMissingColumns=True))
 
-        other_feed = F.when(F.col("feed") == "review", latest.get("log")).otherwise(latest.get("review"))
+        is_review = F.col("feed") == "review"
+        other_feed = F.when(is_review, latest.get("log")).otherwise(latest.get("review"))
         is_over = F.coalesce(F.col("micros") + self._wait < other_feed, F.lit(False))
-        self.alerts.append(kept.where(is_over).where("feed = 'review'"), label)
+        self.alerts.append(kept.where(is_review & is_over), label)
         return self.carried.replace(kept.where(~is_over), label)
 
     def _first_and_last(self, logs: DataFrame) -> DataFrame:
@@ -79,8 +80,9 @@ class MissingLogAlerts:
             "micros AS log_micros",
             f"explode(sequence({period} - 1, {period} + 1)) AS log_period",
         )
-        in_time = f"log_id = id_review AND log_period = {period} AND abs(log_micros - micros) <= {self._wait}"
-        return reviews.join(nearby, F.expr(in_time), "left_anti")
+        same_period = F.expr(f"log_id = id_review AND log_period = {period}")
+        in_time = F.expr(f"abs(log_micros - micros) <= {self._wait}")
+        return reviews.join(nearby, same_period & in_time, "left_anti")
 
     def _period(self) -> str:
         return f"((micros - pmod(micros, {self._wait})) DIV {self._wait})"

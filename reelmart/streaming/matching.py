@@ -65,11 +65,10 @@ def _hot_ids(store: Store, history: tuple[DataFrame, DataFrame]) -> dict[str, Ho
     """
     table = store.batch_table(f"{MATCHES_TABLE}_hot_ids", _HOT_IDS)
     if not table.labels():
-        of_reviews, of_logs = (
-            HotKeys.of(having(past, "id_review"), "id_review").slices.withColumn("side", F.lit(side))
-            for side, past in zip(("review", "log"), history)
-        )
-        table.append(of_reviews.union(of_logs))
+        with_ids = [having(past, "id_review") for past in history]
+        of_reviews, of_logs = (HotKeys.of(past, "id_review").slices for past in with_ids)
+        labelled = of_reviews.withColumn("side", F.lit("review"))
+        table.append(labelled.union(of_logs.withColumn("side", F.lit("log"))))
     stored = table.read()
     crowded = sorted(row.side for row in stored.select("side").distinct().collect())
     return {

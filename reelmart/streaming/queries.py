@@ -18,7 +18,7 @@ from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Inbox, Streams, await_all
+from reelmart.streaming.runtime import Inbox, Streams
 
 # The deliveries of each table, in order.
 Arrivals = Mapping[str, Sequence[DataFrame]]
@@ -59,7 +59,7 @@ def stream_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling seven-day revenue per country, without the lines that landed over a week late."""
-    store = _replay(spark, totals.total_revenue_windows, _by_year(spark, data_dir, PURCHASE_FEED))
+    store = _replay(spark, totals.total_revenue, _by_year(spark, data_dir, PURCHASE_FEED))
     return store.read(totals.REVENUE_TABLE)
 
 
@@ -114,5 +114,5 @@ def _replay(spark: SparkSession, job: Callable, arrivals: Arrivals) -> Store:
             for table, rows in zip(arrivals, delivered)
         ]
         side_by_side(spark, *landings)
-        await_all(job(Streams(store), *map(inbox.read, arrivals)))
+        job(Streams(store), *map(inbox.read, arrivals)).awaitTermination()
     return store

@@ -31,7 +31,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _ONLY_WITH_INPUT = STREAM_DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-_POLL_SECONDS = 5
 _STARTING = Lock()
 
 
@@ -55,17 +54,6 @@ class Inbox(Archive):
         return reader.parquet(self.path(table))
 
 
-def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """Wait for the streams of a job to end. If one fails, stop the others and raise its error."""
-    queries = [started] if isinstance(started, StreamingQuery) else started
-    try:
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
-
-
 @dataclass(frozen=True)
 class Streams:
     """Starts streams that write to `store`.

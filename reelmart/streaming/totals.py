@@ -1,15 +1,16 @@
 """Running totals that late rows correct. Each batch upserts only the rows it changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
-from reelmart.functions.dates import as_instant, utc_date
 from reelmart.functions.money import line_amount, total
 from reelmart.plans import facts
 from reelmart.plans.cleaning import customer_lines, extract_logs
-from reelmart.sources.catalog import create_view, identifier
+from reelmart.session import side_by_side
 from reelmart.streaming.runtime import Streams
 
 DAILY_COUNTS_TABLE = "daily_log_counts"
@@ -19,6 +20,15 @@ SET_ASIDE_TABLE = "revenue_lines_set_aside"
 FACTS_TABLE = "streamed_facts"
 
 REVIEW_WEIGHTS = schemas.struct(schemas.struct(id_review=schemas.STRING), schemas.FACT_MEASURES)
+REVENUE_WINDOWS = schemas.struct(
+    window_start=schemas.DATE,
+    country=schemas.STRING,
+    purchase_lines=schemas.BIGINT,
+    revenue=schemas.DOUBLE,
+)
+SET_ASIDE_LINES = schemas.struct(schemas.LANDED_PURCHASES, customer_id=schemas.STRING)
+
+_WINDOW = ("window_start", "country")
 
 
 def count_daily_logs(streams: Streams, logs: DataFrame, late_after_days: int = 2) -> StreamingQuery:
@@ -50,39 +60,28 @@ def total_customer_spend(streams: Streams, purchases: DataFrame) -> StreamingQue
     return streams.upsert(totals, CUSTOMER_SPEND_TABLE, ["customer_id"])
 
 
-def total_revenue_windows(
+def total_revenue(
     streams: Streams, purchases: DataFrame, days: int = 7, max_delay_hours: int = 168
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep `REVENUE_TABLE` current: per country, windows of `days` that start at every midnight.
 
     Lines without a date, or landing more than `max_delay_hours` after it, go to
-    `SET_ASIDE_TABLE`. Lines must come in the order in which they landed.
-
-    A line dated in the future would push the watermark past lines that are on time. Such a line
-    is therefore windowed by its landing, under a key of its own that says by how many days to
-    move the window, and the view adds up the parts of each window.
+    `SET_ASIDE_TABLE`. Each line is judged by its own two times and not by a watermark, which one
+    line dated in the future would push past all those that are on time.
     """
-    lines = customer_lines(purchases)
+    windows = streams.store.keyed_table(REVENUE_TABLE, REVENUE_WINDOWS, _WINDOW)
+    set_aside = streams.store.batch_table(SET_ASIDE_TABLE, SET_ASIDE_LINES)
     on_time = f"landed_at - INTERVAL {max_delay_hours} HOURS <= invoice_date"
-    clock = F.least("invoice_date", "landed_at")
-    parts = (
-        lines.where(on_time)
-        .withColumns({"clock": as_instant(clock), "days_ahead": F.datediff("invoice_date", clock)})
-        .withWatermark("clock", f"{max_delay_hours} hours")
-        .groupBy(F.window("clock", f"{days} days", "1 day"), "country", "days_ahead")
-        .agg(F.count("*").alias("purchase_lines"), total(line_amount()).alias("revenue"))
-        .withColumn("window", F.date_add(utc_date(F.col("window.start")), "days_ahead"))
-        .withColumnRenamed("window", "window_start")
-    )
-    parts_table = f"{REVENUE_TABLE}_parts"
-    windows = streams.upsert(parts, parts_table, ["window_start", "country", "days_ahead"])
-    create_view(
-        streams.store.spark,
-        streams.store.name(REVENUE_TABLE),
-        "SELECT window_start, country, sum(purchase_lines) AS purchase_lines, sum(revenue) AS revenue "
-        f"FROM {identifier(streams.store.name(parts_table))} GROUP BY window_start, country",
-    )
-    return [windows, streams.append(lines.where(f"({on_time}) IS NOT TRUE"), SET_ASIDE_TABLE)]
+
+    def write(lines: DataFrame, label: str) -> bool:
+        gain = _window_revenue(lines.where(on_time), days)
+        writes = (
+            partial(windows.merge, gain, label, _add_revenue),
+            partial(set_aside.append, lines.where(f"({on_time}) IS NOT TRUE"), label),
+        )
+        return any(side_by_side(streams.store.spark, *writes))
+
+    return streams.each_batch(customer_lines(purchases), REVENUE_TABLE, write)
 
 
 def total_facts(
@@ -103,3 +102,17 @@ def total_facts(
         return table.merge(gain, label, facts.add_up)
 
     return streams.each_batch(extract_logs(logs), FACTS_TABLE, write)
+
+
+def _window_revenue(lines: DataFrame, days: int) -> DataFrame:
+    """Lines are summed by day first, so that only the sums are copied into each window."""
+    daily = lines.groupBy(F.to_date("invoice_date").alias("day"), "country").agg(
+        F.count("*").alias("purchase_lines"), total(line_amount()).alias("revenue")
+    )
+    starts = F.explode(F.array(*[F.date_sub("day", earlier) for earlier in range(days)]))
+    return _add_revenue(daily.withColumn("window_start", starts))
+
+
+def _add_revenue(parts: DataFrame) -> DataFrame:
+    sums = [F.sum(measure).alias(measure) for measure in ("purchase_lines", "revenue")]
+    return parts.groupBy(*_WINDOW).agg(*sums)

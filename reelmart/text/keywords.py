@@ -41,7 +41,7 @@ def count_mentions(
 
 
 def count_contexts(reviews: DataFrame, keyword: str = KEYWORD) -> DataFrame:
-    """Each punctuated `form` of the keyword with the token before it, and whether the rule sees it."""
+    """Each `form` of the keyword with the token before it, and whether the rule sees it."""
     keyword = keyword.lower()
     text, form = F.col("review_str"), F.col("form")
     bare = F.regexp_replace(form, r"\A\p{Punct}++|(?<!\p{Punct})\p{Punct}++\z", "")

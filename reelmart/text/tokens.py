@@ -20,22 +20,36 @@ def tokenize(reviews: DataFrame, output: str = "words") -> DataFrame:
     return reviews.withColumn(output, tokens(F.col("review_str"))).drop("review_str")
 
 
+def except_stop_words(
+    rows: DataFrame, stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS
+) -> DataFrame:
+    """The rows whose `word` is neither null nor a stop word in any case."""
+    worded = rows.where("word IS NOT NULL")
+    if (listed := _short_list(stop_words, max_inline)) is not None:
+        return worded.where(~F.col("word").isin(listed))
+    return worded.join(lower_cased(stop_words), "word", "left_anti")
+
+
 def drop_stop_words(
     rows: DataFrame, column: str, stop_words: DataFrame, max_inline: int = MAX_INLINE_STOP_WORDS
 ) -> DataFrame:
     """Take the stop words, in any case, out of the token lists in `column`."""
-    stop_list = lower_cased(stop_words)
-    listed = [row.word for row in stop_list.take(max_inline + 1)]
-    if len(listed) <= max_inline:
+    if (listed := _short_list(stop_words, max_inline)) is not None:
         return rows.withColumn(column, without(F.col(column), listed))
 
     keyed = rows.withColumn("_tokens_id", F.sha2(F.to_json(column), 256))
     found = (
         keyed.select("_tokens_id", F.explode(F.array_distinct(column)).alias("word"))
-        .join(stop_list, "word", "left_semi")
+        .join(lower_cased(stop_words), "word", "left_semi")
         .groupBy("_tokens_id")
         .agg(F.collect_set("word").alias("_found"))
     )
     kept = F.filter(column, lambda token: ~F.array_contains("_found", token).eqNullSafe(True))
     matched = splittable_join(keyed, found, ["_tokens_id"], "left")
     return matched.withColumn(column, kept).select(*rows.columns)
+
+
+def _short_list(stop_words: DataFrame, limit: int) -> list[str] | None:
+    """All the stop words, or None if there are more than `limit`."""
+    listed = [row.word for row in lower_cased(stop_words).take(limit + 1)]
+    return listed if len(listed) <= limit else None

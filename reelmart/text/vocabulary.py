@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import KEYWORD, words
 from reelmart.sources.scratch import materialize
-from reelmart.text.tokens import lower_cased
+from reelmart.text.tokens import except_stop_words, lower_cased
 
 # A frequent-items sketch of m counters is off by at most 2.7 / m of the items it has seen.
 _SKETCH_ERROR = 2.7
@@ -18,11 +18,12 @@ _MERGE_GROUPS = 256
 def score_words(
     reviews: DataFrame, stop_words: DataFrame, keyword: str = KEYWORD, min_reviews: int = 5
 ) -> DataFrame:
-    """Per word, its reviews and its `lift`: how much likelier than usual they are to be positive."""
+    """Per word, its reviews and `lift`: how much likelier than usual they are to be positive."""
     # Every review is also counted under the empty word, which gives the totals in the same pass.
+    distinct_words = "explode(array_union(nvl(words, array()), array(''))) AS word"
     counts = materialize(
         _flagged_words(reviews, keyword)
-        .selectExpr("positive_review", "explode(array_union(nvl(words, array()), array(''))) AS word")
+        .selectExpr("positive_review", distinct_words)
         .groupBy("word")
         .agg(F.count("*").alias("reviews"), F.sum("positive_review").alias("positive_reviews"))
         .where(F.col("reviews") >= min_reviews)
@@ -46,28 +47,27 @@ def frequent_words(
     """
     counters = math.ceil(_SKETCH_ERROR / (share / 4))
     threshold = share * 3 / 4
-    occurrences = (
-        _flagged_words(reviews, keyword)
-        # For a plain explode, Spark would tokenize once more to filter out the empty lists.
-        .selectExpr("positive_review", "explode_outer(words) AS word")
-        .where("word IS NOT NULL")
-        .join(lower_cased(stop_words), "word", "left_anti")
-    )
+    # For a plain explode, Spark would tokenize once more to filter out the empty lists.
+    used = _flagged_words(reviews, keyword).withColumn("word", F.explode_outer("words"))
+    accumulated = F.expr(f"approx_top_k_accumulate(word, {counters})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {counters})")
     sketches = (
-        occurrences.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        except_stop_words(used, stop_words)
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("positive_review", "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(accumulated.alias("sketch"), F.count("*").alias("tokens"))
         .groupBy("positive_review")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(n) AS n"))
+        .agg(combined.alias("sketch"), F.sum("tokens").alias("tokens"))
     )
     leading = f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))"
     return (
-        sketches.selectExpr("positive_review", "n", leading)
-        .where(F.col("count") >= F.col("n") * threshold)
+        sketches.selectExpr("positive_review", "tokens", leading)
+        .where(F.col("count") >= F.col("tokens") * threshold)
         .selectExpr("positive_review", "item AS word", "count AS occurrences")
     )
 
 
 def _flagged_words(reviews: DataFrame, keyword: str) -> DataFrame:
-    flag = F.array_contains("words", keyword.lower()).eqNullSafe(True).cast("int")
-    return reviews.select(words(F.col("review_str")).alias("words")).withColumn("positive_review", flag)
+    worded = reviews.select(words(F.col("review_str")).alias("words"))
+    has_keyword = F.array_contains("words", keyword.lower()).eqNullSafe(True)
+    return worded.withColumn("positive_review", has_keyword.cast("int"))

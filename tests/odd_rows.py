@@ -43,7 +43,7 @@ EDGES = [
 ]
 TICK = timedelta(microseconds=1)
 GAPS = [timedelta(hours=h) + TICK * t for h in (0, 0, 2, 168, -168) for t in (0, 0, 1, -1)]
-PURCHASE_HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+PURCHASE_HEADER = "Invoice,Product,Wording,Units,Time,Price,Customer,Country"
 FILES = [
     ("movie_reviews", '\ufeffa,b,c\r\n1,2,"x ""y"",\r\n\r\nz\\"\r\n\r\n1,2\r\n,"", \r\n1,2,3,4'),
     ("movie_reviews", "cid,id_review,review_str\n"),

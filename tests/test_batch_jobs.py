@@ -55,8 +55,9 @@ def test_reviews_are_staged_once_in_files_with_a_schema(spark, tmp_path, names,
 
 
 def test_an_unreadable_log_keeps_its_row_unless_strict(spark, tmp_path, names):
-    # The second document is cut off on purpose.
-    source = write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, [("r1", log_xml()), ("r2", "<r><l")])
+    # Made up for the test; the second document is cut off on purpose.
+    rows = [("r1", log_xml()), ("r2", "<r><l")]
+    source = write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, rows)
     with pytest.raises(Exception, match="unreadable log document for review r2"):
         staging.stage_logs(spark, source, str(tmp_path / "strict"), table=names.logs, strict=True)
     assert not spark.catalog.tableExists(names.logs)
@@ -85,7 +86,7 @@ def test_one_bad_record_fails_the_whole_load(spark, tmp_path, names, bad):
 
 @pytest.mark.parametrize("outside", [False, True])
 def test_exported_prices_are_the_shortest_decimals(spark, tmp_path, names, outside):
-    rows = [purchase(price=2.55), purchase(price=3.41666666667, date=at(9)), purchase(1, None, None)]
+    rows = [purchase(1, 1, 2.55), purchase(1, 1, 3.41666666667, at(9)), purchase(1, None, None)]
     source = write_csv(tmp_path / "lines.csv", schemas.RAW_PURCHASES, rows)
     typed, database = names.purchases_typed, None
     if outside:
@@ -124,7 +125,7 @@ def test_facts_weigh_reviews_by_lines_and_are_not_overwritten_unasked(spark, sto
 
 def test_a_trillion_triples_are_counted_without_being_built(spark):
     million = spark.range(1_000_000)
-    reviews = million.selectExpr("'1' AS cid", "'r1' AS id_review", "INT(id % 2) AS positive_review")
+    reviews = million.selectExpr("'1'", "'r1'", "INT(id % 2)").toDF(*schemas.STAGED_REVIEWS.names)
     lines = million.selectExpr("'1' AS customer_id", "2L AS quantity", "0.25D AS unit_price")
     result = facts.facts_by_member(reviews, frame(spark, schemas.STAGED_LOGS, STAGED_LOGS), lines)
     assert_rows(result, [(APRIL, "Mobile", "Aldmere", "Lumen", 5e11, 5 * 10**11, 10**12)])

@@ -99,6 +99,14 @@ def test_build_check_and_refresh_from_one_configuration(spark, run, raw, capsys)
     assert "changed" in shown and "measures_match: 0 violations" in shown
 
 
+def test_each_dropped_file_is_loaded_once(run, store, tmp_path):
+    (tmp_path / "user_purchase").mkdir()
+    for name in ("monday", "tuesday"):
+        write_csv(tmp_path / f"user_purchase/{name}.csv", schemas.RAW_PURCHASES, [purchase()])
+        run(f"load-files --drop-folder {tmp_path} --root {store.root} --database {store.database}")
+    assert_rows(store.read("user_purchase").drop("file_id", "batch"), [purchase("1")] * 2)
+
+
 @pytest.mark.parametrize("job", deliveries.JOBS)
 def test_merge(run, store, archives, job):
     place = f"--root {store.root} --database {store.database}"
@@ -114,4 +122,5 @@ def test_stream(run, store, archives, job):
 
 def test_query(spark, run, archives, tmp_path):
     run(f"query cohort_retention --archive {archives['odd']} --output-path {tmp_path}/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "cohort_retention", archives["odd"])
+    written = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(written, "cohort_retention", archives["odd"])

@@ -77,7 +77,8 @@ def test_bare_words_lose_markup_and_punctuation(spark):
 
 def test_fingerprint_tells_nulls_and_boundaries_apart(spark):
     pairs = [("ab", "c"), ("a", "bc"), (None, "abc"), ("abc", None), ("", "abc"), ("-", "abc")]
-    prints = frame(spark, "a STRING, b STRING", pairs).select(text.fingerprint(F.col("a"), F.col("b")))
+    rows = frame(spark, "a STRING, b STRING", pairs)
+    prints = rows.select(text.fingerprint(F.col("a"), F.col("b")))
     assert prints.distinct().count() == len(pairs)
 
 
@@ -111,7 +112,8 @@ def test_a_field_is_the_leading_text_of_the_first_element_at_its_path(spark):
 def mutated_documents(count: int) -> list[str]:
     """Made-up logs with random insertions and cuts, so that many are no longer well-formed."""
     random, documents = Random(2), []
-    snippets = [*"<>&\"'% \n\r\t\x00\x85é\uffff\N{POPCORN}", "--", "]]>", "&lt;", "<x/>", "<!--", "-->"]
+    snippets = [*"<>&\"'% \n\r\t\x00\x85é\uffff\N{POPCORN}"]
+    snippets += ["--", "]]>", "&lt;", "<x/>", "<!--", "-->"]
     for _ in range(count):
         declaration = random.choice(["", '<?xml version="1.0" encoding="UTF-8"?>\n'])
         document = declaration + log_xml(ipAddress="10.0.0.1", phoneNumber="555")
@@ -155,10 +157,12 @@ def test_seasons(spark):
     assert_maps(spark, lambda _: dates.season_of("value"), cases | {None: "Winter"}, "DATE")
 
 
-def test_zone_free_times_keep_their_day_as_instants(spark):
-    times = [datetime(2021, 3, 14, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 999_999)]
-    cases = {time: time.date() for time in times}
-    assert_maps(spark, lambda t: dates.utc_date(dates.as_instant(t)), cases, "TIMESTAMP_NTZ")
+def test_zone_free_times_are_counted_as_if_in_utc(spark):
+    cases = {
+        datetime(2021, 3, 14, 2, 30): 1_615_689_000_000_000,
+        datetime(1969, 12, 31, 23, 59, 59, 999_999): -1,
+    }
+    assert_maps(spark, lambda t: F.unix_micros(dates.as_instant(t)), cases, "TIMESTAMP_NTZ")
 
 
 def test_customer_numbers_are_cut_toward_zero_or_refused(spark):

@@ -47,7 +47,8 @@ def test_random_files_give_the_records_that_were_written(spark, store):
 
 
 def test_an_unclosed_quote_stays_in_its_file_and_a_long_field_stays_whole(spark, store):
-    files = [(1, LOG_FEED, 'a,b\n1,"open\n2,x\n'), (2, LOG_FEED, 'a,b\n3,"' + '""\n' * 50_000 + '"')]
+    long_field = '""\n' * 50_000
+    files = [(1, LOG_FEED, 'a,b\n1,"open\n2,x\n'), (2, LOG_FEED, f'a,b\n3,"{long_field}"')]
     parsed = records.parse_files(frame(spark, schemas.DELIVERED_FILES, files), LOG_FEED, store)
     assert_rows(parsed.where("file_id = 2"), [(2, "3", '"\n' * 50_000)])
 

@@ -120,3 +120,12 @@ def test_gateways_link_nobody_and_an_address_is_not_a_phone(spark):
     logs = frame(spark, "id_review STRING, ip STRING, phone_number STRING", rows)
     expected = [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
     assert_rows(link_accounts(reviews, logs, max_sharers=2), expected)
+
+
+def test_an_id_that_crowds_both_feeds_is_not_multiplied_out(spark):
+    many = spark.range(100_000)
+    reviews = many.selectExpr("IF(id < 2, 'pair', 'crowded') AS id_review", "STRING(id) AS cid")
+    logs = reviews.selectExpr("id_review", "cid AS ip", "STRING(NULL) AS phone_number")
+    groups = link_accounts(reviews, logs)
+    assert groups.count() == 100_000
+    assert_rows(groups.where("group_size > 1"), [("0", "0", 2), ("1", "0", 2)])

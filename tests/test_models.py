@@ -48,7 +48,8 @@ def test_the_saved_classifier_knows_negation_and_ignores_case(spark, tmp_path):
     examples = frame(spark, "id_review STRING, review_str STRING, liked INT", rows)
     sentiment.train_classifier(examples, str(tmp_path))
     new = [(str(text), text) for text in ("not bad", "NOT Bad", "not good", "", None)]
-    scored = sentiment.score_reviews(frame(spark, "id_review STRING, review_str STRING", new), str(tmp_path))
+    reviews = frame(spark, "id_review STRING, review_str STRING", new)
+    scored = sentiment.score_reviews(reviews, str(tmp_path))
     chances = {row.id_review: row.probability for row in scored.collect()}
     assert chances["not good"] < 0.5 < chances["not bad"] == chances["NOT Bad"]
     assert chances[""] == chances["None"]

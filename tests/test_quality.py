@@ -37,7 +37,7 @@ def test_reconciliation_fails_when_a_line_went_missing(spark):
 
 
 def test_the_profile_compares_whole_texts_and_signed_zeros(spark):
-    long = "é" * 100
-    rows = [(long + "a", 0.0), (long + "b", -0.0), (" " * 99, float("nan")), ("", None), (None, 1.0)]
+    long, nan = "é" * 100, float("nan")
+    rows = [(long + "a", 0.0), (long + "b", -0.0), (" " * 99, nan), ("", None), (None, 1.0)]
     profile = profile_tables({"t": frame(spark, "text STRING, number DOUBLE", rows)})
     assert_rows(profile, [("t", "text", 5, 1, 4, 2, 101), ("t", "number", 5, 2, 2, None, None)])

@@ -25,11 +25,9 @@ def check(spark, name: str, folder: str) -> None:
 def outcomes(request, spark, archives):
     """The selected checks, started together because each alone leaves most cores idle."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = [(case["name"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(check, spark, case["name"], archives[case["data"]])
-        for case in selected
-    }
+    yield {(name, data): pool.submit(check, spark, name, archives[data]) for name, data in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -13,7 +13,7 @@ from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Inbox, Streams, await_all
+from reelmart.streaming.runtime import Inbox, Streams
 from tests.support import assert_matches_sql, assert_rows, at, log_xml, purchase, write_archive
 
 
@@ -42,9 +42,15 @@ def state_rows(spark, checkpoint: str, **options: str) -> int:
 @pytest.mark.parametrize(
     ("statement", "job", "feed", "table"),
     [
-        ("stream_review_sentiment", staging.stage_review_stream, REVIEW_FEED, staging.REVIEWS_TABLE),
+        (
+            "stream_review_sentiment",
+            staging.stage_review_stream,
+            REVIEW_FEED,
+            staging.REVIEWS_TABLE,
+        ),
         ("stream_log_staging", staging.stage_log_stream, LOG_FEED, staging.LOGS_TABLE),
         ("stream_log_daily_counts", totals.count_daily_logs, LOG_FEED, totals.DAILY_COUNTS_TABLE),
+        ("stream_revenue_windows", totals.total_revenue, PURCHASE_FEED, totals.REVENUE_TABLE),
         ("stream_facts", totals.total_facts, LOG_FEED, totals.FACTS_TABLE),
     ],
 )
@@ -55,15 +61,15 @@ def test_a_batch_run_twice_counts_once(spark, store, inbox, archives, statement,
     for delivery in reversed(deliveries(odd.read(feed), ["2022-03-01"])):
         delivery.write.parquet(inbox.path(feed), "append")
         restarted = Streams(Store(spark, f"restart_{unique_name()}", store.root))
-        await_all(job(restarted, inbox.read(feed)))
+        job(restarted, inbox.read(feed)).awaitTermination()
         forget_last_commit(restarted.checkpoint(table))
     assert_matches_sql(restarted.store.read(table).drop(BATCH), statement, odd.folder)
 
 
 def test_invalid_purchase_records_are_quarantined_with_their_file(tmp_path, streams, inbox):
-    # The second record is too short on purpose.
+    # Made up for the test; the second record is too short on purpose.
     write_archive(tmp_path, raw_files=[(7, PURCHASE_FEED, "header\n1,A,d,1,,1,1,X\n1,A\n")])
-    await_all(staging.load_purchase_stream(streams, inbox.files))
+    staging.load_purchase_stream(streams, inbox.files).awaitTermination()
     quarantine = streams.store.read(staging.PURCHASE_QUARANTINE_TABLE).drop(BATCH)
     assert_rows(quarantine, [(7, 2, "1,A", "wrong_field_count")])
 
@@ -74,7 +80,7 @@ def test_a_line_from_the_future_does_not_make_others_late(tmp_path, streams, inb
         [(*purchase(date=at(1)), at(8)), (*purchase(date=at(1)), at(8, microseconds=1))],
     ):
         write_archive(tmp_path, user_purchase=lines)
-        await_all(totals.total_revenue_windows(streams, inbox.purchases))
+        totals.total_revenue(streams, inbox.purchases).awaitTermination()
     starts = [at(day - back).date() for day in (1, 5000) for back in range(7)]
     assert_rows(streams.store.read(totals.REVENUE_TABLE), [(s, "Albrenia", 1, 2.5) for s in starts])
     assert streams.store.read(totals.SET_ASIDE_TABLE).count() == 2
@@ -84,7 +90,7 @@ def test_the_join_salts_a_hot_id_and_lets_go_of_old_rows(spark, tmp_path, stream
     def land(reviews, logs):
         write_archive(tmp_path, movie_reviews=reviews, log_reviews=logs)
         history = (inbox.landed().reviews, inbox.landed().logs)
-        await_all(matching.match_streams(streams, inbox.reviews, inbox.logs, history))
+        matching.match_streams(streams, inbox.reviews, inbox.logs, history).awaitTermination()
 
     land([(str(cid), "hot", "good", at()) for cid in range(3000)], [("other", None, at())])
     logs = [("hot", log_xml(), at(7)), ("hot", log_xml(), at(7, microseconds=1)), ("x", "", at(90))]
@@ -98,7 +104,7 @@ def test_the_join_salts_a_hot_id_and_lets_go_of_old_rows(spark, tmp_path, stream
 def test_an_alert_is_raised_only_once_its_wait_is_over(tmp_path, streams, inbox):
     def alerts_after(reviews, logs) -> list[str]:
         write_archive(tmp_path, movie_reviews=reviews, log_reviews=logs)
-        await_all(MissingLogAlerts(streams).start(inbox.reviews, inbox.logs))
+        MissingLogAlerts(streams).start(inbox.reviews, inbox.logs).awaitTermination()
         return [row.id_review for row in MissingLogAlerts(streams).alerts.read().collect()]
 
     waiting = [("1", "in time", "", at()), ("1", "too late", "", at()), ("1", "last", "", at(30))]
@@ -114,7 +120,7 @@ def test_an_alert_is_raised_only_once_its_wait_is_over(tmp_path, streams, inbox)
 def test_an_open_session_is_carried_across_a_restart(tmp_path, streams, inbox):
     for times in ([at(), at(hours=1)], [at(hours=3), at(hours=5, microseconds=1), at(9)]):
         write_archive(tmp_path, movie_reviews=[("1", "r", "good", time) for time in times])
-        await_all(sessions.track_sessions(streams, inbox.reviews))
+        sessions.track_sessions(streams, inbox.reviews).awaitTermination()
     alone = at(hours=5, microseconds=1)
     closed = [("1", at(), at(hours=3), 3, 3), ("1", alone, alone, 1, 1)]
     assert_rows(streams.store.read(sessions.CLOSED_SESSIONS_TABLE), closed)

@@ -1,9 +1,11 @@
 """Stop lists of any length, and keywords other than the default."""
 
+import pytest
+
 from reelmart import schemas
 from reelmart.sources.archive import Archive
 from reelmart.text.keywords import count_contexts
-from reelmart.text.tokens import drop_stop_words, tokenize
+from reelmart.text.tokens import drop_stop_words, except_stop_words, tokenize
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -14,6 +16,13 @@ def test_a_stop_list_too_long_to_inline_is_joined(spark, archives):
     assert_matches_sql(cleaned, "remove_stop_words", odd.folder)
 
 
+@pytest.mark.parametrize("max_inline", [0, 2])
+def test_stop_word_rows_are_left_out(spark, max_inline):
+    rows = frame(spark, schemas.STOP_WORDS, [("the",), ("the,",), ("end",), ("end",), (None,)])
+    stop_words = frame(spark, schemas.STOP_WORDS, [("THE",), ("a",)])
+    assert_rows(except_stop_words(rows, stop_words, max_inline), [("the,",), ("end",), ("end",)])
+
+
 def test_contexts_reach_the_end_of_a_very_long_text(spark):
     text = "Bad " + "word " * 200_000 + "not  (BAD)! badly so-bad"
     contexts = count_contexts(frame(spark, schemas.RAW_REVIEWS, [("1", "r1", text)]), "bad")

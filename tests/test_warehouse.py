@@ -15,7 +15,7 @@ from tests.support import assert_rows, log_xml, purchase, write_csv
 
 DAY = date(2021, 4, 25)
 FACT = (DAY, "Spring", "Mobile", "Aldmere", "Lumen", 5.0, 2, 2)
-# Cut off on purpose, so that a strict build fails.
+# Made up for the tests and cut off on purpose, so that a strict build fails.
 BROKEN_LOG = ("r9", "<reviewlog><log>")
 
 
@@ -79,8 +79,7 @@ def test_a_crash_between_loading_and_recording_loads_purchases_once(spark, confi
 def test_a_failed_refresh_keeps_the_old_facts_and_can_be_resumed(spark, tmp_path, config):
     warehouse, outcomes = watched(spark, config)
     warehouse.build()
-    with pytest.raises(ValueError, match="not been refreshed"):
-        warehouse.changes()
+    assert_rows(warehouse.changes().select("location", "change"), [("Aldmere", "added")])
     # The new location sorts first, so the id of the old one shifts.
     logs = [("r1", log_xml()), ("r2", log_xml(location="Abbeyford"))]
     write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, [*logs, BROKEN_LOG])
