@@ -7,6 +7,7 @@ from reelmart.operators.components import connected_components
 from reelmart.operators.joins import splittable_join
 from reelmart.operators.pairing import having
 from reelmart.operators.ranking import top_per_group
+from reelmart.sources.scratch import materialize
 
 
 def link_accounts(reviews: DataFrame, logs: DataFrame, max_sharers: int = 20) -> DataFrame:
@@ -15,7 +16,7 @@ def link_accounts(reviews: DataFrame, logs: DataFrame, max_sharers: int = 20) ->
     A value that more than `max_sharers` accounts use, such as a gateway, says nothing about who
     is behind them and links nobody. `group_id` is the group's smallest cid.
     """
-    uses = _contact_uses(reviews, logs, max_sharers)
+    uses = materialize(_contact_uses(reviews, logs, max_sharers))
     # Linking each sharer to the first connects them all, with one edge each.
     shared = (
         uses.groupBy("kind", "contact")

@@ -13,7 +13,10 @@ from reelmart.session import side_by_side
 from reelmart.sources.scratch import materialize
 
 # Logarithms keep one very busy account from becoming the only thing that distances measure.
-_FEATURES = "array(log1p(invoices), log1p(greatest(spend, 0)), log1p(reviews), positive_share)"
+# The upper bound matters only for an infinite price.
+_FEATURES = """
+    array(log1p(invoices), log1p(least(greatest(spend, 0), 1e300)), log1p(reviews), positive_share)
+"""
 
 
 def describe_buyers(reviews: DataFrame, lines: DataFrame) -> DataFrame:

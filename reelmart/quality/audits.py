@@ -50,6 +50,21 @@ def audit_fact_loss(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> Da
     )
 
 
+def suggest_customer_repairs(reviews: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each `cid` that misses its buyer only by padding, leading zeros or a `.0`.
+
+    The facts compare exact text, so these reviews are lost until the feed writes `customer_id`.
+    """
+    plain = F.regexp_extract("cid", r"\A *0*([1-9]\d*+|0)(?:\.0++)? *\z", 1)
+    misspelled = (
+        reviews.withColumn("customer_id", plain)
+        .where("customer_id NOT IN ('', cid)")
+        .transform(count_reviews, "cid", "customer_id")
+    )
+    buyers = lines.groupBy("customer_id").agg(F.count("*").alias("purchase_lines"))
+    return misspelled.join(buyers, "customer_id").select(*misspelled.columns, "purchase_lines")
+
+
 def audit_fanout(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer, the spend that the fact table reports against what was really spent."""
     sessions = count_logs(having(logs, *MEMBERS), "id_review")

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.cleaning import customer_lines, extract_logs, flag_reviews, type_purchases
 from reelmart.plans.purchases import open_typed_table
-from reelmart.quality.audits import audit_fact_loss, audit_fanout, audit_review_keys
+from reelmart.quality.audits import (
+    audit_fact_loss,
+    audit_fanout,
+    audit_review_keys,
+    suggest_customer_repairs,
+)
 from reelmart.quality.delays import count_delays
 from reelmart.quality.logs import (
     count_elements,
@@ -63,6 +68,13 @@ def fact_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelled customer numbers that keep reviews from their buyer, with the right ones."""
+    archive = Archive(spark, data_dir)
+    reviews, lines = flag_reviews(archive.reviews), customer_lines(archive.purchases)
+    return suggest_customer_repairs(reviews, lines)
+
+
 def fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far matching every review with every purchase inflates each customer's figures."""
     archive = Archive(spark, data_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.plans.cleaning import customer_lines, exported_lines, extract_logs, flag_reviews
 from reelmart.plans.facts import MEMBERS, facts_by_member
 from reelmart.quality.logs import find_spelling_variants
-from reelmart.reports import audience, customers, facts, sales, sessions, timeline
+from reelmart.reports import audience, customers, facts, products, sales, sessions, timeline
 from reelmart.sources.archive import Archive
 from reelmart.sources.scratch import materialize
 from reelmart.sources.store import Store
@@ -127,6 +127,16 @@ def product_buyer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.buyer_sentiment(_reviews(spark, data_dir), _lines(spark, data_dir))
 
 
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product sold, with its usual wording and price and its first and last sale."""
+    return products.catalogue(_lines(spark, data_dir))
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's return rate, and the returned units that their customer had not bought."""
+    return products.returns(_lines(spark, data_dir))
+
+
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of invoice value per country."""
     return sales.invoice_quantiles(_lines(spark, data_dir))

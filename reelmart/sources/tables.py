@@ -54,8 +54,10 @@ class BatchTable:
     def read_numbered(self, labels: Collection[str] | None = None) -> DataFrame:
         """As `read`, with each row's batch number."""
         numbers = [e.number for e in self._live() if labels is None or e.label in labels]
-        chosen = f"{BATCH} IN ({', '.join(map(str, numbers))})" if numbers else "false"
-        return self.spark.table(identifier(self.name)).where(chosen)
+        table = self.spark.table(identifier(self.name))
+        if labels is None and numbers:
+            return table.where(f"{BATCH} BETWEEN {numbers[0]} AND {numbers[-1]}")
+        return table.where(table[BATCH].isin(numbers))
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns False, having done nothing, if `label` was used before."""
