@@ -39,6 +39,11 @@ def bare_words(text: Column) -> Column:
     return F.regexp_extract_all(prose, F.lit(r"[\p{L}\p{M}\d]++(?:'\p{L}++)?"), 0)
 
 
+def ahead(token_list: Column, steps: Column | int) -> Column:
+    """The list less its first tokens: zipped with the list, it gives the token `steps` later."""
+    return F.slice(token_list, F.lit(steps) + 1, F.size(token_list))
+
+
 def without(token_list: Column, stop_words: Collection[str]) -> Column:
     """`token_list` less the given lower-case words, keeping order and repeats."""
     listed = sorted(stop_words)

@@ -49,8 +49,7 @@ class FileLoader:
         if not unclaimed.isEmpty():
             self._claims.append(unclaimed)
         for label in self._open_claims():
-            claimed = files.join(self._claims.read([label]), "file_id", "left_semi")
-            self._append_records(claimed, label)
+            self._append_records(files, label)
             self.ledger.append(self._count_stored(label), label)
         return self.ledger.read()
 
@@ -59,7 +58,12 @@ class FileLoader:
         return [label for label in self._claims.labels() if label not in closed]
 
     def _append_records(self, files: DataFrame, label: str) -> None:
-        judged = {feed: records.judge_records(files, feed) for feed in self.tables}
+        claims = self._claims.read([label])
+        # Spark moves the join ahead of the parsing, so the files of earlier runs are not parsed.
+        judged = {
+            feed: records.judge_records(files, feed).join(claims, "file_id", "left_semi")
+            for feed in self.tables
+        }
         lacks_customer = F.when(has_customer(F.col("customer_id")), None).otherwise(NO_CUSTOMER)
         judged[PURCHASE_FEED] = judged[PURCHASE_FEED].withColumn(
             "reason", F.coalesce("reason", lacks_customer)

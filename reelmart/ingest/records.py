@@ -1,7 +1,7 @@
 """Turning delivered CSV files into typed records, each accepted or rejected with a reason.
 
 A file is one row of text and is cut into records on its own, so a stray quote cannot reach into
-another file. Records are never shuffled, and every step also works on a stream.
+another file. Records are shuffled only if the files are too few to give every core work.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +67,7 @@ def judge_records(files: DataFrame, feed: str) -> DataFrame:
     layout = schemas.struct(as_text(schema), _misfit=schemas.STRING)
     options = {**DIALECT, "columnNameOfCorruptRecord": "_misfit"}
     fields = F.from_csv("record", layout.simpleString(), options)
-    records = split_records(spread(files.where(F.col("feed") == feed)))
+    records = spread(split_records(files.where(F.col("feed") == feed)))
     # The one-row generator keeps later filters from being pushed down as further parses.
     parsed = records.select("*", F.inline(F.array(fields)))
 

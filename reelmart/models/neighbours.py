@@ -11,7 +11,7 @@ apart by the reviews they turn up in.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import KEYWORD, bare_words
+from reelmart.functions.text import KEYWORD, ahead, bare_words
 from reelmart.operators.joins import splittable_join
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
@@ -59,16 +59,18 @@ def _count_contexts(reviews: DataFrame, keyword: str, reach: int) -> DataFrame:
     Only the words ahead are counted; seen from the other word, they are the words behind. Stop
     words stay as context, where "not" and "very" say much. Beyond a text's end lies ''.
     """
-    ahead = materialize(
+    words = F.col("words")
+    paired = F.inline(F.arrays_zip(words, ahead(words, F.col("offset"))))
+    forwards = materialize(
         reviews.select(bare_words(F.col("review_str")).alias("words"))
-        .withColumn("has_keyword", F.array_contains("words", keyword))
-        .selectExpr("*", "posexplode_outer(words) AS (place, word)")
+        .withColumn("has_keyword", F.array_contains(words, keyword))
         .selectExpr("*", f"explode(sequence(1, {reach})) AS offset")
-        .groupBy("word", "offset", F.expr("nvl(get(words, place + offset), '') AS nearby"))
+        .select("has_keyword", "offset", paired.alias("word", "nearby"))
+        .groupBy("word", "offset", F.expr("nvl(nearby, '') AS nearby"))
         .agg(F.count("*").alias("together"), F.count_if("has_keyword").alias("with_keyword"))
     )
     both_ways = "stack(2, word, offset, nearby, nearby, -offset, word) AS (word, offset, nearby)"
-    return ahead.selectExpr(both_ways, "together", "with_keyword").where("word != ''")
+    return forwards.selectExpr(both_ways, "together", "with_keyword").where("word != ''")
 
 
 def _meanings(counts: DataFrame, words: DataFrame, min_together: int) -> DataFrame:

@@ -25,8 +25,8 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     reviews = materialize(assign_roles(archive.reviews, archive.labels, HELD_OUT_FROM))
     path = f"{scratch_folder(spark, 'model')}/sentiment"
-    train_classifier(reviews.where("role = 'train'"), path)
-    return score_reviews(reviews, path, "role")
+    train_classifier(spread(reviews.where("role = 'train'")), path)
+    return score_reviews(spread(reviews), path, "role")
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:

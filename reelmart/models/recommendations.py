@@ -29,7 +29,8 @@ def owned_before(lines: DataFrame, moment: str) -> DataFrame:
 
 def recommend(owned: DataFrame, size: int = 10, tastes: int = 12, iterations: int = 5) -> DataFrame:
     """For each customer, the `size` likeliest products of their taste that they do not own."""
-    owned = materialize(owned)
+    # With a customer's rows in one file, their sums are complete before each shuffle.
+    owned = materialize(owned.hint("rebalance", "customer_id"))
     dealt = owned.withColumn("taste", F.expr(f"pmod(xxhash64(customer_id), {tastes})"))
     model = _learn_tastes(dealt, tastes)
     for _ in range(iterations - 1):

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.dates import wall_clock
-from reelmart.functions.text import bare_words
-from reelmart.operators.partitions import spread
+from reelmart.functions.text import ahead, bare_words
 from reelmart.operators.versions import REVIEW_PRECEDENCE, current_version
 from reelmart.sources.scratch import materialize
 
+# The words of a phrase; those that a shorter one lacks are null.
+_PHRASE = ("first", "second", "third")
 # A phrase's evidence is the log of how much more often liked reviews use it, in thousandths.
 # Whole numbers add up the same in any order, so equal texts get exactly equal probabilities.
-PHRASES = schemas.struct(phrase=schemas.STRING, evidence=schemas.BIGINT)
+PHRASES = schemas.struct(**dict.fromkeys(_PHRASE, schemas.STRING), evidence=schemas.BIGINT)
 # The log odds that a writer liked the film are `intercept` + `slope` * the review's evidence.
 CALIBRATION = schemas.struct(intercept=schemas.DOUBLE, slope=schemas.DOUBLE)
 
@@ -29,13 +30,8 @@ MAX_PHRASES = 100_000
 _EVIDENCE_UNIT = 0.001
 # Keeps the slope finite when all examples of a kind have the same evidence.
 _LEAST_VARIANCE = _EVIDENCE_UNIT**-2
-_DISTINCT_PHRASES = """
-    array_distinct(concat(
-        words,
-        transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1))),
-        transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1), get(words, i + 2)))
-    ))
-"""
+# In training, a review with more words than this weighs no more than one with that many.
+_FULL_WEIGHT_WORDS = 100
 
 
 def assign_roles(reviews: DataFrame, labels: DataFrame, test_from: str) -> DataFrame:
@@ -61,24 +57,7 @@ def train_classifier(examples: DataFrame, path: str, min_z_score: float = 2.5) -
 
     It holds the surest of the phrases whose evidence is `min_z_score` standard errors from none.
     """
-    counts = materialize(
-        _phrases(examples, "liked")
-        .groupBy("phrase")
-        .agg(F.expr("sum(liked) AS likes"), F.expr("sum(1 - liked) AS dislikes"))
-    )
-    overall = counts.agg(F.expr("ln((sum(likes) + 1) / (sum(dislikes) + 1))")).scalar()
-    log_ratio = F.expr("ln((likes + 1) / (dislikes + 1))") - overall
-    z_score = F.abs(log_ratio) / F.expr("sqrt(1 / (likes + 1) + 1 / (dislikes + 1))")
-    telling = (
-        counts.where("phrase IS NOT NULL")
-        .select("phrase", log_ratio.alias("log_ratio"), z_score.alias("z_score"))
-        .where(F.col("z_score") >= min_z_score)
-        .orderBy(F.desc("z_score"), "phrase")
-        .limit(MAX_PHRASES)
-    )
-    evidence = F.round(F.col("log_ratio") / _EVIDENCE_UNIT).cast("bigint").alias("evidence")
-    telling.select("phrase", evidence).write.parquet(f"{path}/phrases")
-
+    _learn_phrases(examples, min_z_score).write.parquet(f"{path}/phrases")
     intercept, slope = _calibrate(_weigh(examples, path, "liked"))
     row = examples.sparkSession.range(1, numPartitions=1).select(F.lit(intercept), F.lit(slope))
     row.toDF(*CALIBRATION.names).write.parquet(f"{path}/calibration")
@@ -97,9 +76,41 @@ def score_reviews(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
 
 
 def _phrases(reviews: DataFrame, *kept: str) -> DataFrame:
-    """A row per review and distinct `phrase`; a review without words gets a null one."""
-    worded = spread(reviews).select(*kept, bare_words(F.col("review_str")).alias("words"))
-    return worded.selectExpr(*kept, f"explode_outer({_DISTINCT_PHRASES}) AS phrase")
+    """A row for each phrase of each review, in which '' stands for the end of the text.
+
+    A review without words keeps rows too, with a null `first`.
+    """
+    words = F.col("words")
+    runs = F.arrays_zip(words, ahead(words, 1), ahead(words, 2))
+    return (
+        reviews.select(*kept, bare_words(F.col("review_str")).alias("words"))
+        .select(*kept, F.size(words).alias("word_count"), F.inline_outer(runs).alias(*_PHRASE))
+        .selectExpr("*", "explode(array(1, 2, 3)) AS length")
+        .withColumn("second", F.expr("IF(length > 1, nvl(second, ''), NULL)"))
+        .withColumn("third", F.expr("IF(length > 2, nvl(third, ''), NULL)"))
+    )
+
+
+def _learn_phrases(examples: DataFrame, min_z_score: float) -> DataFrame:
+    weight = f"least(1, {_FULL_WEIGHT_WORDS} / (word_count + 1))"
+    counts = materialize(
+        _phrases(examples, "liked")
+        .groupBy(*_PHRASE)
+        .agg(
+            F.expr(f"sum(liked * {weight}) AS likes"),
+            F.expr(f"sum((1 - liked) * {weight}) AS dislikes"),
+        )
+    )
+    overall = counts.agg(F.expr("ln((sum(likes) + 1) / (sum(dislikes) + 1))")).scalar()
+    return (
+        counts.where("first IS NOT NULL")
+        .withColumn("log_ratio", F.expr("ln((likes + 1) / (dislikes + 1))") - overall)
+        .selectExpr("*", "abs(log_ratio) / sqrt(1 / (likes + 1) + 1 / (dislikes + 1)) AS z_score")
+        .where(F.col("z_score") >= min_z_score)
+        .orderBy(F.desc("z_score"), *_PHRASE)
+        .limit(MAX_PHRASES)
+        .selectExpr(*_PHRASE, f"BIGINT(round(log_ratio / {_EVIDENCE_UNIT})) AS evidence")
+    )
 
 
 def _weigh(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
@@ -108,9 +119,11 @@ def _weigh(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
     The sum is divided by the root of the number of phrases, or long texts would outweigh the rest.
     """
     known = reviews.sparkSession.read.schema(PHRASES).parquet(f"{path}/phrases")
+    key = F.xxhash64(*_PHRASE).alias("phrase")
     return (
         _phrases(reviews, "id_review", *kept)
-        .join(F.broadcast(known), "phrase", "left")
+        .select("id_review", *kept, key)
+        .join(F.broadcast(known.select(key, "evidence")), "phrase", "left")
         .groupBy("id_review", *kept)
         .agg(F.expr("nvl(sum(evidence) / sqrt(count(evidence) + 1), 0) AS evidence"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
-from reelmart.functions.dates import as_instant
+from reelmart.functions.dates import event_time
 from reelmart.operators.joins import HotKeys
 from reelmart.operators.pairing import having
 from reelmart.plans.cleaning import extract_logs, flag_reviews
@@ -78,7 +78,7 @@ def _hot_ids(store: Store, history: tuple[DataFrame, DataFrame]) -> dict[str, Ho
 
 
 def _timed(feed: DataFrame, side: str) -> DataFrame:
-    timed = feed.withColumn(f"{side}_time", as_instant(F.col("landed_at")))
+    timed = feed.withColumn(f"{side}_time", event_time(F.col("landed_at")))
     renamed = timed.withColumnRenamed("landed_at", f"{side}_landed_at")
     # A row exactly on the watermark counts as late, and one landing time can span two batches.
     return renamed.withWatermark(f"{side}_time", "1 second")

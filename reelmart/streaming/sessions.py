@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.functions.dates import as_instant
+from reelmart.functions.dates import event_time
 from reelmart.operators.pairing import having
 from reelmart.plans.cleaning import flag_reviews
 from reelmart.streaming.runtime import Streams
@@ -21,7 +21,7 @@ def track_sessions(streams: Streams, reviews: DataFrame, gap: str = "2 hours") -
     """
     sessions = (
         flag_reviews(having(reviews, "cid"))
-        .withColumn("landed", as_instant(F.col("landed_at")))
+        .withColumn("landed", event_time(F.col("landed_at")))
         # A review exactly `gap` after the last still belongs to its session.
         .withWatermark("landed", "1 second")
         .groupBy("cid", F.session_window("landed", gap))

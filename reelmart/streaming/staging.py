@@ -11,6 +11,7 @@ from reelmart.functions.text import fingerprint
 from reelmart.ingest import records
 from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases
 from reelmart.session import side_by_side
+from reelmart.sources.archive import PURCHASE_FEED
 from reelmart.streaming.runtime import Streams
 
 REVIEWS_TABLE = "streamed_reviews"
@@ -48,8 +49,8 @@ def load_purchase_stream(streams: Streams, files: DataFrame) -> StreamingQuery:
     typed = streams.store.batch_table(PURCHASES_TABLE, stored)
     quarantine = streams.store.batch_table(PURCHASE_QUARANTINE_TABLE, records.QUARANTINE)
 
-    def write(judged: DataFrame, label: str) -> bool:
-        judged.persist()
+    def write(arrived: DataFrame, label: str) -> bool:
+        judged = records.judge_records(arrived, PURCHASE_FEED).persist()
         try:
             appends = (
                 partial(typed.append, type_purchases(records.accepted(judged)), label),
@@ -59,5 +60,4 @@ def load_purchase_stream(streams: Streams, files: DataFrame) -> StreamingQuery:
         finally:
             judged.unpersist()
 
-    judged = records.judge_records(files, records.PURCHASE_FEED)
-    return streams.each_batch(judged, PURCHASES_TABLE, write)
+    return streams.each_batch(files, PURCHASES_TABLE, write)

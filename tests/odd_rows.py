@@ -33,8 +33,9 @@ UNUSUAL_LOGS = [
 DATES = ["03-14-2021", "03-15-2021", "03-21-2021", "11-07-2021", "07-01-2022", "12-31-1969"] * 3
 BAD_DATES = [None, "", "02-30-2021", "4-5-2021", "03-14-2021 "]
 LOCATIONS = [None, " ", "Aldmere", "Aldmere", "aldmere ", "Bré", "Bre\N{COMBINING ACUTE ACCENT}"]
-# Delivery cuts, and times that daylight saving skips or repeats.
+# The epoch, times that daylight saving skips or repeats, and delivery cuts.
 EDGES = [
+    datetime(1970, 1, 1),
     datetime(2021, 3, 14, 2, 30),
     datetime(2021, 11, 7, 1, 30),
     datetime(2022, 1, 1),

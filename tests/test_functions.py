@@ -162,7 +162,7 @@ def test_zone_free_times_are_counted_as_if_in_utc(spark):
         datetime(2021, 3, 14, 2, 30): 1_615_689_000_000_000,
         datetime(1969, 12, 31, 23, 59, 59, 999_999): -1,
     }
-    assert_maps(spark, lambda t: F.unix_micros(dates.as_instant(t)), cases, "TIMESTAMP_NTZ")
+    assert_maps(spark, dates.epoch_micros, cases, "TIMESTAMP_NTZ")
 
 
 def test_customer_numbers_are_cut_toward_zero_or_refused(spark):

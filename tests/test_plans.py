@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from reelmart.ingest.records import judge_records
 from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases
 from reelmart.registry import all_queries
-from reelmart.sources.archive import Archive
+from reelmart.sources.archive import PURCHASE_FEED, Archive
 from tests.support import plan_of, settings
 
 
@@ -45,6 +46,12 @@ def test_review_texts_are_not_read_where_the_flag_is_unused(final_plan):
     assert "review_str" not in final_plan("fanout_audit")
 
 
+def test_files_are_chosen_before_they_are_parsed(spark, archives):
+    judged = judge_records(Archive(spark, archives["sample"]).files, PURCHASE_FEED)
+    plan = plan_of(judged.join(spark.range(3).toDF("file_id"), "file_id", "left_semi"))
+    assert plan.index("LeftSemi") > plan.rindex("Generate")
+
+
 def test_a_dimension_is_sorted_range_by_range(final_plan):
     plan = final_plan("dim_location")
     assert "Exchange hashpartitioning(value_range" in plan and "row_number" not in plan
