@@ -83,6 +83,7 @@ def check(spark: SparkSession, options: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare the commands of this module."""
     reviews = add_command(commands, "stage-reviews", stage_reviews)
     _add_staging_options(reviews, TableNames.reviews)
     reviews.add_argument("--keyword", default=KEYWORD, help="token that makes a review positive")

@@ -72,6 +72,7 @@ def load_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare `load-files` and `merge`."""
     loading = add_command(commands, "load-files", load_files)
     loading.add_argument("--drop-folder", required=True, help="holds <feed>/*.csv for each feed")
     add_store_options(loading)

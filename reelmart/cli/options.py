@@ -37,9 +37,11 @@ def add_job_choice(parser: ArgumentParser, jobs: Mapping[str, Callable]) -> None
 
 
 def add_store_options(parser: ArgumentParser) -> None:
+    """Add the options that `open_store` reads."""
     parser.add_argument("--root", required=True, help="folder that holds the job's tables")
     parser.add_argument("--database", default=DATABASE, help="catalog database of those tables")
 
 
 def open_store(spark: SparkSession, options: Namespace) -> Store:
+    """The store that a command writes to."""
     return Store(spark, options.database, options.root)

@@ -18,6 +18,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare `query`."""
     parser = add_command(commands, "query", query)
     add_job_choice(parser, all_queries())
     parser.add_argument("--archive", required=True, help="folder of the landed Parquet tables")

@@ -86,6 +86,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def add_commands(commands) -> None:
+    """Declare `stream`."""
     parser = add_command(commands, "stream", stream)
     add_job_choice(parser, JOBS)
     parser.add_argument("--inbox", required=True, help="archive folder in which files arrive")

@@ -34,6 +34,7 @@ class MonthlyLogs:
             spark.catalog.recoverPartitions(table)
 
     def read(self) -> DataFrame:
+        """The stored rows of all months."""
         return self._store.read(self._name)
 
     def month_sizes(self) -> DataFrame:

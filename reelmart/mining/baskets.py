@@ -48,6 +48,7 @@ class Baskets:
         return cls(spread(materialize(items.groupBy("basket").agg(products).drop("basket"))), large)
 
     def count(self) -> int:
+        """The number of baskets of both kinds."""
         large = 0 if self.large is None else self.large.select("basket").distinct().count()
         return self.ordinary.count() + large
 

@@ -29,9 +29,11 @@ class Dimension:
     role: str
 
     def view(self, names: TableNames) -> str:
+        """The name of this dimension's view."""
         return getattr(names, self.role)
 
     def read(self, spark: SparkSession, names: TableNames) -> DataFrame:
+        """The members, read through the view."""
         return spark.table(identifier(self.view(names)))
 
 

@@ -36,6 +36,7 @@ def measure_sums() -> list[Column]:
 
 
 def add_up(facts: DataFrame, by: Sequence[str] = MEMBERS) -> DataFrame:
+    """One row per combination of `by`, with the measures of its parts summed."""
     return facts.groupBy(*by).agg(*measure_sums())
 
 

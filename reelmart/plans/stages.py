@@ -13,6 +13,7 @@ Listener = Callable[[str, str], None]
 
 
 def log_outcome(stage: str, outcome: str) -> None:
+    """The default listener. Give `RunPolicy` another to send alerts."""
     log.info("stage %s: %s", stage, outcome)
 
 

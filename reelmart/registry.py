@@ -41,10 +41,12 @@ def queries_of(package: str) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
+    """Every query by its name, package by package."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
 
 
 def has_sql(name: str) -> bool:
+    """Whether a statement of that name lies in one of the packages."""
     return name in _sql_files()
 
 

@@ -4,21 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_of
-from reelmart.operators.pairing import count_pairs
+from reelmart.operators.joins import splittable_join
+from reelmart.operators.pairing import having
 
 # 2 ** 14 HyperLogLog registers: at most 16 KiB per summary, and a standard error of 0.8%.
 REGISTER_BITS = 14
 
 
 def sketch_accounts(reviews: DataFrame, logs: DataFrame) -> DataFrame:
-    """One mergeable `sketch` of the reviewing accounts per location and month."""
-    monthly = logs.withColumn("log_month", month_of("log_date"))
+    """One mergeable `sketch` of the reviewing accounts per location and month.
+
+    An id's accounts are summarised before they meet its logs, so the two never multiply.
+    """
     # The sketch would skip an empty text, but not its hash.
-    sketch = F.hll_sketch_agg(F.xxhash64("cid"), REGISTER_BITS)
+    accounts = F.hll_sketch_agg(F.xxhash64("cid"), REGISTER_BITS).alias("sketch")
+    per_review = having(reviews, "id_review", "cid").groupBy("id_review").agg(accounts)
+    places = having(logs, "id_review", "location", "log_date").select(
+        "id_review", "location", month_of("log_date").alias("log_month")
+    )
     return (
-        count_pairs(reviews, monthly, ["location", "log_month"], with_cid=True)
+        splittable_join(places.distinct(), per_review, ["id_review"])
         .groupBy("location", "log_month")
-        .agg(sketch.alias("sketch"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
 
 

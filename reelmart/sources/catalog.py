@@ -24,10 +24,12 @@ def location(spark: SparkSession, folder: str) -> str:
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database at `folder` unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} {location(spark, folder)}")
 
 
 def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a persistent view."""
     spark.sql(f"CREATE OR REPLACE VIEW {identifier(name)} AS {query}")
 
 

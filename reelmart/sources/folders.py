@@ -26,6 +26,7 @@ class Folder:
         return self._system.makeQualified(self._path).toString()
 
     def create(self) -> None:
+        """Make the folder and its parents unless they exist."""
         self._system.mkdirs(self._path)
 
     def create_temporary(self) -> None:
@@ -40,9 +41,11 @@ class Folder:
         self._system.create(self._hadoop_path(self._path, name), False).close()
 
     def count(self) -> int:
+        """How many entries the folder has, which is cheaper to ask than their names."""
         return len(self._listing())
 
     def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
         return sorted(status.getPath().getName() for status in self._listing())
 
     def _listing(self):

@@ -44,6 +44,7 @@ class Journal:
             return list(self._entries)
 
     def find(self, label: str) -> Entry | None:
+        """The entry with this label, if that write was finished."""
         return next((entry for entry in self.entries() if entry.label == label), None)
 
     def record(self, label: str, folder: str, replaces: bool = False) -> Entry:

@@ -24,9 +24,11 @@ class Store:
         return cls(spark, f"scratch_{unique_name()}", scratch_folder(spark, "store"))
 
     def name(self, table: str) -> str:
+        """The qualified name of one of the store's tables."""
         return f"{self.database}.{table}"
 
     def folder(self, name: str) -> str:
+        """A path below the store's root."""
         return f"{self.root}/{name}"
 
     def read(self, table: str) -> DataFrame:
@@ -36,9 +38,11 @@ class Store:
         return self.spark.table(name)
 
     def batch_table(self, table: str, schema: StructType) -> BatchTable:
+        """Open, or create, a table that takes whole batches."""
         return BatchTable(self.spark, self.name(table), self.folder(table), schema)
 
     def keyed_table(self, table: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        """Open, or create, a table with one row per key."""
         return KeyedTable(self.spark, self.name(table), self.folder(table), schema, keys)
 
     def publish(self, rows: DataFrame, table: str) -> DataFrame:

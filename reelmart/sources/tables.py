@@ -68,6 +68,7 @@ class BatchTable:
         return self._write(rows, label or unique_name(), replaces=True)
 
     def live_batches(self) -> int:
+        """How many batches the table now consists of."""
         return len(self._live())
 
     def superseded_folders(self) -> list[str]:

@@ -66,6 +66,7 @@ class Streams:
     interval: str | None = None
 
     def checkpoint(self, name: str) -> str:
+        """The folder in which the stream `name` keeps its progress and state."""
         return self.store.folder(f"checkpoints/{name}")
 
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:

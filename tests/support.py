@@ -109,7 +109,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [repr(round(value, 3) + 0.0) for value in row if isinstance(value, float)]
+    numbers = [value for value in row if isinstance(value, float)]
+    return exact, [(1, 0.0) if math.isnan(number) else (0, number) for number in numbers]
 
 
 def _close(left, right) -> bool:
