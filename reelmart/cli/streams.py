@@ -51,8 +51,8 @@ def _facts(streams: Streams, inbox: Inbox) -> StreamingQuery:
 
 def _matches(streams: Streams, inbox: Inbox) -> StreamingQuery:
     """Match each review with the logs that land within a week of it."""
-    history = (inbox.landed().reviews, inbox.landed().logs)
-    return matching.match_streams(streams, inbox.reviews, inbox.logs, history)
+    reviews, logs, landed = inbox.reviews, inbox.logs, inbox.landed()
+    return matching.match_streams(streams, reviews, logs, history=(landed.reviews, landed.logs))
 
 
 def _missing_logs(streams: Streams, inbox: Inbox) -> StreamingQuery:

@@ -23,7 +23,7 @@ class PurchaseLines:
     merge deliveries in the order in which they landed.
     """
 
-    def __init__(self, store: Store, name: str = "purchases_typed"):
+    def __init__(self, store: Store, name: str = "purchases_merged"):
         self.table = store.batch_table(name, STORED_LINES)
 
     def merge(self, delivery: DataFrame, label: str | None = None) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.functions.money import has_customer
 from reelmart.ingest import records
+from reelmart.operators.partitions import spread
 from reelmart.plans.cleaning import type_purchases
 from reelmart.session import side_by_side
 from reelmart.sources.archive import PURCHASE_FEED
@@ -58,10 +59,9 @@ class FileLoader:
         return [label for label in self._claims.labels() if label not in closed]
 
     def _append_records(self, files: DataFrame, label: str) -> None:
-        claims = self._claims.read([label])
-        # Spark moves the join ahead of the parsing, so the files of earlier runs are not parsed.
+        claimed = spread(files).join(self._claims.read([label]), "file_id", "left_semi")
         judged = {
-            feed: records.judge_records(files, feed).join(claims, "file_id", "left_semi")
+            feed: records.judge_records(records.split_records(claimed, feed), feed)
             for feed in self.tables
         }
         lacks_customer = F.when(has_customer(F.col("customer_id")), None).otherwise(NO_CUSTOMER)

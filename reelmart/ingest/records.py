@@ -42,23 +42,27 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     `file_id` is a hash of the feed and the file's name, so it stays the same when the folder moves.
     """
     name = F.substring_index("_metadata.file_path", "/", -2)
-    return spark.read.text(f"{folder}/*/*.csv", wholetext=True).select(
+    reader = spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return reader.text(folder, wholetext=True).select(
         F.xxhash64(name).alias("file_id"),
         F.substring_index(name, "/", 1).alias("feed"),
         F.col("value").alias("csv_text"),
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Each file's `record`s, numbered from 1, without its header and its empty lines."""
+def split_records(files: DataFrame, feed: str) -> DataFrame:
+    """The `record`s of one feed's files, numbered from 1, without headers and empty lines."""
     text = F.ltrim("csv_text", F.lit("\N{BYTE ORDER MARK}"))
-    records = F.regexp_extract_all(text, F.lit(_RECORD), 0)
-    numbered = files.select("file_id", F.posexplode(records).alias("record_number", "record"))
-    return numbered.where("record_number > 0")
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0))
+    return (
+        files.where(F.col("feed") == feed)
+        .select("file_id", records.alias("record_number", "record"))
+        .where("record_number > 0")
+    )
 
 
-def judge_records(files: DataFrame, feed: str) -> DataFrame:
-    """The records of one feed's files: the columns of `QUARANTINE`, then the feed's own.
+def judge_records(records: DataFrame, feed: str) -> DataFrame:
+    """Split records with the columns of `QUARANTINE`, then the feed's own.
 
     `reason` is null for an accepted record. Fields are positional and untrimmed, and an empty
     one, quoted or not, is null.
@@ -67,7 +71,6 @@ def judge_records(files: DataFrame, feed: str) -> DataFrame:
     layout = schemas.struct(as_text(schema), _misfit=schemas.STRING)
     options = {**DIALECT, "columnNameOfCorruptRecord": "_misfit"}
     fields = F.from_csv("record", layout.simpleString(), options)
-    records = spread(split_records(files.where(F.col("feed") == feed)))
     # The one-row generator keeps later filters from being pushed down as further parses.
     parsed = records.select("*", F.inline(F.array(fields)))
 
@@ -93,8 +96,9 @@ def parse_files(files: DataFrame, feed: str, store: Store) -> DataFrame:
     """Write one feed's records to `<feed>_records` and `<feed>_quarantine`; return the former."""
     records, quarantine = f"{feed}_records", f"{feed}_quarantine"
     failed = F.col("reason").isNotNull()
+    judged = judge_records(spread(split_records(files, feed)), feed)
     store.publish_split(
-        judge_records(files, feed).withColumn("record", F.when(failed, F.col("record"))),
+        judged.withColumn("record", F.when(failed, F.col("record"))),
         F.when(failed, quarantine).otherwise(records),
         {records: ["file_id", *FEED_SCHEMAS[feed].names], quarantine: QUARANTINE.names},
     )

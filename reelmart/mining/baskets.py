@@ -20,6 +20,7 @@ MAX_ORDINARY_LINES = 1_024
 TILE_SIDE = 256
 
 _MAX_BROADCAST_BASKETS = 500_000
+_MAX_LISTED_PRODUCTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,19 @@ class Baskets:
             held = held.union(self.large.select("product"))
         return held.groupBy("product").agg(F.count("*").alias("baskets"))
 
+    def without_rare(self, min_baskets: int) -> "Baskets":
+        """The baskets less the products in fewer than `min_baskets`, which no frequent set has.
+
+        This only saves work, so it is skipped if too many products remain to list them.
+        """
+        common = self.product_counts().where(F.col("baskets") >= min_baskets)
+        listed = [row.product for row in common.take(_MAX_LISTED_PRODUCTS + 1)]
+        if len(listed) > _MAX_LISTED_PRODUCTS:
+            return self
+        kept = F.filter("products", lambda product: product.isin(listed))
+        large = None if self.large is None else self.large.where(F.col("product").isin(listed))
+        return Baskets(materialize(self.ordinary.select(kept.alias("products"))), large)
+
     def ordinary_pairs(self) -> DataFrame:
         """Products `a` < `b` with the number of ordinary `baskets` that hold both.
 

@@ -38,6 +38,7 @@ def frequent_sets(
     """
     basket_count = baskets.count()
     needed = max(min_baskets, math.ceil(basket_count * min_support))
+    baskets = baskets.without_rare(needed)
     pairs = materialize(baskets.frequent_pairs(needed))
     levels = [pairs.selectExpr("array(a) AS prefix", "b AS product", "baskets")]
     no_prefix = "CAST(array() AS ARRAY<STRING>) AS prefix"

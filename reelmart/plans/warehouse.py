@@ -7,6 +7,7 @@
 The three branches run side by side. A stage that fails stops its own branch and the facts.
 """
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -134,7 +135,7 @@ class Warehouse:
         return Journal(self.spark, f"{self._refreshes.root}/{build_id}")
 
     def _private_database(self, build_id: str) -> str:
-        return f"{self.config.database}_build_{build_id}"
+        return re.sub("[^0-9A-Za-z]", "_", f"{self.config.database}_build_{build_id}")
 
     def _run(self, build_id: str, database: str, only: Collection[str]) -> None:
         journal, stages = self._journal(build_id), self._stages(database)

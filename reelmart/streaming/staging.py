@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart import schemas
 from reelmart.functions.text import fingerprint
 from reelmart.ingest import records
+from reelmart.operators.partitions import spread
 from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases
 from reelmart.session import side_by_side
 from reelmart.sources.archive import PURCHASE_FEED
@@ -50,7 +51,8 @@ def load_purchase_stream(streams: Streams, files: DataFrame) -> StreamingQuery:
     quarantine = streams.store.batch_table(PURCHASE_QUARANTINE_TABLE, records.QUARANTINE)
 
     def write(arrived: DataFrame, label: str) -> bool:
-        judged = records.judge_records(arrived, PURCHASE_FEED).persist()
+        split = spread(records.split_records(arrived, PURCHASE_FEED))
+        judged = records.judge_records(split, PURCHASE_FEED).persist()
         try:
             appends = (
                 partial(typed.append, type_purchases(records.accepted(judged)), label),

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, assert_rows, log_xml, purchase, wr
 
 MERGED_TABLES = {
     "files": "file_ledger",
-    "purchases": "purchases_typed",
+    "purchases": "purchases_merged",
     "reviews": "reviews_current",
     "logs": "logs_by_month",
     "dimensions": "stable_dim_os",

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from reelmart.ingest.records import judge_records
+from reelmart.ingest.ledger import FileLoader
 from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases
 from reelmart.registry import all_queries
-from reelmart.sources.archive import PURCHASE_FEED, Archive
+from reelmart.sources.archive import LOG_FEED, Archive
 from tests.support import plan_of, settings
 
 
@@ -46,9 +46,11 @@ def test_review_texts_are_not_read_where_the_flag_is_unused(final_plan):
     assert "review_str" not in final_plan("fanout_audit")
 
 
-def test_files_are_chosen_before_they_are_parsed(spark, archives):
-    judged = judge_records(Archive(spark, archives["sample"]).files, PURCHASE_FEED)
-    plan = plan_of(judged.join(spark.range(3).toDF("file_id"), "file_id", "left_semi"))
+def test_files_are_chosen_before_they_are_parsed(spark, store, archives, monkeypatch):
+    loader, appended = FileLoader(store), []
+    monkeypatch.setattr(loader.tables[LOG_FEED], "append", lambda rows, _: appended.append(rows))
+    loader.load(Archive(spark, archives["sample"]).files)
+    plan = plan_of(appended[0])
     assert plan.index("LeftSemi") > plan.rindex("Generate")
 
 

@@ -84,11 +84,11 @@ def test_a_failed_refresh_keeps_the_old_facts_and_can_be_resumed(spark, tmp_path
     logs = [("r1", log_xml()), ("r2", log_xml(location="Abbeyford"))]
     write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, [*logs, BROKEN_LOG])
     with pytest.raises(StageFailed):
-        warehouse.refresh("second")
+        warehouse.refresh("2021-05-01")
     assert_rows(warehouse.facts(), [FACT])
 
     write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, logs)
-    warehouse.refresh("second")
+    warehouse.refresh("2021-05-01")
     assert outcomes["load_purchases"] == ["finished", "finished", "skipped"]
     added = (DAY, "Mobile", "Abbeyford", "Lumen", "added", 2.5, 0, 1, None, None, None)
     assert_rows(warehouse.changes(), [added])
