@@ -6,6 +6,7 @@ holds is skipped, which makes deliveries and micro-batches safe to repeat.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,16 +49,26 @@ class BatchTable:
         return [entry.label for entry in self._journal.entries()]
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, or those of some batches. Later appends don't show in the result."""
-        return self.read_numbered(labels).drop(BATCH)
+        """The rows as of now, or those of some batches.
 
-    def read_numbered(self, labels: Collection[str] | None = None) -> DataFrame:
-        """As `read`, with each row's batch number."""
+        Later appends don't show in the result, and it is valid until the table is replaced.
+        """
         numbers = [e.number for e in self._live() if labels is None or e.label in labels]
         table = self.spark.table(identifier(self.name))
         if labels is None and numbers:
-            return table.where(f"{BATCH} BETWEEN {numbers[0]} AND {numbers[-1]}")
-        return table.where(table[BATCH].isin(numbers))
+            return table.where(f"{BATCH} BETWEEN {numbers[0]} AND {numbers[-1]}").drop(BATCH)
+        return table.where(table[BATCH].isin(numbers)).drop(BATCH)
+
+    def snapshot(self) -> DataFrame:
+        """The rows as of now with their batch, read from the files so that they stay valid."""
+        reader = self.spark.read.schema(self.schema)
+        batches = [
+            reader.parquet(entry.folder).selectExpr("*", f"{entry.number} AS {BATCH}")
+            for entry in self._live()
+        ]
+        if not batches:
+            return self.spark.table(identifier(self.name)).limit(0)
+        return reduce(DataFrame.union, batches)
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add rows. Returns False, having done nothing, if `label` was used before."""
@@ -134,9 +145,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts don't show in the result."""
-        if self.versions.live_batches() <= 1:
-            return self.versions.read()
-        return self._newest(self.versions.read_numbered())
+        versions = self.versions.snapshot()
+        return self._newest(versions) if self.versions.live_batches() > 1 else versions.drop(BATCH)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace `rows`, one per key. Returns False if `label` was used before."""
@@ -152,7 +162,7 @@ class KeyedTable:
         """
         labels = self.labels()
         if labels and label not in labels:
-            rows, stored = materialize(rows), self.versions.read_numbered()
+            rows, stored = materialize(rows), self.versions.snapshot()
             touched = stored.join(rows, same_values(stored, rows, self.keys), "left_semi")
             rows = combine(self._newest(touched).unionByName(rows))
         return self.upsert(rows, label)

@@ -3,6 +3,7 @@
 from datetime import datetime
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from reelmart.sources import catalog, replay
 from reelmart.sources.csv_feeds import read_feed
 from reelmart.sources.database import Database
 from reelmart.sources.folders import unique_name
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, shared_folder
 from reelmart.sources.store import Store
 from reelmart.sources.tables import KeyedTable
-from tests.support import assert_rows, at, frame, plan_of, purchase, write_csv
+from tests.support import assert_rows, at, frame, plan_of, purchase, rows_of, write_csv
 
 COUNTS = schemas.struct(key=schemas.STRING, n=schemas.BIGINT)
 
@@ -100,6 +101,15 @@ def test_a_keyed_table_merges_null_keys_and_compacts(spark, store):
         assert_rows(rows, [(None, 3), ("a", 1), ("b", 1), ("c", 5)])
 
 
+def test_rows_read_from_a_keyed_table_outlast_its_compaction(spark, store):
+    table = KeyedTable(spark, store.name("sums"), store.folder("sums"), COUNTS, ["key"], 2)
+    seen = [table.read()]
+    for n in range(3):
+        table.upsert(frame(spark, COUNTS, [("a", n)]), str(n))
+        seen.append(table.read())
+    assert [rows_of(rows) for rows in seen] == [[], [("a", 0)], [("a", 1)], [("a", 2)]]
+
+
 def test_a_failed_publication_leaves_the_old_table(spark, store):
     store.publish(frame(spark, COUNTS, [("old", 1)]), "counts")
     with pytest.raises(Exception, match="lost task"):
@@ -127,6 +137,12 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_side_by_side_finishes_the_others_before_it_raises(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
