@@ -1,0 +1,30 @@
+"""Joining a narrow table to the corpus without shuffling the corpus, where its size allows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.sources.scratch import materialize
+
+# Tables of a few numbers per row are broadcast up to this many rows, about 100 MB in memory.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Store and count `rows`, and mark them for broadcast if there are at most `limit`.
+
+    A join with a larger table is an ordinary shuffle join, which Spark splits where it is skewed.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= limit else stored
+
+
+def row_key() -> Column:
+    """Tells a document's row from all but its copies, also where ids are null or repeated."""
+    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
+def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of `documents`, unchanged, whose `row_key` is not in that column of `rejected`."""
+    keys = broadcast_if_small(rejected.select("row_key").distinct())
+    keyed = documents.select(F.struct("*").alias("document"), row_key().alias("row_key"))
+    return keyed.join(keys, "row_key", "left_anti").select("document.*")
