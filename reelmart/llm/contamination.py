@@ -6,7 +6,6 @@ are never shuffled.
 """
 
 import math
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import distinct, find_all, offsets_of, owners, ranges, run_starts
 from reelmart.llm.edits import WINDOW_WORDS, WalkHasher, closest_passage
 from reelmart.llm.lookups import row_key, without
-from reelmart.llm.texts import Characters, Words, character_table, map_texts, text_of
+from reelmart.llm.texts import WordFolding, Words, map_texts, text_of
 from reelmart.operators.partitions import spread
 
 # This much benchmark text makes an index of about 150 MB. More takes further passes.
@@ -98,7 +97,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, tolerance: Tolerance, hasher: WalkHasher):
         self._tolerance, self._hasher = tolerance, hasher
-        self._folding = character_table(_folded, np.uint32)
+        self._folding = WordFolding()
         self._ids = items["item_id"].to_pylist()
         self._items = words = self._words(items["text"].to_pylist())
 
@@ -184,16 +183,8 @@ class ItemIndex:
         return np.divmod(np.sort(np.concatenate(found)), WINDOW_WORDS + 1)
 
     def _words(self, texts: list[str]) -> Words:
-        normal = [unicodedata.normalize("NFKC", text) for text in texts]
-        folded = Characters.of(normal).translate(self._folding)
+        folded = self._folding.apply(texts)
         return folded.words(folded.points > 0, folded.points - _UNSPACED.start < len(_UNSPACED))
 
     def _slots(self, words: Words) -> np.ndarray:
         return words.grams(_GRAM).view(np.int64) & (len(self._lengths_with) - 1)
-
-
-def _folded(character: str) -> int:
-    """The lower-case code point of a character that belongs in a word, or else 0."""
-    if unicodedata.category(character)[0] not in "LMN":
-        return 0
-    return ord(character.lower()[0].replace("ς", "σ"))

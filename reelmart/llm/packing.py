@@ -9,13 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reelmart.llm.arrays import balanced_cuts, offsets_of, ranges
-from reelmart.llm.texts import text_of
+from reelmart.llm.arrays import offsets_of, ranges
+from reelmart.llm.texts import cuts_by_bytes, text_of
 from reelmart.llm.tokens import BATCH_BYTES, Encoder, Vocabulary
 from reelmart.operators.partitions import spread, spread_by
 from reelmart.sources.scratch import materialize
@@ -37,11 +36,10 @@ def cut_documents(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(vocabulary)
-            sizes = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-            for first, last in balanced_cuts(sizes, BATCH_BYTES):
-                ids, counts = encoder.ids(batch["text"][first:last])
+            for some in cuts_by_bytes(batch["text"], BATCH_BYTES):
+                ids, counts = encoder.ids(batch["text"][some])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
-                yield _pieces(batch["doc_id"][first:last], ended, counts + 1, capacity)
+                yield _pieces(batch["doc_id"][some], ended, counts + 1, capacity)
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     return spread(texts).mapInArrow(

@@ -7,11 +7,16 @@ from reelmart.llm.contamination import find_contamination
 from reelmart.llm.duplicates import Similarity, near_duplicates
 from reelmart.llm.extraction import extract_main_text
 from reelmart.llm.packing import cut_documents, pack
+from reelmart.llm.quality import fit_quality, score_quality
 from reelmart.llm.search import quantize, top_k
 from reelmart.llm.tokens import Vocabulary, count_tokens
+from reelmart.llm.toxicity import fit_toxicity, score_toxicity
+from reelmart.llm.training import is_held_out
 
 COUNTING_TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2_048
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_ID = "byte_bpe_50k.json", 1_024, 2
+# Documents have no URL: a source is the host, and its languages are its paths.
+SITE_LEVELS = "source", "lang"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,6 +37,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is good, by its text and by the other documents of its site."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_quality(documents, model, *SITE_LEVELS).select(
+        "doc_id", "text_score", "host_rate", "path_rate", "score", F.expr("score >= 0.5 AS kept")
+    )
+
+
 def duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, by word triples and a similarity of 0.85."""
     similarity = Similarity(shingle_words=3, threshold=0.85)
@@ -51,6 +65,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that never saw the held-out fifth's labels."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return score_toxicity(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, with the path at which it was found."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))

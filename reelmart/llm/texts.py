@@ -1,6 +1,7 @@
 """Batches of texts as flat arrays of characters or of hashed words."""
 
-from collections.abc import Callable, Sequence
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,17 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
+def cuts_by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive slices of at most `limit` bytes of non-null texts; a longer text stands alone."""
+    for first, last in balanced_cuts(offsets_of(pc.binary_length(texts).to_numpy()), limit):
+        yield slice(first, last)
+
+
+def in_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[list[str]]:
+    """The texts of each of `cuts_by_bytes`."""
+    return (texts[some].to_pylist() for some in cuts_by_bytes(texts, limit))
+
+
 def map_texts(
     function: Callable[[list[str]], pa.Array],
     returns: str,
@@ -33,8 +45,7 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        cuts = balanced_cuts(offsets_of(pc.binary_length(texts).to_numpy()), batch_bytes)
-        return pa.concat_arrays([function(texts[first:last].to_pylist()) for first, last in cuts])
+        return pa.concat_arrays([function(some) for some in in_batches(texts, batch_bytes)])
 
     return over_texts(text_of(column))
 
@@ -103,3 +114,21 @@ class Words:
             grams = mix(grams * GOLDEN_RATIO)
             grams[:-step] += following
         return grams
+
+
+class WordFolding:
+    """Reduces texts to their letters, marks and digits, in lower case after NFKC."""
+
+    def __init__(self):
+        self._table = character_table(self._folded, np.uint32)
+
+    def apply(self, texts: Sequence[str]) -> Characters:
+        """The folded texts, with 0 for every character that is no part of a word."""
+        normal = [unicodedata.normalize("NFKC", text) for text in texts]
+        return Characters.of(normal).translate(self._table)
+
+    @staticmethod
+    def _folded(character: str) -> int:
+        if unicodedata.category(character)[0] not in "LMN":
+            return 0
+        return ord(character.lower()[0].replace("ς", "σ"))

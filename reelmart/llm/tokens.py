@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import balanced_cuts, distinct, offsets_of, ranges
-from reelmart.llm.texts import text_of
+from reelmart.llm.texts import cuts_by_bytes, text_of
+from reelmart.operators.partitions import spread
 
 BATCH_BYTES = 1 << 21
 CACHE_BYTES = 1 << 24
@@ -167,11 +168,11 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = None
         for texts in batches:
             encoder = encoder or Encoder(vocabulary)
-            cuts = balanced_cuts(offsets_of(pc.binary_length(texts).to_numpy()), BATCH_BYTES)
-            yield pa.array(np.concatenate([encoder.lengths(texts[a:b]) for a, b in cuts]))
+            cuts = cuts_by_bytes(texts, BATCH_BYTES)
+            yield pa.array(np.concatenate([encoder.lengths(texts[some]) for some in cuts]))
 
     text = text_of("text")
-    return documents.select(
+    return spread(documents.select("doc_id", "text")).select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
         token_counts(text).alias("n_tokens"),
