@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import distinct, find_all, offsets_of, owners, ranges, run_starts
 from reelmart.llm.edits import WINDOW_WORDS, WalkHasher, closest_passage
-from reelmart.llm.lookups import row_key, without
+from reelmart.llm.rejects import row_key, without
 from reelmart.llm.texts import WordFolding, Words, map_texts, text_of
 from reelmart.operators.partitions import spread
 

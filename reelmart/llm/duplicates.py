@@ -30,9 +30,8 @@ from reelmart.llm.arrays import (
 )
 from reelmart.llm.hamming import MultiIndex, hamming_groups
 from reelmart.llm.linking import assign_tiles, components, link_tiles, with_roots
-from reelmart.llm.lookups import broadcast_if_small
 from reelmart.llm.texts import Characters, map_texts
-from reelmart.operators.joins import splittable_join
+from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.lookups import broadcast_if_small
 from reelmart.llm.markup import Page
 from reelmart.llm.texts import map_texts, text_of
 from reelmart.llm.urls import host_of
+from reelmart.operators.joins import broadcast_if_small
 from reelmart.operators.partitions import spread
 from reelmart.operators.ranking import top_per_group
 
@@ -108,7 +108,7 @@ def _ballot(page: Page) -> list[tuple]:
     boxes: dict[int, int | None] = {}
     for container in map(page.containers.__getitem__, page.candidates()):
         if container.chars:
-            is_box = container.tag in ("div", "section") and container.step != container.tag
+            is_box = container.tag in ("div", "section") and container.is_named
             is_box &= not (container.is_article or container.has_title)
             earlier = boxes.get(container.key) or 0
             boxes[container.key] = earlier ^ container.text_hash if is_box else None

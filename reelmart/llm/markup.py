@@ -63,6 +63,10 @@ class Container:
     mass: float = 0.0
     text_hash: int = 0
 
+    @property
+    def is_named(self) -> bool:
+        return self.step != self.tag
+
     @property
     def score(self) -> float:
         return self.mass * ARTICLE_BONUS**self.is_article * TITLE_BONUS**self.has_title
@@ -113,10 +117,12 @@ class Page(HTMLParser):
     def text(self, key: int, skipped_keys: Collection[int] = ()) -> str:
         """The blocks in all candidates with that path, without chrome and skipped paths.
 
+        Containers without a class or id share a path by accident, so only the best of them counts.
         An article's own header keeps its headings.
         """
-        roots = {place for place in self.candidates() if self.containers[place].key == key}
-        kept = self._below(roots, skipped_keys)
+        roots = [place for place in self.candidates() if self.containers[place].key == key]
+        best = max(roots, key=lambda place: self.containers[place].score)
+        kept = self._below(set(roots) if self.containers[best].is_named else {best}, skipped_keys)
 
         def is_title(block: Block) -> bool:
             holder = self.containers[block.container]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import distinct, from_lists, matrix_to_lists, owners
-from reelmart.llm.lookups import row_key, without
+from reelmart.llm.rejects import row_key, without
 from reelmart.llm.texts import BATCH_BYTES, Characters, character_table, map_texts, text_of
 from reelmart.llm.training import MAX_LABELLED_ROWS, SparseRows, fit_logistic, labelled_sample
 from reelmart.llm.urls import host_of, path_segments

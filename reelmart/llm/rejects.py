@@ -1,21 +1,9 @@
-"""Joining a narrow table to the corpus without shuffling the corpus, where its size allows."""
+"""Taking rejected documents out of a corpus, which is not shuffled unless they are many."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialize
-
-# Tables of a few numbers per row are broadcast up to this many rows, about 100 MB in memory.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Store and count `rows`, and mark them for broadcast if there are at most `limit`.
-
-    A join with a larger table is an ordinary shuffle join, which Spark splits where it is skewed.
-    """
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+from reelmart.operators.joins import broadcast_if_small
 
 
 def row_key() -> Column:

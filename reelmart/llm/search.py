@@ -66,7 +66,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, layout: Layout = Layout()
         rows.selectExpr("CAST(vec_id AS long)", "CAST(vector AS array<long>)").dropna()
         for rows in (queries, data)
     )
-    tiled_queries, tiled_data = _tiles(queries, data, k, layout)
+    tiled_queries, tiled_data = plan_tiles(queries, data, k, layout)
     tile = ["group", "query_block", "data_block"]
     found = (
         spread_by(tiled_queries, *tile)
@@ -211,7 +211,7 @@ def _bounds(
     return Bounds(cells, spread, reach, apart, starts, query_blocks.tolist(), data_blocks.tolist())
 
 
-def _tiles(
+def plan_tiles(
     queries: DataFrame, data: DataFrame, k: int, layout: Layout
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a row for each `group`, `query_block` and `data_block` that needs them."""

@@ -88,7 +88,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     labels, segments = filed.agg(F.max("labels"), F.max("segments")).first()
 
     # Captures that agree as far as any pattern goes, and in time, are judged once.
-    host = F.substring_index(host_of("url"), ".", labels or 1)
+    host = F.substring_index(host_of("url"), ".", -(labels or 1))
     path = F.slice(path_segments("url"), 1, segments or 0)
     moment = _micros(captures, "fetched_at")
     probe = F.struct(host.alias("host"), path.alias("path"), moment.alias("moment"))
