@@ -27,11 +27,13 @@ def nearest_words(
     size: int = 20,
     reach: int = 2,
     min_occurrences: int = 5,
+    min_similarity: float = 0.5,
 ) -> DataFrame:
-    """The `size` words closest to the keyword by cosine `similarity`, stop words aside.
+    """Up to `size` words closest to the keyword by cosine `similarity`, stop words aside.
 
     `lift` says how much more often than the average word each is found in a review that has the
-    keyword. Only words with a lift above 1 are proposed.
+    keyword. Only words with a lift above 1 and at least `min_similarity` are proposed: a weaker
+    match merely stands near the same words, and would spoil the rule.
     """
     keyword = keyword.lower()
     counts = _count_contexts(reviews, keyword, reach)
@@ -48,7 +50,7 @@ def nearest_words(
         .join(lower_cased(stop_words), "word", "left_anti")
     )
     similar = _similarities(_meanings(counts, words, min_occurrences), keyword)
-    proposed = candidates.join(similar, "word")
+    proposed = candidates.join(similar.where(F.col("similarity") >= min_similarity), "word")
     ranked = top_per_group(proposed, ["keyword"], [F.desc("similarity"), "word"], size)
     return ranked.select("keyword", "rank", "word", "similarity", "lift", "occurrences")
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.models.demand import forecast_demand
 from reelmart.models.neighbours import nearest_words
 from reelmart.models.recommendations import owned_before, recommend
 from reelmart.models.repeat_purchase import forecast_repeat_purchases
@@ -49,6 +50,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(owned_before(lines, HELD_OUT_FROM))
 
 
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's weekly units in the last quarter of 2022, as forecast and as sold."""
+    return forecast_demand(customer_lines(Archive(spark, data_dir).purchases), FORECAST_DAY)
+
+
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics of the reviews, each with its leading words, size and positive share."""
     archive = Archive(spark, data_dir)
@@ -56,6 +62,6 @@ def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty words used most like the keyword, as candidates for widening the rule."""
+    """Up to twenty words used much like the keyword, as candidates for widening the rule."""
     archive = Archive(spark, data_dir)
     return nearest_words(spread(archive.reviews), archive.stop_words)

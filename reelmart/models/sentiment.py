@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.functions.dates import wall_clock
 from reelmart.functions.text import ahead, bare_words
+from reelmart.operators.joins import broadcast_if_small
 from reelmart.operators.versions import REVIEW_PRECEDENCE, current_version
 from reelmart.sources.scratch import materialize
 
@@ -24,14 +25,9 @@ PHRASES = schemas.struct(**dict.fromkeys(_PHRASE, schemas.STRING), evidence=sche
 # The log odds that a writer liked the film are `intercept` + `slope` * the review's evidence.
 CALIBRATION = schemas.struct(intercept=schemas.DOUBLE, slope=schemas.DOUBLE)
 
-# The size of the model, which is broadcast so that scoring shuffles one number per review.
-MAX_PHRASES = 100_000
-
 _EVIDENCE_UNIT = 0.001
 # Keeps the slope finite when all examples of a kind have the same evidence.
 _LEAST_VARIANCE = _EVIDENCE_UNIT**-2
-# In training, a review with more words than this weighs no more than one with that many.
-_FULL_WEIGHT_WORDS = 100
 
 
 def assign_roles(reviews: DataFrame, labels: DataFrame, test_from: str) -> DataFrame:
@@ -52,12 +48,16 @@ def assign_roles(reviews: DataFrame, labels: DataFrame, test_from: str) -> DataF
     )
 
 
-def train_classifier(examples: DataFrame, path: str, min_z_score: float = 2.5) -> None:
+def train_classifier(
+    examples: DataFrame, path: str, min_z_score: float = 2.5, half_weight_words: int = 300
+) -> None:
     """Learn `liked` from the `review_str` of one row per id, and save the model at a new `path`.
 
-    It holds the surest of the phrases whose evidence is `min_z_score` standard errors from none.
+    It holds every phrase whose evidence is `min_z_score` standard errors from none. A phrase in a
+    review of n words counts as h / (h + n), with h = `half_weight_words`, so that no review can
+    outweigh the others by its length.
     """
-    _learn_phrases(examples, min_z_score).write.parquet(f"{path}/phrases")
+    _learn_phrases(examples, min_z_score, half_weight_words).write.parquet(f"{path}/phrases")
     intercept, slope = _calibrate(_weigh(examples, path, "liked"))
     row = examples.sparkSession.range(1, numPartitions=1).select(F.lit(intercept), F.lit(slope))
     row.toDF(*CALIBRATION.names).write.parquet(f"{path}/calibration")
@@ -91,8 +91,8 @@ def _phrases(reviews: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _learn_phrases(examples: DataFrame, min_z_score: float) -> DataFrame:
-    weight = f"least(1, {_FULL_WEIGHT_WORDS} / (word_count + 1))"
+def _learn_phrases(examples: DataFrame, min_z_score: float, half_weight_words: int) -> DataFrame:
+    weight = f"{half_weight_words} / ({half_weight_words} + nvl(word_count, 0))"
     counts = materialize(
         _phrases(examples, "liked")
         .groupBy(*_PHRASE)
@@ -107,8 +107,6 @@ def _learn_phrases(examples: DataFrame, min_z_score: float) -> DataFrame:
         .withColumn("log_ratio", F.expr("ln((likes + 1) / (dislikes + 1))") - overall)
         .selectExpr("*", "abs(log_ratio) / sqrt(1 / (likes + 1) + 1 / (dislikes + 1)) AS z_score")
         .where(F.col("z_score") >= min_z_score)
-        .orderBy(F.desc("z_score"), *_PHRASE)
-        .limit(MAX_PHRASES)
         .selectExpr(*_PHRASE, f"BIGINT(round(log_ratio / {_EVIDENCE_UNIT})) AS evidence")
     )
 
@@ -123,7 +121,7 @@ def _weigh(reviews: DataFrame, path: str, *kept: str) -> DataFrame:
     return (
         _phrases(reviews, "id_review", *kept)
         .select("id_review", *kept, key)
-        .join(F.broadcast(known.select(key, "evidence")), "phrase", "left")
+        .join(broadcast_if_small(known.select(key, "evidence")), "phrase", "left")
         .groupBy("id_review", *kept)
         .agg(F.expr("nvl(sum(evidence) / sqrt(count(evidence) + 1), 0) AS evidence"))
     )

@@ -1,21 +1,72 @@
-"""What reviews talk about, by latent Dirichlet allocation."""
+"""What reviews talk about, by latent Dirichlet allocation.
+
+It is fitted by batch variational Bayes (Blei, Ng and Jordan, 2003): every pass takes in every word
+of every review. Words are hashed, so the model's size is bounded without a vocabulary limit, and
+a topic's leading words are recovered by counting the words of its reviews.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmart.functions.text import bare_words, positive_flag
+from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
 from reelmart.text.tokens import drop_stop_words
 
-TOPICS = "topic INT, top_words ARRAY<STRING>, reviews BIGINT, positive_share DOUBLE"
-# Each step of the online optimiser looks at no fewer reviews than this.
-_SMALLEST_STEP = 1_000
-_TOPICS_PER_REVIEW = 3
+WORD_BUCKETS = 1 << 20
+# Added to a review's share of a topic and to a topic's count of a word, so that neither dies out.
+_REVIEW_PRIOR, _WORD_PRIOR = 0.3, 0.01
+_REFINEMENTS, _REVIEWS_AT_ONCE = 6, 1_024
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """For each of the sorted word `buckets`, how often every topic has used it."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+
+    def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One partition's part of the next model's `counts`, a column per topic."""
+        totals = np.zeros(self.counts.T.shape)
+        for batch in batches:
+            for _, rows, shares, _ in self._infer(batch["buckets"]):
+                for of_topic, share in zip(totals, shares):
+                    np.add.at(of_topic, rows, share)
+        used = np.flatnonzero(totals.any(axis=0))
+        names = ["row", *map("topic_{}".format, range(len(totals)))]
+        yield pa.record_batch([used, *(of_topic[used] for of_topic in totals)], names)
+
+    def main_topics(self, reviews: pa.Array) -> pa.Array:
+        """The topic with the largest share of each review; null if none of its words is known."""
+        topics = np.full(len(reviews), -1, np.int32)
+        for places, _, _, mixtures in self._infer(reviews):
+            topics[places] = mixtures.argmax(axis=0)
+        return pa.array(topics, mask=topics < 0)
+
+    def _infer(self, reviews: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Some reviews' places, their words' rows, and the topics' shares of each word and review."""
+        chances = (self.counts / self.counts.sum(axis=0)).T.copy()
+        for first in range(0, len(reviews) if len(self.buckets) else 0, _REVIEWS_AT_ONCE):
+            some = reviews[first : first + _REVIEWS_AT_ONCE]
+            buckets = some.flatten().to_numpy()
+            rows = np.searchsorted(self.buckets, buckets)
+            known = self.buckets.take(rows, mode="clip") == buckets
+            owner = np.repeat(np.arange(len(some)), some.value_lengths().fill_null(0))[known]
+            places, starts, sizes = np.unique(owner, return_index=True, return_counts=True)
+            of_words, weights = chances.take(rows[known], axis=1), np.ones((1, len(places)))
+            for _ in range(_REFINEMENTS):
+                shares = of_words * np.repeat(weights, sizes, axis=1)
+                shares /= shares.sum(axis=0)
+                mixtures = np.add.reduceat(shares, starts, axis=1) + _REVIEW_PRIOR
+                # This is exp(digamma(x)) to within a few percent.
+                weights = (mixtures + 0.5) * np.exp(-1 / mixtures)
+            yield first + places, rows[known], shares, mixtures
 
 
 def find_topics(
@@ -23,68 +74,58 @@ def find_topics(
     stop_words: DataFrame,
     topics: int = 10,
     top_words: int = 10,
-    vocabulary_size: int = 4_096,
     max_share: float = 0.15,
-    steps: int = 20,
+    passes: int = 20,
 ) -> DataFrame:
     """Each topic's leading words, the reviews mainly about it, and their positive share.
 
-    Words in more than `max_share` of the reviews are the phrasing that all reviews have in
-    common, and are ignored like stop words. Reviews with no word of the vocabulary are counted
-    in a row whose topic is null, so `reviews` adds up to all of them.
+    Words in more than `max_share` of the reviews are the phrasing that all reviews have in common,
+    and a word in only one connects it to no other; both are ignored like stop words. Reviews with
+    no other word are counted in a row whose topic is null, so `reviews` adds up to all of them.
     """
     text = F.col("review_str")
-    worded = reviews.select(positive_flag(text).alias("positive"), bare_words(text).alias("words"))
-    cleaned = materialize(drop_stop_words(worded, "words", stop_words))
-    count = cleaned.count()
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=2,
-        maxDF=max(max_share * count, 2),
-        binary=True,
-    ).fit(cleaned)
-    if not (vocabulary := counter.vocabulary):
-        unassigned = _measure(cleaned.withColumn("topic", F.lit(None).cast("int")))
-        return unassigned.to(StructType.fromDDL(TOPICS))
-
-    documents = materialize(counter.transform(cleaned).drop("words"))
-    model = LDA(
-        k=topics,
-        maxIter=steps,
-        # However many reviews there are, the steps together take in at least that many.
-        subsamplingRate=min(1.0, max(1 / steps, _SMALLEST_STEP / count)),
-        learningOffset=1,
-        # A fixed, even prior keeps topics that start badly from dying out.
-        docConcentration=[_TOPICS_PER_REVIEW / topics],
-        optimizeDocConcentration=False,
-        seed=0,
-    ).fit(documents)
-    sizes = _measure(_with_main_topic(documents, model))
-    named = _leading_words(reviews.sparkSession, model, vocabulary, top_words)
-    return named.join(sizes, "topic", "full").fillna(0, ["reviews"])
-
-
-def _with_main_topic(documents: DataFrame, model: LDAModel) -> DataFrame:
-    mixed = model.transform(documents).withColumn("mixture", vector_to_array("topicDistribution"))
-    main = "INT(array_position(mixture, nullif(array_max(mixture), 0)) - 1)"
-    return mixed.withColumn("topic", F.expr(main))
-
-
-def _measure(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy("topic").agg(
+    words = F.array_distinct(bare_words(text)).alias("words")
+    cleaned = drop_stop_words(reviews.select(positive_flag(text).alias("positive"), words), "words", stop_words)
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
+    documents = materialize(cleaned.withColumn("buckets", hashed))
+    is_telling = F.col("count").between(2, max(max_share * documents.count(), 2))
+
+    usage = documents.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    buckets = np.sort(usage.where(is_telling).toArrow()["bucket"].to_numpy())
+    model = TopicModel(buckets, np.random.default_rng(0).gamma(100, size=(len(buckets), topics)))
+    for _ in range(passes if len(buckets) else 0):
+        model = _refit(documents, model)
+
+    main_topic = F.arrow_udf(lambda hashes: model.main_topics(hashes), "int")("buckets")
+    assigned = documents.select("positive", "words", main_topic.alias("topic"))
+    sizes = assigned.groupBy("topic").agg(
         F.count("*").alias("reviews"), F.avg("positive").alias("positive_share")
     )
+    uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("word", "topic")
+    counted = uses.agg(F.expr("count(*) AS uses"), F.expr("sum(count(*)) OVER (PARTITION BY word) AS count"))
+    named = _leading_words(materialize(counted.where(is_telling)), top_words)
+    return named.join(sizes, "topic", "right")
 
 
-def _leading_words(
-    spark: SparkSession, model: LDAModel, vocabulary: list[str], size: int
-) -> DataFrame:
+def _refit(documents: DataFrame, model: TopicModel) -> TopicModel:
+    """One pass. At most `WORD_BUCKETS` rows come back, however many reviews there are."""
+    columns = [f"topic_{topic}" for topic in range(model.counts.shape[1])]
+    schema = ", ".join(["row long", *(f"{column} double" for column in columns)])
+    parts = documents.select("buckets").mapInArrow(lambda batches: model.expected_counts(batches), schema)
+    rows, *sums = (column.to_numpy() for column in parts.groupBy("row").sum(*columns).toArrow().columns)
+    counts = np.full(model.counts.shape, _WORD_PRIOR)
+    counts[rows] += np.column_stack(sums)
+    return TopicModel(model.buckets, counts)
+
+
+def _leading_words(uses: DataFrame, size: int) -> DataFrame:
     """Per topic, the words that are both common in it and commoner than in the others."""
-    counts = model.topicsMatrix().toArray()
-    in_topic, overall = counts / counts.sum(axis=0), counts.sum(axis=1) / counts.sum()
-    strength = in_topic.T * np.log(in_topic.T / overall)
-    strongest = np.argsort(-strength, kind="stable")[:, :size]
-    lists = F.lit([[vocabulary[index] for index in indexes] for indexes in strongest])
-    return spark.tvf.posexplode(lists).toDF("topic", "top_words")
+    totals = uses.groupBy("topic").agg(F.sum("uses").alias("total"))
+    lift = F.expr("uses / total / count") * uses.agg(F.sum("uses")).scalar()
+    # There is one total per topic.
+    weighed = uses.join(F.broadcast(totals), "topic").withColumn("strength", F.col("uses") * F.log(lift))
+    return (
+        top_per_group(weighed, ["topic"], [F.desc("strength"), "word"], size)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("top_words"))
+    )

@@ -87,12 +87,43 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(scan: DataFrame) -> int:
+    """How many rows a filtered table takes from its files."""
+    scan.collect()
+    leaves = scan._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def watch_lookups(monkeypatch, *modules) -> list[DataFrame]:
+    """A list that gathers the scans which `near_keys` returns to these modules."""
+    scans, near_keys = [], modules[0].near_keys
+
+    def watched(*arguments) -> DataFrame:
+        scans.append(scan := near_keys(*arguments))
+        return scan
+
+    for module in modules:
+        monkeypatch.setattr(module, "near_keys", watched)
+    return scans
+
+
+def write_busy_archive(folder: Path, count: int) -> str:
+    """An archive of so many customers, each with one review, one log and one fact row."""
+    logs = (log_xml(f"{at(n % 700):%m-%d-%Y}", location=str(n)) for n in range(count))
+    return write_archive(
+        folder,
+        movie_reviews=[(str(n), str(n), "good", at()) for n in range(count)],
+        log_reviews=[(str(n), log, at()) for n, log in enumerate(logs)],
+        user_purchase=[(*purchase(n), at()) for n in range(count)],
+    )
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the archive's tables as views."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.models import queries, sentiment
+from reelmart.models.demand import forecast_demand
 from reelmart.models.neighbours import nearest_words
 from reelmart.models.recommendations import recommend
 from reelmart.models.repeat_purchase import forecast_repeat_purchases
 from reelmart.models.topics import find_topics
 from reelmart.plans.cleaning import customer_lines, flag_reviews
 from reelmart.sources.archive import Archive
-from tests.support import assert_rows, data_folder, frame, rows_of, run_sql
+from tests.support import assert_rows, at, data_folder, frame, rows_of, run_sql, write_archive
 
 
 @pytest.fixture
@@ -58,6 +59,10 @@ def test_the_saved_classifier_knows_negation_and_ignores_case(spark, tmp_path):
 def test_the_repeat_forecast_ranks_buyers_and_ignores_the_future(spark, archive):
     forecast = queries.repeat_purchase_model(spark, archive.folder)
     rows = forecast.toPandas()
+    sales = run_sql("customer_lines", archive.folder).to_pandas().query("quantity > 0")
+    earlier = set(sales.query("invoice_date < '2022-10-01'").customer_id)
+    later = set(sales.query("'2022-10-01' <= invoice_date < '2023-01-01'").customer_id)
+    assert dict(zip(rows.customer_id, rows.bought_again)) == {c: c in later for c in earlier}
     buyers, others = (rows.probability[rows.bought_again == k].to_numpy() for k in (1, 0))
     area_under_curve = (np.sign(buyers[:, None] - others).mean() + 1) / 2
     assert area_under_curve >= 0.75
@@ -71,6 +76,12 @@ def test_the_repeat_forecast_ranks_buyers_and_ignores_the_future(spark, archive)
 
 def test_segments_are_tight_and_all_used(spark, archive):
     rows = queries.customer_segments(spark, archive.folder).toPandas()
+    lines = run_sql("customer_lines", archive.folder).to_pandas().groupby("customer_id")
+    flags = run_sql("flagged_reviews", archive.folder).to_pandas().groupby("cid").positive_review
+    described = lines.agg(invoices=("invoice_number", "nunique"), spend=("amount", "sum"))
+    described = described.assign(reviews=flags.size(), positive_share=flags.mean()).fillna(0)
+    assert np.allclose(rows.set_index("customer_id").sort_index()[described.columns], described)
+
     logs = np.log1p(rows[["invoices", "spend", "reviews"]].clip(lower=0))
     features = np.column_stack([logs, rows.positive_share])
     features = (features - features.mean(axis=0)) / features.std(axis=0)
@@ -130,4 +141,56 @@ def test_neighbours_are_used_like_the_keyword_but_are_not_its_opposites(spark):
     stop_words = frame(spark, schemas.STOP_WORDS, [("a",)])
     proposed = nearest_words(texts(spark, written), stop_words).orderBy("rank").collect()
     assert proposed[0].word == "fine" and proposed[0].similarity > 0.9
-    assert not {"good", "bad", "dull", "a"} & {row.word for row in proposed}
+    assert len(proposed) == 1
+
+
+def test_a_subject_in_the_rarest_of_many_words_gets_its_topic(spark):
+    common = [" ".join(f"usual{(n * 50 + k) % 5_000}" for k in range(500)) for n in range(200)]
+    rare = [" ".join(f"rare{(n + k) % 12}" for k in range(8)) for n in range(24)]
+    stop_words = frame(spark, schemas.STOP_WORDS, [])
+    found = find_topics(texts(spark, common + rare), stop_words, topics=20, top_words=12).collect()
+    planted = [row for row in found if all(word.startswith("rare") for word in row.top_words)]
+    assert sum(row.reviews for row in planted) >= 24 and None not in {row.topic for row in found}
+
+
+def test_the_least_sure_of_over_100_000_phrases_still_counts(spark, tmp_path):
+    def long_text(side: str) -> str:
+        return " ".join(f"{side}{number}" for number in range(20_000))
+
+    said = [(long_text("yes"), 1), (long_text("no"), 0)] * 6 + [("quirky", 1), ("drab", 0)] * 4
+    rows = [(str(number), *example) for number, example in enumerate(said)]
+    examples = frame(spark, "id_review STRING, review_str STRING, liked INT", rows)
+    sentiment.train_classifier(examples, str(tmp_path), min_z_score=1, half_weight_words=10**9)
+    assert spark.read.parquet(f"{tmp_path}/phrases").count() > 100_000
+    scored = sentiment.score_reviews(examples.where("length(review_str) < 9"), str(tmp_path), "liked")
+    assert_rows(scored.select("liked", "predicted").distinct(), [(0, 0), (1, 1)])
+
+
+def test_test_labels_do_not_affect_the_classifier(spark, tmp_path):
+    reviews = [("1", str(n), ["dull", "fine"][n % 2], at(600 if n >= 80 else 0)) for n in range(200)]
+    scores = []
+    for flip in (False, True):
+        labels = [(str(n), n % 2 ^ (flip and n >= 80)) for n in range(200)]
+        folder = write_archive(tmp_path / str(flip), movie_reviews=reviews, review_labels=labels)
+        scores.append(rows_of(queries.sentiment_classifier(spark, folder)))
+    assert_rows(*scores)
+    assert all(predicted == int(number) % 2 for number, _, _, predicted in scores[1])
+
+
+def test_the_demand_forecast_finds_the_peak_and_ignores_the_future(spark):
+    folder, day = data_folder("sf0.1"), queries.FORECAST_DAY
+    forecast = queries.product_demand_forecast(spark, folder)
+    sales = run_sql("customer_lines", folder).to_pandas().query("quantity > 0")
+    sales["week"] = (sales.invoice_date - np.datetime64(day)).dt.days // 7
+    units = sales.pivot_table("quantity", "stock_code", "week", "sum", fill_value=0)
+    units = units[units.loc[:, :-1].any(axis=1)]
+    actual, baseline = units.loc[:, 0:12].to_numpy(), units.loc[:, -13:-1].to_numpy().mean(axis=1)
+
+    found = forecast.toPandas().pivot(index="stock_code", columns="week_start")
+    assert list(found.index) == list(units.index) and (found.actual_units == actual).all(axis=None)
+    ours, plain = found.forecast_units.to_numpy() - actual, baseline[:, None] - actual
+    assert abs(ours).sum() <= 1.05 * abs(plain).sum()
+    assert abs(ours.sum(axis=0)).sum() <= 0.6 * abs(plain.sum(axis=0)).sum()
+
+    history = customer_lines(Archive(spark, folder).purchases.where(f"invoice_date < '{day}'"))
+    assert_rows(forecast.drop("actual_units"), forecast_demand(history, day).drop("actual_units"))
