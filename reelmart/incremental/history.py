@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.pairing import count_pairs
-from reelmart.operators.ranking import most_frequent
+from reelmart.operators.crowds import Favourites, Pairing
+from reelmart.operators.joins import splittable_join
 
 
 def location_history(reviews: DataFrame, logs: DataFrame) -> DataFrame:
@@ -13,21 +13,42 @@ def location_history(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     `valid_to` is exclusive, and null for the last period. The windows see one row per customer
     and day, so the calendar bounds them however busy an account is.
     """
-    days = (
-        count_pairs(reviews, logs, ["log_date", "location"], with_cid=True)
-        .groupBy("cid", "log_date", "location")
-        .agg(F.sum("pairs").alias("pairs"))
-        .groupBy("cid", "log_date")
-        .agg(most_frequent("pairs", "location")["location"].alias("location"))
-    )
+    favourites = Pairing.of(reviews, logs, ["log_date", "location"]).favourites(["log_date"], "location")
+    days = _with_class_days(favourites) if favourites.members else favourites.own
     by_day = Window.partitionBy("cid").orderBy("log_date")
-    moves = days.withColumn("previous", F.lag("location").over(by_day)).where(
-        "location IS DISTINCT FROM previous"
-    )
-    return moves.select(
+    return _moves(days, "cid").select(
         "cid",
         F.row_number().over(by_day).alias("version"),
-        "location",
+        "best.location",
         F.col("log_date").alias("valid_from"),
         F.lead("log_date").over(by_day).alias("valid_to"),
     )
+
+
+def _moves(days: DataFrame, owner: str) -> DataFrame:
+    """The days whose main location is not that of the `owner`'s day before."""
+    previous = F.lag("best.location").over(Window.partitionBy(owner).orderBy("log_date"))
+    moved = days.withColumn("previous", previous).where("best.location IS DISTINCT FROM previous")
+    return moved.drop("previous")
+
+
+def _with_class_days(favourites: Favourites) -> DataFrame:
+    """An account's own days, and those of its class on which a period of its can begin.
+
+    That is when the class moves, or on the class's first day after one of the account's own.
+    """
+    own, members, of_classes = favourites.own, favourites.members, favourites.of_classes
+    own_days = own.drop("best").join(members, "cid")
+    asked = own_days.select("class", "log_date").distinct()
+    calendar = of_classes.join(asked, ["class", "log_date"], "full")
+    later = Window.partitionBy("class").orderBy(F.desc("log_date")).rowsBetween(Window.unboundedPreceding, -1)
+    class_day = F.when(F.col("best").isNotNull(), F.struct("log_date", "best"))
+    upcoming = calendar.select("class", "log_date", F.last(class_day, True).over(later).alias("next"))
+    returns = splittable_join(own_days, upcoming.where("next IS NOT NULL"), ["class", "log_date"])
+    class_moves = splittable_join(members, _moves(of_classes, "class"), ["class"])
+    return (
+        own.unionByName(returns.select("cid", "next.*"))
+        .unionByName(class_moves.drop("class"))
+        .groupBy("cid", "log_date")
+        .agg(F.min("best").alias("best"))
+    )

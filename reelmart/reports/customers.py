@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import month_of
 from reelmart.functions.money import line_amount, total
-from reelmart.operators.pairing import count_pairs, count_reviews
+from reelmart.operators.crowds import Pairing
+from reelmart.operators.pairing import count_reviews
 from reelmart.operators.ranking import most_frequent, value_spans
 from reelmart.sources.scratch import materialize
 
@@ -45,12 +46,13 @@ def purchase_totals(lines: DataFrame) -> DataFrame:
 
 def profile_customers(reviews: DataFrame, logs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row for everyone who reviewed or bought, with the device they mostly review on."""
-    devices = (
-        count_pairs(reviews, logs, ["device"], with_cid=True)
-        .groupBy(F.col("cid").alias("customer_id"), "device")
-        .agg(F.sum("pairs").alias("pairs"))
-        .groupBy("customer_id")
-        .agg(most_frequent("pairs", "device")["device"].alias("main_device"))
+    favourites = Pairing.of(reviews, logs, ["device"]).favourites([], "device")
+    candidates = favourites.own
+    if favourites.members:
+        inherited = favourites.members.join(favourites.of_classes, "class")
+        candidates = candidates.union(inherited.select("cid", "best"))
+    devices = candidates.groupBy(F.col("cid").alias("customer_id")).agg(
+        F.min("best")["device"].alias("main_device")
     )
     return (
         review_totals(reviews)

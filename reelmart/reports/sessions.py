@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.functions.dates import SEASONS, season_of
+from reelmart.operators.crowds import Pairing
+from reelmart.operators.joins import splittable_join
 from reelmart.operators.pairing import count_logs, count_pairs
 from reelmart.operators.ranking import most_frequent, top_per_group
 
@@ -85,14 +87,17 @@ def address_bursts(reviews: DataFrame, logs: DataFrame, min_accounts: int = 3) -
     Distinct accounts and reviews are found under their own keys before they are counted, which
     spreads a gateway's rows over all tasks.
     """
+    cell = ["ip", "log_date"]
+    pairing = Pairing.of(reviews, logs, cell)
+    by_id = pairing.accounts.groupBy("id_review").agg(F.expr("any(positive_reviews > 0) positive"))
+    reviewed = (
+        splittable_join(pairing.values, by_id, ["id_review"])
+        .groupBy(*cell)
+        .agg(F.count("*").alias("reviews"), F.count_if("positive").alias("positive_reviews"))
+    )
     return (
-        count_pairs(reviews, logs, ["ip", "log_date"], with_cid=True)
-        .groupBy("ip", "log_date")
-        .agg(
-            F.expr("count(DISTINCT cid) AS accounts"),
-            F.expr("count(DISTINCT id_review) AS reviews"),
-            F.expr("count(DISTINCT IF(positive_pairs > 0, id_review, NULL)) AS positive_reviews"),
-        )
+        pairing.distinct_accounts(cell)
+        .join(reviewed, cell)
         .where(F.col("accounts") >= min_accounts)
         .withColumn("burst_days", F.count("*").over(Window.partitionBy("ip")))
     )
