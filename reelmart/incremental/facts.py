@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from reelmart import schemas
 from reelmart.operators.joins import HotKeys
+from reelmart.operators.lookup import with_keys
 from reelmart.operators.pairing import count_reviews
 from reelmart.plans import facts
 from reelmart.plans.cleaning import exported_lines, extract_logs, flag_reviews
 from reelmart.session import side_by_side
+from reelmart.sources.scratch import materialize
 from reelmart.sources.store import Store
+from reelmart.sources.tables import BatchTable
 
 _ID = schemas.struct(id_review=schemas.STRING)
 REVIEW_COUNTS = schemas.struct(
@@ -33,14 +36,17 @@ CUSTOMER_TOTALS = schemas.struct(cid=schemas.STRING, lines=schemas.BIGINT, spend
 class IncrementalFacts:
     """Facts keyed by their members, and a narrow summary of each delivery of each feed.
 
-    Later merges read the summaries, so raw text and XML are parsed once.
+    Later merges read the summaries, so raw text and XML are parsed once. They are stored sorted,
+    the reviews both by id and by customer, so that a delivery reads only what it touches.
     """
 
     def __init__(self, store: Store, name: str = "facts_current"):
         self.table = store.keyed_table(name, schemas.FACTS_BY_MEMBER, facts.MEMBERS)
-        self._reviews = store.batch_table(f"{name}_reviews", REVIEW_COUNTS)
-        self._sessions = store.batch_table(f"{name}_sessions", SESSION_COUNTS)
-        self._customers = store.batch_table(f"{name}_customers", CUSTOMER_TOTALS)
+        self._spark = store.spark
+        self._reviews = store.batch_table(f"{name}_reviews", REVIEW_COUNTS, "id_review")
+        self._reviews_by_cid = store.batch_table(f"{name}_reviews_by_cid", REVIEW_COUNTS, "cid")
+        self._sessions = store.batch_table(f"{name}_sessions", SESSION_COUNTS, "id_review")
+        self._customers = store.batch_table(f"{name}_customers", CUSTOMER_TOTALS, "cid")
 
     def merge(self, reviews: DataFrame, logs: DataFrame, purchases: DataFrame, label: str) -> None:
         """Apply one delivery of the three raw feeds, all or nothing, and only once per `label`.
@@ -51,32 +57,48 @@ class IncrementalFacts:
         applied = self.table.labels()
         if label in applied:
             return
-        summaries = {
-            self._reviews: count_reviews(flag_reviews(reviews), "id_review", "cid"),
-            self._sessions: facts.count_sessions(extract_logs(logs)),
-            self._customers: facts.customer_totals(exported_lines(purchases)),
-        }
-        appends = [partial(table.append, rows, label) for table, rows in summaries.items()]
-        side_by_side(reviews.sparkSession, *appends)
+
+        def store_reviews() -> None:
+            self._reviews.append(count_reviews(flag_reviews(reviews), "id_review", "cid"), label)
+            self._reviews_by_cid.append(self._reviews.read([label]), label)
+
+        side_by_side(
+            self._spark,
+            store_reviews,
+            partial(self._sessions.append, facts.count_sessions(extract_logs(logs)), label),
+            partial(self._customers.append, facts.customer_totals(exported_lines(purchases)), label),
+        )
         self.table.merge(self._gain(applied, [label]), label, facts.add_up)
 
     def _gain(self, old: list[str], new: list[str]) -> DataFrame:
         """What the deliveries labelled `new` add to the facts of those labelled `old`."""
-        new_reviews, new_sessions = self._reviews.read(new), self._sessions.read(new)
-        weigh = partial(self._weigh, HotKeys.of(self._reviews.read(old + new), "cid"))
-        gained = weigh(new_reviews, old + new)
+        tables = self._reviews, self._sessions, self._customers
+        new_reviews, new_sessions, new_totals = (table.read(new) for table in tables)
         if not old:
-            return facts.apply_weights(new_sessions, gained)
-        old_reviews = self._reviews.read(old)
-        gained = gained.union(weigh(old_reviews, new))
-        standing = weigh(old_reviews.join(new_sessions, "id_review", "left_semi"), old)
+            return facts.apply_weights(new_sessions, _weigh(new_reviews, new_totals))
+
+        def touched(table: BatchTable, key: str, wanted: DataFrame) -> DataFrame:
+            return materialize(with_keys(table.read(old), wanted, key))
+
+        of_buyers, logged = side_by_side(
+            self._spark,
+            partial(touched, self._reviews_by_cid, "cid", new_totals),
+            partial(touched, self._reviews, "id_review", new_sessions),
+        )
+        old_totals, old_sessions = side_by_side(
+            self._spark,
+            partial(touched, self._customers, "cid", new_reviews.unionByName(logged)),
+            partial(touched, self._sessions, "id_review", new_reviews.unionByName(of_buyers)),
+        )
+        gained = _weigh(new_reviews, old_totals.union(new_totals)).union(_weigh(of_buyers, new_totals))
         return facts.add_up(
-            facts.weigh_sessions(self._sessions.read(old + new), gained).union(
-                facts.weigh_sessions(new_sessions, standing)
+            facts.weigh_sessions(old_sessions.union(new_sessions), gained).union(
+                facts.weigh_sessions(new_sessions, _weigh(logged, old_totals))
             )
         )
 
-    def _weigh(self, busy: HotKeys, review_counts: DataFrame, purchases: list[str]) -> DataFrame:
-        totals = self._customers.read(purchases).groupBy("cid")
-        summed = totals.agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
-        return facts.review_weights(review_counts, summed, busy)
+
+def _weigh(review_counts: DataFrame, totals: DataFrame) -> DataFrame:
+    """`review_weights` under customer totals of which there is one for each delivery."""
+    summed = totals.groupBy("cid").agg(F.sum("lines").alias("lines"), F.sum("spend").alias("spend"))
+    return facts.review_weights(review_counts, summed, HotKeys.of(review_counts, "cid"))

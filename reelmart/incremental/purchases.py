@@ -20,7 +20,7 @@ class PurchaseLines:
 
     A line is a resend if one equal in all eight columns landed earlier. Equal lines that landed
     together all stay, because an invoice may repeat a line. A stored line is never replaced, so
-    merge deliveries in the order in which they landed.
+    a delivery is refused if it holds the original of a line whose resend is already stored.
     """
 
     def __init__(self, store: Store, name: str = "purchases_merged"):
@@ -37,8 +37,10 @@ class PurchaseLines:
         # Resends are few. Once written, their size is known, and if they can be broadcast the
         # lines themselves are never shuffled.
         resent = materialize(self._resent_lines(lines))
+        if not resent.where("first_landed_at < stored_at").isEmpty():
+            raise ValueError("out of order: the delivery holds lines that landed before their stored copies")
         fresh = lines.join(resent, _DIGEST, "left").where(
-            "is_stored IS NULL OR NOT is_stored AND landed_at = first_landed_at"
+            "stored_at IS NULL AND landed_at = nvl(first_landed_at, landed_at)"
         )
         self.table.append(fresh, label)
 
@@ -46,14 +48,15 @@ class PurchaseLines:
         """The digests of delivered lines that are stored already or landed at several times."""
         stored = _with_digest(self._stored_within_dates_of(lines))
         return (
-            lines.unionByName(stored.withColumn("landed_at", F.lit(None)))
+            lines.unionByName(stored.withColumnRenamed("landed_at", "stored_at"), True)
             .groupBy(*_DIGEST)
             .agg(
-                F.expr("any(landed_at IS NULL) AS is_stored"),
+                F.expr("min(stored_at) AS stored_at"),
                 F.expr("min(landed_at) AS first_landed_at"),
                 F.expr("max(landed_at) AS last_landed_at"),
             )
-            .where("first_landed_at < last_landed_at OR is_stored AND first_landed_at IS NOT NULL")
+            .where("first_landed_at IS NOT NULL")
+            .where("first_landed_at < last_landed_at OR stored_at IS NOT NULL")
         )
 
     def _stored_within_dates_of(self, lines: DataFrame) -> DataFrame:

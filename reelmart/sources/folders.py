@@ -7,12 +7,29 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 def unique_name() -> str:
     """A name that no other run will choose, fit for a folder or a database."""
     return uuid.uuid4().hex[:16]
 
 
+def fresh_path(parent: str, purpose: str) -> str:
+    """A path in `parent` for a new folder, which belongs to this run."""
+    path = f"{parent}/{purpose}-{unique_name()}"
+    _made_in_this_run.add(path)
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that `fresh_path` named in this run. Any other is left, giving False."""
+    if path not in _made_in_this_run:
+        return False
+    folder = Folder(spark, path)
+    return folder._system.delete(folder._path, True)
+
+
 class Folder:
     """A folder on any Hadoop file system, which need not exist yet."""
 

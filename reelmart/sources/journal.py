@@ -4,13 +4,17 @@ Work is written to a fresh folder and counts only once the journal names that fo
 interrupted attempt leaves behind is therefore never read, and never has to be cleared away.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import RLock
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
-from reelmart.sources.folders import Folder, unique_name
+from reelmart.sources.folders import Folder, fresh_path
+
+MARKERS_PER_PAGE = 64
+_ADDS, _REPLACES, _REPLACES_BY_PARTS = "012"
 
 
 @dataclass(frozen=True)
@@ -24,39 +28,68 @@ class Entry:
 
 
 class Journal:
-    """Entries kept as the names of empty files in `root`. One application writes at a time."""
+    """Entries kept as the names of empty files in `root`. One application writes at a time.
+
+    The files lie in pages, of which an open journal lists only the last.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self._markers = Folder(spark, f"{root}/_journal")
+        self.root, self._spark = root, spark
+        self._page, self._markers = Folder(spark, f"{root}/_journal"), 0
         self._entries: list[Entry] = []
+        self._by_label: dict[str, Entry] = {}
         self._lock = RLock()
 
     def fresh_folder(self, purpose: str = "data") -> str:
         """Where the next attempt writes."""
-        return f"{self.root}/{purpose}-{unique_name()}"
+        return fresh_path(self.root, purpose)
 
     def entries(self) -> list[Entry]:
         """All entries, oldest first."""
         with self._lock:
-            if self._markers.count() != len(self._entries):
-                self._entries = [self._parse(name) for name in self._markers.names()]
+            self._catch_up()
             return list(self._entries)
 
     def find(self, label: str) -> Entry | None:
         """The entry with this label, if that write was finished."""
-        return next((entry for entry in self.entries() if entry.label == label), None)
+        with self._lock:
+            self._catch_up()
+            return self._by_label.get(label)
 
-    def record(self, label: str, folder: str, replaces: bool = False) -> Entry:
+    def record(self, label: str, folder: str, replaces: bool = False) -> None:
         """Declare finished a folder that lies directly in `root`."""
+        self._mark(label, folder, _REPLACES if replaces else _ADDS)
+
+    def restate(self, label: str, folders: Sequence[str]) -> None:
+        """In one step, supersede all entries by one for each of some folders below `root`."""
+        listing = self.fresh_folder("parts")
+        parts = Folder(self._spark, listing)
+        for folder in folders:
+            parts.add_marker(quote(folder.removeprefix(f"{self.root}/"), safe=""))
+        self._mark(label, listing, _REPLACES_BY_PARTS)
+
+    def _mark(self, label: str, folder: str, kind: str) -> None:
         with self._lock:
-            number = len(self.entries()) + 1
-            parts = [f"{number:010d}", label, folder.rpartition("/")[2], str(int(replaces))]
-            name = "+".join(quote(part, safe="") for part in parts)
-            self._markers.add_marker(name)
-            self._entries.append(self._parse(name))
-            return self._entries[-1]
-
-    def _parse(self, name: str) -> Entry:
-        number, label, folder, replaces = map(unquote, name.split("+"))
-        return Entry(int(number), label, f"{self.root}/{folder}", replaces == "1")
+            self._catch_up()
+            fields = [f"{len(self._entries) + 1:010d}", label, folder.rpartition("/")[2], kind]
+            name = "+".join(quote(field, safe="") for field in fields)
+            self._page.add_marker(name)
+            self._take_in(name)
+
+    def _catch_up(self) -> None:
+        while self._page.count() > (known := self._markers % MARKERS_PER_PAGE):
+            for name in self._page.names()[known:]:
+                self._take_in(name)
+
+    def _take_in(self, name: str) -> None:
+        first, label, folder, kind = map(unquote, name.split("+"))
+        folders = [folder]
+        if kind == _REPLACES_BY_PARTS:
+            folders = map(unquote, Folder(self._spark, f"{self.root}/{folder}").names())
+        for place, part in enumerate(sorted(folders)):
+            replaces = kind != _ADDS and place == 0
+            self._entries.append(Entry(int(first) + place, label, f"{self.root}/{part}", replaces))
+            self._by_label.setdefault(label, self._entries[-1])
+        self._markers += 1
+        if self._markers % MARKERS_PER_PAGE == 0:
+            self._page = Folder(self._spark, f"{self.root}/_journal-{self._markers}")

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache `rows` for the length of a block. It leaves no files, which suits a stream's batches."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -8,27 +8,39 @@ holds is skipped, which makes deliveries and micro-batches safe to repeat.
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import same_values
+from reelmart.operators.lookup import near_keys
 from reelmart.sources.catalog import create_view, identifier, location
 from reelmart.sources.folders import Folder, unique_name
 from reelmart.sources.journal import Entry, Journal
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import held
 
 BATCH = "batch"
+# A lookup reads whole pages, so those of a sorted table are kept short.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
 class BatchTable:
     """An external table with the columns of `schema`, partitioned by the batch that wrote a row.
 
     Opening it creates the table if need be and brings the catalog in line with the journal, so
-    it survives both a crash between the two and a catalog that lives only in memory.
+    it survives both a crash between the two and a catalog that lives only in memory. Files that are
+    `sorted_by` a column let `near_keys` skip most of their pages.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: str, schema: StructType):
-        self.spark, self.name, self.schema = spark, name, schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: StructType,
+        sorted_by: str | None = None,
+    ):
+        self.spark, self.name, self.folder, self.schema = spark, name, folder, schema
+        self._sorted_by = sorted_by
         self._journal = Journal(spark, folder)
         self._registered: set[int] = set()
         if spark.catalog.tableExists(name):
@@ -48,6 +60,10 @@ class BatchTable:
         """The labels of all batches ever written, oldest first."""
         return [entry.label for entry in self._journal.entries()]
 
+    def has(self, label: str) -> bool:
+        """Whether a batch with this label was ever written."""
+        return self._journal.find(label) is not None
+
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, or those of some batches.
 
@@ -82,16 +98,40 @@ class BatchTable:
         """How many batches the table now consists of."""
         return len(self._live())
 
+    def folders(self) -> list[str]:
+        """The folders that the table now consists of."""
+        return [entry.folder for entry in self._live()]
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for a retention policy to expire."""
-        entries = self._journal.entries()
-        return [entry.folder for entry in entries[: len(entries) - self.live_batches()]]
+        live = set(self.folders())
+        return [entry.folder for entry in self._journal.entries() if entry.folder not in live]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders, as a plain file scan."""
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def write_parts(self, rows: DataFrame, part: Column) -> list[str]:
+        """Write a folder for each value of `part`. They count only once `restate` names them."""
+        folder = self._journal.fresh_folder()
+        typed = [rows[field.name].cast(field.dataType) for field in self.schema]
+        rows.select(*typed, part.alias("part")).write.partitionBy("part").parquet(folder)
+        names = Folder(self.spark, folder).names()
+        return [f"{folder}/{name}" for name in names if name.startswith("part=")]
+
+    def restate(self, folders: Sequence[str]) -> None:
+        """Make the table consist of these folders, of which there must be at least one."""
+        self._journal.restate(f"restated-{unique_name()}", folders)
+        self._update_catalog()
 
     def _write(self, rows: DataFrame, label: str, replaces: bool) -> bool:
-        is_new = self._journal.find(label) is None
-        if is_new:
+        if is_new := not self.has(label):
             folder = self._journal.fresh_folder()
-            rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+            rows = rows.select(*self.schema.names).to(self.schema)
+            if self._sorted_by:
+                rows.sortWithinPartitions(self._sorted_by).write.options(**_SHORT_PAGES).parquet(folder)
+            else:
+                rows.write.parquet(folder)
             self._journal.record(label, folder, replaces)
         self._update_catalog()
         return is_new
@@ -130,7 +170,7 @@ class KeyedTable:
         max_batches: int = 32,
     ):
         self.name, self.keys, self._max_batches = name, list(keys), max_batches
-        self.versions = BatchTable(spark, f"{name}_versions", folder, schema)
+        self.versions = BatchTable(spark, f"{name}_versions", folder, schema, sorted_by=keys[0])
         key_list = ", ".join(map(identifier, keys))
         self._age = f"row_number() OVER (PARTITION BY {key_list} ORDER BY {BATCH} DESC) AS _age"
         create_view(
@@ -146,7 +186,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as of now. Later upserts don't show in the result."""
         versions = self.versions.snapshot()
-        return self._newest(versions) if self.versions.live_batches() > 1 else versions.drop(BATCH)
+        return self.newest(versions) if self.versions.live_batches() > 1 else versions.drop(BATCH)
 
     def upsert(self, rows: DataFrame, label: str) -> bool:
         """Insert or replace `rows`, one per key. Returns False if `label` was used before."""
@@ -158,14 +198,15 @@ class KeyedTable:
     def merge(self, rows: DataFrame, label: str, combine: Callable[[DataFrame], DataFrame]) -> bool:
         """Upsert `rows`, one per key, once `combine` has folded in the stored rows of their keys.
 
-        Only the versions of those keys are sorted.
+        Only the pages near those keys are read, and only their versions are sorted.
         """
-        labels = self.labels()
-        if labels and label not in labels:
-            rows, stored = materialize(rows), self.versions.snapshot()
+        if self.versions.has(label) or not self.versions.live_batches():
+            return self.upsert(rows, label)
+        with held(rows):
+            stored = near_keys(self.versions.snapshot(), rows, self.keys[0])
             touched = stored.join(rows, same_values(stored, rows, self.keys), "left_semi")
-            rows = combine(self._newest(touched).unionByName(rows))
-        return self.upsert(rows, label)
+            return self.upsert(combine(self.newest(touched).unionByName(rows)), label)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """Of some rows of `versions.snapshot()`, the latest of each key."""
         return versions.selectExpr("*", self._age).where("_age = 1").drop(BATCH, "_age")

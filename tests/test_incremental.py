@@ -10,12 +10,24 @@ from reelmart.incremental.facts import IncrementalFacts
 from reelmart.incremental.logs import MonthlyLogs
 from reelmart.incremental.purchases import PurchaseLines
 from reelmart.incremental.reviews import CurrentReviews
+from reelmart.operators import lookup
 from reelmart.plans.cleaning import extract_logs
+from reelmart.sources import tables
 from reelmart.sources.archive import Archive
 from reelmart.sources.folders import unique_name
 from reelmart.sources.replay import deliveries
 from reelmart.sources.store import Store
-from tests.support import assert_matches_sql, assert_rows, frame, log_xml
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    log_xml,
+    purchase,
+    rows_scanned,
+    watch_lookups,
+    write_busy_archive,
+)
 
 OTHER_CUTS = ["2021-03-14 02:30:00", "2022-09-30"]
 
@@ -77,3 +89,20 @@ def test_a_new_member_never_moves_an_old_id(spark, store):
         StableDimensions(store).merge(extract_logs(logs), number)
     assert_rows(store.read("stable_dim_location"), [(1, "Mossby"), (2, None), (3, "Aldmere")])
     assert store.read("stable_dim_date").dtypes == [("id_dim_date", "bigint"), ("log_date", "date")]
+
+
+def test_a_delivery_that_comes_after_its_own_resend_is_refused(spark, store):
+    lines = PurchaseLines(store)
+    lines.merge(frame(spark, schemas.LANDED_PURCHASES, [(*purchase(), at(9))]))
+    with pytest.raises(ValueError, match="out of order"):
+        lines.merge(frame(spark, schemas.LANDED_PURCHASES, [(*purchase(n), at(1)) for n in (1, 2)]))
+    assert_rows(lines.table.read(), [(*purchase("1"), at(9))])
+
+
+def test_a_small_delivery_reads_only_the_pages_that_it_touches(spark, store, tmp_path, monkeypatch):
+    facts, scans = IncrementalFacts(store), watch_lookups(monkeypatch, lookup, tables)
+    for count in (30_000, 2):
+        delivery = Archive(spark, write_busy_archive(tmp_path / str(count), count))
+        facts.merge(delivery.reviews, delivery.logs, delivery.purchases, str(count))
+    assert len(scans) == 5 and max(map(rows_scanned, scans)) < 4_500
+    assert_rows(facts.table.read().groupBy("review_count").count(), [(1, 29_998), (8, 2)])

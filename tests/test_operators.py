@@ -11,6 +11,7 @@ from reelmart import schemas
 from reelmart.operators import ranking
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import HotKeys, splittable_join
+from reelmart.operators.lookup import near_keys
 from reelmart.operators.versions import REVIEW_PRECEDENCE, current_version
 from tests.support import assert_rows, at, frame, plan_of, settings
 
@@ -96,3 +97,13 @@ def test_the_latest_version_wins_and_content_breaks_ties(spark):
     ]
     current = current_version(frame(spark, schemas.LANDED_REVIEWS, rows), REVIEW_PRECEDENCE)
     assert_rows(current.select(*schemas.LANDED_REVIEWS.names), [rows[1], rows[3]])
+
+
+@pytest.mark.parametrize("count", [0, 8, 300])
+def test_a_lookup_keeps_every_wanted_key(spark, store, count):
+    odd = [None, "", "it's", "a\\", "${x}", "\x00\n", "\uffff", "\N{POPCORN}"]
+    keys = [(key,) for key in [*odd, *map(str, range(2_000))]]
+    table = store.batch_table("sorted", schemas.struct(key=schemas.STRING), sorted_by="key")
+    table.append(frame(spark, table.schema, keys))
+    found = near_keys(table.read(), frame(spark, table.schema, keys[:count]), "key").collect()
+    assert set(keys[:count]) <= set(found) and (count > 8 or len(found) == count)
