@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.cli.options import add_command, add_job_choice, add_store_options, open_store
 from reelmart.plans.cleaning import exported_lines, flag_reviews
+from reelmart.sources.archive import PURCHASE_FEED
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
 from reelmart.streaming.runtime import Inbox, Streams
@@ -23,8 +24,8 @@ def _logs(streams: Streams, inbox: Inbox) -> StreamingQuery:
 
 
 def _purchase_files(streams: Streams, inbox: Inbox) -> StreamingQuery:
-    """Load purchase CSV files into the typed table."""
-    return staging.load_purchase_stream(streams, inbox.files)
+    """Load the CSV files dropped into the inbox's folder user_purchase into the typed table."""
+    return staging.load_purchase_stream(streams, inbox.csv_files(PURCHASE_FEED))
 
 
 def _daily_counts(streams: Streams, inbox: Inbox) -> StreamingQuery:
@@ -51,8 +52,7 @@ def _facts(streams: Streams, inbox: Inbox) -> StreamingQuery:
 
 def _matches(streams: Streams, inbox: Inbox) -> StreamingQuery:
     """Match each review with the logs that land within a week of it."""
-    reviews, logs, landed = inbox.reviews, inbox.logs, inbox.landed()
-    return matching.match_streams(streams, reviews, logs, history=(landed.reviews, landed.logs))
+    return matching.match_streams(streams, inbox.reviews, inbox.logs)
 
 
 def _missing_logs(streams: Streams, inbox: Inbox) -> StreamingQuery:

@@ -12,7 +12,6 @@ OTHER_SEASON = "Winter"
 SEASONS = (*SEASON_MONTHS, OTHER_SEASON)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROS_IN_2000_YEARS = (date(2001, 1, 1) - date(1, 1, 1)) // timedelta(microseconds=1)
 
 
 def season_sql(month: str) -> str:
@@ -48,11 +47,3 @@ def wall_clock(moment: str | date | datetime) -> Column:
 def epoch_micros(timestamp: Column) -> Column:
     """Microseconds from the epoch to a timestamp without zone."""
     return F.call_function("div", timestamp - F.expr(_EPOCH), F.expr("INTERVAL 1 MICROSECOND"))
-
-
-def event_time(timestamp: Column) -> Column:
-    """A timestamp without zone as a watermark needs it: read as UTC, and 2,000 years later.
-
-    Watermarks accept only zoned times and start in 1970, so they would drop any earlier row.
-    """
-    return F.timestamp_micros(epoch_micros(timestamp) + _MICROS_IN_2000_YEARS)

@@ -1,88 +1,87 @@
 """Alerts for reviews whose session log does not land near them in time.
 
 An outer join of the two streams would build every match only to throw it away, and would hold its
-alerts back for as long as either feed is silent. Here the waiting reviews are a stored table
-instead, which each batch updates and which can be closed when the input ends.
+alerts back for as long as either feed is silent. Here each batch stores only its own rows, and
+judges the reviews whose wait the log stream has just passed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
-from reelmart.functions.dates import epoch_micros
 from reelmart.operators.pairing import having
-from reelmart.sources.scratch import materialize
+from reelmart.session import side_by_side
+from reelmart.sources.scratch import held
+from reelmart.streaming import events
+from reelmart.streaming.events import ALWAYS, NEVER, Span
 from reelmart.streaming.matching import WAIT_HOURS
 from reelmart.streaming.runtime import Streams
 
 ALERTS_TABLE = "reviews_without_log"
-ALERTS = schemas.struct(id_review=schemas.STRING, cid=schemas.STRING, landed_at=schemas.TIMESTAMP)
-EVENTS = schemas.struct(ALERTS, feed=schemas.STRING, micros=schemas.BIGINT)
+WITHDRAWN_TABLE = "reviews_without_log_withdrawn"
+_ID = schemas.struct(id_review=schemas.STRING)
+ALERTS = schemas.struct(_ID, cid=schemas.STRING, landed_at=schemas.TIMESTAMP)
+_CLOSED = "closed"
 
 
 class MissingLogAlerts:
     """Appends to `ALERTS_TABLE` each review with no log of its id within `wait_hours` of it.
 
-    Each stream must come in the order of `landed_at`; one may run ahead of the other.
+    A review's wait is over once a log has landed after it. Should an earlier log arrive later
+    still, the alerts that it proves wrong are appended to `WITHDRAWN_TABLE`.
     """
 
     def __init__(self, streams: Streams, wait_hours: int = WAIT_HOURS):
         self.alerts = streams.store.batch_table(ALERTS_TABLE, ALERTS)
-        # The reviews that still wait, and the logs that a review yet to come could match.
-        self.carried = streams.store.batch_table(f"{ALERTS_TABLE}_carried", EVENTS)
-        self._streams = streams
-        self._wait = wait_hours * 3_600_000_000
+        self.withdrawn = streams.store.batch_table(WITHDRAWN_TABLE, ALERTS)
+        self._reviews = events.EventLog(streams.store, ALERTS_TABLE, "reviews", ALERTS)
+        self._logs = events.EventLog(streams.store, ALERTS_TABLE, "logs", _ID)
+        self._streams, self._wait = streams, wait_hours * events.MICROS_PER_HOUR
 
     def start(self, reviews: DataFrame, logs: DataFrame) -> StreamingQuery:
         """Start or resume watching two streams of landed rows."""
-        events = reviews.selectExpr(*ALERTS.names, "'review' AS feed").union(
-            logs.selectExpr("id_review", "NULL", "landed_at", "'log'")
+        if self.alerts.has(_CLOSED):
+            raise RuntimeError("these alerts were closed, so their stream cannot go on")
+        arrivals = events.as_events(
+            reviews=reviews.select(*ALERTS.names), logs=logs.select("id_review", "landed_at")
         )
-        timed = having(events, "id_review").withColumn("micros", epoch_micros(F.col("landed_at")))
-        return self._streams.each_batch(timed, ALERTS_TABLE, self._advance)
+        return self._streams.each_batch(having(arrivals, "id_review"), ALERTS_TABLE, self._advance)
 
     def close(self) -> None:
         """End every wait, once the stream has stopped and no more input will come."""
-        label, carried = f"closed-after-{len(self.carried.labels())}", self.carried.read()
-        self.alerts.append(carried.where("feed = 'review'"), label)
-        self.carried.replace(carried.where("feed = 'log'"), label)
+        waiting = Span(self._logs.latest() - self._wait, ALWAYS.last)
+        logs = self._logs.read(waiting.widened(self._wait))
+        self.alerts.append(self._match(self._reviews.read(waiting), logs, "left_anti"), _CLOSED)
 
     def _advance(self, batch: DataFrame, label: str) -> bool:
-        """Alerts are stored first: should the batch run again, it starts from the same carry."""
-        if label in self.carried.labels():
-            return False
-        events = self.carried.read().unionByName(batch)
-        latest = dict(events.groupBy("feed").agg(F.max("micros")).collect())
-        logs = self._first_and_last(events.where("feed = 'log'"))
-        unmatched = self._without_log(events.where("feed = 'review'"), logs)
-        kept = materialize(unmatched.unionByName(logs, allowMissingColumns=True))
-
-        is_review = F.col("feed") == "review"
-        other_feed = F.when(is_review, latest.get("log")).otherwise(latest.get("review"))
-        is_over = F.coalesce(F.col("micros") + self._wait < other_feed, F.lit(False))
-        self.alerts.append(kept.where(is_review & is_over), label)
-        return self.carried.replace(kept.where(~is_over), label)
-
-    def _first_and_last(self, logs: DataFrame) -> DataFrame:
-        """Of an id's logs within one period as long as the wait, only the first and last matter."""
-        return (
-            logs.groupBy("id_review", F.expr(self._period()))
-            .agg(F.expr("array_distinct(array(min(micros), max(micros))) AS ends"))
-            .selectExpr("id_review", "'log' AS feed", "explode(ends) AS micros")
-        )
+        with held(batch):
+            spans = events.spans_by_feed(batch)
+            additions = [partial(seen.add, batch, label, spans) for seen in (self._reviews, self._logs)]
+            new_reviews, new_logs = side_by_side(self._streams.store.spark, *additions)
+            ended = Span(self._logs.latest(label) - self._wait, self._logs.latest() - self._wait - 1)
 
-    def _without_log(self, reviews: DataFrame, logs: DataFrame) -> DataFrame:
-        """Each review is compared with at most six logs: two from its period and each neighbour."""
-        period = self._period()
-        nearby = logs.selectExpr(
-            "id_review AS log_id",
-            "micros AS log_micros",
-            f"explode(sequence({period} - 1, {period} + 1)) AS log_period",
-        )
-        same_period = F.expr(f"log_id = id_review AND log_period = {period}")
-        in_time = F.expr(f"abs(log_micros - micros) <= {self._wait}")
-        return reviews.join(nearby, same_period & in_time, "left_anti")
+            reach = spans.get("logs", NEVER).widened(self._wait)
+            if reach.first < ended.first:
+                self._withdraw(Span(reach.first, min(reach.last, ended.first - 1)), new_logs, label)
 
-    def _period(self) -> str:
-        return f"((micros - pmod(micros, {self._wait})) DIV {self._wait})"
+            due = self._reviews.read(ended, label).union(new_reviews.where(f"micros <= {ended.last}"))
+            earliest = min(ended.first, spans.get("reviews", NEVER).first)
+            logs = self._logs.read(Span(earliest, ended.last).widened(self._wait))
+            return self.alerts.append(self._match(due, logs, "left_anti"), label)
+
+    def _withdraw(self, judged: Span, late_logs: DataFrame, label: str) -> None:
+        known_logs = self._logs.read(judged.widened(self._wait), label)
+        alerted = self._match(self._reviews.read(judged, label), known_logs, "left_anti")
+        self.withdrawn.append(self._match(alerted, late_logs, "left_semi"), label)
+
+    def _match(self, reviews: DataFrame, logs: DataFrame, how: str) -> DataFrame:
+        """Of an id's logs in one period only the first and last matter, so a review meets six."""
+        outermost = (
+            logs.groupBy("id_review", events.period("micros", self._wait))
+            .agg(F.expr("array_distinct(array(min(micros), max(micros))) AS ends"))
+            .selectExpr("id_review", "explode(ends) AS micros")
+        )
+        return events.join_within(reviews, outermost, self._wait, how)

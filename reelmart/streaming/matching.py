@@ -1,91 +1,59 @@
-"""Matching the review stream with the log stream. Each must come in the order of `landed_at`."""
+"""Matching the review stream with the log stream, in whatever order their files arrive."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
-from reelmart.functions.dates import event_time
-from reelmart.operators.joins import HotKeys
 from reelmart.operators.pairing import having
 from reelmart.plans.cleaning import extract_logs, flag_reviews
-from reelmart.sources.store import Store
+from reelmart.session import side_by_side
+from reelmart.sources.scratch import held
+from reelmart.streaming import events
 from reelmart.streaming.runtime import Streams
 
 MATCHES_TABLE = "review_log_matches"
 WAIT_HOURS = 168
 
-_LOG_FIELDS = ("log_date", "device", "os", "location")
-_CLOCK_CHANGE_HOURS = 2
-_HOT_IDS = schemas.struct(side=schemas.STRING, hot_hash=schemas.BIGINT, hot_slices=schemas.BIGINT)
+_SESSION = schemas.struct(
+    log_date=schemas.DATE, device=schemas.STRING, os=schemas.STRING, location=schemas.STRING
+)
+_ID = schemas.struct(id_review=schemas.STRING)
+_REVIEWS = schemas.struct(schemas.STAGED_REVIEWS, review_landed_at=schemas.TIMESTAMP)
+_LOGS = schemas.struct(_ID, _SESSION, log_landed_at=schemas.TIMESTAMP)
+MATCHES = schemas.struct(_ID, schemas.STAGED_REVIEWS, _SESSION, _REVIEWS, _LOGS)
 
 
 def match_streams(
-    streams: Streams,
-    reviews: DataFrame,
-    logs: DataFrame,
-    history: tuple[DataFrame, DataFrame] | None = None,
-    wait_hours: int = WAIT_HOURS,
+    streams: Streams, reviews: DataFrame, logs: DataFrame, wait_hours: int = WAIT_HOURS
 ) -> StreamingQuery:
     """Append to `MATCHES_TABLE` each review and log of one id that landed within `wait_hours`.
 
-    Text and XML are reduced to fields before they enter the state, and watermarks release a row
-    once the other stream has moved past its wait.
-
-    Adaptive execution cannot split a stream's state. Give past reviews and logs as `history`, on
-    every start, and the ids that crowd either feed are salted over many tasks.
+    Text and XML are reduced to fields first. A pair is written by the batch that brings the later
+    of its two rows, which looks no further than the wait around its own landing times.
     """
-    sessions = extract_logs(having(logs, "id_review"))
-    sides = {
-        "review": flag_reviews(having(reviews, "id_review")),
-        "log": sessions.select("id_review", "landed_at", *_LOG_FIELDS),
-    }
-    keys = ["id_review"]
-    for crowded, hot in (_hot_ids(streams.store, history) if history else {}).items():
-        keys.append(f"{crowded}_slice")
-        for side, rows in sides.items():
-            sides[side] = hot.salt(rows, keys[-1]) if side == crowded else hot.copy(rows, keys[-1])
-
-    left, right = (_timed(rows, side) for side, rows in sides.items())
-    conditions = [
-        *[left[key] == right[key] for key in keys],
-        _within("landed_at", wait_hours),
-        # This bounds the state. It has slack because Spark adds to zoned times in local days.
-        _within("time", wait_hours + _CLOCK_CHANGE_HOURS),
-    ]
-    matches = left.join(right, conditions)
-    details = ("cid", "positive_review", *_LOG_FIELDS, "review_landed_at", "log_landed_at")
-    return streams.append(matches.select(left["id_review"], *details), MATCHES_TABLE)
-
-
-def _hot_ids(store: Store, history: tuple[DataFrame, DataFrame]) -> dict[str, HotKeys]:
-    """The ids that crowd each side, for the sides that have any.
-
-    They are found on the first start and stored, because rows in the state must keep their slices.
-    """
-    table = store.batch_table(f"{MATCHES_TABLE}_hot_ids", _HOT_IDS)
-    if not table.labels():
-        with_ids = [having(past, "id_review") for past in history]
-        of_reviews, of_logs = (HotKeys.of(past, "id_review").slices for past in with_ids)
-        labelled = of_reviews.withColumn("side", F.lit("review"))
-        table.append(labelled.union(of_logs.withColumn("side", F.lit("log"))))
-    stored = table.read()
-    crowded = sorted(row.side for row in stored.select("side").distinct().collect())
-    return {
-        side: HotKeys("id_review", stored.where(F.col("side") == side).drop("side"))
-        for side in crowded
-    }
-
-
-def _timed(feed: DataFrame, side: str) -> DataFrame:
-    timed = feed.withColumn(f"{side}_time", event_time(F.col("landed_at")))
-    renamed = timed.withColumnRenamed("landed_at", f"{side}_landed_at")
-    # A row exactly on the watermark counts as late, and one landing time can span two batches.
-    return renamed.withWatermark(f"{side}_time", "1 second")
-
-
-def _within(column: str, hours: int) -> Column:
-    """Whether the review's and the log's `column` are at most `hours` apart."""
-    review, log = F.col(f"review_{column}"), F.col(f"log_{column}")
-    wait = F.expr(f"INTERVAL {hours} HOURS")
-    return log.between(review - wait, review + wait)
+    store, wait = streams.store, wait_hours * events.MICROS_PER_HOUR
+    matches = store.batch_table(MATCHES_TABLE, MATCHES)
+    seen_reviews = events.EventLog(store, MATCHES_TABLE, "reviews", _REVIEWS)
+    seen_logs = events.EventLog(store, MATCHES_TABLE, "logs", _LOGS)
+
+    def write(batch: DataFrame, label: str) -> bool:
+        with held(batch):
+            spans = events.spans_by_feed(batch)
+            additions = [partial(seen.add, batch, label, spans) for seen in (seen_reviews, seen_logs)]
+            new_reviews, new_logs = side_by_side(store.spark, *additions)
+            reach = {feed: span.widened(wait) for feed, span in spans.items()}
+            all_logs = seen_logs.read(reach.get("reviews", events.NEVER))
+            old_reviews = seen_reviews.read(reach.get("logs", events.NEVER), except_batch=label)
+            found = events.join_within(new_reviews, all_logs, wait).union(
+                events.join_within(old_reviews, new_logs, wait)
+            )
+            return matches.append(found, label)
+
+    arrivals = events.as_events(
+        reviews=flag_reviews(having(reviews, "id_review")),
+        logs=extract_logs(having(logs, "id_review")).select("id_review", "landed_at", *_SESSION.names),
+    )
+    timed = arrivals.selectExpr("*", "landed_at AS review_landed_at", "landed_at AS log_landed_at")
+    return streams.each_batch(timed, MATCHES_TABLE, write)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.session import side_by_side
-from reelmart.sources.archive import DELIVERED_FILES, LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
+from reelmart.sources.archive import LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
 from reelmart.sources.replay import YEAR_END, deliveries
 from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
@@ -40,8 +40,12 @@ def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table after each purchase file was loaded once, in the order of their ids."""
     files = Archive(spark, data_dir).files.where(f"feed = '{PURCHASE_FEED}'")
     middle = files.selectExpr("nvl(min(file_id) DIV 2 + max(file_id) DIV 2, 0)").first()[0]
-    halves = [files.where(files.file_id <= middle), files.where(files.file_id > middle)]
-    store = _replay(spark, staging.load_purchase_stream, {DELIVERED_FILES: halves})
+    store = Store.temporary(spark)
+    inbox = Inbox(spark, store.folder("inbox"))
+    for half in (files.where(files.file_id <= middle), files.where(files.file_id > middle)):
+        writer = half.select("file_id", "csv_text").write.mode("append").partitionBy("file_id")
+        writer.text(f"{inbox.folder}/{PURCHASE_FEED}")
+        staging.load_purchase_stream(Streams(store), inbox.csv_files(PURCHASE_FEED)).awaitTermination()
     return store.read(staging.PURCHASES_TABLE).drop(BATCH)
 
 
@@ -76,10 +80,8 @@ def stream_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_review_log_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with each log of its id that landed within a week of it."""
-    arrivals = _by_year(spark, data_dir, REVIEW_FEED, LOG_FEED)
-    history = (arrivals[REVIEW_FEED][0], arrivals[LOG_FEED][0])
-    store = _replay(spark, partial(matching.match_streams, history=history), arrivals)
-    return store.read(matching.MATCHES_TABLE)
+    store = _replay(spark, matching.match_streams, _by_year(spark, data_dir, REVIEW_FEED, LOG_FEED))
+    return store.read(matching.MATCHES_TABLE).drop(BATCH)
 
 
 def stream_reviews_without_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from reelmart.sources.archive import TABLES, Archive
 from reelmart.sources.catalog import identifier
@@ -25,10 +26,6 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows for the metrics would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One state store per partition of a join instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # Joins a busy account's rows into sessions before they are shuffled to one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _ONLY_WITH_INPUT = STREAM_DEFAULTS | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _STARTING = Lock()
@@ -48,10 +45,26 @@ class Inbox(Archive):
         return Archive(self.spark, self.folder)
 
     def read(self, table: str) -> DataFrame:
-        Folder(self.spark, self.path(table)).create()
+        return self._reader(self.path(table)).schema(TABLES[table]).parquet(self.path(table))
+
+    def csv_files(self, feed: str) -> DataFrame:
+        """The `.csv` and `.txt` files that arrive below `<folder>/<feed>`, as rows like `files`.
+
+        A file called `17.csv`, or in a folder `file_id=17`, has that id. Any other has the hash of
+        its folder's name and its own.
+        """
+        folder, path = f"{self.folder}/{feed}", F.col("_metadata.file_path")
+        number = F.regexp_substr(path, F.lit(r"(?<=/file_id=)-?\d+(?=/[^/]+$)|(?<=/)\d+(?=\.\w+$)"))
+        file_id = F.coalesce(number.try_cast("bigint"), F.xxhash64(F.substring_index(path, "/", -2)))
+        reader = self._reader(folder).options(pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True)
+        return reader.text(folder, wholetext=True).select(
+            file_id.alias("file_id"), F.lit(feed).alias("feed"), F.col("value").alias("csv_text")
+        )
+
+    def _reader(self, folder: str) -> DataStreamReader:
+        Folder(self.spark, folder).create()
         limit = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
-        reader = self.spark.readStream.schema(TABLES[table]).options(**limit)
-        return reader.parquet(self.path(table))
+        return self.spark.readStream.options(**limit)
 
 
 @dataclass(frozen=True)

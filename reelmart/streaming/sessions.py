@@ -1,48 +1,107 @@
-"""Bursts of reviewing: each account's reviews grouped into sessions as they arrive."""
+"""Bursts of reviewing: each account's reviews grouped into sessions as they arrive.
 
-from pyspark.sql import DataFrame
+The sessions themselves are the stream's state. No watermark closes them, so a review that arrives
+out of order still extends, or joins, the sessions around it.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelmart.functions.dates import event_time
+from reelmart import schemas
+from reelmart.functions.dates import epoch_micros, wall_clock
 from reelmart.operators.pairing import having
 from reelmart.plans.cleaning import flag_reviews
+from reelmart.sources.scratch import held
+from reelmart.streaming.events import MICROS_PER_HOUR, period
 from reelmart.streaming.runtime import Streams
 
-CLOSED_SESSIONS_TABLE = "review_sessions"
-OPEN_SESSIONS_TABLE = "review_sessions_open"
+SESSIONS_TABLE = "review_sessions"
+SESSIONS = schemas.struct(
+    cid=schemas.STRING,
+    first_landed_at=schemas.TIMESTAMP,
+    last_landed_at=schemas.TIMESTAMP,
+    reviews=schemas.BIGINT,
+    positive_reviews=schemas.BIGINT,
+)
+_TOTALS = (
+    "min(first_landed_at) AS first_landed_at",
+    "max(last_landed_at) AS last_landed_at",
+    "sum(reviews) AS reviews",
+    "sum(positive_reviews) AS positive_reviews",
+)
 
 
-def track_sessions(streams: Streams, reviews: DataFrame, gap: str = "2 hours") -> StreamingQuery:
-    """Append each session to `CLOSED_SESSIONS_TABLE` once no review can extend it any more.
+def track_sessions(streams: Streams, reviews: DataFrame, gap_hours: int = 2) -> StreamingQuery:
+    """Keep `SESSIONS_TABLE` current. A session lasts while reviews land at most `gap_hours` apart.
 
-    A session lasts while each review lands at most `gap` after the one before. Reviews must come
-    in the order in which they landed.
+    A batch reads only the sessions within the gap of its own landing times. A session that has
+    become part of an earlier one stays behind with no reviews; `all_sessions` leaves those out.
     """
-    sessions = (
-        flag_reviews(having(reviews, "cid"))
-        .withColumn("landed", event_time(F.col("landed_at")))
-        # A review exactly `gap` after the last still belongs to its session.
-        .withWatermark("landed", "1 second")
-        .groupBy("cid", F.session_window("landed", gap))
-        .agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-            F.count("*").alias("reviews"),
-            F.sum("positive_review").alias("positive_reviews"),
-        )
-    )
-    return streams.append(sessions.drop("session_window"), CLOSED_SESSIONS_TABLE)
+    table = streams.store.keyed_table(SESSIONS_TABLE, SESSIONS, ["first_landed_at", "cid"])
+    gap = f"INTERVAL {gap_hours} HOURS"
+
+    def write(batch: DataFrame, label: str) -> bool:
+        if table.versions.has(label):
+            return False
+        with held(_bursts(batch, gap_hours)) as bursts:
+            start, end = bursts.selectExpr(
+                f"STRING(min(first_landed_at) - {gap})", f"STRING(max(last_landed_at) + {gap})"
+            ).first()
+            if start is None:
+                return True
+            # No version of a session ends before an older one, so this cannot hide the newest.
+            in_reach = table.versions.snapshot().where(
+                (F.col("last_landed_at") >= wall_clock(start))
+                & (F.col("first_landed_at") <= wall_clock(end))
+            )
+            stored = table.newest(in_reach.join(bursts, "cid", "left_semi")).where("reviews > 0")
+            return table.upsert(_changes(stored, bursts, gap), label)
+
+    return streams.each_batch(flag_reviews(having(reviews, "cid")), SESSIONS_TABLE, write)
 
 
 def all_sessions(streams: Streams) -> DataFrame:
-    """The closed and the open sessions of a stopped stream, which can still be resumed.
+    """The sessions as of now, those that may still grow included."""
+    return streams.store.read(SESSIONS_TABLE).where("reviews > 0")
+
+
+def _bursts(reviews: DataFrame, gap_hours: int) -> DataFrame:
+    """An account's reviews within one period as long as the gap, which surely share a session.
 
-    The open ones are copied from the stream's state to `OPEN_SESSIONS_TABLE`.
+    They are summed before the shuffle, so the calendar bounds the rows of the busiest account.
     """
-    store = streams.store
-    state = store.spark.read.format("statestore").load(streams.checkpoint(CLOSED_SESSIONS_TABLE))
-    closed = store.read(CLOSED_SESSIONS_TABLE)
-    # The state names each running aggregate after its function.
-    still_open = state.select("key.cid", "value.min", "value.max", "value.count", "value.sum")
-    return closed.union(store.publish(still_open.toDF(*closed.columns), OPEN_SESSIONS_TABLE))
+    single = reviews.select("cid", "landed_at", "landed_at", F.lit(1), "positive_review")
+    return (
+        single.toDF(*SESSIONS.names)
+        .withColumn("micros", epoch_micros(F.col("first_landed_at")))
+        .groupBy("cid", period("micros", gap_hours * MICROS_PER_HOUR))
+        .agg(*map(F.expr, _TOTALS))
+        .select(*SESSIONS.names)
+    )
+
+
+def _changes(stored: DataFrame, bursts: DataFrame, gap: str) -> DataFrame:
+    """The sessions that `bursts` begin or extend, and the stored ones these absorb, emptied."""
+    by_time = Window.partitionBy("cid").orderBy("first_landed_at", "is_new")
+    ended = F.max("last_landed_at").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    session = Window.partitionBy("cid", "session")
+
+    def if_begins(count: str):
+        return F.when(F.col("begins"), F.sum(count).over(session)).otherwise(0).alias(count)
+
+    return (
+        stored.withColumn("is_new", F.lit(False))
+        .unionByName(bursts.withColumn("is_new", F.lit(True)))
+        .withColumn("begins", ~(F.col("first_landed_at") <= ended + F.expr(gap)).eqNullSafe(True))
+        .withColumn("session", F.count_if("begins").over(by_time))
+        .select(
+            "cid",
+            "first_landed_at",
+            F.max("last_landed_at").over(session).alias("last_landed_at"),
+            if_begins("reviews"),
+            if_begins("positive_reviews"),
+            (F.max("is_new").over(session) & F.expr("begins OR NOT is_new")).alias("changes"),
+        )
+        .where("changes")
+    )

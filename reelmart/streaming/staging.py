@@ -13,6 +13,7 @@ from reelmart.operators.partitions import spread
 from reelmart.plans.cleaning import extract_logs, flag_reviews, type_purchases
 from reelmart.session import side_by_side
 from reelmart.sources.archive import PURCHASE_FEED
+from reelmart.sources.scratch import held
 from reelmart.streaming.runtime import Streams
 
 REVIEWS_TABLE = "streamed_reviews"
@@ -52,14 +53,11 @@ def load_purchase_stream(streams: Streams, files: DataFrame) -> StreamingQuery:
 
     def write(arrived: DataFrame, label: str) -> bool:
         split = spread(records.split_records(arrived, PURCHASE_FEED))
-        judged = records.judge_records(split, PURCHASE_FEED).persist()
-        try:
+        with held(records.judge_records(split, PURCHASE_FEED)) as judged:
             appends = (
                 partial(typed.append, type_purchases(records.accepted(judged)), label),
                 partial(quarantine.append, records.rejected(judged), label),
             )
             return any(side_by_side(streams.store.spark, *appends))
-        finally:
-            judged.unpersist()
 
     return streams.each_batch(files, PURCHASES_TABLE, write)

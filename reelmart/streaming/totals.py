@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart import schemas
 from reelmart.functions.money import line_amount, total
+from reelmart.operators.lookup import near_keys
 from reelmart.plans import facts
 from reelmart.plans.cleaning import customer_lines, extract_logs
 from reelmart.session import side_by_side
+from reelmart.sources.scratch import held
 from reelmart.streaming.runtime import Streams
 
 DAILY_COUNTS_TABLE = "daily_log_counts"
@@ -91,15 +93,17 @@ def total_facts(
 
     Those two are reduced to one stored row per review id when the stream first starts, so a batch
     needs one join, and a restart sees the same reviews and purchases as the batches before it.
+    Weights are sorted by id and facts by date, and a batch reads only the pages that it touches.
     """
     table = streams.store.keyed_table(FACTS_TABLE, schemas.FACTS_BY_MEMBER, facts.MEMBERS)
-    weights = streams.store.batch_table(f"{FACTS_TABLE}_weights", REVIEW_WEIGHTS)
+    weights = streams.store.batch_table(f"{FACTS_TABLE}_weights", REVIEW_WEIGHTS, "id_review")
     if not weights.labels():
         weights.append(facts.weigh_reviews(reviews, lines))
 
     def write(staged: DataFrame, label: str) -> bool:
-        gain = facts.apply_weights(facts.count_sessions(staged), weights.read())
-        return table.merge(gain, label, facts.add_up)
+        with held(facts.count_sessions(staged)) as sessions:
+            gain = facts.apply_weights(sessions, near_keys(weights.read(), sessions, "id_review"))
+            return table.merge(gain, label, facts.add_up)
 
     return streams.each_batch(extract_logs(logs), FACTS_TABLE, write)
 

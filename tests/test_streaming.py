@@ -5,16 +5,33 @@ from pathlib import Path
 
 import pytest
 
+from reelmart import schemas
 from reelmart.plans.cleaning import exported_lines, flag_reviews
+from reelmart.sources import tables
 from reelmart.sources.archive import LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
-from reelmart.sources.folders import unique_name
+from reelmart.sources.folders import Folder, unique_name
 from reelmart.sources.replay import deliveries
+from reelmart.sources.scratch import shared_folder
 from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
-from reelmart.streaming import matching, sessions, staging, totals
-from reelmart.streaming.alerts import MissingLogAlerts
+from reelmart.streaming import events, matching, sessions, staging, totals
+from reelmart.streaming.alerts import ALERTS_TABLE, MissingLogAlerts
 from reelmart.streaming.runtime import Inbox, Streams
-from tests.support import assert_matches_sql, assert_rows, at, log_xml, purchase, write_archive
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    data_folder,
+    log_xml,
+    plan_of,
+    purchase,
+    rows_scanned,
+    settings,
+    watch_lookups,
+    write_archive,
+    write_busy_archive,
+    write_csv,
+)
 
 
 @pytest.fixture
@@ -35,10 +52,6 @@ def forget_last_commit(checkpoint: str) -> None:
         (commits / name).unlink()
 
 
-def state_rows(spark, checkpoint: str, **options: str) -> int:
-    return spark.read.format("statestore").options(**options).load(checkpoint).count()
-
-
 @pytest.mark.parametrize(
     ("statement", "job", "feed", "table"),
     [
@@ -66,12 +79,18 @@ def test_a_batch_run_twice_counts_once(spark, store, inbox, archives, statement,
     assert_matches_sql(restarted.store.read(table).drop(BATCH), statement, odd.folder)
 
 
-def test_invalid_purchase_records_are_quarantined_with_their_file(tmp_path, streams, inbox):
-    # Made up for the test; the second record is too short on purpose.
-    write_archive(tmp_path, raw_files=[(7, PURCHASE_FEED, "header\n1,A,d,1,,1,1,X\n1,A\n")])
-    staging.load_purchase_stream(streams, inbox.files).awaitTermination()
+def test_dropped_csv_files_are_loaded_once_across_restarts(tmp_path, streams, inbox):
+    (tmp_path / PURCHASE_FEED).mkdir()
+    for number in (7, 8):
+        # Made up for the test; the second record is too short on purpose.
+        records = [purchase(number), ("1", "A")]
+        write_csv(tmp_path / PURCHASE_FEED / f"{number}.csv", schemas.RAW_PURCHASES, records)
+        staging.load_purchase_stream(streams, inbox.csv_files(PURCHASE_FEED)).awaitTermination()
+        forget_last_commit(streams.checkpoint(staging.PURCHASES_TABLE))
+    loaded = streams.store.read(staging.PURCHASES_TABLE).drop(BATCH)
+    assert_rows(loaded, [(7, *purchase("7")), (8, *purchase("8"))])
     quarantine = streams.store.read(staging.PURCHASE_QUARANTINE_TABLE).drop(BATCH)
-    assert_rows(quarantine, [(7, 2, "1,A", "wrong_field_count")])
+    assert_rows(quarantine, [(number, 2, "1,A", "wrong_field_count") for number in (7, 8)])
 
 
 def test_a_line_from_the_future_does_not_make_others_late(tmp_path, streams, inbox):
@@ -86,19 +105,85 @@ def test_a_line_from_the_future_does_not_make_others_late(tmp_path, streams, inb
     assert streams.store.read(totals.SET_ASIDE_TABLE).count() == 2
 
 
-def test_the_join_salts_a_hot_id_and_lets_go_of_old_rows(spark, tmp_path, streams, inbox):
-    def land(reviews, logs):
-        write_archive(tmp_path, movie_reviews=reviews, log_reviews=logs)
-        history = (inbox.landed().reviews, inbox.landed().logs)
-        matching.match_streams(streams, inbox.reviews, inbox.logs, history).awaitTermination()
+def test_unsorted_files_taken_one_at_a_time_lose_no_row(spark, tmp_path, streams):
+    sample, inbox = Archive(spark, data_folder("sf0.01")), Inbox(spark, str(tmp_path), max_files=1)
+    for feed in (REVIEW_FEED, LOG_FEED):
+        sample.read(feed).repartition(3).write.parquet(inbox.path(feed))
+    watcher = MissingLogAlerts(streams)
+    jobs = {
+        sessions.SESSIONS_TABLE: partial(sessions.track_sessions, streams, inbox.reviews),
+        matching.MATCHES_TABLE: partial(matching.match_streams, streams, inbox.reviews, inbox.logs),
+        ALERTS_TABLE: partial(watcher.start, inbox.reviews, inbox.logs),
+    }
+    for name, start in jobs.items():
+        start().awaitTermination()
+        forget_last_commit(streams.checkpoint(name))
+        start().awaitTermination()
+    watcher.close()
+
+    assert_matches_sql(sessions.all_sessions(streams), "stream_review_sessions", sample.folder)
+    matches = streams.store.read(matching.MATCHES_TABLE).drop(BATCH)
+    assert_matches_sql(matches, "stream_review_log_join", sample.folder)
+    standing = watcher.alerts.read().exceptAll(watcher.withdrawn.read())
+    assert_matches_sql(standing, "stream_reviews_without_log", sample.folder)
 
-    land([(str(cid), "hot", "good", at()) for cid in range(3000)], [("other", None, at())])
-    logs = [("hot", log_xml(), at(7)), ("hot", log_xml(), at(7, microseconds=1)), ("x", "", at(90))]
-    land([("1", "new", "bad", at(90))], logs)
+
+def test_the_wait_of_the_join_includes_its_end(tmp_path, streams, inbox):
+    logs = [("r", log_xml(), at(7)), ("r", log_xml(), at(7, microseconds=1)), ("r", None, at(-7))]
+    for delivery in ({REVIEW_FEED: [("1", "r", "good", at())]}, {LOG_FEED: logs}):
+        write_archive(tmp_path, **delivery)
+        matching.match_streams(streams, inbox.reviews, inbox.logs).awaitTermination()
     matches = streams.store.read(matching.MATCHES_TABLE)
-    assert_rows(matches.select("cid", "log_landed_at"), [(str(cid), at(7)) for cid in range(3000)])
-    assert streams.store.read(f"{matching.MATCHES_TABLE}_hot_ids").first().hot_slices == 3
-    assert state_rows(spark, streams.checkpoint(matching.MATCHES_TABLE), joinSide="left") == 1
+    assert_rows(matches.select("log_landed_at"), [(at(7),), (at(-7),)])
+
+
+def test_batches_out_of_reach_are_not_read_again(spark, store):
+    seen = events.EventLog(store, "seen", "logs", schemas.struct(id=schemas.BIGINT))
+    for first in (0, 100, 200):
+        batch = spark.range(first, first + 100).selectExpr("id", "id AS micros", "'logs' AS feed")
+        seen.add(batch, f"from-{first}", events.spans_by_feed(batch))
+    recent = seen.read(events.Span(250, 999))
+    assert recent.count() == 50 and rows_scanned(recent) <= 100
+
+
+def test_an_id_that_turns_hot_in_a_later_batch_is_split(spark, tmp_path, streams, inbox, monkeypatch):
+    plans, join_within = [], events.join_within
+
+    def watched(*sides):
+        (joined := join_within(*sides)).collect()
+        plans.append(plan_of(joined))
+        return joined
+
+    monkeypatch.setattr(events, "join_within", watched)
+    small_cluster = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+    }
+    with settings(spark, small_cluster):
+        write_archive(tmp_path, log_reviews=[("hot", log_xml(), at())])
+        matching.match_streams(streams, inbox.reviews, inbox.logs).awaitTermination()
+        for _ in range(4):
+            write_archive(tmp_path, movie_reviews=[(str(n), "hot", "", at()) for n in range(1_000)])
+        matching.match_streams(streams, inbox.reviews, inbox.logs).awaitTermination()
+    assert streams.store.read(matching.MATCHES_TABLE).count() == 4_000
+    assert any("skew=true" in plan for plan in plans)
+
+
+def test_small_batches_read_few_pages_and_leave_no_scratch(spark, tmp_path, streams, monkeypatch):
+    history = Archive(spark, write_busy_archive(tmp_path, 30_000))
+    stored = flag_reviews(history.reviews), exported_lines(history.purchases)
+    start = partial(totals.total_facts, streams, Inbox(spark, str(tmp_path), max_files=1).logs, *stored)
+    start().awaitTermination()
+    scans, scratch = watch_lookups(monkeypatch, totals, tables), Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    for _ in range(3):
+        write_busy_archive(tmp_path, 2)
+    start().awaitTermination()
+    assert len(scans) == 6 and max(map(rows_scanned, scans)) < 4_500
+    assert scratch.names() == before
+    assert streams.store.read(totals.FACTS_TABLE).where("review_count = 4").count() == 2
 
 
 def test_an_alert_is_raised_only_once_its_wait_is_over(tmp_path, streams, inbox):
@@ -123,7 +208,6 @@ def test_an_open_session_is_carried_across_a_restart(tmp_path, streams, inbox):
         sessions.track_sessions(streams, inbox.reviews).awaitTermination()
     alone = at(hours=5, microseconds=1)
     closed = [("1", at(), at(hours=3), 3, 3), ("1", alone, alone, 1, 1)]
-    assert_rows(streams.store.read(sessions.CLOSED_SESSIONS_TABLE), closed)
     assert_rows(sessions.all_sessions(streams), [*closed, ("1", at(9), at(9), 1, 1)])
 
 
