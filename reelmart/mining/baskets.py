@@ -114,7 +114,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 def tiled_pairs(items: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """Pair counts of distinct (`basket`, `product`) rows, in tiles of about `side` by `side`.
 
-    The tiles of one basket are spread over all tasks.
+    The tiles of one basket, those on and above the diagonal, are spread over all tasks.
     """
     widths = items.groupBy("basket").agg(F.ceil(F.count("*") / side).alias("width"))
     strips = (
@@ -124,10 +124,16 @@ def tiled_pairs(items: DataFrame, side: int = TILE_SIDE) -> DataFrame:
         .selectExpr("basket", "strip", "explode(sequence(0, width - 1)) AS facing", "products")
     )
     tile = ["basket", "row", "column"]
-    rows = spread_by(strips.toDF("basket", "row", "column", "firsts"), *tile)
-    tiles = rows.join(strips.toDF("basket", "column", "row", "seconds"), tile)
-    combined = tiles.selectExpr("explode(firsts) AS a", "seconds")
-    return _count_pairs(combined.selectExpr("a", "explode(seconds) AS b").where("a < b"))
+    rows = strips.toDF("basket", "row", "column", "firsts").where("row <= column")
+    columns = strips.toDF("basket", "column", "row", "seconds").where("row <= column")
+    return _count_pairs(
+        spread_by(rows, *tile)
+        .join(columns, tile)
+        .selectExpr("row = column AS diagonal", "explode(firsts) AS a", "seconds")
+        .selectExpr("diagonal", "a", "explode(seconds) AS b")
+        .where("a < b OR NOT diagonal")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    )
 
 
 def _confirmed_pairs(pairs: DataFrame, large: DataFrame) -> DataFrame:

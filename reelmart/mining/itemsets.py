@@ -15,7 +15,7 @@ from reelmart.sources.scratch import materialize
 def pair_rules(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """Each pair found in `min_baskets` baskets, with the confidence and lift of "a, so b"."""
     holding = baskets.product_counts()
-    pairs = baskets.frequent_pairs(min_baskets)
+    pairs = baskets.without_rare(min_baskets).frequent_pairs(min_baskets)
     for side in ("a", "b"):
         pairs = splittable_join(pairs, holding.toDF(side, f"holding_{side}"), [side])
     return pairs.selectExpr(
