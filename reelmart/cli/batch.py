@@ -7,19 +7,35 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from reelmart import schemas
 from reelmart.cli.options import add_command
 from reelmart.functions.text import KEYWORD
 from reelmart.plans import purchases, staging
+from reelmart.plans.compaction import TARGET_FILE_BYTES, compact_by_month
+from reelmart.plans.erasure import ErasureIncomplete, erase_customers
 from reelmart.plans.names import TableNames
 from reelmart.plans.stages import RunPolicy
 from reelmart.plans.warehouse import STAGES, Warehouse, WarehouseConfig
 from reelmart.quality.integrity import check_star_schema
+from reelmart.sources.csv_feeds import USUAL_NULL_MARKERS, CsvSettings
 from reelmart.sources.database import Database
 
 # Credentials come from the environment, because a command line is visible to other users.
 CREDENTIAL_VARIABLES = {"user": "REELMART_JDBC_USER", "password": "REELMART_JDBC_PASSWORD"}
 
 
+def store_reviews(spark: SparkSession, options: Namespace) -> None:
+    """Store the records of a review CSV file as Parquet, unaltered."""
+    paths = options.input_file, options.output_path
+    staging.store_records(spark, *paths, schemas.RAW_REVIEWS, _csv_settings(options))
+
+
+def store_logs(spark: SparkSession, options: Namespace) -> None:
+    """Store the records of a log CSV file as Parquet, unaltered."""
+    paths = options.input_file, options.output_path
+    staging.store_records(spark, *paths, schemas.RAW_LOGS, _csv_settings(options))
+
+
 def stage_reviews(spark: SparkSession, options: Namespace) -> None:
     """Flag the reviews of a CSV file as positive or not, and stage them as a table."""
     staging.stage_reviews(spark, keyword=options.keyword, **_staging_arguments(options))
@@ -35,8 +51,7 @@ def load_purchases(spark: SparkSession, options: Namespace) -> None:
     source = {
         "input_file": options.input_file,
         "table": options.typed_table,
-        "multiline": options.multiline,
-        "timestamp_format": options.timestamp_format,
+        "settings": _csv_settings(options),
     }
     if database := _database(spark, options):
         if options.load_id:
@@ -46,6 +61,19 @@ def load_purchases(spark: SparkSession, options: Namespace) -> None:
         purchases.load_purchases(spark, folder=options.folder, load_id=options.load_id, **source)
 
 
+def count_markers(spark: SparkSession, options: Namespace) -> None:
+    """Count, per column and null marker, the lines of a purchase file that a load drops and keeps."""
+    counts = purchases.count_markers(spark, options.input_file, _csv_settings(options))
+    for row in sorted(counts.collect()):
+        print("{} {!r}: {} dropped, {} loaded".format(*row))
+
+
+def compact_purchases(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the small files of the typed purchase table into large ones, by invoice month."""
+    table = purchases.open_typed_table(spark, options.typed_table, options.folder)
+    compact_by_month(table, options.target_bytes)
+
+
 def export_purchases(spark: SparkSession, options: Namespace) -> None:
     """Export customer, quantity and price of the typed table to CSV, and register the files."""
     database = _database(spark, options)
@@ -71,6 +99,17 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     warehouse.changes().groupBy("change").count().show()
 
 
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase customers with their purchases, reviews and logs, and restate dimensions and facts.
+
+    It fails while superseded folders of earlier runs still hold their rows, and lists those.
+    """
+    try:
+        erase_customers(_warehouse(spark, options), spark.read.parquet(options.customers))
+    except ErasureIncomplete as incomplete:
+        raise SystemExit(str(incomplete)) from None
+
+
 def check(spark: SparkSession, options: Namespace) -> None:
     """Check the stored facts against the dimensions and the staged tables; fail on a violation."""
     warehouse = _warehouse(spark, options)
@@ -84,6 +123,11 @@ def check(spark: SparkSession, options: Namespace) -> None:
 
 def add_commands(commands) -> None:
     """Declare the commands of this module."""
+    for name, job in {"store-reviews": store_reviews, "store-logs": store_logs}.items():
+        storing = add_command(commands, name, job)
+        _add_input_options(storing)
+        _add_output_options(storing)
+
     reviews = add_command(commands, "stage-reviews", stage_reviews)
     _add_staging_options(reviews, TableNames.reviews)
     reviews.add_argument("--keyword", default=KEYWORD, help="token that makes a review positive")
@@ -95,9 +139,16 @@ def add_commands(commands) -> None:
     load = add_command(commands, "load-purchases", load_purchases)
     _add_input_options(load)
     _add_typed_table_options(load)
-    load.add_argument("--timestamp-format", help="pattern of the invoice dates, unless ISO 8601")
     load.add_argument("--load-id", help="a load whose id was used before adds nothing")
 
+    counting = add_command(commands, "count-markers", count_markers)
+    _add_input_options(counting)
+    counting.set_defaults(null_markers=USUAL_NULL_MARKERS)
+
+    compact = add_command(commands, "compact-purchases", compact_purchases)
+    _add_typed_table_options(compact, in_database=False)
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES, help="of a file")
+
     export = add_command(commands, "export-purchases", export_purchases)
     _add_typed_table_options(export)
     _add_output_options(export, TableNames.purchases_export)
@@ -110,22 +161,35 @@ def add_commands(commands) -> None:
     _add_warehouse_options(refreshing)
     refreshing.add_argument("--build-id", help="give a failed refresh's id again to resume it")
 
+    erasing = add_command(commands, "erase", erase)
+    _add_warehouse_options(erasing)
+    erasing.add_argument("--customers", required=True, help="Parquet table with a customer_id")
+
     _add_warehouse_options(add_command(commands, "check", check))
 
 
 def _add_input_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--input-file", required=True, help="headered CSV file, folder or glob")
+    parser.add_argument(
+        "--input-file", "--input_file", required=True, help="headered CSV file, folder or glob"
+    )
+    parser.add_argument(
+        "--null-markers", nargs="*", help="fields that mean missing; alone, NA, NULL and the like"
+    )
+    parser.add_argument("--timestamp-format", help="pattern of the times, unless ISO 8601")
     parser.add_argument(
         "--single-line",
         dest="multiline",
         action="store_false",
-        help="no field holds a line break, so a large file can be split over many tasks",
+        help="no field holds a line break, which saves a pass over a large file",
     )
 
 
-def _add_output_options(parser: ArgumentParser, table: str) -> None:
-    parser.add_argument("--output-path", required=True, help="folder to write; must not exist")
-    parser.add_argument("--table", default=table, help="name to register the folder under")
+def _add_output_options(parser: ArgumentParser, table: str | None = None) -> None:
+    parser.add_argument(
+        "--output-path", "--output_path", required=True, help="folder to write; must not exist"
+    )
+    if table:
+        parser.add_argument("--table", default=table, help="name to register the folder under")
 
 
 def _add_staging_options(parser: ArgumentParser, table: str) -> None:
@@ -136,20 +200,26 @@ def _add_staging_options(parser: ArgumentParser, table: str) -> None:
     )
 
 
-def _add_typed_table_options(parser: ArgumentParser) -> None:
+def _add_typed_table_options(parser: ArgumentParser, in_database: bool = True) -> None:
     parser.add_argument("--typed-table", required=True, help="name of the typed purchase table")
     place = parser.add_mutually_exclusive_group()
     place.add_argument("--folder", help="where its files lie, unless in its database's folder")
-    place.add_argument("--jdbc-url", help="the outside database that holds it")
+    if in_database:
+        place.add_argument("--jdbc-url", help="the outside database that holds it")
 
 
 def _add_warehouse_options(parser: ArgumentParser) -> None:
     parser.add_argument("--config", required=True, type=Path, help="TOML file of paths and names")
 
 
+def _csv_settings(options: Namespace) -> CsvSettings:
+    markers = () if options.null_markers is None else options.null_markers or USUAL_NULL_MARKERS
+    return CsvSettings(markers, options.timestamp_format, options.multiline)
+
+
 def _staging_arguments(options: Namespace) -> dict:
-    names = ("input_file", "output_path", "table", "file_format", "multiline")
-    return {name: getattr(options, name) for name in names}
+    names = ("input_file", "output_path", "table", "file_format")
+    return {name: getattr(options, name) for name in names} | {"settings": _csv_settings(options)}
 
 
 def _database(spark: SparkSession, options: Namespace) -> Database | None:
@@ -161,5 +231,7 @@ def _database(spark: SparkSession, options: Namespace) -> Database | None:
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     settings = tomllib.loads(options.config.read_text(encoding="utf-8"))
     names, policy = settings.pop("names", {}), settings.pop("policy", {})
+    for feed in ("reviews_csv", "logs_csv", "purchases_csv"):
+        settings[feed] = CsvSettings(**settings.get(feed, {}))
     config = WarehouseConfig(names=TableNames(**names), **settings)
     return Warehouse(spark, config, RunPolicy(**policy))

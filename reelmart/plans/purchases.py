@@ -6,12 +6,14 @@ The typed table lies in the catalog or, for a shop that keeps it there, in an ou
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.functions.money import has_customer
 from reelmart.plans.cleaning import purchases_as_text, type_purchases
 from reelmart.plans.names import TableNames
 from reelmart.sources.catalog import identifier, register_external
-from reelmart.sources.csv_feeds import read_feed
+from reelmart.sources.csv_feeds import CsvSettings, convert_fields, read_feed, read_fields
 from reelmart.sources.database import Database
 from reelmart.sources.tables import BatchTable
 
@@ -32,8 +34,7 @@ def load_purchases(
     *,
     folder: str | None = None,
     load_id: str | None = None,
-    multiline: bool = True,
-    timestamp_format: str | None = None,
+    settings: CsvSettings = CsvSettings(),
 ) -> DataFrame:
     """Append the lines of a CSV file that have a customer, and return the whole typed table.
 
@@ -41,20 +42,40 @@ def load_purchases(
     its lines, unless both loads give the same `load_id`.
     """
     typed = open_typed_table(spark, table, folder)
-    typed.append(_typed_lines(spark, input_file, multiline, timestamp_format), load_id)
+    typed.append(read_lines(spark, input_file, settings), load_id)
     return typed.read()
 
 
+def count_markers(spark: SparkSession, input_file: str, settings: CsvSettings) -> DataFrame:
+    """For each `column_name` and null `marker` found in it, what a load does with those lines.
+
+    `dropped_lines` have no usable customer, and `loaded_lines` are stored.
+    """
+    schema = schemas.RAW_PURCHASES
+    written = F.create_map(*[x for name in schema.names for x in (F.lit(name), F.nvl(name, F.lit("")))])
+    markers = F.map_filter(written, lambda _, text: text.isin(*settings.null_markers))
+    fields = read_fields(spark, input_file, schema, settings).withColumn("markers", markers)
+    is_loaded = has_customer(F.col("customer_id")).eqNullSafe(True)
+    return (
+        convert_fields(fields, schema, settings)
+        .select("customer_id", F.explode("markers").alias("column_name", "marker"))
+        .groupBy("column_name", "marker")
+        .agg(
+            F.count_if(~is_loaded).alias("dropped_lines"),
+            F.count_if(is_loaded).alias("loaded_lines"),
+        )
+    )
+
+
 def load_into_database(
     database: Database,
     input_file: str,
     table: str,
     *,
-    multiline: bool = True,
-    timestamp_format: str | None = None,
+    settings: CsvSettings = CsvSettings(),
 ) -> None:
     """As `load_purchases`, for a typed table in an outside database."""
-    database.append(_typed_lines(database.spark, input_file, multiline, timestamp_format), table)
+    database.append(read_lines(database.spark, input_file, settings), table)
 
 
 def export_purchases(
@@ -85,10 +106,6 @@ def register_export(spark: SparkSession, table: str, folder: str) -> None:
     register_external(spark, table, folder, schemas.EXPORTED_PURCHASES, "csv", {"header": "true"})
 
 
-def _typed_lines(
-    spark: SparkSession, path: str, multiline: bool, timestamp_format: str | None
-) -> DataFrame:
-    raw = read_feed(
-        spark, path, schemas.RAW_PURCHASES, multiline=multiline, timestamp_format=timestamp_format
-    )
-    return type_purchases(raw)
+def read_lines(spark: SparkSession, path: str, settings: CsvSettings) -> DataFrame:
+    """The lines of a CSV file as the typed table keeps them."""
+    return type_purchases(read_feed(spark, path, schemas.RAW_PURCHASES, settings))

@@ -11,8 +11,9 @@ from reelmart.plans.cleaning import exported_lines, extract_logs, flag_reviews,
 from reelmart.plans.facts import build_facts
 from reelmart.plans.names import TableNames
 from reelmart.plans.purchases import export_purchases, load_purchases, open_typed_table
+from reelmart.plans.replayed import warehouse_in, warehouse_with_all_files
 from reelmart.plans.staging import stage, stage_logs, stage_reviews
-from reelmart.plans.warehouse import Warehouse, WarehouseConfig
+from reelmart.plans.warehouse import Warehouse
 from reelmart.session import side_by_side
 from reelmart.sources import replay
 from reelmart.sources.archive import Archive
@@ -90,14 +91,14 @@ def facts_movie_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from three CSV feeds and return its facts with the ids resolved."""
-    warehouse = _warehouse_with_all_files(spark, data_dir)
+    warehouse = warehouse_with_all_files(spark, data_dir)
     warehouse.build()
     return warehouse.facts()
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build once purchases and reviews are in, start it again, and measure every table."""
-    stopped = _warehouse_with_all_files(spark, data_dir)
+    stopped = warehouse_with_all_files(spark, data_dir)
     stopped.build(only=["load_purchases", "stage_reviews"])
     restarted = Warehouse(spark, stopped.config)
     restarted.build()
@@ -109,7 +110,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store, archive = Store.temporary(spark), Archive(spark, data_dir)
     feeds = (archive.reviews, archive.logs, archive.purchases)
     earlier, later = zip(*(replay.deliveries(feed, [replay.MID_YEAR]) for feed in feeds))
-    warehouse = _warehouse(store)
+    warehouse = warehouse_in(store)
     replay.all_as_csv(*earlier, store.folder("raw/earlier"))
     warehouse.build()
     replay.all_as_csv(*later, store.folder("raw/later"))
@@ -128,16 +129,3 @@ def _dimension(spark: SparkSession, data_dir: str, dimension: dimensions.Dimensi
     stage(extract_logs(logs), store.folder("logs"), names.logs)
     dimensions.create_dimension(spark, dimension, names)
     return dimension.read(spark, names)
-
-
-def _warehouse(store: Store) -> Warehouse:
-    """A warehouse in `store` that reads every delivery below the store's `raw` folder."""
-    files = [store.folder(f"raw/*/{feed}") for feed in ("reviews", "logs", "purchases")]
-    config = WarehouseConfig(*files, root=store.folder("warehouse"), database=store.database)
-    return Warehouse(store.spark, config)
-
-
-def _warehouse_with_all_files(spark: SparkSession, data_dir: str) -> Warehouse:
-    store, archive = Store.temporary(spark), Archive(spark, data_dir)
-    replay.all_as_csv(archive.reviews, archive.logs, archive.purchases, store.folder("raw/all"))
-    return _warehouse(store)

@@ -3,13 +3,14 @@
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmart import schemas
 from reelmart.functions.text import KEYWORD
 from reelmart.plans.cleaning import extract_logs, flag_reviews
 from reelmart.plans.names import TableNames
 from reelmart.sources.catalog import identifier, register_external
-from reelmart.sources.csv_feeds import read_feed
+from reelmart.sources.csv_feeds import CsvSettings, read_feed
 
 
 def default_format(spark: SparkSession) -> str:
@@ -21,6 +22,21 @@ def default_format(spark: SparkSession) -> str:
     return "avro"
 
 
+def store_records(
+    spark: SparkSession,
+    input_file: str,
+    output_path: str,
+    schema: StructType,
+    settings: CsvSettings = CsvSettings(),
+) -> DataFrame:
+    """Store every record of a CSV file as Parquet, unaltered, and return them as stored.
+
+    Fails if `output_path` exists.
+    """
+    read_feed(spark, input_file, schema, settings).write.parquet(output_path)
+    return spark.read.schema(schema).parquet(output_path)
+
+
 def stage_reviews(
     spark: SparkSession,
     input_file: str,
@@ -28,16 +44,14 @@ def stage_reviews(
     *,
     table: str = TableNames.reviews,
     file_format: str | None = None,
-    multiline: bool = True,
+    settings: CsvSettings = CsvSettings(),
     keyword: str = KEYWORD,
 ) -> DataFrame:
     """Flag each review of a CSV file, stage the flags and return the staged table.
 
     A keyword on Spark's English stop list flags nothing. Fails if `output_path` exists.
     """
-    stop_words = [] if keyword == KEYWORD else StopWordsRemover.loadDefaultStopWords("english")
-    reviews = read_feed(spark, input_file, schemas.RAW_REVIEWS, multiline=multiline)
-    return stage(flag_reviews(reviews, keyword, stop_words), output_path, table, file_format)
+    return stage(read_reviews(spark, input_file, settings, keyword), output_path, table, file_format)
 
 
 def stage_logs(
@@ -47,15 +61,25 @@ def stage_logs(
     *,
     table: str = TableNames.logs,
     file_format: str | None = None,
-    multiline: bool = True,
+    settings: CsvSettings = CsvSettings(),
     strict: bool = False,
 ) -> DataFrame:
     """Extract the fields of each session log of a CSV file, stage them and return the table.
 
     Fails if `output_path` exists and, if `strict`, on the first unreadable document.
     """
-    logs = read_feed(spark, input_file, schemas.RAW_LOGS, multiline=multiline)
-    return stage(extract_logs(logs, strict), output_path, table, file_format)
+    return stage(read_logs(spark, input_file, settings, strict), output_path, table, file_format)
+
+
+def read_reviews(spark: SparkSession, path: str, settings: CsvSettings, keyword: str) -> DataFrame:
+    """The reviews of a CSV file as they are staged."""
+    stop_words = [] if keyword == KEYWORD else StopWordsRemover.loadDefaultStopWords("english")
+    return flag_reviews(read_feed(spark, path, schemas.RAW_REVIEWS, settings), keyword, stop_words)
+
+
+def read_logs(spark: SparkSession, path: str, settings: CsvSettings, strict: bool) -> DataFrame:
+    """The session logs of a CSV file as they are staged."""
+    return extract_logs(read_feed(spark, path, schemas.RAW_LOGS, settings), strict)
 
 
 def stage(rows: DataFrame, path: str, table: str, file_format: str | None = None) -> DataFrame:

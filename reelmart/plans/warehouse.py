@@ -8,7 +8,7 @@ The three branches run side by side. A stage that fails stops its own branch and
 """
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +23,8 @@ from reelmart.plans.names import DATABASE, TableNames
 from reelmart.plans.stages import RunPolicy, Stage, run_stage
 from reelmart.session import side_by_side
 from reelmart.sources.catalog import create_database, identifier, register_external, unregister
-from reelmart.sources.folders import unique_name
+from reelmart.sources.csv_feeds import CsvSettings
+from reelmart.sources.folders import Folder, unique_name
 from reelmart.sources.journal import Journal
 
 BRANCHES = (
@@ -48,11 +49,30 @@ class WarehouseConfig:
     names: TableNames = TableNames()
     keyword: str = KEYWORD
     strict_logs: bool = False
-    multiline: bool = True
-    timestamp_format: str | None = None
+    reviews_csv: CsvSettings = CsvSettings()
+    logs_csv: CsvSettings = CsvSettings()
+    purchases_csv: CsvSettings = CsvSettings()
     staging_format: str | None = None
 
 
+@dataclass(frozen=True)
+class _Sources:
+    """Where a build gets its typed purchase lines, flagged reviews and extracted logs."""
+
+    lines: Callable[[], DataFrame]
+    reviews: Callable[[], DataFrame]
+    logs: Callable[[], DataFrame]
+
+    @classmethod
+    def raw_files(cls, spark: SparkSession, config: WarehouseConfig) -> "_Sources":
+        reviews = config.reviews_file, config.reviews_csv, config.keyword
+        return cls(
+            partial(purchases.read_lines, spark, config.purchases_file, config.purchases_csv),
+            partial(staging.read_reviews, spark, *reviews),
+            partial(staging.read_logs, spark, config.logs_file, config.logs_csv, config.strict_logs),
+        )
+
+
 class Warehouse:
     """A warehouse at `config.root`. Each build has a folder and a journal of finished stages."""
 
@@ -62,6 +82,7 @@ class Warehouse:
         self.spark, self.config, self.policy = spark, config, policy or RunPolicy()
         self.names = config.names.in_database(config.database)
         self._refreshes = Journal(spark, f"{config.root}/builds")
+        self._raw_files = _Sources.raw_files(spark, config)
 
     def build(self, only: Collection[str] = STAGES) -> None:
         """Run the stages that are not finished yet; on a finished warehouse, register its tables.
@@ -70,7 +91,7 @@ class Warehouse:
         """
         if unknown := set(only) - set(STAGES):
             raise ValueError(f"unknown stages: {sorted(unknown)}")
-        self._run(self._builds()[-1], self.config.database, only)
+        self._run(self.builds()[-1], self.config.database, self._raw_files, only)
 
     def refresh(self, build_id: str | None = None) -> None:
         """Build everything again from the raw files and replace the tables.
@@ -79,28 +100,54 @@ class Warehouse:
         when its facts are written. A failure thus leaves the old facts together with the staged
         logs that their ids come from. Give a failed refresh's `build_id` again to resume it.
         """
-        build_id = build_id or unique_name()
-        if build_id not in self._builds():
-            self._run(build_id, self._private_database(build_id), STAGES)
-            self._refreshes.record(build_id, self._journal(build_id).root)
-        self.register()
+        self._replace(build_id or unique_name(), self._raw_files)
+
+    def restate(self, build_id: str, lines: DataFrame, reviews: DataFrame, logs: DataFrame) -> None:
+        """As `refresh`, from typed lines, staged reviews and staged logs instead of raw files."""
+        self._replace(build_id, _Sources(lambda: lines, lambda: reviews, lambda: logs))
 
     def register(self) -> None:
         """Put the finished tables of the current build into this session's catalog."""
-        self._register(self._builds()[-1], self.config.database)
+        self._register(self.builds()[-1], self.config.database)
+
+    def builds(self) -> list[str]:
+        """The ids of the builds that have been in use, ending with the current one."""
+        return [FIRST_BUILD, *(entry.label for entry in self._refreshes.entries())]
+
+    def pinned_names(self, build_id: str | None = None) -> TableNames:
+        """Names for the tables of one build, by default the current, which no refresh moves."""
+        build_id = build_id or self.builds()[-1]
+        database = self._private_database(build_id)
+        self._register(build_id, database)
+        return self.config.names.in_database(database)
+
+    def superseded_folders(self) -> list[str]:
+        """What earlier builds and failed attempts have left on disk."""
+        in_use = {entry.folder for entry in self._journal(self.builds()[-1]).entries()}
+
+        def within(folder: str) -> list[str]:
+            names = Folder(self.spark, folder).names()
+            return [f"{folder}/{name}" for name in names if not name.startswith("_journal")]
+
+        written = (stage for build in within(self._refreshes.root) for stage in within(build))
+        return [folder for folder in written if folder not in in_use]
 
     def facts(self) -> DataFrame:
         """The stored facts with their ids resolved."""
         return resolve_facts(self.spark, self.names)
 
     def changes(self) -> DataFrame:
-        """The fact rows that the current build added or changed, with their old measures."""
-        builds = self._builds()
-        if len(builds) < 2 or not self._journal(builds[-2]).find(FACTS_STAGE):
+        """The fact rows that the current build added or changed, with their old measures.
+
+        If the previous build's facts are gone, all rows count as added.
+        """
+        *earlier, _ = self.builds()
+        old_facts = earlier and self._journal(earlier[-1]).find(FACTS_STAGE)
+        if not old_facts or not Folder(self.spark, old_facts.folder).count():
             first = self.facts()
             return compare_facts(first.limit(0), first)
-        old, new = side_by_side(self.spark, partial(self._facts_of, builds[-2]), self.facts)
-        return compare_facts(old, new)
+        old = partial(resolve_facts, self.spark, self.pinned_names(earlier[-1]))
+        return compare_facts(*side_by_side(self.spark, old, self.facts))
 
     def control_totals(self) -> DataFrame:
         """Each table's `row_count` and `control_total`, to check one build against another."""
@@ -123,13 +170,18 @@ class Warehouse:
         ]
         return reduce(DataFrame.unionByName, measured)
 
-    def _facts_of(self, build_id: str) -> DataFrame:
-        database = self._private_database(build_id)
-        self._register(build_id, database)
-        return resolve_facts(self.spark, self.config.names.in_database(database))
-
-    def _builds(self) -> list[str]:
-        return [FIRST_BUILD, *(entry.label for entry in self._refreshes.entries())]
+    def _replace(self, build_id: str, sources: _Sources) -> None:
+        """The build becomes current when it is recorded, which is last. Until then it is undone."""
+        if build_id in self.builds():
+            self.register()
+            return
+        self._run(build_id, self._private_database(build_id), sources, STAGES)
+        try:
+            self._register(build_id, self.config.database)
+            self._refreshes.record(build_id, self._journal(build_id).root)
+        except BaseException:
+            self.register()
+            raise
 
     def _journal(self, build_id: str) -> Journal:
         return Journal(self.spark, f"{self._refreshes.root}/{build_id}")
@@ -137,8 +189,8 @@ class Warehouse:
     def _private_database(self, build_id: str) -> str:
         return re.sub("[^0-9A-Za-z]", "_", f"{self.config.database}_build_{build_id}")
 
-    def _run(self, build_id: str, database: str, only: Collection[str]) -> None:
-        journal, stages = self._journal(build_id), self._stages(database)
+    def _run(self, build_id: str, database: str, sources: _Sources, only: Collection[str]) -> None:
+        journal, stages = self._journal(build_id), self._stages(database, sources)
 
         def run_branch(branch: tuple[str, ...]) -> bool:
             for name in branch:
@@ -151,20 +203,23 @@ class Warehouse:
             run_branch((FACTS_STAGE,))
 
     def _register(self, build_id: str, database: str) -> None:
-        stages = self._stages(database)
+        """The facts are withdrawn first and return last, so they never meet another build's ids."""
+        stages = self._stages(database, self._raw_files)
+        unregister(self.spark, self.config.names.in_database(database).facts)
         for finished in self._journal(build_id).entries():
             stages[finished.label].register(finished.folder)
 
-    def _stages(self, database: str) -> dict[str, Stage]:
+    def _stages(self, database: str, sources: _Sources) -> dict[str, Stage]:
         create_database(self.spark, database, f"{self.config.root}/databases/{database}")
         names = self.config.names.in_database(database)
-        stages = _define_stages(self.spark, self.config, names)
+        stages = _define_stages(self.spark, self.config, names, sources)
         return {stage.name: stage for stage in stages}
 
 
-def _define_stages(spark: SparkSession, config: WarehouseConfig, names: TableNames) -> list[Stage]:
+def _define_stages(
+    spark: SparkSession, config: WarehouseConfig, names: TableNames, sources: _Sources
+) -> list[Stage]:
     file_format = config.staging_format or staging.default_format(spark)
-    files = {"file_format": file_format, "multiline": config.multiline}
 
     def register_typed(folder: str) -> None:
         unregister(spark, names.purchases_typed)
@@ -172,27 +227,18 @@ def _define_stages(spark: SparkSession, config: WarehouseConfig, names: TableNam
 
     def load_typed(folder: str) -> None:
         # Every attempt appends to an empty table, so a restart cannot double the lines.
-        register_typed(folder)
-        purchases.load_purchases(
-            spark,
-            config.purchases_file,
-            names.purchases_typed,
-            folder=folder,
-            multiline=config.multiline,
-            timestamp_format=config.timestamp_format,
-        )
+        unregister(spark, names.purchases_typed)
+        purchases.open_typed_table(spark, names.purchases_typed, folder).append(sources.lines())
 
     def export(folder: str) -> None:
         typed, table = names.purchases_typed, names.purchases_export
         purchases.export_purchases(spark, typed, folder, table=table)
 
     def stage_reviews(folder: str) -> None:
-        source, keyword = config.reviews_file, config.keyword
-        staging.stage_reviews(spark, source, folder, table=names.reviews, keyword=keyword, **files)
+        staging.stage(sources.reviews(), folder, names.reviews, file_format)
 
     def stage_logs(folder: str) -> None:
-        source, strict = config.logs_file, config.strict_logs
-        staging.stage_logs(spark, source, folder, table=names.logs, strict=strict, **files)
+        staging.stage(sources.logs(), folder, names.logs, file_format)
 
     def create_views(_folder: str) -> None:
         create_dimensions(spark, names)

@@ -9,25 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.operators.joins import splittable_join
 from reelmart.plans.dimensions import snapshot_dimensions
 from reelmart.plans.facts import MEASURES, MEMBERS, measure_sums, staged_facts
 from reelmart.plans.names import TableNames
 from reelmart.sources.catalog import identifier
 
-# The fact rows that each check counts. Amounts depend in their last bits on the order of adding.
+# Amounts depend in their last bits on the order of adding.
+_MEASURES_AGREE = """(
+    review_count <=> due_review_count AND review_score <=> due_review_score AND (
+        amount_spent <=> due_amount_spent
+        OR (abs(amount_spent - due_amount_spent) - 1e-6 * abs(due_amount_spent) <= 1e-3) IS TRUE
+    )
+)"""
+# The fact rows that each check counts.
 VIOLATIONS = {
     "unique_keys": "stored_rows > 1",
     "ids_resolve": " OR ".join(f"{member} IS NULL" for member in MEMBERS),
     "no_missing_rows": "stored_rows IS NULL",
     "no_extra_rows": "due_review_count IS NULL",
-    "measures_match": """
-        stored_rows IS NOT NULL AND due_review_count IS NOT NULL AND NOT (
-            review_count <=> due_review_count AND review_score <=> due_review_score AND (
-                amount_spent <=> due_amount_spent
-                OR (abs(amount_spent - due_amount_spent) <= 1e-3 + 1e-9 * abs(amount_spent)) IS TRUE
-            )
-        )
-    """,
+    "measures_match": f"stored_rows > 0 AND due_review_count > 0 AND NOT {_MEASURES_AGREE}",
 }
 
 
@@ -44,3 +45,33 @@ def check_star_schema(spark: SparkSession, names: TableNames) -> DataFrame:
     counts = [f"count_if({violated}) AS {check}" for check, violated in VIOLATIONS.items()]
     counted = stored.join(due, MEMBERS, "full").selectExpr(*counts)
     return counted.unpivot([], None, "check", "violations")
+
+
+def faulty_keys(spark: SparkSession, names: TableNames) -> DataFrame:
+    """The stored combinations of the four ids that are repeated, unresolved or stale.
+
+    `stored_rows` counts a combination's fact rows, `unresolved_ids` its ids that do not name
+    exactly one member, and `stale_rows` its rows whose measures the staged tables no longer give
+    for those ids. A sound warehouse has no such combination. Nothing is changed.
+    """
+    stored, unresolved = spark.table(identifier(names.facts)), []
+    for dimension, rows in snapshot_dimensions(spark, names).items():
+        members = rows.groupBy(dimension.key).agg(
+            F.count("*").alias(f"{dimension.name}_members"),
+            F.min(dimension.column).alias(dimension.column),
+        )
+        stored = splittable_join(stored, members, [dimension.key], "left")
+        unresolved.append(f"INT({dimension.name}_members IS DISTINCT FROM 1)")
+    due = staged_facts(spark, names).withColumnsRenamed({m: f"due_{m}" for m in MEASURES})
+    is_current = f"unresolved = 0 AND due_review_count IS NOT NULL AND {_MEASURES_AGREE}"
+    return (
+        stored.withColumn("unresolved", F.expr(" + ".join(unresolved)))
+        .join(due, MEMBERS, "left")
+        .groupBy(*schemas.FACT_KEYS.names)
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.max("unresolved").alias("unresolved_ids"),
+            F.count_if(~F.expr(is_current)).alias("stale_rows"),
+        )
+        .where("stored_rows > 1 OR stale_rows > 0")
+    )

@@ -51,12 +51,14 @@ def has_sql(name: str) -> bool:
 
 
 def sql_for(name: str) -> str:
-    """The statement in `<name>.sql`, preceded by the files it lists under `-- uses:` as CTEs."""
-    *used, (_, statement) = _with_used(name).items()
-    if not used:
-        return statement
-    ctes = ",\n".join(f"{title} AS MATERIALIZED (\n{text})" for title, text in used)
-    return f"WITH {ctes}\nSELECT * FROM (\n{statement})"
+    """The statement in `<name>.sql`, as `with_ctes` completes it."""
+    return with_ctes(_sql_text(name))
+
+
+def with_ctes(statement: str) -> str:
+    """A statement, preceded by the files that it lists under `-- uses:` as CTEs."""
+    ctes = [f"{title} AS MATERIALIZED (\n{text})" for title, text in _used_by(statement).items()]
+    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(ctes), statement) if ctes else statement
 
 
 @cache
@@ -64,10 +66,13 @@ def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
-def _with_used(name: str) -> dict[str, str]:
-    text = _sql_files()[name].read_text(encoding="utf-8")
+def _sql_text(name: str) -> str:
+    return _sql_files()[name].read_text(encoding="utf-8")
+
+
+def _used_by(statement: str) -> dict[str, str]:
     statements: dict[str, str] = {}
-    for listed in _USES.findall(text):
-        for used in listed.split(", "):
-            statements |= _with_used(used)
-    return statements | {name: text}
+    for listed in _USES.findall(statement):
+        for name in listed.split(", "):
+            statements |= _used_by(_sql_text(name)) | {name: _sql_text(name)}
+    return statements

@@ -1,10 +1,19 @@
 """The three feeds as headered CSV, with columns taken by position."""
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmart import schemas
+from reelmart.sources.csv_blocks import BYTE_ORDER_MARK, record_blocks
 
 # Quotes inside a quoted field are doubled, and white space is data.
 DIALECT = {
@@ -15,8 +24,51 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Naming a Unicode noncharacter as the null text keeps `""` apart from a missing value.
-_NEVER_IN_TEXT = "\ufdd0"
+# How spreadsheets, databases and C libraries spell a missing value.
+USUAL_NULL_MARKERS = (
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "NULL",
+    "null",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
+)
+
+_REGULAR_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'
+_REGULAR_BLOCK = rf"\A(?:{_REGULAR_FIELD}[,\r\n])*{_REGULAR_FIELD}\z"
+# A quoted text, or else a bare one in which a leading quote closes on its line; then what follows.
+_FIELD = re.compile(
+    r'(?:"((?:[^"]++|"")*+)"|((?:"(?:[^"\r\n]++|"")*+"|(?!"))[^,\r\n]*+))(,|[\r\n]++|\Z)'
+)
+_HEADER = re.compile(rb'[\r\n]*+(?:"[^"\n]*+"|[^"\r\n])*+(?:[\r\n]++|\Z)')
+
+
+@dataclass(frozen=True)
+class CsvSettings:
+    """How one feed's files are read.
+
+    A field that equals one of `null_markers`, quoted or not, is missing; so is an unquoted empty
+    one. Times are ISO 8601 unless a `timestamp_format` is given. A file of more than
+    `whole_file_bytes` is read by many tasks. Turning `multiline` off saves a pass over such files
+    if no field holds a line break.
+    """
+
+    null_markers: Sequence[str] = ()
+    timestamp_format: str | None = None
+    multiline: bool = True
+    whole_file_bytes: int = 8 << 20
 
 
 def as_text(schema: StructType) -> StructType:
@@ -25,26 +77,41 @@ def as_text(schema: StructType) -> StructType:
 
 
 def read_feed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    multiline: bool = True,
-    timestamp_format: str | None = None,
+    spark: SparkSession, path: str, schema: StructType, settings: CsvSettings = CsvSettings()
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them, into the declared columns.
+    """Read a CSV file, a folder or a glob into the declared columns."""
+    return convert_fields(read_fields(spark, path, schema, settings), schema, settings)
 
-    In a feed of only text, a short record is padded and a long one is cut. In a feed with typed
-    columns either would shift values, so it fails the job, as an unreadable value does.
 
-    With `multiline`, quoted fields may hold line breaks and each file is one task. Turn it off
-    for a feed without them, and Spark splits even a single huge file.
+def read_fields(
+    spark: SparkSession, path: str, schema: StructType, settings: CsvSettings = CsvSettings()
+) -> DataFrame:
+    """Every record's fields exactly as written, line breaks included. The header is one line.
+
+    A quote that never closes fails the job. In a feed of only text, a short record is padded and
+    a long one is cut. In a feed with typed columns either would shift values, so it fails too.
     """
-    mode = "PERMISSIVE" if schema == as_text(schema) else "FAILFAST"
-    reader = spark.read.schema(as_text(schema)).options(**DIALECT)
-    text = reader.csv(path, header=True, multiLine=multiline, nullValue=_NEVER_IN_TEXT, mode=mode)
-    typed = [field for field in schema if field.dataType != schemas.STRING]
-    return text.withColumns({field.name: _convert(field, timestamp_format) for field in typed})
+    names, pads = schema.names, schema == as_text(schema)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, text, opens_file in zip(*batch.columns):
+                try:
+                    records = _without_header(text.as_py()) if opens_file.as_py() else text.as_py()
+                    yield from _parse(records, names, pads).to_batches()
+                except ValueError as error:
+                    raise ValueError(f"{error} in {file}") from None
+
+    blocks = record_blocks(spark, path, settings.whole_file_bytes, settings.multiline)
+    return blocks.mapInArrow(parse, as_text(schema))
+
+
+def convert_fields(fields: DataFrame, schema: StructType, settings: CsvSettings) -> DataFrame:
+    """Give the columns of `read_fields` their types. An unreadable value fails the job."""
+    typed = F.struct(*[_convert(field, settings).alias(field.name) for field in schema])
+    others = [name for name in fields.columns if name not in schema.names]
+    # The one-row generator keeps a later filter from skipping the values of the rows it drops.
+    return fields.select(F.inline_outer(F.array(typed)), *others)
 
 
 def write_feed(rows: DataFrame, path: str, schema: StructType) -> None:
@@ -53,10 +120,57 @@ def write_feed(rows: DataFrame, path: str, schema: StructType) -> None:
     text.write.options(**DIALECT).csv(path, header=True)
 
 
-def _convert(field: StructField, timestamp_format: str | None) -> Column:
+def _without_header(text: bytes) -> bytes:
+    text = text.removeprefix(BYTE_ORDER_MARK)
+    if not (header := _HEADER.match(text)):
+        raise ValueError("a quote never closes in the header")
+    return text[header.end() :]
+
+
+def _parse(records: bytes, names: list[str], pads: bool) -> pa.Table:
+    """Arrow's reader takes a block of regular records; any other is read field by field."""
+    if pc.match_substring_regex(records, _REGULAR_BLOCK).as_py():
+        with suppress(pa.ArrowInvalid):
+            return csv.read_csv(
+                # The empty line keeps a byte order mark in the first field from being skipped.
+                pa.BufferReader(b"\n" + records),
+                csv.ReadOptions(use_threads=False, column_names=names, block_size=len(records) + 2),
+                csv.ParseOptions(newlines_in_values=True),
+                csv.ConvertOptions(
+                    column_types=dict.fromkeys(names, pa.string()),
+                    null_values=[""],
+                    strings_can_be_null=True,
+                    quoted_strings_can_be_null=False,
+                ),
+            )
+    rows = list(_records(records.decode(errors="replace").lstrip("\r\n")))
+    if not pads and (uneven := next((row for row in rows if len(row) != len(names)), None)):
+        raise ValueError(f"{len(uneven)} fields instead of {len(names)} at {uneven[0]!r}")
+    schema = pa.schema(dict.fromkeys(names, pa.string()))
+    return pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
+
+
+def _records(text: str) -> Iterator[list[str | None]]:
+    place, fields = 0, []
+    while place < len(text) or fields:
+        if not (field := _FIELD.match(text, place)):
+            raise ValueError(f"a quote never closes at {text[place : place + 40]!r}")
+        quoted, bare, separator = field.groups()
+        fields.append(bare or None if quoted is None else quoted.replace('""', '"'))
+        place = field.end()
+        if separator != ",":
+            yield fields
+            fields = []
+
+
+def _convert(field: StructField, settings: CsvSettings) -> Column:
     text = F.col(field.name)
-    if timestamp_format and field.dataType == schemas.TIMESTAMP:
-        value = F.to_timestamp_ntz(text, F.lit(timestamp_format))
+    if settings.null_markers:
+        text = F.when(~text.isin(*settings.null_markers), text)
+    if field.dataType == schemas.STRING:
+        return text
+    if settings.timestamp_format and field.dataType == schemas.TIMESTAMP:
+        value = F.to_timestamp_ntz(text, F.lit(settings.timestamp_format))
     else:
         value = text.try_cast(field.dataType)
     failure = F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text))

@@ -22,7 +22,6 @@ MERGED_TABLES = {
 STREAMED_TABLES = {
     "reviews": "streamed_reviews",
     "logs": "streamed_logs",
-    "purchase-files": "streamed_purchases",
     "daily-counts": "daily_log_counts",
     "customer-spend": "customer_spend",
     "revenue": "revenue_windows",
@@ -53,7 +52,7 @@ def raw(tmp_path):
 def test_input_and_output_are_required(run, capsys):
     with pytest.raises(SystemExit):
         run("stage-logs")
-    assert "required: --input-file, --output-path" in capsys.readouterr().err
+    assert "required: --input-file/--input_file, --output-path/--output_path" in capsys.readouterr().err
 
 
 def test_the_help_describes_every_query(run, capsys):
@@ -77,6 +76,20 @@ def test_single_jobs(run, store, raw):
     assert_rows(store.read("export"), [("1", 1, 2.5)])
 
 
+def test_raw_records_markers_and_compaction(spark, run, store, raw, capsys):
+    for feed, record in {"reviews": ("1", "r1", "Superb"), "logs": ("r1", log_xml())}.items():
+        run(f"store-{feed} --input_file {raw}/{feed}.csv --output_path {raw}/{feed}")
+        assert_rows(spark.read.parquet(f"{raw}/{feed}"), [record])
+    write_csv(raw / "lines.csv", schemas.RAW_PURCHASES, [purchase(), purchase("NA")])
+    typed = f"--typed-table {store.name('typed')} --folder {raw}/typed"
+    for _ in range(2):
+        run(f"load-purchases --input-file {raw}/lines.csv --null-markers {typed}")
+    run(f"compact-purchases {typed}")
+    assert_rows(store.read("typed"), [(*purchase("1"), 3)] * 2)
+    run(f"count-markers --input-file {raw}/lines.csv")
+    assert "customer_id 'NA': 1 dropped, 0 loaded" in capsys.readouterr().out
+
+
 def test_build_check_and_refresh_from_one_configuration(spark, run, raw, capsys):
     database = f"shop_{unique_name()}"
     (raw / "shop.toml").write_text(
@@ -88,16 +101,21 @@ def test_build_check_and_refresh_from_one_configuration(spark, run, raw, capsys)
         database = "{database}"
         names.facts = "facts"
         policy.retries = 0
+        purchases_csv.null_markers = ["?"]
         """
     )
     run(f"build --config {raw}/shop.toml")
-    write_csv(raw / "lines.csv", schemas.RAW_PURCHASES, [purchase()] * 2)
+    write_csv(raw / "lines.csv", schemas.RAW_PURCHASES, [purchase()] * 2 + [purchase("?")])
     run(f"refresh --config {raw}/shop.toml")
     run(f"check --config {raw}/shop.toml")
     assert_rows(spark.table(f"{database}.facts"), [(1, 1, 1, 1, 5.0, 0, 2)])
     shown = capsys.readouterr().out
     assert "changed" in shown and "measures_match: 0 violations" in shown
 
+    spark.sql("SELECT '1' AS customer_id").write.parquet(f"{raw}/leavers")
+    run(f"erase --config {raw}/shop.toml --customers {raw}/leavers")
+    assert spark.table(f"{database}.facts").isEmpty()
+
 
 def test_each_dropped_file_is_loaded_once(run, store, tmp_path):
     (tmp_path / "user_purchase").mkdir()
@@ -114,7 +132,14 @@ def test_merge(run, store, archives, job):
     assert not store.read(MERGED_TABLES[job]).isEmpty()
 
 
-@pytest.mark.parametrize("job", streams.JOBS)
+def test_stream_of_purchase_files(run, store, tmp_path):
+    (tmp_path / "user_purchase").mkdir()
+    write_csv(tmp_path / "user_purchase/monday.csv", schemas.RAW_PURCHASES, [purchase()])
+    run(f"stream purchase-files --inbox {tmp_path} --root {store.root} --database {store.database}")
+    assert_rows(store.read("streamed_purchases").drop("file_id", "batch"), [purchase("1")])
+
+
+@pytest.mark.parametrize("job", [job for job in streams.JOBS if job != "purchase-files"])
 def test_stream(run, store, archives, job):
     run(f"stream {job} --inbox {archives['odd']} --root {store.root} --database {store.database}")
     assert not store.read(STREAMED_TABLES[job]).isEmpty()

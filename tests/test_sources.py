@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from reelmart import schemas
 from reelmart.session import side_by_side
 from reelmart.sources import catalog, replay
-from reelmart.sources.csv_feeds import read_feed
+from reelmart.sources.csv_feeds import CsvSettings, read_feed
 from reelmart.sources.database import Database
-from reelmart.sources.folders import unique_name
+from reelmart.sources.folders import Folder, remove_if_own, unique_name
+from reelmart.sources.journal import MARKERS_PER_PAGE, Journal
 from reelmart.sources.scratch import materialize, shared_folder
 from reelmart.sources.store import Store
 from reelmart.sources.tables import KeyedTable
@@ -50,8 +51,8 @@ def test_typed_values_survive_a_csv_round_trip(spark):
 def test_columns_are_read_by_position_with_the_given_time_format(spark, tmp_path, multiline):
     path = tmp_path / "lines.csv"
     path.write_bytes(b"a,b,c,d,e,f,g,h\r\n100,A,poster,1,1/2/2021 8:05,2.5,1.0,Albrenia\r\n")
-    options = {"multiline": multiline, "timestamp_format": "M/d/yyyy H:mm"}
-    lines = read_feed(spark, str(path), schemas.RAW_PURCHASES, **options)
+    options = CsvSettings((), "M/d/yyyy H:mm", multiline, whole_file_bytes=0)
+    lines = read_feed(spark, str(path), schemas.RAW_PURCHASES, options)
     assert_rows(lines, [purchase(date=datetime(2021, 1, 2, 8, 5))])
 
 
@@ -179,3 +180,17 @@ def test_a_failed_database_append_adds_nothing(spark, database):
     with pytest.raises(Exception, match="check constraint"):
         database.append(spark.range(80).selectExpr("'b' AS key", "id AS n"), "counts")
     assert_rows(spark.read.jdbc(database.url, "counts"), [("a", 1)])
+
+
+def test_a_long_journal_lists_one_page_per_write(spark, tmp_path, monkeypatch):
+    listed, count = [], Folder.count
+    monkeypatch.setattr(Folder, "count", lambda folder: listed.append(count(folder)) or listed[-1])
+    journal = Journal(spark, str(tmp_path))
+    for number in range(200):
+        journal.record(str(number), journal.fresh_folder())
+    assert len(listed) == 200 and max(listed) < MARKERS_PER_PAGE
+    assert Journal(spark, str(tmp_path)).entries() == journal.entries()
+
+
+def test_a_folder_that_this_run_did_not_make_is_not_removed(spark, tmp_path):
+    assert not remove_if_own(spark, str(tmp_path)) and tmp_path.exists()

@@ -1,17 +1,23 @@
-"""The whole build: failing, restarting and refreshing."""
+"""The whole build: failing, restarting, refreshing and erasing."""
 
 from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelmart import schemas
+from reelmart.plans.erasure import ErasureIncomplete, erase_customers
 from reelmart.plans.stages import RunPolicy, StageFailed
 from reelmart.plans.warehouse import STAGES, Warehouse, WarehouseConfig
+from reelmart.quality.integrity import faulty_keys
+from reelmart.sources import folders
 from reelmart.sources.folders import unique_name
 from reelmart.sources.journal import Journal
-from tests.support import assert_rows, log_xml, purchase, write_csv
+from tests.support import assert_rows, frame, log_xml, purchase, write_csv
 
 DAY = date(2021, 4, 25)
 FACT = (DAY, "Spring", "Mobile", "Aldmere", "Lumen", 5.0, 2, 2)
@@ -97,3 +103,89 @@ def test_a_failed_refresh_keeps_the_old_facts_and_can_be_resumed(spark, tmp_path
 def test_unknown_stages_are_refused(spark, config):
     with pytest.raises(ValueError, match="unknown stages"):
         Warehouse(spark, config).build(only=["fact"])
+
+
+def test_facts_keep_their_own_members_whichever_call_of_the_switch_fails(
+    spark, tmp_path, config, monkeypatch
+):
+    warehouse, run_sql, create_table = Warehouse(spark, config), spark.sql, spark.catalog.createTable
+    warehouse.build()
+    logs = [("r1", log_xml()), ("r2", log_xml(location="Abbey"))]
+    write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, logs)
+    names, old, new = warehouse.names, {"Aldmere": 5.0}, {"Aldmere": 5.0, "Abbey": 2.5}
+
+    def seen_by_a_reader() -> dict | None:
+        if not spark.catalog.tableExists(names.facts):
+            return None
+        places = sorted(row.location for row in spark.table(names.logs).collect())
+        facts = spark.table(names.facts).collect()
+        return {places[fact.id_dim_location - 1]: fact.amount_spent for fact in facts}
+
+    def failing_at(doomed: int, calls, call):
+        def guarded(text: str, *more, **named):
+            changes_public = f"`{config.database}`." in text and not text.startswith("DESCRIBE")
+            if changes_public and next(calls) == doomed:
+                assert seen_by_a_reader() in (old, None, new)
+                raise ConnectionError("lost the catalog")
+            return call(text, *more, **named)
+
+        return guarded
+
+    for doomed in count():
+        calls = count()
+        monkeypatch.setattr(spark, "sql", failing_at(doomed, calls, run_sql))
+        monkeypatch.setattr(spark.catalog, "createTable", failing_at(doomed, calls, create_table))
+        try:
+            warehouse.refresh("next")
+            break
+        except ConnectionError:
+            assert seen_by_a_reader() == old and "next" not in warehouse.builds()
+    assert doomed > 10 and seen_by_a_reader() == new
+    assert faulty_keys(spark, names).isEmpty()
+
+
+def test_repeated_unresolved_and_stale_facts_are_listed(spark, config):
+    warehouse = Warehouse(spark, config)
+    warehouse.build()
+    added = [(1, 1, 1, 1, 5.0005, 2, 2), (1, 1, 1, 1, None, 2, 2), (1, 9, None, 1, 5.0, 2, 2)]
+    frame(spark, schemas.FACTS, added).write.insertInto(warehouse.names.facts)
+    assert_rows(faulty_keys(spark, warehouse.names), [(1, 1, 1, 1, 3, 0, 1), (1, 9, None, 1, 1, 2, 1)])
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, tmp_path, config):
+    # The customer and the phone number are made up for the test.
+    logs = [("r1", log_xml()), ("r2", log_xml(location="Abbey", phoneNumber="555-770077"))]
+    reviews = [("1", "r1", "good"), ("770077", "r2", "bad"), ("3", "r2", "bad"), (None, None, "")]
+    write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, logs)
+    write_csv(tmp_path / "reviews.csv", schemas.RAW_REVIEWS, reviews)
+    write_csv(tmp_path / "lines.csv", schemas.RAW_PURCHASES, [purchase(), purchase(770077)] * 2)
+    warehouse = Warehouse(spark, config)
+    warehouse.build()
+
+    def stop_after_reviews(stage: str, outcome: str) -> None:
+        if (stage, outcome) == ("stage_reviews", "finished"):
+            raise ConnectionError
+
+    interrupted = Warehouse(spark, config, RunPolicy(listener=stop_after_reviews))
+    listed = frame(spark, "customer_id STRING", [("770077",), ("770077",), ("unknown",), (None,)])
+    with pytest.raises(ConnectionError):
+        erase_customers(interrupted, listed)
+    erase_customers(warehouse, listed.limit(0))
+
+    assert_rows(warehouse.facts(), [FACT])
+    assert_rows(spark.table(warehouse.names.dim_location), [(1, "Aldmere")])
+    assert_rows(spark.table(warehouse.names.reviews).select("cid"), [("1",), ("3",), (None,)])
+    for file in Path(config.root).rglob("part-*"):
+        content = file.read_text() if file.suffix == ".csv" else pq.read_table(file).to_pylist()
+        assert "770077" not in str(content)
+
+
+def test_an_erasure_names_the_folders_of_earlier_runs_and_leaves_them(spark, config, monkeypatch):
+    warehouse = Warehouse(spark, config)
+    warehouse.build()
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    with pytest.raises(ErasureIncomplete) as incomplete:
+        erase_customers(warehouse, frame(spark, "customer_id STRING", [("1",)]))
+    assert warehouse.facts().isEmpty()
+    assert incomplete.value.folders == warehouse.superseded_folders()
+    assert len(incomplete.value.folders) == 5
