@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from reelmart.registry import all_queries, has_sql
 from tests.support import assert_matches_sql, plan_of
@@ -10,6 +11,12 @@ from tests.support import assert_matches_sql, plan_of
 QUERIES = all_queries()
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = plan_of(rows)
+    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert unscalable not in plan
+
+
 def check(spark, name: str, folder: str) -> None:
     """A query without SQL only has to run here; its own tests judge the result."""
     result = QUERIES[name](spark, folder)
@@ -17,14 +24,24 @@ def check(spark, name: str, folder: str) -> None:
         assert_matches_sql(result, name, folder)
     else:
         result.collect()
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan_of(result)
+    assert_scalable(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked(spark):
+    """A stored table's own plan is a plain scan, so the plans that write it are checked too."""
+    frames = type(spark.range(0))
+    writer = frames.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: assert_scalable(rows) or writer(rows)))
+        yield
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, archives):
     """The selected checks, started together because each alone leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    items = [item for item in request.session.items if item.path == request.path]
+    selected = [item.callspec.params for item in items if "outcomes" in item.fixturenames]
     cases = [(case["name"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(6)
     yield {(name, data): pool.submit(check, spark, name, archives[data]) for name, data in cases}
@@ -35,3 +52,8 @@ def outcomes(request, spark, archives):
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 def test_query_gives_the_stated_result(outcomes, name, data):
     outcomes[name, data].result()
+
+
+def test_the_plan_check_sees_a_product_that_is_only_written(spark, store):
+    with pytest.raises(AssertionError):
+        store.publish(spark.range(2).crossJoin(spark.range(2).toDF("other")), "product")
