@@ -78,6 +78,5 @@ def test_quantizing_floors_and_leaves_out_unusable_vectors(spark):
 def test_the_query_equals_its_sql(spark):
     folder = data_folder("sf0.01")
     with connect(folder) as connection:
-        connection.sql(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")
         wanted = connection.sql(sql_for("nearest_embeddings")).fetchall()
     assert sorted(map(tuple, queries.nearest_embeddings(spark, folder).collect())) == sorted(wanted)
