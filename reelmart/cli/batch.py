@@ -62,7 +62,7 @@ def load_purchases(spark: SparkSession, options: Namespace) -> None:
 
 
 def count_markers(spark: SparkSession, options: Namespace) -> None:
-    """Count, per column and null marker, the lines of a purchase file that a load drops and keeps."""
+    """Count, per column and null marker, the purchase lines that a load drops and keeps."""
     counts = purchases.count_markers(spark, options.input_file, _csv_settings(options))
     for row in sorted(counts.collect()):
         print("{} {!r}: {} dropped, {} loaded".format(*row))

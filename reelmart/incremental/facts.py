@@ -66,7 +66,9 @@ class IncrementalFacts:
             self._spark,
             store_reviews,
             partial(self._sessions.append, facts.count_sessions(extract_logs(logs)), label),
-            partial(self._customers.append, facts.customer_totals(exported_lines(purchases)), label),
+            partial(
+                self._customers.append, facts.customer_totals(exported_lines(purchases)), label
+            ),
         )
         self.table.merge(self._gain(applied, [label]), label, facts.add_up)
 
@@ -90,7 +92,9 @@ class IncrementalFacts:
             partial(touched, self._customers, "cid", new_reviews.unionByName(logged)),
             partial(touched, self._sessions, "id_review", new_reviews.unionByName(of_buyers)),
         )
-        gained = _weigh(new_reviews, old_totals.union(new_totals)).union(_weigh(of_buyers, new_totals))
+        gained = _weigh(new_reviews, old_totals.union(new_totals)).union(
+            _weigh(of_buyers, new_totals)
+        )
         return facts.add_up(
             facts.weigh_sessions(old_sessions.union(new_sessions), gained).union(
                 facts.weigh_sessions(new_sessions, _weigh(logged, old_totals))

@@ -13,7 +13,8 @@ def location_history(reviews: DataFrame, logs: DataFrame) -> DataFrame:
     `valid_to` is exclusive, and null for the last period. The windows see one row per customer
     and day, so the calendar bounds them however busy an account is.
     """
-    favourites = Pairing.of(reviews, logs, ["log_date", "location"]).favourites(["log_date"], "location")
+    pairing = Pairing.of(reviews, logs, ["log_date", "location"])
+    favourites = pairing.favourites(["log_date"], "location")
     days = _with_class_days(favourites) if favourites.members else favourites.own
     by_day = Window.partitionBy("cid").orderBy("log_date")
     return _moves(days, "cid").select(
@@ -41,9 +42,13 @@ def _with_class_days(favourites: Favourites) -> DataFrame:
     own_days = own.drop("best").join(members, "cid")
     asked = own_days.select("class", "log_date").distinct()
     calendar = of_classes.join(asked, ["class", "log_date"], "full")
-    later = Window.partitionBy("class").orderBy(F.desc("log_date")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("class").orderBy(F.desc("log_date")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     class_day = F.when(F.col("best").isNotNull(), F.struct("log_date", "best"))
-    upcoming = calendar.select("class", "log_date", F.last(class_day, True).over(later).alias("next"))
+    upcoming = calendar.select(
+        "class", "log_date", F.last(class_day, True).over(later).alias("next")
+    )
     returns = splittable_join(own_days, upcoming.where("next IS NOT NULL"), ["class", "log_date"])
     class_moves = splittable_join(members, _moves(of_classes, "class"), ["class"])
     return (

@@ -38,7 +38,9 @@ class PurchaseLines:
         # lines themselves are never shuffled.
         resent = materialize(self._resent_lines(lines))
         if not resent.where("first_landed_at < stored_at").isEmpty():
-            raise ValueError("out of order: the delivery holds lines that landed before their stored copies")
+            raise ValueError(
+                "out of order: the delivery holds lines that landed before their stored copies"
+            )
         fresh = lines.join(resent, _DIGEST, "left").where(
             "stored_at IS NULL AND landed_at = nvl(first_landed_at, landed_at)"
         )

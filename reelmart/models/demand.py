@@ -20,7 +20,7 @@ WEEKS, WEEKS_PER_YEAR = 13, 52
 def forecast_demand(
     lines: DataFrame, start: date, half_life_weeks: float = 20, usual_share: float = 0.999
 ) -> DataFrame:
-    """`forecast_units` and `actual_units` for each product sold before `start` and each `week_start`.
+    """`forecast_units` and `actual_units` per `week_start` and product sold before `start`.
 
     Only earlier sales are learned from. A bulk order is unlikely to recur, so a line counts for no
     more units than `usual_share` of the lines stay within. A week's weight in a product's share
@@ -46,7 +46,11 @@ def forecast_demand(
         weekly.groupBy("stock_code")
         .agg(weight.alias("weight"), actual.alias("actual"))
         .where("weight IS NOT NULL")
-        .select("stock_code", share.alias("share"), F.posexplode("actual").alias("ahead", "actual_units"))
+        .select(
+            "stock_code",
+            share.alias("share"),
+            F.posexplode("actual").alias("ahead", "actual_units"),
+        )
         .select(
             "stock_code",
             F.date_add(F.lit(start), 7 * F.col("ahead")).alias("week_start"),

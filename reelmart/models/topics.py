@@ -50,7 +50,7 @@ class TopicModel:
         return pa.array(topics, mask=topics < 0)
 
     def _infer(self, reviews: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some reviews' places, their words' rows, and the topics' shares of each word and review."""
+        """Some reviews' places, their words' rows, and the topic shares of words and reviews."""
         chances = (self.counts / self.counts.sum(axis=0)).T.copy()
         for first in range(0, len(reviews) if len(self.buckets) else 0, _REVIEWS_AT_ONCE):
             some = reviews[first : first + _REVIEWS_AT_ONCE]
@@ -85,7 +85,9 @@ def find_topics(
     """
     text = F.col("review_str")
     words = F.array_distinct(bare_words(text)).alias("words")
-    cleaned = drop_stop_words(reviews.select(positive_flag(text).alias("positive"), words), "words", stop_words)
+    cleaned = drop_stop_words(
+        reviews.select(positive_flag(text).alias("positive"), words), "words", stop_words
+    )
     hashed = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
     documents = materialize(cleaned.withColumn("buckets", hashed))
     is_telling = F.col("count").between(2, max(max_share * documents.count(), 2))
@@ -102,7 +104,9 @@ def find_topics(
         F.count("*").alias("reviews"), F.avg("positive").alias("positive_share")
     )
     uses = assigned.select("topic", F.explode("words").alias("word")).groupBy("word", "topic")
-    counted = uses.agg(F.expr("count(*) AS uses"), F.expr("sum(count(*)) OVER (PARTITION BY word) AS count"))
+    counted = uses.agg(
+        F.expr("count(*) AS uses"), F.expr("sum(count(*)) OVER (PARTITION BY word) AS count")
+    )
     named = _leading_words(materialize(counted.where(is_telling)), top_words)
     return named.join(sizes, "topic", "right")
 
@@ -111,8 +115,12 @@ def _refit(documents: DataFrame, model: TopicModel) -> TopicModel:
     """One pass. At most `WORD_BUCKETS` rows come back, however many reviews there are."""
     columns = [f"topic_{topic}" for topic in range(model.counts.shape[1])]
     schema = ", ".join(["row long", *(f"{column} double" for column in columns)])
-    parts = documents.select("buckets").mapInArrow(lambda batches: model.expected_counts(batches), schema)
-    rows, *sums = (column.to_numpy() for column in parts.groupBy("row").sum(*columns).toArrow().columns)
+    parts = documents.select("buckets").mapInArrow(
+        lambda batches: model.expected_counts(batches), schema
+    )
+    rows, *sums = (
+        column.to_numpy() for column in parts.groupBy("row").sum(*columns).toArrow().columns
+    )
     counts = np.full(model.counts.shape, _WORD_PRIOR)
     counts[rows] += np.column_stack(sums)
     return TopicModel(model.buckets, counts)
@@ -123,7 +131,9 @@ def _leading_words(uses: DataFrame, size: int) -> DataFrame:
     totals = uses.groupBy("topic").agg(F.sum("uses").alias("total"))
     lift = F.expr("uses / total / count") * uses.agg(F.sum("uses")).scalar()
     # There is one total per topic.
-    weighed = uses.join(F.broadcast(totals), "topic").withColumn("strength", F.col("uses") * F.log(lift))
+    weighed = uses.join(F.broadcast(totals), "topic").withColumn(
+        "strength", F.col("uses") * F.log(lift)
+    )
     return (
         top_per_group(weighed, ["topic"], [F.desc("strength"), "word"], size)
         .groupBy("topic")

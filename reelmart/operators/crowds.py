@@ -62,7 +62,9 @@ class Pairing:
             return Favourites(direct.groupBy("cid", *per).agg(best))
 
         members, held_ids = self._classes(self.accounts, ["cid"], "reviews")
-        scores = materialize(self.values.join(held_ids, _ID).groupBy("class", *per, field).agg(pairs))
+        scores = materialize(
+            self.values.join(held_ids, _ID).groupBy("class", *per, field).agg(pairs)
+        )
         of_classes = materialize(scores.groupBy("class", *per).agg(best))
         own = (
             splittable_join(direct, members, ["cid"], "left")
@@ -82,7 +84,9 @@ class Pairing:
         values = self.values.join(self.crowded, _ID, "left_anti") if self.crowded else self.values
         return splittable_join(values, self.accounts, _ID)
 
-    def _classes(self, side: DataFrame, unit: Sequence[str], *weight: str) -> tuple[DataFrame, DataFrame]:
+    def _classes(
+        self, side: DataFrame, unit: Sequence[str], *weight: str
+    ) -> tuple[DataFrame, DataFrame]:
         """The `class` of each `unit` that holds crowded ids, and the ids that each class holds.
 
         A class is named by 128 bits that digest its ids with their weights.
@@ -90,7 +94,8 @@ class Pairing:
         holding = side.join(self.crowded, _ID, "left_semi")
         halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), *_ID, *weight))) for seed in (0, 1)]
         members = materialize(holding.groupBy(*unit).agg(F.concat_ws(":", *halves).alias("class")))
-        return members, splittable_join(holding, members, unit).select("class", *_ID, *weight).distinct()
+        classed = splittable_join(holding, members, unit)
+        return members, classed.select("class", *_ID, *weight).distinct()
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,9 @@ def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     if len(found) > MAX_KEYS:
         return stored
     keys = [str(value) for value in sorted(value for value in found if value is not None)]
-    gaps = sorted(range(1, len(keys)), key=lambda place: len(commonprefix(keys[place - 1 : place + 1])))
+    gaps = sorted(
+        range(1, len(keys)), key=lambda place: len(commonprefix(keys[place - 1 : place + 1]))
+    )
     cuts = sorted(gaps[: MAX_RANGES - 1])
     column = identifier(key)
     ranges = [

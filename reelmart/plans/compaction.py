@@ -48,7 +48,7 @@ def compact_by_month(table: BatchTable, target_bytes: int = TARGET_FILE_BYTES) -
 
 
 def monthly_layout(table: BatchTable) -> DataFrame:
-    """Per `invoice_month`: its lines, customers and units, and the `files` and `bytes` they lie in."""
+    """Per `invoice_month`: its lines, customers and units, and its `files` and `bytes`."""
     lines = table.read_folders(table.folders()).select(
         month_of("invoice_date").alias("invoice_month"),
         "customer_id",
@@ -80,7 +80,9 @@ def _holdings(table: BatchTable, folders: list[str]) -> list[_Holding]:
         table.read_folders(folders)
         .groupBy("_metadata.file_path", "_metadata.file_size", _month_name().alias("month"))
         .count()
-        .withColumn("bytes", F.expr("file_size * (count / sum(count) OVER (PARTITION BY file_path))"))
+        .withColumn(
+            "bytes", F.expr("file_size * (count / sum(count) OVER (PARTITION BY file_path))")
+        )
     )
     # The table's folders are `data-<name>`, or a `part=<value>` within one.
     folder = F.regexp_extract("file_path", r"/(data-\w+(?:/part=[^/]+)?)/[^/]+$", 1)
@@ -97,7 +99,9 @@ def _untidy_months(holdings: list[_Holding], target_bytes: int) -> dict[str, int
     untidy = {}
     for month, parts in sorted(by_month.items()):
         size = sum(held.bytes for held in parts)
-        misfits = any(months_in[held.folder] > 1 or held.largest > 2 * target_bytes for held in parts)
+        misfits = any(
+            months_in[held.folder] > 1 or held.largest > 2 * target_bytes for held in parts
+        )
         if misfits or sum(held.files for held in parts) > 1 + 2 * size / target_bytes:
             untidy[month] = math.ceil(size / target_bytes)
     return untidy

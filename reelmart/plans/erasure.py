@@ -42,7 +42,9 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
             listed = spark.read.schema(REQUEST).parquet(request.folder)
             warehouse.restate(request.label, *_remaining(warehouse, listed))
 
-    stored_lists = [entry.folder for entry in requests.entries() if Folder(spark, entry.folder).count()]
+    stored_lists = [
+        entry.folder for entry in requests.entries() if Folder(spark, entry.folder).count()
+    ]
     superseded = [*warehouse.superseded_folders(), *stored_lists]
     if left := [folder for folder in superseded if not remove_if_own(spark, folder)]:
         raise ErasureIncomplete(left)
@@ -50,7 +52,9 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
 
 def erase_and_measure(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """`erase_customers`, then each table's `control_totals` beside its `rows_before`."""
-    before = materialize(warehouse.control_totals().selectExpr("table_name", "row_count rows_before"))
+    before = materialize(
+        warehouse.control_totals().selectExpr("table_name", "row_count rows_before")
+    )
     erase_customers(warehouse, customers)
     return before.join(warehouse.control_totals(), "table_name")
 

@@ -52,7 +52,9 @@ def count_markers(spark: SparkSession, input_file: str, settings: CsvSettings) -
     `dropped_lines` have no usable customer, and `loaded_lines` are stored.
     """
     schema = schemas.RAW_PURCHASES
-    written = F.create_map(*[x for name in schema.names for x in (F.lit(name), F.nvl(name, F.lit("")))])
+    written = F.create_map(
+        *[x for name in schema.names for x in (F.lit(name), F.nvl(name, F.lit("")))]
+    )
     markers = F.map_filter(written, lambda _, text: text.isin(*settings.null_markers))
     fields = read_fields(spark, input_file, schema, settings).withColumn("markers", markers)
     is_loaded = has_customer(F.col("customer_id")).eqNullSafe(True)

@@ -51,7 +51,9 @@ def stage_reviews(
 
     A keyword on Spark's English stop list flags nothing. Fails if `output_path` exists.
     """
-    return stage(read_reviews(spark, input_file, settings, keyword), output_path, table, file_format)
+    return stage(
+        read_reviews(spark, input_file, settings, keyword), output_path, table, file_format
+    )
 
 
 def stage_logs(

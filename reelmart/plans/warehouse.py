@@ -69,7 +69,9 @@ class _Sources:
         return cls(
             partial(purchases.read_lines, spark, config.purchases_file, config.purchases_csv),
             partial(staging.read_reviews, spark, *reviews),
-            partial(staging.read_logs, spark, config.logs_file, config.logs_csv, config.strict_logs),
+            partial(
+                staging.read_logs, spark, config.logs_file, config.logs_csv, config.strict_logs
+            ),
         )
 
 

@@ -58,7 +58,9 @@ def sql_for(name: str) -> str:
 def with_ctes(statement: str) -> str:
     """A statement, preceded by the files that it lists under `-- uses:` as CTEs."""
     ctes = [f"{title} AS MATERIALIZED (\n{text})" for title, text in _used_by(statement).items()]
-    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(ctes), statement) if ctes else statement
+    if not ctes:
+        return statement
+    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(ctes), statement)
 
 
 @cache

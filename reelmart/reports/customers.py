@@ -11,7 +11,7 @@ from reelmart.functions.dates import month_of
 from reelmart.functions.money import line_amount, total
 from reelmart.operators.crowds import Pairing
 from reelmart.operators.pairing import count_reviews
-from reelmart.operators.ranking import most_frequent, value_spans
+from reelmart.operators.ranking import value_spans
 from reelmart.sources.scratch import materialize
 
 _SENTIMENT_SEGMENT = """

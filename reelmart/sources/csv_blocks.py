@@ -19,7 +19,7 @@ from reelmart.operators.joins import broadcast_if_small
 from reelmart.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
-BYTE_ORDER_MARK = "﻿".encode()
+BYTE_ORDER_MARK = "\ufeff".encode()
 
 # A quote opens a field only at the field's start; within a quoted field, quotes are doubled.
 _QUOTED_TEXT, _REST = r'(?:[^"]|"")*', r'(?:[^",\r][^,\r]*)?[,\r]'
@@ -49,7 +49,9 @@ def record_blocks(
     lines = spark.read.text(path, lineSep="\n").where(~is_small)
     lines = lines.selectExpr(*columns, "_metadata.file_block_start AS split")
 
-    leaves_open = F.arrow_udf(lambda text: pc.match_substring_regex(text, _ENDS_INSIDE[0]), "boolean")
+    leaves_open = F.arrow_udf(
+        lambda text: pc.match_substring_regex(text, _ENDS_INSIDE[0]), "boolean"
+    )
     chunks = lines.mapInArrow(_chunks, _CHUNKS)
     if multiline and not lines.where("contains(text, '\"')").where(leaves_open("text")).isEmpty():
         large = _realigned(materialize(chunks))
@@ -73,7 +75,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = batch["text"][first:last]
             cases = _cases(lines, sizes[first:last], inside)
             text = b"\n".join([*lines.to_numpy(zero_copy_only=False), b""])
-            row = [*([value] for value in (*place, number, text)), pa.array([cases], pa.list_(_CASE))]
+            row = [
+                *([value] for value in (*place, number, text)), pa.array([cases], pa.list_(_CASE))
+            ]
             yield pa.record_batch(row, ["file", "split", "number", "text", "cases"])
             number, inside = number + 1, [case[-1] for case in cases]
 
@@ -106,7 +110,9 @@ def _realigned(chunks: DataFrame) -> DataFrame:
         .join(starts_inside, ["file_hash", "split"], "left")
         .selectExpr("file", "split", "number", "text", "inline(array(cases[nvl(state, 0)]))")
     )
-    whole = cut.where("first < last").withColumn("text", F.expr("substr(text, first + 1, last - first)"))
+    whole = cut.where("first < last").withColumn(
+        "text", F.expr("substr(text, first + 1, last - first)")
+    )
     fragments = cut.where("first IS DISTINCT FROM 0 OR ends_inside").selectExpr(
         "file",
         "split",
@@ -120,7 +126,9 @@ def _realigned(chunks: DataFrame) -> DataFrame:
         .withColumn("record", F.sum("begins").over(Window.partitionBy("file").orderBy(*order)))
         .groupBy("file", "record")
         .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("parts"))
-        .selectExpr("file", "aggregate(parts.text, X'', (text, more) -> concat(text, more))", "false")
+        .selectExpr(
+            "file", "aggregate(parts.text, X'', (text, more) -> concat(text, more))", "false"
+        )
     )
     return whole.selectExpr(*_BLOCK).union(straddling)
 

@@ -47,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the length of a block. It leaves no files, which suits a stream's batches."""
+    """Cache `rows` for the length of a block. It leaves no files, which suits streams."""
     rows.persist()
     try:
         yield rows

@@ -37,7 +37,9 @@ class Store:
         self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
-    def batch_table(self, table: str, schema: StructType, sorted_by: str | None = None) -> BatchTable:
+    def batch_table(
+        self, table: str, schema: StructType, sorted_by: str | None = None
+    ) -> BatchTable:
         """Open, or create, a table that takes whole batches."""
         return BatchTable(self.spark, self.name(table), self.folder(table), schema, sorted_by)
 

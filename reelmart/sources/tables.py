@@ -129,9 +129,8 @@ class BatchTable:
             folder = self._journal.fresh_folder()
             rows = rows.select(*self.schema.names).to(self.schema)
             if self._sorted_by:
-                rows.sortWithinPartitions(self._sorted_by).write.options(**_SHORT_PAGES).parquet(folder)
-            else:
-                rows.write.parquet(folder)
+                rows = rows.sortWithinPartitions(self._sorted_by)
+            rows.write.options(**(_SHORT_PAGES if self._sorted_by else {})).parquet(folder)
             self._journal.record(label, folder, replaces)
         self._update_catalog()
         return is_new

@@ -59,15 +59,21 @@ class MissingLogAlerts:
     def _advance(self, batch: DataFrame, label: str) -> bool:
         with held(batch):
             spans = events.spans_by_feed(batch)
-            additions = [partial(seen.add, batch, label, spans) for seen in (self._reviews, self._logs)]
+            additions = [
+                partial(seen.add, batch, label, spans) for seen in (self._reviews, self._logs)
+            ]
             new_reviews, new_logs = side_by_side(self._streams.store.spark, *additions)
-            ended = Span(self._logs.latest(label) - self._wait, self._logs.latest() - self._wait - 1)
+            ended = Span(
+                self._logs.latest(label) - self._wait, self._logs.latest() - self._wait - 1
+            )
 
             reach = spans.get("logs", NEVER).widened(self._wait)
             if reach.first < ended.first:
                 self._withdraw(Span(reach.first, min(reach.last, ended.first - 1)), new_logs, label)
 
-            due = self._reviews.read(ended, label).union(new_reviews.where(f"micros <= {ended.last}"))
+            due = self._reviews.read(ended, label).union(
+                new_reviews.where(f"micros <= {ended.last}")
+            )
             earliest = min(ended.first, spans.get("reviews", NEVER).first)
             logs = self._logs.read(Span(earliest, ended.last).widened(self._wait))
             return self.alerts.append(self._match(due, logs, "left_anti"), label)

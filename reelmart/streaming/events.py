@@ -37,7 +37,7 @@ NEVER = Span(ALWAYS.last, ALWAYS.first)
 
 
 def as_events(**feeds: DataFrame) -> DataFrame:
-    """Landed rows of several feeds as one stream, with their `feed` and landing time in `micros`."""
+    """Landed rows of several feeds as one stream, with their `feed` and time in `micros`."""
     first, *others = (rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)

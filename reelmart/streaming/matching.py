@@ -41,7 +41,9 @@ def match_streams(
     def write(batch: DataFrame, label: str) -> bool:
         with held(batch):
             spans = events.spans_by_feed(batch)
-            additions = [partial(seen.add, batch, label, spans) for seen in (seen_reviews, seen_logs)]
+            additions = [
+                partial(seen.add, batch, label, spans) for seen in (seen_reviews, seen_logs)
+            ]
             new_reviews, new_logs = side_by_side(store.spark, *additions)
             reach = {feed: span.widened(wait) for feed, span in spans.items()}
             all_logs = seen_logs.read(reach.get("reviews", events.NEVER))
@@ -53,7 +55,9 @@ def match_streams(
 
     arrivals = events.as_events(
         reviews=flag_reviews(having(reviews, "id_review")),
-        logs=extract_logs(having(logs, "id_review")).select("id_review", "landed_at", *_SESSION.names),
+        logs=extract_logs(having(logs, "id_review")).select(
+            "id_review", "landed_at", *_SESSION.names
+        ),
     )
     timed = arrivals.selectExpr("*", "landed_at AS review_landed_at", "landed_at AS log_landed_at")
     return streams.each_batch(timed, MATCHES_TABLE, write)

@@ -45,7 +45,8 @@ def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for half in (files.where(files.file_id <= middle), files.where(files.file_id > middle)):
         writer = half.select("file_id", "csv_text").write.mode("append").partitionBy("file_id")
         writer.text(f"{inbox.folder}/{PURCHASE_FEED}")
-        staging.load_purchase_stream(Streams(store), inbox.csv_files(PURCHASE_FEED)).awaitTermination()
+        arriving = inbox.csv_files(PURCHASE_FEED)
+        staging.load_purchase_stream(Streams(store), arriving).awaitTermination()
     return store.read(staging.PURCHASES_TABLE).drop(BATCH)
 
 

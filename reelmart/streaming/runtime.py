@@ -55,8 +55,12 @@ class Inbox(Archive):
         """
         folder, path = f"{self.folder}/{feed}", F.col("_metadata.file_path")
         number = F.regexp_substr(path, F.lit(r"(?<=/file_id=)-?\d+(?=/[^/]+$)|(?<=/)\d+(?=\.\w+$)"))
-        file_id = F.coalesce(number.try_cast("bigint"), F.xxhash64(F.substring_index(path, "/", -2)))
-        reader = self._reader(folder).options(pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True)
+        file_id = F.coalesce(
+            number.try_cast("bigint"), F.xxhash64(F.substring_index(path, "/", -2))
+        )
+        reader = self._reader(folder).options(
+            pathGlobFilter="*.{csv,txt}", recursiveFileLookup=True
+        )
         return reader.text(folder, wholetext=True).select(
             file_id.alias("file_id"), F.lit(feed).alias("feed"), F.col("value").alias("csv_text")
         )

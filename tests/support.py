@@ -91,7 +91,9 @@ def rows_scanned(scan: DataFrame) -> int:
     """How many rows a filtered table takes from its files."""
     scan.collect()
     leaves = scan._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+    return sum(
+        leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size())
+    )
 
 
 def watch_lookups(monkeypatch, *modules) -> list[DataFrame]:

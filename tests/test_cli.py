@@ -52,7 +52,8 @@ def raw(tmp_path):
 def test_input_and_output_are_required(run, capsys):
     with pytest.raises(SystemExit):
         run("stage-logs")
-    assert "required: --input-file/--input_file, --output-path/--output_path" in capsys.readouterr().err
+    complaint = capsys.readouterr().err
+    assert "required: --input-file/--input_file, --output-path/--output_path" in complaint
 
 
 def test_the_help_describes_every_query(run, capsys):

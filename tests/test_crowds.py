@@ -14,8 +14,12 @@ from reelmart.sources.archive import Archive
 from tests.support import assert_matches_sql, assert_rows, at, log_xml, write_archive
 
 
-@pytest.mark.parametrize("name", ["shared_ip_bursts", "customer_profile", "customer_location_history"])
-def test_overlapping_crowded_and_ordinary_ids_equal_the_plain_join(spark, tmp_path, name, monkeypatch):
+@pytest.mark.parametrize(
+    "name", ["shared_ip_bursts", "customer_profile", "customer_location_history"]
+)
+def test_overlapping_crowded_and_ordinary_ids_equal_the_plain_join(
+    spark, tmp_path, name, monkeypatch
+):
     monkeypatch.setattr(crowds, "CROWD", 8)
     random = Random(0)
 
@@ -26,7 +30,10 @@ def test_overlapping_crowded_and_ordinary_ids_equal_the_plain_join(spark, tmp_pa
         day, (device, location, ip) = random.randrange(10, 29), random.choices("abc", k=3)
         return log_xml(f"01-{day}-2021", device, location, ipAddress=ip)
 
-    reviews = [(str(random.randrange(90)), some_id(), random.choice(["good", ""]), at()) for _ in range(300)]
+    reviews = [
+        (str(random.randrange(90)), some_id(), random.choice(["good", ""]), at())
+        for _ in range(300)
+    ]
     logs = [(some_id(), log(), at()) for _ in range(150)]
     folder = write_archive(tmp_path, movie_reviews=reviews, log_reviews=logs)
     assert_matches_sql(all_queries()[name](spark, folder), name, folder)
@@ -44,7 +51,9 @@ def test_an_id_with_100_000_rows_a_side_does_not_make_their_ten_billion_pairs(sp
     )
     bursts = address_bursts(reviews, logs)
     assert_rows(bursts.groupBy("accounts", "reviews").count(), [(100_000, 2, 100_000)])
-    profiles = profile_customers(reviews, logs, customer_lines(Archive(spark, archives["empty"]).purchases))
+    profiles = profile_customers(
+        reviews, logs, customer_lines(Archive(spark, archives["empty"]).purchases)
+    )
     assert profiles.where("main_device = customer_id").count() == 100_000
     history = location_history(reviews, logs).groupBy("location", "valid_from", "valid_to").count()
     assert_rows(history, [("Aldmere", at().date(), None, 100_000)])

@@ -44,8 +44,12 @@ def test_quoted_line_breaks_survive_wherever_the_file_is_cut(spark, tmp_path, li
         tuple("".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3))
         for _ in range(400)
     ]
-    rows[200:200] = [(None, None, None), ("1", "long", "a,b,c\n" * 1_500), ("2", "wide", "x" * 7_000)]
-    text = line_end.join(["\N{BYTE ORDER MARK}" + HEADER, *(",".join(map(written, r)) for r in rows)])
+    rows[200:200] = [
+        (None, None, None), ("1", "long", "a,b,c\n" * 1_500), ("2", "wide", "x" * 7_000)
+    ]
+    text = line_end.join(
+        ["\N{BYTE ORDER MARK}" + HEADER, *(",".join(map(written, r)) for r in rows)]
+    )
     assert_rows(read(spark, tmp_path, text, way), rows)
 
 
@@ -70,7 +74,9 @@ def test_a_quote_that_never_closes_fails_the_job(spark, tmp_path, later, way):
 def test_stray_quotes_and_uneven_records_keep_their_rows(spark, tmp_path, way):
     text = f'{HEADER}\n1,a,a 5" disc\n\n2,b,"Jaws" was good\n3\n4,d,e,extra\n5,f,"two\nlines"\n'
     wanted = [("1", "a", 'a 5" disc'), ("2", "b", '"Jaws" was good'), ("3", None, None)]
-    assert_rows(read(spark, tmp_path, text, way), [*wanted, ("4", "d", "e"), ("5", "f", "two\nlines")])
+    assert_rows(
+        read(spark, tmp_path, text, way), [*wanted, ("4", "d", "e"), ("5", "f", "two\nlines")]
+    )
 
 
 @BOTH_WAYS
@@ -111,6 +117,8 @@ def test_markers_are_stored_as_null_and_counted(spark, store, tmp_path):
 
 
 def test_an_unreadable_value_fails_the_load_even_on_a_line_without_customer(spark, store, tmp_path):
-    path = write_csv(tmp_path / "lines.csv", schemas.RAW_PURCHASES, [purchase("NA", quantity="None")])
+    path = write_csv(
+        tmp_path / "lines.csv", schemas.RAW_PURCHASES, [purchase("NA", quantity="None")]
+    )
     with pytest.raises(Exception, match="unreadable quantity: None"):
         load_purchases(spark, path, store.name("typed"), settings=MARKED)

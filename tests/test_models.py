@@ -162,12 +162,16 @@ def test_the_least_sure_of_over_100_000_phrases_still_counts(spark, tmp_path):
     examples = frame(spark, "id_review STRING, review_str STRING, liked INT", rows)
     sentiment.train_classifier(examples, str(tmp_path), min_z_score=1, half_weight_words=10**9)
     assert spark.read.parquet(f"{tmp_path}/phrases").count() > 100_000
-    scored = sentiment.score_reviews(examples.where("length(review_str) < 9"), str(tmp_path), "liked")
+    scored = sentiment.score_reviews(
+        examples.where("length(review_str) < 9"), str(tmp_path), "liked"
+    )
     assert_rows(scored.select("liked", "predicted").distinct(), [(0, 0), (1, 1)])
 
 
 def test_test_labels_do_not_affect_the_classifier(spark, tmp_path):
-    reviews = [("1", str(n), ["dull", "fine"][n % 2], at(600 if n >= 80 else 0)) for n in range(200)]
+    reviews = [
+        ("1", str(n), ["dull", "fine"][n % 2], at(600 if n >= 80 else 0)) for n in range(200)
+    ]
     scores = []
     for flip in (False, True):
         labels = [(str(n), n % 2 ^ (flip and n >= 80)) for n in range(200)]

@@ -146,7 +146,9 @@ def test_batches_out_of_reach_are_not_read_again(spark, store):
     assert recent.count() == 50 and rows_scanned(recent) <= 100
 
 
-def test_an_id_that_turns_hot_in_a_later_batch_is_split(spark, tmp_path, streams, inbox, monkeypatch):
+def test_an_id_that_turns_hot_in_a_later_batch_is_split(
+    spark, tmp_path, streams, inbox, monkeypatch
+):
     plans, join_within = [], events.join_within
 
     def watched(*sides):
@@ -174,7 +176,9 @@ def test_an_id_that_turns_hot_in_a_later_batch_is_split(spark, tmp_path, streams
 def test_small_batches_read_few_pages_and_leave_no_scratch(spark, tmp_path, streams, monkeypatch):
     history = Archive(spark, write_busy_archive(tmp_path, 30_000))
     stored = flag_reviews(history.reviews), exported_lines(history.purchases)
-    start = partial(totals.total_facts, streams, Inbox(spark, str(tmp_path), max_files=1).logs, *stored)
+    start = partial(
+        totals.total_facts, streams, Inbox(spark, str(tmp_path), max_files=1).logs, *stored
+    )
     start().awaitTermination()
     scans, scratch = watch_lookups(monkeypatch, totals, tables), Folder(spark, shared_folder(spark))
     before = scratch.names()

@@ -108,7 +108,8 @@ def test_unknown_stages_are_refused(spark, config):
 def test_facts_keep_their_own_members_whichever_call_of_the_switch_fails(
     spark, tmp_path, config, monkeypatch
 ):
-    warehouse, run_sql, create_table = Warehouse(spark, config), spark.sql, spark.catalog.createTable
+    run_sql, create_table = spark.sql, spark.catalog.createTable
+    warehouse = Warehouse(spark, config)
     warehouse.build()
     logs = [("r1", log_xml()), ("r2", log_xml(location="Abbey"))]
     write_csv(tmp_path / "logs.csv", schemas.RAW_LOGS, logs)
@@ -149,7 +150,9 @@ def test_repeated_unresolved_and_stale_facts_are_listed(spark, config):
     warehouse.build()
     added = [(1, 1, 1, 1, 5.0005, 2, 2), (1, 1, 1, 1, None, 2, 2), (1, 9, None, 1, 5.0, 2, 2)]
     frame(spark, schemas.FACTS, added).write.insertInto(warehouse.names.facts)
-    assert_rows(faulty_keys(spark, warehouse.names), [(1, 1, 1, 1, 3, 0, 1), (1, 9, None, 1, 1, 2, 1)])
+    assert_rows(
+        faulty_keys(spark, warehouse.names), [(1, 1, 1, 1, 3, 0, 1), (1, 9, None, 1, 1, 2, 1)]
+    )
 
 
 def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, tmp_path, config):

@@ -74,5 +74,7 @@ ANSWERS = {
 
 @pytest.mark.parametrize("name", ANSWERS)
 def test_the_report_gives_the_worked_answer(spark, tmp_path, name):
-    folder = write_archive(tmp_path, user_purchase=PURCHASES, movie_reviews=REVIEWS, log_reviews=LOGS)
+    folder = write_archive(
+        tmp_path, user_purchase=PURCHASES, movie_reviews=REVIEWS, log_reviews=LOGS
+    )
     assert_rows(all_queries()[name](spark, folder), ANSWERS[name])
