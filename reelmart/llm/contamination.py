@@ -64,7 +64,8 @@ def find_contamination(
     are ignored.
     """
     hasher = WalkHasher.for_recall(tolerance.edit_share, tolerance.recall)
-    items = benchmark.select(F.col("item_id").cast("long"), text_of("text").alias("text")).distinct()
+    item_id = F.col("item_id").cast("long")
+    items = benchmark.select(item_id, text_of("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
     texts = spread(documents.select("doc_id", "text"))
@@ -139,9 +140,13 @@ class ItemIndex:
         for done in range(0, len(all_starts), _WINDOWS_AT_ONCE):
             starts, lengths = (a[done : done + _WINDOWS_AT_ONCE] for a in (all_starts, all_lengths))
             texts = np.searchsorted(words.offsets, starts, "right") - 1
-            keys = self._hasher.keys(words.hashes, starts, lengths, words.offsets[texts + 1] - starts)
+            keys = self._hasher.keys(
+                words.hashes, starts, lengths, words.offsets[texts + 1] - starts
+            )
             asked, found = find_all(self._keys, keys.ravel())
-            pairs = distinct(self._window_of[found] * np.int64(len(starts)) + asked // keys.shape[1])
+            pairs = distinct(
+                self._window_of[found] * np.int64(len(starts)) + asked // keys.shape[1]
+            )
             indexed, own = np.divmod(pairs, len(starts))
 
             text, item = texts[own], self._item_of[indexed]

@@ -75,7 +75,9 @@ class Similarity:
         """Each text's sorted set, as a ragged array."""
         characters = Characters.of(texts)
         points = characters.points
-        lower = Characters(points | (points - ord("A") < 26).view(np.uint8) << 5, characters.offsets)
+        lower = Characters(
+            points | (points - ord("A") < 26).view(np.uint8) << 5, characters.offsets
+        )
         words = lower.words((points != ord(" ")) & (points - ord("\t") > 4))
         counts = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
         shingles = words.grams(self.shingle_words)[ranges(words.offsets[:-1], counts)]
@@ -167,7 +169,9 @@ def _sketch(similarity: Similarity) -> Column:
             halves = scrambled, mix(shingles + GOLDEN_RATIO)
             digests[sizes > 0] = np.stack([np.add.reduceat(half, starts) for half in halves], 1)
             odd = scrambled.astype(np.uint32) | 1
-            minima[sizes > 0] = np.stack([np.minimum.reduceat(odd * m, starts) for m in multipliers], 1)
+            minima[sizes > 0] = np.stack(
+                [np.minimum.reduceat(odd * m, starts) for m in multipliers], 1
+            )
         return pa.StructArray.from_arrays(
             [
                 pa.array(sizes),
@@ -202,7 +206,9 @@ def _confirm(
     central = F.max(F.struct("centrality", "id", "version")).alias("centre")
     crowds = sets.groupBy("group").agg(F.sum("load").alias("blocks"), central).where("blocks > 2")
     centres = sets.join(broadcast_if_small(crowds.select("centre.*")), ["id", "version"], "semi")
-    centres = centres.selectExpr("group", "id AS root", "shingles AS central", "size AS central_size")
+    centres = centres.selectExpr(
+        "group", "id AS root", "shingles AS central", "size AS central_size"
+    )
     shared = F.size(F.array_intersect("shingles", "central")).cast("long")
     near_centre = materialize(
         splittable_join(sets, centres, ["group"])
@@ -214,7 +220,9 @@ def _confirm(
         "id", "version", "group", "load", "root IS NOT NULL AS settled"
     )
     tiled = assign_tiles(members).join(sets.select("id", "version", "shingles"), ["id", "version"])
-    others = link_tiles(tiled.selectExpr("id AS node", "shingles", "tiles"), similarity.linked_pairs)
+    others = link_tiles(
+        tiled.selectExpr("id AS node", "shingles", "tiles"), similarity.linked_pairs
+    )
     return others.union(near_centre.select("id", "root"))
 
 

@@ -49,7 +49,9 @@ class WalkHasher:
             )
             found = np.logical_or.accumulate(before == after, axis=1).mean(axis=0)
             if found[-1] < recall:
-                raise ValueError(f"a recall of {recall} is out of reach with {edit_share:.0%} edits")
+                raise ValueError(
+                    f"a recall of {recall} is out of reach with {edit_share:.0%} edits"
+                )
             needed = max(needed, int((found >= recall).argmax()) // TABLES_PER_WALK + 1)
         return cls(needed)
 

@@ -77,7 +77,7 @@ def assign_tiles(members: DataFrame) -> DataFrame:
 
 
 def link_tiles(rows: DataFrame, matcher: Matcher) -> DataFrame:
-    """Edges that connect the `node`s of all rows which `matcher` links within one of their `tiles`."""
+    """Edges that connect the `node`s of all rows which `matcher` links within their `tiles`."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_tiles(batches):

@@ -21,7 +21,9 @@ BLOCKS = CONTAINERS | set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open element without an end tag.
-ENDS_OPEN = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
+ENDS_OPEN = {
+    "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"
+}
 # Words in a class, id or role that name a page's surroundings.
 CHROME_WORDS = set(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "

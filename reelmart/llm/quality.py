@@ -98,7 +98,9 @@ class QualityModel:
     def evidence(self, text: str | Column = "text") -> Column:
         """The log of how much likelier each whole text is among good documents than among bad."""
         statistics, weights, bias = self.statistics, self.weights, self.bias
-        return map_texts(lambda texts: pa.array(statistics.of(texts) @ weights + bias), "double", text)
+        return map_texts(
+            lambda texts: pa.array(statistics.of(texts) @ weights + bias), "double", text
+        )
 
 
 def fit_quality(
@@ -142,7 +144,9 @@ def score_quality(
     A null text is judged as an empty one. A null host or path is the empty name, which is a site
     like any other. Repeated rows each count and are each scored. Other columns are ignored.
     """
-    sites = documents.select("doc_id", "text", text_of(host).alias("host"), text_of(path).alias("path"))
+    sites = documents.select(
+        "doc_id", "text", text_of(host).alias("host"), text_of(path).alias("path")
+    )
     weighed = spread(sites).select(
         "doc_id", row_key().alias("row_key"), "host", "path", model.evidence().alias("evidence")
     )
@@ -192,7 +196,9 @@ def shrink(weighed: DataFrame, good_share: float) -> DataFrame:
     siblings = sites.where("host_n > n")
     path_strength = _strength(siblings, host_rate(F.col("good"), F.col("n")))
     others_good = F.col("good") - F.col("text_score")
-    path_rate = (others_good + path_strength * F.col("host_rate")) / (F.col("n") - 1 + path_strength)
+    path_rate = (others_good + path_strength * F.col("host_rate")) / (
+        F.col("n") - 1 + path_strength
+    )
     return (
         splittable_join(rows, sites, ["host", "path"])
         .withColumn("host_rate", host_rate(F.col("text_score"), 1))

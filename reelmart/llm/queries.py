@@ -26,7 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the words edited."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        read_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return find_contamination(documents, benchmark).drop("row_key")
 
 

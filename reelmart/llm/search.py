@@ -91,7 +91,7 @@ class Voronoi:
 
     @classmethod
     def fit(cls, queries: DataFrame, data: DataFrame, layout: Layout) -> "Voronoi":
-        """Choose pivots from a sample of the data, and move them a few times to their cells' means."""
+        """Choose pivots from a sample, and move them a few times to their cells' means."""
         norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + pow(x, 2)))"
         width, radius = (
             data.selectExpr("size(vector) AS width", f"{norm} AS norm")
@@ -242,7 +242,9 @@ def plan_tiles(
         )
 
     grouped = assigned.withColumn("group", at(bounds.group_of_cells(), "cell"))
-    routed = data.distinct().mapInArrow(route, "vec_id long, vector array<long>, groups array<long>")
+    routed = data.distinct().mapInArrow(
+        route, "vec_id long, vector array<long>, groups array<long>"
+    )
     return (
         blocks(grouped, "query_block", "data_block"),
         blocks(routed.withColumn("group", F.explode("groups")), "data_block", "query_block"),

@@ -72,9 +72,11 @@ class ToxicityModel:
     def score(self, text: str | Column = "text") -> Column:
         """From 0 to 1, how likely each whole text is toxic. A null text scores as an empty one."""
         features, weights, bias = self.features, self.weights, self.bias
-        return map_texts(
-            lambda texts: pa.array(sigmoid(features.of(texts).times(weights) + bias)), "double", text
-        )
+
+        def chances(texts: list[str]) -> pa.Array:
+            return pa.array(sigmoid(features.of(texts).times(weights) + bias))
+
+        return map_texts(chances, "double", text)
 
 
 def fit_toxicity(
@@ -88,7 +90,7 @@ def fit_toxicity(
     sample = labelled_sample(documents, labels, "toxic", max_rows)
     features = _telling_grams(sample)
     if not len(features.grams):
-        toxic, clean = sample.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
+        toxic, clean = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
         return ToxicityModel(features, np.empty(0), math.log((toxic + 0.1) / (clean + 0.9)))
 
     def as_lists(texts: list[str]) -> pa.Array:
@@ -102,7 +104,9 @@ def fit_toxicity(
     table = examples.toArrow().sort_by([("order", "ascending"), ("label", "ascending")])
     (columns, offsets), (values, _) = from_lists(table["columns"]), from_lists(table["values"])
     rows = SparseRows(columns.astype(np.intp), values, offsets, len(features.grams))
-    return ToxicityModel(features, *fit_logistic(rows, table["label"].to_numpy(), PENALTY, TOXIC_WEIGHT))
+    return ToxicityModel(
+        features, *fit_logistic(rows, table["label"].to_numpy(), PENALTY, TOXIC_WEIGHT)
+    )
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -150,7 +154,9 @@ def _telling_grams(sample: DataFrame) -> GramFeatures:
         .toArrow()
         .sort_by("gram")
     )
-    return GramFeatures(telling["gram"].to_numpy().astype(np.int64), telling["ratio"].to_numpy(), folding)
+    return GramFeatures(
+        telling["gram"].to_numpy().astype(np.int64), telling["ratio"].to_numpy(), folding
+    )
 
 
 def _count_grams(
@@ -183,6 +189,8 @@ def _grams(points: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, n
             unbroken &= points[length - 2 :][:size] > 0
         if length in GRAM_SIZES:
             slots = hashes >> (32 - HASH_BITS)
-            starts.append(np.flatnonzero(unbroken if wanted is None else unbroken & wanted.take(slots)))
+            starts.append(
+                np.flatnonzero(unbroken if wanted is None else unbroken & wanted.take(slots))
+            )
             grams.append(slots[starts[-1]])
     return np.concatenate(starts), np.concatenate(grams)

@@ -21,7 +21,9 @@ def is_held_out(folds: int = 5) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, max_rows: int
+) -> DataFrame:
     """The distinct `text` and `label` of at most `max_rows` documents, chosen by hash of `doc_id`.
 
     Labels other than 0 and 1, and labels without a document, are ignored. Only the chosen ids are
@@ -78,7 +80,7 @@ def fit_logistic(
     positive_weight: float = 1.0,
     max_steps: int = 200,
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias that minimise log loss plus `penalty` / 2 * |weights|², by L-BFGS."""
+    """The weights and bias that minimise log loss plus `penalty` / 2 * |weights|², by L-BFGS."""
     importance = np.where(labels == 1, positive_weight, 1.0)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:

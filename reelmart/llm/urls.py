@@ -61,7 +61,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     listed = ["list_name", "pattern"]
     next_period = F.lead(F.min("valid_from")).over(Window.partitionBy(*listed).orderBy("period"))
     openings = events.groupBy(*listed, "period").agg(next_period.alias("next_period_from"))
-    next_here = F.lead("valid_from").over(Window.partitionBy(*listed, "period").orderBy("valid_from"))
+    next_here = F.lead("valid_from").over(
+        Window.partitionBy(*listed, "period").orderBy("valid_from")
+    )
     ends = F.least(F.coalesce(next_here, "next_period_from"), "entry.expires_at")
     return (
         events.join(openings, [*listed, "period"])

@@ -13,8 +13,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "  two  words ",
-    "\x00 nul\x1f and\x85 next\xa0line  space　 wide ﻿ mark",
-    "ΟΔΟΣ İstanbul Straße é ́ ǅ 𝒜𝒷 😀 😀",
+    "\x00 nul\x1f and\x85 next\xa0line\u2003 space\u3000 wide \ufeff mark",
+    "ΟΔΟΣ İstanbul Straße e\u0301 \u0301 ǅ 𝒜𝒷 😀 😀",
     "日本語のテキスト、空白なし。" * 40,
     "it's <|endoftext|> a<|startoftext|>b </s> <s> 'll ' s 1 23 456 ▁ ▁x ",
     "x" * 5_000,

@@ -72,7 +72,9 @@ def test_hostile_parts_read_back_exactly_across_segments(spark):
             said.append((role, "".join(texts)))
         wanted.append(digest(conv_id, said))
     chance.shuffle(rows)
-    formatted = format_conversations(turns(spark, rows), turns_per_segment=16, chars_per_segment=300)
+    formatted = format_conversations(
+        turns(spark, rows), turns_per_segment=16, chars_per_segment=300
+    )
     for segment in formatted.collect():
         assert segment.text.count("<|") == 3 * segment.n_turns and len(segment.text) < 500
         assert "</s>" not in segment.text and "[INST]" not in segment.text
@@ -85,7 +87,9 @@ def test_null_repeated_tied_and_long_rows(spark):
     said = [("assistant", "tie"), ("user", "twice"), ("user", "twice"), (None, "last")]
     rows += [(None, turn, *content) for turn, content in zip([-5, -5, -5, None], said)]
     table = spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")
-    found = conversation_digests(format_conversations(table.withColumn("parts", text_parts("text"))))
+    found = conversation_digests(
+        format_conversations(table.withColumn("parts", text_parts("text")))
+    )
     wanted = {digest(1, [("assistant", text) for text in texts]), digest(None, said)}
     assert {row[:5] for row in found.collect()} == wanted
 

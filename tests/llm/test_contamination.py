@@ -27,7 +27,9 @@ def benchmark(spark, rows):
 
 
 @settings(max_examples=500, database=None, deadline=None)
-@given(st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=99))
+@given(
+    st.lists(st.integers(0, 3), min_size=1, max_size=80), st.lists(st.integers(0, 3), max_size=99)
+)
 def test_bit_vector_distance_equals_the_table(item, text):
     assert closest_passage(item, text) == brute_force(item, text)
 
@@ -53,7 +55,7 @@ def test_odd_rows_and_a_benchmark_that_needs_several_passes(spark):
     item, other, unspaced = prose(20, 1), prose(30, 2), "これは試験のために作った文です"
     items = [(1, item), (1, item), (2, item.upper()), (None, other), (4, unspaced)]
     items += [(5, None), (6, ""), (7, "two words")]
-    disguised = item.title().replace(" ", ",\n ").replace("é", "é")
+    disguised = item.title().replace(" ", ",\n ").replace("é", "e\u0301")
     rows = [*enumerate(ODD_TEXTS, 100), (1, disguised), (1, disguised), (None, f"{other} {other}")]
     rows += [(2, f"{prose(150_000, 3)} {other}"), (3, f"前置き{unspaced}。")]
     rows += [(4, " ".join(item.split()[:10])), (5, " ".join(item.split()[10:]))]

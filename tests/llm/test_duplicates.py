@@ -57,7 +57,8 @@ def test_crowds_chains_ties_and_odd_texts_match_brute_force(spark):
 def test_the_query_matches_brute_force_on_the_sample(spark):
     folder = data_folder("sf0.01")
     texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert set(map(tuple, queries.duplicate_components(spark, folder).collect())) == brute_force(texts)
+    found = queries.duplicate_components(spark, folder).collect()
+    assert set(map(tuple, found)) == brute_force(texts)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -99,7 +100,9 @@ def test_the_join_finds_every_pair_within_the_radius(spark, errors, monkeypatch)
 
 
 def test_a_settled_crowd_is_not_compared_with_itself(spark):
-    members = spark.range(5_000).selectExpr("id", "0L AS group", "id > 2 AS settled", "0.01D AS load")
+    members = spark.range(5_000).selectExpr(
+        "id", "0L AS group", "id > 2 AS settled", "0.01D AS load"
+    )
     tiles = dict(assign_tiles(members).select("id", "tiles").collect())
     assert all(len(tiles[key]) == 1 and tiles[key][0] in tiles[0] for key in range(3, 5_000))
     assert max(Counter(sum(tiles.values(), [])).values()) < 200

@@ -15,9 +15,10 @@ from tests.llm.corpus import prose
 from tests.support import data_folder
 
 LONG = prose(60, 1)
+SOUP = r"</?(p|li|td|tr|div|b|a|svg|br|nav)( hidden| id=ad)?>|x|<!|&"
 CASES = {
     "white space and references": (
-        "<article><h1> A &amp;amp;\n B </h1><p>c<b>d</b> <a href=x>e</a>&#33;<p><i>f<br>g</article>",
+        "<article><h1> A &amp;amp;\n B </h1><p>c<b>d</b> <a>e</a>&#33;<p><i>f<br>g</article>",
         "A &amp; B\ncd e!\nf\ng",
     ),
     "chrome inside and outside": (
@@ -32,7 +33,8 @@ CASES = {
     ),
     "uneven sections, lists and tables": (
         f"""<div><h1>T</h1><section><p>{LONG}</section><section><ul><li>a<ul><li>b</ul><li>c</ul>
-        <table><tr><td>d<td>e<tr><th>f</table><p><a>only a link</a></section></div><div>by us</div>""",
+        <table><tr><td>d<td>e<tr><th>f</table><p><a>only a link</a></section></div>
+        <div>by us</div>""",
         f"T\n{LONG}\na\nb\nc\nd\ne\nf\nonly a link",
     ),
     "a form around the page": ("<form><main><p>Text</p></main><button>Go</button></form>", "Text"),
@@ -60,7 +62,7 @@ def test_a_page_by_itself(case):
 
 
 @settings(max_examples=500, database=None, deadline=None)
-@given(st.lists(st.from_regex(r"</?(p|li|td|tr|div|b|a|svg|br|nav)( hidden| id=ad)?>|x|<!|&", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_tag_soup_gives_clean_blocks(pieces):
     text = alone("".join(pieces))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))
@@ -89,8 +91,12 @@ def test_null_repeated_and_very_long_pages(spark):
     paragraphs = [prose(50, seed) for seed in range(3_000)]
     rows = [(1, None, "<p>a"), (2, "x.example", None), (3, "", ""), *[(None, "y.example", "b")] * 9]
     rows.append((4, "z.example", "<article><p>" + "<p>".join(paragraphs)))
-    found = Counter((row.page_id, row.text) for row in extract_main_text(pages(spark, rows)).collect())
-    assert found == {(1, "a"): 1, (2, ""): 1, (3, ""): 1, (None, "b"): 9, (4, "\n".join(paragraphs)): 1}
+    found = Counter(
+        (row.page_id, row.text) for row in extract_main_text(pages(spark, rows)).collect()
+    )
+    assert found == {
+        (1, "a"): 1, (2, ""): 1, (3, ""): 1, (None, "b"): 9, (4, "\n".join(paragraphs)): 1
+    }
 
 
 def test_an_empty_table_gives_no_rows(spark):

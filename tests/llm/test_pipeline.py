@@ -9,7 +9,9 @@ from tests.llm.test_packing import count_sequences
 
 def write_tables(spark, folder, texts, marks, items) -> str:
     sited = documents(spark, texts).selectExpr("*", "'a' AS source", "CAST(NULL AS string) AS lang")
-    tables = {"documents": sited, "labels": labels(spark, marks), "benchmark": benchmark(spark, items)}
+    tables = {
+        "documents": sited, "labels": labels(spark, marks), "benchmark": benchmark(spark, items)
+    }
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)

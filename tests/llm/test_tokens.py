@@ -39,13 +39,15 @@ def test_counts_match_the_library_on_odd_repeated_and_long_rows(spark, file):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
     rows.append((51, prose(60_000, 1)))
     found = count_tokens(documents(spark, rows), Vocabulary.load(file)).collect()
-    wanted = [(key, len((text or "").encode()), len(library(file)(text or ""))) for key, text in rows]
+    wanted = [
+        (key, len((text or "").encode()), len(library(file)(text or ""))) for key, text in rows
+    ]
     assert Counter(map(tuple, found)) == Counter(wanted)
 
 
 @pytest.mark.parametrize("file", FILES)
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("   \n\t'sal1.Σé́\xa0\x85 ▁日<|>", max_size=30), max_size=5))
+@given(st.lists(st.text("   \n\t'sal1.Σé\u0301\xa0\x85\u2003▁日<|>", max_size=30), max_size=5))
 def test_splitting_never_changes_the_ids(file, texts):
     ids, counts = encoder(file).ids(pa.array(texts, pa.string()))
     wanted = [library(file)(text) for text in texts]
@@ -57,7 +59,9 @@ def test_splitting_never_changes_the_ids(file, texts):
 def test_the_library_sees_only_short_segments_even_when_the_cache_overflows(file, monkeypatch):
     encode, stops = Vocabulary.load(file).open()
     seen = []
-    monkeypatch.setattr(Vocabulary, "open", lambda _: (lambda x: seen.extend(x) or encode(x), stops))
+    monkeypatch.setattr(
+        Vocabulary, "open", lambda _: (lambda x: seen.extend(x) or encode(x), stops)
+    )
     monkeypatch.setattr(tokens, "CACHE_BYTES", 1_000)
     text = prose(5_000, 2)
     counted = Encoder(Vocabulary.load(file), batch_bytes=500).lengths(pa.array([text]))
@@ -81,7 +85,7 @@ def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
     # Deliberately corrupted text, made up for the test.
     broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF' AS string) AS text")
     counted = count_tokens(broken, Vocabulary.load(FILES[1])).first()
-    assert counted.n_tokens == len(library(FILES[1])("a�"))
+    assert counted.n_tokens == len(library(FILES[1])("a\ufffd"))
 
 
 def test_the_query_counts_the_whole_sample(spark):

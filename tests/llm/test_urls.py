@@ -14,7 +14,9 @@ def day(number: float | None) -> datetime | None:
 def entries(spark, rows):
     schema = "list_name string, pattern string, action string"
     times = "effective_at timestamp_ntz, expires_at timestamp_ntz"
-    return spark.createDataFrame([(*row[:3], *map(day, row[3:])) for row in rows], f"{schema}, {times}")
+    return spark.createDataFrame(
+        [(*row[:3], *map(day, row[3:])) for row in rows], f"{schema}, {times}"
+    )
 
 
 def captures(spark, rows):
@@ -94,7 +96,9 @@ def test_spellings_boundaries_and_odd_captures(spark):
     ]
     listed = entries(spark, [("abuse", "bad.example/forum", "block", 1, 2)])
     judged = judge_captures(captures(spark, (blocked + passed) * 2), listed)
-    wanted = [(url, day(at), "extra", True, "abuse", "bad.example/forum", day(1)) for url, at in blocked]
+    wanted = [
+        (url, day(at), "extra", True, "abuse", "bad.example/forum", day(1)) for url, at in blocked
+    ]
     wanted += [(url, day(at), "extra", False, None, None, None) for url, at in passed]
     assert Counter(map(tuple, judged.collect())) == Counter(wanted * 2)
 
