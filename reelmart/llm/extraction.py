@@ -126,7 +126,13 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _main(page: Page, winners: list[int], fixed: list[int]) -> tuple[str, str, bool]:
+    """The text, its container's path, and whether the host chose that container."""
     places = {page.containers[place].key: place for place in page.candidates()}
+    own = page.best()
+    if page.containers[own].is_article and page.containers[own].has_title:
+        # A page that marks its titled article cannot be outvoted by some box beside it.
+        titled = {container.key for container in page.containers if container.has_title}
+        winners = [key for key in winners if key in titled]
     agreed = next((places[key] for key in winners if key in places), None)
-    chosen = page.best() if agreed is None else agreed
+    chosen = own if agreed is None else agreed
     return page.text(page.containers[chosen].key, fixed), page.path(chosen), agreed is not None

@@ -37,6 +37,8 @@ CHROME_WORDS = set(
 _DESCRIPTIVE = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert so many digits; like `&#0`, they stand for no character.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,}")
 _NAME_PART = re.compile(r"[^\W_]+")
 
 # Text counts for this much less with each container between it and the one scored.
@@ -95,7 +97,7 @@ class Page(HTMLParser):
         self._open = Counter()
         self._text: list[str] = []
         self._link_chars = 0
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(_ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
         self._sum_up()
@@ -177,6 +179,12 @@ class Page(HTMLParser):
         """Skip `<![...>` as browsers do; the base class raises on keywords it does not know."""
         return self.parse_bogus_comment(start)
 
+    def close(self) -> None:
+        """Read what is left, and leave any hidden element that the page never ended."""
+        super().close()
+        while not self._stack[-1][3]:
+            self._stack.pop()
+
     def _add_container(self, tag: str, values: dict[str, str], parent: int) -> int:
         classes = {_generalised(name) for name in _own_names(values.get("class", ""))}
         step = ".".join([tag, *sorted(classes)])
@@ -211,12 +219,6 @@ class Page(HTMLParser):
             container.text_hash ^= _hash(text)
         self._text, self._link_chars = [], 0
 
-    def close(self) -> None:
-        """Read what is left, and leave any hidden element that the page never ended."""
-        super().close()
-        while not self._stack[-1][3]:
-            self._stack.pop()
-
     def _sum_up(self) -> None:
         """Settle which containers are chrome, and add the others' text to their parents."""
         for inner in self.containers[:0:-1]:

@@ -41,6 +41,7 @@ CASES = {
     "nothing but chrome": ("<nav>Home</nav><article></article><footer>Legal</footer>", ""),
     "plain text": ("just  1 < 2", "just 1 < 2"),
     "cut off": ("<p>kept<![what]><script>lost", "kept"),
+    "an endless reference": ("a&#" + "9" * 5_000 + ";b", "a\ufffdb"),
     "deep nesting": ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
 }
 
@@ -87,6 +88,12 @@ def test_the_host_outvotes_a_misleading_page_and_exposes_a_fixed_box(spark):
     }
 
 
+def test_a_rare_template_that_marks_its_article_is_not_outvoted(spark):
+    rows = [(n, "a.example", f"<div>{prose(30, n)}</div>") for n in range(9)]
+    rows.append((9, "a.example", "<div>Sale</div><article><h1>Title</h1><p>Text</article>"))
+    assert extract_main_text(pages(spark, rows)).where("page_id = 9").first().text == "Title\nText"
+
+
 def test_null_repeated_and_very_long_pages(spark):
     paragraphs = [prose(50, seed) for seed in range(3_000)]
     rows = [(1, None, "<p>a"), (2, "x.example", None), (3, "", ""), *[(None, "y.example", "b")] * 9]
