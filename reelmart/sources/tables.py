@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import same_values
 from reelmart.operators.lookup import near_keys
-from reelmart.sources.catalog import create_view, identifier, location
+from reelmart.sources.catalog import create_view, identifier, location, unregister
 from reelmart.sources.folders import Folder, unique_name
 from reelmart.sources.journal import Entry, Journal
 from reelmart.sources.scratch import held
@@ -49,11 +49,7 @@ class BatchTable:
             if max(self._registered, default=0) > len(self._journal.entries()):
                 raise ValueError(f"{name} holds batches that were not written to {folder}")
         else:
-            Folder(spark, folder).create()
-            spark.sql(
-                f"CREATE TABLE {identifier(name)} ({schema.toDDL()}, {BATCH} INT) USING parquet "
-                f"PARTITIONED BY ({BATCH}) {location(spark, folder)}"
-            )
+            self._create(name)
         self._update_catalog()
 
     def labels(self) -> list[str]:
@@ -120,9 +116,18 @@ class BatchTable:
         return [f"{folder}/{name}" for name in names if name.startswith("part=")]
 
     def restate(self, folders: Sequence[str]) -> None:
-        """Make the table consist of these folders, of which there must be at least one."""
+        """Make the table consist of these folders, of which there must be at least one.
+
+        The catalog cannot add and drop partitions in one step, so a finished table takes over the
+        name. A reader may miss the table for that moment, but never sees both sets of rows.
+        """
         self._journal.restate(f"restated-{unique_name()}", folders)
-        self._update_catalog()
+        successor, live = f"{self.name}_{unique_name()}", self._live()
+        self._create(successor)
+        self._add_partitions(successor, live)
+        unregister(self.spark, self.name)
+        self.spark.sql(f"ALTER TABLE {identifier(successor)} RENAME TO {identifier(self.name)}")
+        self._registered = {entry.number for entry in live}
 
     def _write(self, rows: DataFrame, label: str, replaces: bool) -> bool:
         if is_new := not self.has(label):
@@ -140,16 +145,29 @@ class BatchTable:
         start = max((i for i, entry in enumerate(entries) if entry.replaces), default=0)
         return entries[start:]
 
+    def _create(self, name: str) -> None:
+        Folder(self.spark, self.folder).create()
+        self.spark.sql(
+            f"CREATE TABLE {identifier(name)} ({self.schema.toDDL()}, {BATCH} INT) USING parquet "
+            f"PARTITIONED BY ({BATCH}) {location(self.spark, self.folder)}"
+        )
+
+    def _add_partitions(self, name: str, entries: Sequence[Entry]) -> None:
+        clauses = [
+            f"PARTITION ({BATCH} = {entry.number}) {location(self.spark, entry.folder)}"
+            for entry in entries
+        ]
+        self.spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+
     def _update_catalog(self) -> None:
-        live = {entry.number: entry.folder for entry in self._live()}
-        alter = f"ALTER TABLE {identifier(self.name)}"
-        if added := sorted(live.keys() - self._registered):
-            clauses = (f"PARTITION ({BATCH} = {n}) {location(self.spark, live[n])}" for n in added)
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(clauses)}")
-        if superseded := sorted(self._registered - live.keys()):
-            clauses = (f"PARTITION ({BATCH} = {n})" for n in superseded)
-            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(clauses)}")
-        self._registered = set(live)
+        live = self._live()
+        numbers = {entry.number for entry in live}
+        if added := [entry for entry in live if entry.number not in self._registered]:
+            self._add_partitions(self.name, added)
+        if superseded := sorted(self._registered - numbers):
+            clauses = ", ".join(f"PARTITION ({BATCH} = {number})" for number in superseded)
+            self.spark.sql(f"ALTER TABLE {identifier(self.name)} DROP IF EXISTS {clauses}")
+        self._registered = numbers
 
 
 class KeyedTable:

@@ -60,6 +60,15 @@ def test_pair_rules(baskets):
     assert_rows(pair_rules(baskets), expected)
 
 
+def test_pairs_are_the_same_when_nothing_is_small_enough_to_broadcast_or_list(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.mining.baskets._MAX_BROADCAST_BASKETS", 0)
+    monkeypatch.setattr("reelmart.mining.baskets._MAX_LISTED_PRODUCTS", 0)
+    rows = [(str(number), code, 1) for number, basket in enumerate(BASKETS) for code in basket]
+    lines = frame(spark, "invoice_number STRING, stock_code STRING, quantity INT", rows)
+    found = pair_rules(Baskets.of(lines, max_ordinary_lines=6)).drop("confidence", "lift")
+    assert_rows(found, [(*pair, n) for pair, n in count_sets(BASKETS, 2).items() if n >= 5])
+
+
 def test_frequent_sets_of_every_size(baskets):
     expected = [
         (list(products), shared, shared / len(BASKETS))
