@@ -4,15 +4,18 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the tables `label
 All but the last return the documents that they keep, with their columns unchanged.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.llm.contamination import drop_contaminated
 from reelmart.llm.duplicates import drop_near_duplicates
-from reelmart.llm.packing import cut_documents, pack
+from reelmart.llm.packing import assemble, cut_documents, pack
 from reelmart.llm.quality import drop_low_quality, fit_quality
 from reelmart.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, SITE_LEVELS, read_table
 from reelmart.llm.tokens import Vocabulary
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity
+from reelmart.session import build_session
 from reelmart.sources.scratch import materialize
 
 
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run all stages and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output-path", required=True, help="folder to write; must not exist")
+    options = parser.parse_args()
+    assemble(run(build_session("corpus"), options.tables)).write.parquet(options.output_path)
+
+
+if __name__ == "__main__":
+    main()
