@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reelmart.llm.arrays import offsets_of, ranges
 from reelmart.llm.texts import cuts_by_bytes, text_of
-from reelmart.llm.tokens import BATCH_BYTES, Encoder, Vocabulary
+from reelmart.llm.tokens import BATCH_BYTES, Vocabulary, worker_encoder
 from reelmart.operators.partitions import spread, spread_by
 from reelmart.sources.scratch import materialize
 
@@ -31,13 +31,12 @@ def cut_documents(
     piece. A longer one is cut so that all pieces but the first are full. A null text is empty and
     gives the end id alone; repeated rows and null ids are cut like any other.
     """
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(vocabulary)
             for some in cuts_by_bytes(batch["text"], BATCH_BYTES):
-                ids, counts = encoder.ids(batch["text"][some])
+                ids, counts = encoder().ids(batch["text"][some])
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _pieces(batch["doc_id"][some], ended, counts + 1, capacity)
 

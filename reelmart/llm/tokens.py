@@ -1,14 +1,13 @@
 """Token counts and token ids of whole texts, exactly as the tokenizer's own library gives them.
 
 Texts are split at safe boundaries, which no token can span. The segments are encoded in batches of
-equal bytes, so a text of any length costs bounded memory, and a task encodes each distinct segment
-only once. Nothing is shuffled.
+equal bytes, so a text of any length costs bounded memory, and a worker remembers the segments that it
+has encoded. Nothing is shuffled.
 """
 
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import chain
+from dataclasses import astuple, dataclass
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +15,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import balanced_cuts, distinct, offsets_of, ranges
+from reelmart.llm.arrays import balanced_cuts, distinct, from_lists, offsets_of
 from reelmart.llm.texts import cuts_by_bytes, text_of
 from reelmart.operators.partitions import spread
 
-BATCH_BYTES = 1 << 21
-CACHE_BYTES = 1 << 24
-SEGMENTS_PER_CALL = 4_096
+BATCH_BYTES = 6 << 20
+CACHE_BYTES = 40 << 20
+SEGMENTS_PER_CALL = 512
 _SPACE = ord(" ")
+_IDS = pa.list_(pa.uint32())
 # Made-up text on which a tokenizer must show that splitting does not change its ids.
 _PROBE = "It's one of the 12 345 e-mails , isn't it?  Ça va \u0301x\n a\tb 日本 語 ' s ( at last ) ."
 
@@ -95,16 +95,17 @@ class Encoder:
         """The number of tokens of each text."""
         totals = np.zeros(len(texts), np.int64)
         for text, segment in self._batches(texts):
-            np.add.at(totals, text, self._offsets[segment + 1] - self._offsets[segment])
+            counts = self._known_ids.value_lengths().to_numpy()[segment]
+            np.add.at(totals, text, counts.astype(np.int64))
         return totals
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their number for each text."""
         found, totals = [np.empty(0, "<u4")], np.zeros(len(texts), np.int64)
         for text, segment in self._batches(texts):
-            counts = self._offsets[segment + 1] - self._offsets[segment]
-            found.append(self._ids[ranges(self._offsets[segment], counts)])
-            np.add.at(totals, text, counts)
+            ids, offsets = from_lists(self._known_ids.take(segment))
+            found.append(ids)
+            np.add.at(totals, text, np.diff(offsets))
         return np.concatenate(found), totals
 
     def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -113,20 +114,20 @@ class Encoder:
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
         spaces = self._safe_spaces(data, edges)
         bounds = distinct(np.concatenate([edges, spaces]))
-        cut_at_space = ~np.isin(bounds, edges)
+        opens_text = np.bincount(np.searchsorted(bounds, edges))
+        owner = np.cumsum(opens_text) - 1
         for first, last in balanced_cuts(bounds, self._batch_bytes):
             buffers = pa.py_buffer(bounds[first : last + 1]), pa.py_buffer(data)
             segments = pa.LargeStringArray.from_buffers(last - first, *buffers)
             if self._drops_space:
                 trimmed = pc.utf8_slice_codeunits(segments, 1)
-                segments = pc.if_else(cut_at_space[first:last], trimmed, segments)
-            yield np.searchsorted(edges, bounds[first:last], "right") - 1, self._learn(segments)
+                segments = pc.if_else(opens_text[first:last] > 0, segments, trimmed)
+            yield owner[first:last], self._learn(segments)
 
     def _safe_spaces(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        if not self._splits:
-            return np.empty(0, np.int64)
-        spaces = np.flatnonzero(data == _SPACE)
-        spaces = spaces[~np.isin(spaces, np.concatenate([edges, edges - 1]))]
+        is_space = np.append(data == _SPACE, False) & self._splits
+        is_space[edges], is_space[edges - 1] = False, False
+        spaces = np.flatnonzero(is_space)
         before, lead = data[spaces - 1], data[spaces - 2]
         return spaces[(before > _SPACE) & (before < 0x7F) | (lead >= 0xC3) & (lead <= 0xC9)]
 
@@ -141,19 +142,32 @@ class Encoder:
         new = encoded.dictionary.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
 
-        ids, counts = [self._ids], [np.diff(self._offsets)]
+        found = [self._known_ids]
         for first in range(0, len(new), SEGMENTS_PER_CALL):
             some = new[first : first + SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
-            found = self._encode(some.tolist())
-            ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-            counts.append(np.fromiter(map(len, found), np.int64))
+            found.append(pa.array(self._encode(some.tolist()), _IDS))
         self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
+        self._known_ids = pa.concat_arrays(found)
         return places[encoded.indices.to_numpy()]
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, "<u4"), offsets_of([])
+        self._known_ids = pa.array([], _IDS)
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function by which a task gets its Python worker's encoder.
+
+    A worker keeps a broadcast's value between tasks, and with it the encoder stored there.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": astuple(vocabulary)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(Vocabulary(*shared.value["vocabulary"]))
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -162,14 +176,12 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text is empty and has no tokens. Repeated rows and null ids each get their row, and
     other columns are ignored. Only the counts leave the Python worker.
     """
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     @F.arrow_udf("long")
-    def token_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(vocabulary)
-            cuts = cuts_by_bytes(texts, BATCH_BYTES)
-            yield pa.array(np.concatenate([encoder.lengths(texts[some]) for some in cuts]))
+    def token_counts(texts: pa.Array) -> pa.Array:
+        cuts = cuts_by_bytes(texts, BATCH_BYTES)
+        return pa.array(np.concatenate([encoder().lengths(texts[some]) for some in cuts]))
 
     text = text_of("text")
     return spread(documents.select("doc_id", "text")).select(
