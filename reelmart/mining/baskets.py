@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.joins import splittable_join
 from reelmart.operators.pairing import having
 from reelmart.operators.partitions import spread, spread_by
+from reelmart.sources.catalog import literal
 from reelmart.sources.scratch import materialize
 
 MAX_ORDINARY_LINES = 1_024
@@ -69,8 +70,9 @@ class Baskets:
         listed = [row.product for row in common.take(_MAX_LISTED_PRODUCTS + 1)]
         if len(listed) > _MAX_LISTED_PRODUCTS:
             return self
-        kept = F.filter("products", lambda product: product.isin(listed))
-        large = None if self.large is None else self.large.where(F.col("product").isin(listed))
+        is_common = f"product IN ({', '.join(map(literal, listed)) or 'NULL'})"
+        kept = F.expr(f"filter(products, product -> {is_common})")
+        large = None if self.large is None else self.large.where(is_common)
         return Baskets(materialize(self.ordinary.select(kept.alias("products"))), large)
 
     def ordinary_pairs(self) -> DataFrame:

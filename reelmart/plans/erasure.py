@@ -38,9 +38,11 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     requests.record(f"erasure-{unique_name()}", folder)
 
     for request in requests.entries():
-        if request.label not in warehouse.builds():
+        builds = warehouse.builds()
+        if not any(build.startswith(request.label) for build in builds):
             listed = spark.read.schema(REQUEST).parquet(request.folder)
-            warehouse.restate(request.label, *_remaining(warehouse, listed))
+            # Finished stages are reused only if they were made from the build that is current.
+            warehouse.restate(f"{request.label}-{len(builds)}", *_remaining(warehouse, listed))
 
     stored_lists = [
         entry.folder for entry in requests.entries() if Folder(spark, entry.folder).count()
