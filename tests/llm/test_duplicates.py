@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reelmart.llm import hamming, queries
+from reelmart.llm import duplicates, hamming, queries
 from reelmart.llm.duplicates import Similarity, drop_near_duplicates, near_duplicates
 from reelmart.llm.hamming import MultiIndex, hamming_groups
 from reelmart.llm.linking import assign_tiles, components
@@ -61,6 +61,17 @@ def test_the_query_matches_brute_force_on_the_sample(spark):
     assert set(map(tuple, found)) == brute_force(texts)
 
 
+def test_signatures_of_pairs_at_the_threshold_stay_within_the_radius(spark):
+    lists = (words(count, seed) for seed in range(20_000) for count in (22, 19))
+    table = documents(spark, enumerate(map(" ".join, lists)))
+    sketched = table.select("doc_id", duplicates._sketch(TRIPLES)["signature"]).toArrow()
+    packed = np.array(sketched.sort_by("doc_id")[1].to_pylist())
+    distances = (packed[::2].view(np.uint8) != packed[1::2].view(np.uint8)).sum(axis=1)
+    index = TRIPLES.index()
+    assert distances.mean() == pytest.approx(0.15 * index.symbols, rel=0.02)
+    assert (distances > index.radius).mean() <= 3 * TRIPLES.miss
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second = prose(100, 1), prose(100, 2)
     rows = [(1, first), (1, first), (2, first + " more"), (None, first), (5, None), (6, None)]

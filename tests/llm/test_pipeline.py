@@ -1,7 +1,9 @@
 """Every stage's decisions take effect, and what survives them all is packed."""
 
+from collections import Counter
+
 import corpus_pipeline
-from tests.llm.corpus import documents, labels, prose
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
 from tests.llm.test_classifiers import INSULT, JUNK
 from tests.llm.test_contamination import benchmark
 from tests.llm.test_packing import count_sequences
@@ -31,5 +33,12 @@ def test_only_clean_documents_reach_the_sequences(spark, tmp_path):
     assert count_sequences(pieces, 1024) < len(pieces)
 
 
+def test_odd_rows_pass_through_every_stage_when_nothing_speaks_against_them(spark, tmp_path):
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, prose(40_000, 1)), (51, "twice")]
+    folder = write_tables(spark, tmp_path, [*rows, rows[-1]], [(None, None, None)], [(None, None)])
+    firsts = corpus_pipeline.run(spark, folder).where("piece = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(key for key, _ in rows)
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
