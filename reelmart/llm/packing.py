@@ -94,13 +94,14 @@ def assemble(packed: DataFrame) -> DataFrame:
     The pieces' offsets are where an attention mask should start anew.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(F.sum("length").alias("length"), parts.alias("parts"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )
@@ -136,7 +137,9 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return bins, offsets
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     per_document = -(-counts // capacity)
     document = np.repeat(np.arange(len(counts)), per_document)
     piece = ranges(np.zeros_like(counts), per_document)
@@ -158,7 +161,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
 def _portions(
     batches: Iterator[pa.RecordBatch], key: str, limit: int
 ) -> Iterator[tuple[int, pa.Table]]:
-    """Each key of the sorted batches with its rows, `limit` at a time however many copies it has."""
+    """Each key of the sorted batches with its rows, `limit` at a time however many it has."""
     held, current, room = [], None, 0
     for batch in batches:
         keys, first = batch[key].to_numpy(), 0

@@ -1,8 +1,8 @@
 """Token counts and token ids of whole texts, exactly as the tokenizer's own library gives them.
 
 Texts are split at safe boundaries, which no token can span. The segments are encoded in batches of
-equal bytes, so a text of any length costs bounded memory, and a worker remembers the segments that it
-has encoded. Nothing is shuffled.
+equal bytes, so a text of any length costs bounded memory, and a worker remembers the segments that
+it has encoded. Nothing is shuffled.
 """
 
 import os
@@ -22,13 +22,13 @@ from reelmart.llm.arrays import balanced_cuts, distinct, from_lists, offsets_of
 from reelmart.llm.texts import cuts_by_bytes, text_of
 from reelmart.operators.partitions import spread
 
-BATCH_BYTES = 6 << 20
-CACHE_BYTES = 40 << 20
+BATCH_BYTES = 3 << 20
+CACHED_SEGMENTS = 1_200_000
 SEGMENTS_PER_CALL = 512
-_SPACE = ord(" ")
+SEPARATORS = " ,."
 _IDS = pa.list_(pa.uint32())
 # Made-up text on which a tokenizer must show that splitting does not change its ids.
-_PROBE = "It's one of the 12 345 e-mails , isn't it?  Ça va \u0301x\n a\tb 日本 語 ' s ( at last ) ."
+_PROBE = "It's the 12 345 e-mails , a.b, isn't it?  Ça va \u0301x\n a\tb 日本 語 ' s ( at last ) ."
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ class Vocabulary:
             raise ValueError(f"{path} is neither a .json nor a .model tokenizer")
         return cls(path.read_bytes(), path.suffix == ".model")
 
-    def open(self) -> tuple[Callable[[list[str]], list[list[int]]], bool]:
-        """The library's batch encoder, and whether its tokens all stop at a space."""
+    def open(self) -> tuple[Callable[[list[str]], list[list[int]]], str]:
+        """The library's batch encoder, and those of `SEPARATORS` at which a word's tokens stop."""
         if self.is_sentencepiece:
             model = sentencepiece.SentencePieceProcessor(model_proto=self.content)
             pieces = model.id_to_piece(list(range(model.get_piece_size())))
-            stops = not any("▁" in piece.lstrip("▁") for piece in pieces)
+            stops = "" if any("▁" in piece.lstrip("▁") for piece in pieces) else " "
             return lambda texts: model.encode(texts, num_threads=1), stops
 
         # Spark already gives every core a task.
@@ -63,33 +63,37 @@ class Vocabulary:
         model.no_truncation()
         model.no_padding()
         added = model.get_added_tokens_decoder().values()
-        stops = (
-            model.pre_tokenizer is not None
-            and len(model.pre_tokenizer.pre_tokenize_str("of the")) > 1
-            and not any(token.rstrip or " " in token.content.lstrip() for token in added)
-        )
+
+        def stops_at(sign: str) -> bool:
+            return (
+                model.pre_tokenizer is not None
+                and len(model.pre_tokenizer.pre_tokenize_str(f"of{sign}the")) > 1
+                and not any(token.rstrip or sign in token.content.lstrip() for token in added)
+            )
 
         def encode(texts: list[str]) -> list[list[int]]:
             return [found.ids for found in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-        return encode, stops
+        return encode, "".join(filter(stops_at, SEPARATORS))
 
 
 class Encoder:
     """Encodes Arrow columns of non-null texts, adding no begin, end or other special tokens.
 
-    A safe boundary is a space that follows a printable ASCII or accented Latin character. If the
-    tokenizer could merge across it, texts are encoded whole instead.
+    A safe boundary lies between a word and a space, comma or full stop. A separator is used only
+    if the tokenizer cannot merge across it; with none left, texts are encoded whole.
     """
 
     def __init__(self, vocabulary: Vocabulary, batch_bytes: int = BATCH_BYTES):
-        self._encode, self._splits = vocabulary.open()
+        self._encode, stops = vocabulary.open()
         # sentencepiece puts a space before every text, which stands for the one cut at.
         self._drops_space = vocabulary.is_sentencepiece
         self._batch_bytes = batch_bytes
-        self._forget()
-        if self.ids(pa.array([_PROBE]))[0].tolist() != self._encode([_PROBE])[0]:
-            self._splits = False
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        for separators in (stops, stops.strip(",."), ""):
+            self._separators = separators.encode()
+            if self.ids(pa.array([_PROBE]))[0].tolist() == self._encode([_PROBE])[0]:
+                break
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -112,8 +116,7 @@ class Encoder:
         """For each batch, its segments' texts and their places among the known segments."""
         edges = offsets_of(pc.binary_length(texts).to_numpy())
         data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        spaces = self._safe_spaces(data, edges)
-        bounds = distinct(np.concatenate([edges, spaces]))
+        bounds = distinct(np.concatenate([edges, self._safe_boundaries(data, edges)]))
         opens_text = np.bincount(np.searchsorted(bounds, edges))
         owner = np.cumsum(opens_text) - 1
         for first, last in balanced_cuts(bounds, self._batch_bytes):
@@ -124,17 +127,25 @@ class Encoder:
                 segments = pc.if_else(opens_text[first:last] > 0, segments, trimmed)
             yield owner[first:last], self._learn(segments)
 
-    def _safe_spaces(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        is_space = np.append(data == _SPACE, False) & self._splits
-        is_space[edges], is_space[edges - 1] = False, False
-        spaces = np.flatnonzero(is_space)
-        before, lead = data[spaces - 1], data[spaces - 2]
-        return spaces[(before > _SPACE) & (before < 0x7F) | (lead >= 0xC3) & (lead <= 0xC9)]
+    def _safe_boundaries(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """Separators that follow an ASCII letter, and spaces that follow a visible character."""
+        is_separator = np.zeros(len(data) + 1, bool)
+        for separator in self._separators:
+            is_separator[:-1] |= data == separator
+        is_separator[edges], is_separator[edges - 1] = False, False
+        places = np.flatnonzero(is_separator)
+        before, lead = data[places - 1], data[places - 2]
+        # Two-byte characters from U+00C0 on are never white space.
+        after_visible = (before > ord(" ")) & (before < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+        after_letter = (before | 0x20) - ord("a") < 26
+        return places[after_letter | after_visible & (data[places] == ord(" "))]
 
     def _learn(self, segments: pa.Array) -> np.ndarray:
         """Encode the segments not met before, and return every segment's place among the known."""
-        if self._known.nbytes > CACHE_BYTES:
-            self._forget()
+        if len(self._known) > CACHED_SEGMENTS:
+            # The common segments are among those met first.
+            kept = slice(CACHED_SEGMENTS * 3 // 4)
+            self._known, self._known_ids = self._known[kept], self._known_ids[kept]
         encoded = segments.dictionary_encode()
         places = np.full(len(encoded.dictionary), -1)
         met = pc.index_in(self._known, encoded.dictionary)
@@ -148,12 +159,9 @@ class Encoder:
             found.append(pa.array(self._encode(some.tolist()), _IDS))
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays(found)
+        pa.default_memory_pool().release_unused()
         return places[encoded.indices.to_numpy()]
 
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], _IDS)
-
 
 def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
     """A function by which a task gets its Python worker's encoder.

@@ -47,7 +47,7 @@ def test_counts_match_the_library_on_odd_repeated_and_long_rows(spark, file):
 
 @pytest.mark.parametrize("file", FILES)
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("   \n\t'sal1.Σé\u0301\xa0\x85\u2003▁日<|>", max_size=30), max_size=5))
+@given(st.lists(st.text("   \n\t'sal1.,Σé\u0301\xa0\x85\u2003▁日<|>", max_size=30), max_size=5))
 def test_splitting_never_changes_the_ids(file, texts):
     ids, counts = encoder(file).ids(pa.array(texts, pa.string()))
     wanted = [library(file)(text) for text in texts]
@@ -62,7 +62,7 @@ def test_the_library_sees_only_short_segments_even_when_the_cache_overflows(file
     monkeypatch.setattr(
         Vocabulary, "open", lambda _: (lambda x: seen.extend(x) or encode(x), stops)
     )
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 1_000)
+    monkeypatch.setattr(tokens, "CACHED_SEGMENTS", 100)
     text = prose(5_000, 2)
     counted = Encoder(Vocabulary.load(file), batch_bytes=500).lengths(pa.array([text]))
     assert counted.tolist() == [len(library(file)(text))]
