@@ -205,24 +205,22 @@ def _confirm(
 
     central = F.max(F.struct("centrality", "id", "version")).alias("centre")
     crowds = sets.groupBy("group").agg(F.sum("load").alias("blocks"), central).where("blocks > 2")
-    centres = sets.join(broadcast_if_small(crowds.select("centre.*")), ["id", "version"], "semi")
-    centres = centres.selectExpr(
+    crowded = sets.join(broadcast_if_small(crowds), "group")
+    centres = crowded.where("id = centre.id AND version = centre.version").selectExpr(
         "group", "id AS root", "shingles AS central", "size AS central_size"
     )
     shared = F.size(F.array_intersect("shingles", "central")).cast("long")
-    near_centre = materialize(
-        splittable_join(sets, centres, ["group"])
+    near_centre = broadcast_if_small(
+        splittable_join(crowded, centres, ["group"])
         .where(similarity.links(shared, F.col("size") + F.col("central_size")))
         .select("id", "version", "root")
     )
 
     members = sets.join(near_centre, ["id", "version"], "left").selectExpr(
-        "id", "version", "group", "load", "root IS NOT NULL AS settled"
-    )
-    tiled = assign_tiles(members).join(sets.select("id", "version", "shingles"), ["id", "version"])
-    others = link_tiles(
-        tiled.selectExpr("id AS node", "shingles", "tiles"), similarity.linked_pairs
+        "id", "group", "load", "root IS NOT NULL AS settled", "shingles"
     )
+    tiled = assign_tiles(members).selectExpr("id AS node", "shingles", "tiles")
+    others = link_tiles(tiled, similarity.linked_pairs)
     return others.union(near_centre.select("id", "root"))
 
 

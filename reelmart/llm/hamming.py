@@ -9,7 +9,7 @@ for every choice of `errors` symbols to blank out, and all close pairs meet in s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import balanced_cuts, from_lists, offsets_of, ranges, run_starts
 from reelmart.llm.linking import assign_tiles, components, link_tiles, with_roots
 from reelmart.operators.joins import splittable_join
+from reelmart.operators.partitions import spread_by
 from reelmart.sources.scratch import materialize
 
 SIGNATURES_PER_BLOCK = 512
@@ -68,17 +69,31 @@ class MultiIndex:
         padded[:, :, : self.width] = symbols.reshape(len(symbols), self.chunks, self.width)
         return padded.view("<i8")[:, :, 0]
 
-    def buckets(self, signatures: DataFrame) -> DataFrame:
-        """Each `id` with every bucket, or `group`, in which its `signature` is filed."""
-        blanked = combinations(range(self.width), self.errors)
-        masks = [bytes(0 if place in some else 255 for place in range(8)) for some in blanked]
-        literals = [F.lit(int.from_bytes(mask, "little", signed=True)) for mask in masks]
+    def routes(self, signatures: DataFrame) -> DataFrame:
+        """A row for each part of each chunk, which stands for the masks from `first` to `last`.
+
+        Those masks blank nothing in that part. So the members of any of their buckets have the
+        same `route`, and can be brought together before the buckets are listed.
+        """
+        parts = self._masks_by_part()
+        ends = list(accumulate(map(len, parts.values())))
+        rows = [f"struct({kept}L, {a}, {b - 1})" for kept, a, b in zip(parts, [0, *ends], ends)]
         return (
             signatures.select("id", F.posexplode("signature").alias("place", "chunk"))
-            .withColumn("mask", F.explode(F.array(*literals)))
-            .selectExpr("id", "xxhash64(place, mask, chunk & mask) AS group")
+            .selectExpr("*", f"inline(array({', '.join(rows)})) AS (kept, first, last)")
+            .selectExpr("* EXCEPT (kept)", "xxhash64(place, first, chunk & kept) AS route")
         )
 
+    def buckets(self, routes: DataFrame) -> DataFrame:
+        """Each row of `routes` with every bucket, or `group`, that it stands for."""
+        numbered = routes.withColumn("mask", F.explode(F.sequence("first", "last")))
+        return numbered.withColumn("group", self.bucket("mask"))
+
+    def bucket(self, mask: str) -> Column:
+        """The bucket of the `chunk` at `place` under the mask with that number."""
+        masks = ", ".join(f"{kept}L" for kept in chain(*self._masks_by_part().values()))
+        return F.expr(f"xxhash64(place, {mask}, chunk & array({masks})[{mask}])")
+
     def is_close(self, left: str, right: str) -> Column:
         """Whether two columns of signatures are within the radius."""
         differs = (f"int(shiftright(a ^ b, {8 * place}) & 255 != 0)" for place in range(self.width))
@@ -99,6 +114,21 @@ class MultiIndex:
             close = np.bitwise_count(differing).sum(axis=1) <= self.radius
             yield left[close], right[close]
 
+    def _masks_by_part(self) -> dict[int, list[int]]:
+        """A chunk has `errors` + 1 parts. Each mask is listed under the first that it spares."""
+
+        def keeping(places) -> int:
+            kept = bytes(255 * (place in places) for place in range(8))
+            return int.from_bytes(kept, "little", signed=True)
+
+        places = range(self.width)
+        parts = [set(places[part :: self.errors + 1]) for part in range(self.errors + 1)]
+        masks: dict[int, list[int]] = {}
+        for blanked in combinations(places, self.errors):
+            spared = next(part for part in parts if part.isdisjoint(blanked))
+            masks.setdefault(keeping(spared), []).append(~keeping(blanked))
+        return masks
+
 
 def hamming_groups(
     signatures: DataFrame, index: MultiIndex, signatures_per_block: int = SIGNATURES_PER_BLOCK
@@ -145,23 +175,27 @@ def hamming_groups(
 def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     """The members of all buckets with more than one, with the bucket's `pivot` and rough `size`.
 
-    The index is shuffled once. Members of a hot bucket take both values from the sample and are
-    scattered, so no task sees the bucket whole.
+    The index is shuffled once, by route. A hot route is split into its buckets first. The members
+    of a hot bucket take both values from the sample and are scattered, so no task sees it whole.
     """
-    sample = signatures.where(f"pmod(xxhash64(id), {HOT_SAMPLE_RATE}) = 0")
-    hot = (
-        index.buckets(sample)
-        .groupBy("group")
-        .agg(F.min("id").alias("hot_pivot"), F.count("*").alias("hits"))
-        .where(f"hits >= {HOT_SAMPLE_HITS}")
-        .orderBy(F.desc("hits"), "group")
-        .limit(MAX_HOT_BUCKETS)
+    sample = index.routes(signatures.where(f"pmod(xxhash64(id), {HOT_SAMPLE_RATE}) = 0"))
+    hot_routes = _hottest(sample, "route").selectExpr("route", "true AS is_split")
+    own_masks = "explode(sequence(first, IF(is_split, last, first))) AS first"
+    dealt = (
+        index.routes(signatures)
+        .join(hot_routes, "route", "left")
+        .selectExpr("* EXCEPT (first)", own_masks)
+        .withColumn("group", F.when(F.col("is_split"), index.bucket("first")))
+        .join(_hottest(index.buckets(sample), "group"), "group", "left")
+        .selectExpr(
+            "* EXCEPT (route, is_split, group, last)",
+            "IF(is_split, first, last) AS last",
+            "hash(route, group, IF(hits > 0, id, NULL)) AS task",
+        )
     )
-    bucket = Window.partitionBy("group", "salt")
+    bucket = Window.partitionBy("group", "task")
     return (
-        index.buckets(signatures)
-        .join(F.broadcast(hot), "group", "left")
-        .withColumn("salt", F.expr("IF(hits IS NULL, 0, id)"))
+        index.buckets(spread_by(dealt, "task"))
         .select(
             "id",
             "group",
@@ -170,3 +204,13 @@ def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         )
         .where("size > 1")
     )
+
+
+def _hottest(sample: DataFrame, key: str) -> DataFrame:
+    return F.broadcast(
+        sample.groupBy(key)
+        .agg(F.min("id").alias("hot_pivot"), F.count("*").alias("hits"))
+        .where(f"hits >= {HOT_SAMPLE_HITS}")
+        .orderBy(F.desc("hits"), key)
+        .limit(MAX_HOT_BUCKETS)
+    )

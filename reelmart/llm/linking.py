@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import splittable_join
+from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread_by
 from reelmart.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def assign_tiles(members: DataFrame) -> DataFrame:
     others are dealt into blocks by `id`, and a tile is a pair of blocks. A group that is all
     settled drops out; one with few unsettled members costs in proportion to its size.
     """
-    blocks = (
+    blocks = broadcast_if_small(
         members.groupBy("group")
         .agg(
             F.expr("ceil(sum(IF(settled, 0, CAST(load AS decimal(9, 8))))) AS open_blocks"),
