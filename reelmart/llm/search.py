@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import from_lists, offsets_of, to_lists
 from reelmart.operators.partitions import spread_by
 from reelmart.operators.ranking import top_per_group
+from reelmart.sources.scratch import materialize
 
 # Added to every bound, so that rounding can only send a row too many.
 _SLACK = 1e-5
@@ -215,8 +216,11 @@ def plan_tiles(
     queries: DataFrame, data: DataFrame, k: int, layout: Layout
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a row for each `group`, `query_block` and `data_block` that needs them."""
+    # Among copies of a vector the smaller ids win, so all but the first k + 1 are beaten anyway.
+    contenders = top_per_group(data.distinct(), ["vector"], ["vec_id"], k + 1).drop("rank")
+    queries, data = materialize(queries.distinct()), materialize(contenders)
     voronoi = Voronoi.fit(queries, data, layout)
-    assigned = voronoi.assign(queries.distinct(), as_query=True)
+    assigned = voronoi.assign(queries, as_query=True)
     bounds = _bounds(voronoi.pivots, assigned, voronoi.assign(data, as_query=False), k, layout)
     if bounds is None:
         tile = dict.fromkeys(["group", "query_block", "data_block"], F.lit(0))
@@ -228,8 +232,8 @@ def plan_tiles(
             groups = to_lists(needed.nonzero()[1], offsets_of(needed.sum(axis=1)))
             yield rows.append_column("groups", groups)
 
-    def at(values: list[int], place: str):
-        return F.lit(values).cast("array<long>")[F.col(place).cast("int")]
+    def at(values: list[int], place: str) -> Column:
+        return F.expr(f"BIGINT(array({', '.join(map(str, values))})[INT({place})])")
 
     def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         counts = {"query_block": bounds.query_blocks, "data_block": bounds.data_blocks}
@@ -242,9 +246,7 @@ def plan_tiles(
         )
 
     grouped = assigned.withColumn("group", at(bounds.group_of_cells(), "cell"))
-    routed = data.distinct().mapInArrow(
-        route, "vec_id long, vector array<long>, groups array<long>"
-    )
+    routed = data.mapInArrow(route, "vec_id long, vector array<long>, groups array<long>")
     return (
         blocks(grouped, "query_block", "data_block"),
         blocks(routed.withColumn("group", F.explode("groups")), "data_block", "query_block"),
