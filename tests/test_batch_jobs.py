@@ -79,7 +79,7 @@ def test_one_bad_record_fails_the_whole_load(spark, tmp_path, names, bad):
     (tmp_path / "raw").mkdir()
     write_csv(tmp_path / "raw/good.csv", schemas.RAW_PURCHASES, [purchase()])
     write_csv(tmp_path / "raw/bad.csv", schemas.RAW_PURCHASES, [purchase(), bad])
-    with pytest.raises(Exception, match="unreadable invoice_date|MALFORMED"):
+    with pytest.raises(Exception, match="unreadable invoice_date|fields instead of 8"):
         purchases.load_purchases(spark, str(tmp_path / "raw"), names.purchases_typed)
     assert spark.table(names.purchases_typed).isEmpty()
 

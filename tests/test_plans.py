@@ -12,12 +12,18 @@ from tests.support import plan_of, settings
 
 
 @pytest.fixture
-def final_plan(spark, archives):
+def final_plan(spark, archives, monkeypatch):
+    """The plans of everything that a query stores on its way, and of its result."""
+    frames, plans = type(spark.range(0)), []
+    writer = frames.write.fget
+    watched = property(lambda rows: plans.append(plan_of(rows)) or writer(rows))
+    monkeypatch.setattr(frames, "write", watched)
+
     def run(name: str) -> str:
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             result = all_queries()[name](spark, archives["sample"])
             result.collect()
-        return plan_of(result)
+        return "\n".join([*plans, plan_of(result)])
 
     return run
 
