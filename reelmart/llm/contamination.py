@@ -13,14 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import distinct, find_all, offsets_of, owners, ranges, run_starts
 from reelmart.llm.edits import WINDOW_WORDS, WalkHasher, closest_passage
-from reelmart.llm.rejects import row_key, without
 from reelmart.llm.texts import WordFolding, Words, map_texts, text_of
 from reelmart.operators.partitions import spread
+from reelmart.sources.scratch import materialize
 
 # This much benchmark text makes an index of about 150 MB. More takes further passes.
 BENCHMARK_BYTES_PER_PASS = 8 << 20
@@ -58,35 +58,47 @@ def find_contamination(
 ) -> DataFrame:
     """One row per document row and benchmark item (`item_id`, `text`) that it holds a copy of.
 
-    Returns `doc_id`, `row_key`, `item_id`, and the `edits` of the closest copy found, which ends
-    after `end_word` words; ties go to the first. Null and empty texts match nothing. A repeated
-    document is reported again, a repeated item only once, and either id may be null. Other columns
-    are ignored.
+    Returns `doc_id`, `item_id`, and the `edits` of the closest copy found, which ends after
+    `end_word` words; ties go to the first. Null and empty texts match nothing. A repeated document
+    is reported again, a repeated item only once, and either id may be null. Other columns are
+    ignored.
     """
+    texts = spread(documents.select("doc_id", "text"))
+    passes = _matches_by_pass(benchmark, tolerance, bytes_per_pass)
+    return reduce(DataFrame.union, (texts.select("doc_id", F.inline(found)) for found in passes))
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    tolerance: Tolerance = Tolerance(),
+    bytes_per_pass: int = BENCHMARK_BYTES_PER_PASS,
+) -> DataFrame:
+    """The rows, unchanged, in which `find_contamination` would find nothing.
+
+    They are stored between passes, so that a task holds one index at a time.
+    """
+    for number, found in enumerate(_matches_by_pass(benchmark, tolerance, bytes_per_pass)):
+        documents = (materialize(documents) if number else documents).where(F.size(found) == 0)
+    return documents
+
+
+def _matches_by_pass(
+    benchmark: DataFrame, tolerance: Tolerance, bytes_per_pass: int
+) -> Iterator[Column]:
+    """For each share of the benchmark, a column with the items of it that a `text` holds."""
     hasher = WalkHasher.for_recall(tolerance.edit_share, tolerance.recall)
     item_id = F.col("item_id").cast("long")
     items = benchmark.select(item_id, text_of("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
-    texts = spread(documents.select("doc_id", "text"))
-
-    def one_pass(number: int) -> DataFrame:
+    for number in range(passes):
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        matches = map_texts(
+        yield map_texts(
             ItemIndex(share.toArrow(), tolerance, hasher).matches,
             "array<struct<item_id: long, edits: long, end_word: long>>",
             batch_bytes=_BATCH_BYTES,
         )
-        return texts.select("doc_id", row_key().alias("row_key"), F.inline(matches))
-
-    return reduce(DataFrame.union, map(one_pass, range(passes)))
-
-
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()
-) -> DataFrame:
-    """The rows, unchanged, in which `find_contamination` finds nothing."""
-    return without(documents, find_contamination(documents, benchmark, tolerance))
 
 
 class ItemIndex:
@@ -136,30 +148,27 @@ class ItemIndex:
 
     def _suspect_passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """Each text and item whose keys collide, with ranges of words around the collisions."""
-        all_starts, all_lengths = self._windows(words)
-        for done in range(0, len(all_starts), _WINDOWS_AT_ONCE):
-            starts, lengths = (a[done : done + _WINDOWS_AT_ONCE] for a in (all_starts, all_lengths))
-            texts = np.searchsorted(words.offsets, starts, "right") - 1
-            keys = self._hasher.keys(
-                words.hashes, starts, lengths, words.offsets[texts + 1] - starts
-            )
-            asked, found = find_all(self._keys, keys.ravel())
-            pairs = distinct(
-                self._window_of[found] * np.int64(len(starts)) + asked // keys.shape[1]
-            )
-            indexed, own = np.divmod(pairs, len(starts))
-
+        starts, lengths = self._windows(words)
+        texts = np.searchsorted(words.offsets, starts, "right") - 1
+        available = words.offsets[texts + 1] - starts
+        for done in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = slice(done, done + _WINDOWS_AT_ONCE)
+            keys = self._hasher.keys(words.hashes, starts[some], lengths[some], available[some])
+            indexed, own = self._collisions(keys)
+            own += done
             text, item = texts[own], self._item_of[indexed]
             begins, size = starts[own] - self._start_in_item[indexed], self._items.counts[item]
             margin = lengths[own] + self._tolerance.edits(size)
             firsts = np.maximum(begins - margin, words.offsets[text])
             lasts = np.minimum(begins + size + margin, words.offsets[text + 1])
-            text, item, firsts, lasts = np.stack([text, item, firsts, lasts])[
-                :, np.lexsort((firsts, item))
-            ]
-            is_new = run_starts(item) | run_starts(text) | (firsts > np.roll(lasts, 1))
-            for a, b in pairwise([*np.flatnonzero(is_new), len(item)]):
-                yield text[a], item[a], firsts[a], lasts[a:b].max()
+            yield from _merged(np.stack([text, item, firsts, lasts]))
+
+    def _collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of an indexed window and a row of `keys` that share a key."""
+        count, tables = keys.shape
+        asked, found = find_all(self._keys, keys.ravel())
+        pairs = self._window_of[found] * np.int64(count) + asked // tables
+        return np.divmod(distinct(pairs), count)
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the windows worth hashing, in order of start.
@@ -193,3 +202,11 @@ class ItemIndex:
 
     def _slots(self, words: Words) -> np.ndarray:
         return words.grams(_GRAM).view(np.int64) & (len(self._lengths_with) - 1)
+
+
+def _merged(passages: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Columns of text, item, first and last word, with the overlapping ones of a pair joined."""
+    text, item, firsts, lasts = passages[:, np.lexsort(passages[::-1])]
+    is_new = run_starts(text) | run_starts(item) | (firsts > np.roll(lasts, 1))
+    for start, end in pairwise([*np.flatnonzero(is_new), len(item)]):
+        yield text[start], item[start], firsts[start], lasts[start:end].max()

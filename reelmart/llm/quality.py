@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import distinct, from_lists, matrix_to_lists, owners
-from reelmart.llm.rejects import row_key, without
 from reelmart.llm.texts import BATCH_BYTES, Characters, character_table, map_texts, text_of
 from reelmart.llm.training import MAX_LABELLED_ROWS, SparseRows, fit_logistic, labelled_sample
 from reelmart.llm.urls import host_of, path_segments
-from reelmart.operators.joins import splittable_join
+from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread
 from reelmart.sources.scratch import materialize
 
@@ -148,7 +147,7 @@ def score_quality(
         "doc_id", "text", text_of(host).alias("host"), text_of(path).alias("path")
     )
     weighed = spread(sites).select(
-        "doc_id", row_key().alias("row_key"), "host", "path", model.evidence().alias("evidence")
+        "doc_id", _row_key(), "host", "path", model.evidence().alias("evidence")
     )
     return shrink(materialize(weighed), model.good_share)
 
@@ -162,7 +161,9 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows, unchanged, whose `score_quality` is at least `threshold`."""
     scored = score_quality(documents, model, host, path)
-    return without(documents, scored.where(F.col("score") < threshold))
+    rejected = scored.where(F.col("score") < threshold).select("row_key").distinct()
+    keyed = documents.select(F.struct("*").alias("document"), _row_key())
+    return keyed.join(broadcast_if_small(rejected), "row_key", "left_anti").select("document.*")
 
 
 def shrink(weighed: DataFrame, good_share: float) -> DataFrame:
@@ -207,6 +208,11 @@ def shrink(weighed: DataFrame, good_share: float) -> DataFrame:
     )
 
 
+def _row_key() -> Column:
+    """Tells a document's row from all but its copies, also where ids are null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+
+
 def _strength(sites: DataFrame, expected: Column) -> float:
     """How many documents the prior is worth, by the method of moments for a beta-binomial.
 

@@ -29,7 +29,7 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, benchmark = (
         read_table(spark, data_dir, name) for name in ("documents", "benchmark")
     )
-    return find_contamination(documents, benchmark).drop("row_key")
+    return find_contamination(documents, benchmark)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_edited_copies_of_short_and_long_items_reach_the_recall(spark):
             wanted.add((key, key % 10, *closest))
     table = documents(spark, [(key, " ".join(text)) for key, text in texts.items()])
     copies = find_contamination(table, benchmark(spark, enumerate(map(" ".join, items))))
-    found = set(map(tuple, copies.drop("row_key").collect()))
+    found = set(map(tuple, copies.collect()))
     assert found <= wanted
     assert len(found) >= 0.99 * len(wanted) and len(wanted) >= 600
 
@@ -60,17 +60,17 @@ def test_odd_rows_and_a_benchmark_that_needs_several_passes(spark):
     rows += [(2, f"{prose(150_000, 3)} {other}"), (3, f"前置き{unspaced}。")]
     rows += [(4, " ".join(item.split()[:10])), (5, " ".join(item.split()[10:]))]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), bytes_per_pass=250)
-    assert Counter(map(tuple, found.drop("row_key").collect())) == Counter(
+    assert Counter(map(tuple, found.collect())) == Counter(
         [(1, 1, 0, 20), (1, 2, 0, 20)] * 2
         + [(None, None, 0, 30), (2, None, 0, 150_030), (3, 4, 0, 3 + len(unspaced))]
     )
 
 
 def test_only_the_contaminated_rows_go(spark):
-    item = prose(20, 1)
+    item, other = prose(20, 1), prose(20, 2)
     clean = [(1, "clean"), (None, "clean"), (3, None), (3, None)]
-    table = documents(spark, [(1, item), (None, item), (2, f"a {item} b"), *clean])
-    kept = drop_contaminated(table, benchmark(spark, [(1, item)]))
+    table = documents(spark, [(1, item), (None, item), (2, f"a {other} b"), *clean])
+    kept = drop_contaminated(table, benchmark(spark, enumerate([item, other])), bytes_per_pass=100)
     assert kept.dtypes == table.dtypes
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
