@@ -67,13 +67,13 @@ class Baskets:
         This only saves work, so it is skipped if too many products remain to list them.
         """
         common = self.product_counts().where(F.col("baskets") >= min_baskets)
-        listed = [row.product for row in common.take(_MAX_LISTED_PRODUCTS + 1)]
+        listed = common.limit(_MAX_LISTED_PRODUCTS + 1).toArrow()["product"].to_pylist()
         if len(listed) > _MAX_LISTED_PRODUCTS:
             return self
         is_common = f"product IN ({', '.join(map(literal, listed)) or 'NULL'})"
         kept = F.expr(f"filter(products, product -> {is_common})")
         large = None if self.large is None else self.large.where(is_common)
-        return Baskets(materialize(self.ordinary.select(kept.alias("products"))), large)
+        return Baskets(self.ordinary.select(kept.alias("products")), large)
 
     def ordinary_pairs(self) -> DataFrame:
         """Products `a` < `b` with the number of ordinary `baskets` that hold both.
