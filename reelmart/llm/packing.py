@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reelmart.llm.arrays import offsets_of, ranges
 from reelmart.llm.texts import cuts_by_bytes, text_of
 from reelmart.llm.tokens import BATCH_BYTES, Vocabulary, worker_encoder
-from reelmart.operators.partitions import spread, spread_by
+from reelmart.operators.partitions import spread
 from reelmart.sources.scratch import materialize
 
 PIECES_PER_GROUP = 16_384
@@ -82,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_group: int = PIECES_PER_GR
 
     added = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
     return full.union(
-        spread_by(dealt, "sequence_id")
+        dealt.repartitionById(groups, F.col("sequence_id").cast("int"))
         .sortWithinPartitions("sequence_id", "offset")
         .mapInArrow(pack_groups, StructType([*pieces.schema, *added]))
     )
