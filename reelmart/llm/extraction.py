@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from reelmart.llm.markup import Page
 from reelmart.llm.texts import map_texts, text_of
 from reelmart.llm.urls import host_of
-from reelmart.operators.joins import broadcast_if_small
+from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread
 from reelmart.operators.ranking import top_per_group
+from reelmart.sources.scratch import materialize
 
 MIN_VOTES = 2
 # A path wins if it is the best on this share of the pages that have it.
 MIN_WIN_SHARE = 0.3
 # A box is part of the template if this many different pages share each of its texts, on average.
 PAGES_PER_FIXED_TEXT = 4
-PATHS_PER_HOST = 32
-# With at most 2 * PATHS_PER_HOST keys per host, about 100 MB in memory.
+# A host's paths travel as one row up to this many. Beyond it, each page looks up those it has.
+PATHS_PER_ROW = 64
+# So many of those rows take about 100 MB in memory at most.
 BROADCAST_HOSTS = 150_000
 
 _BALLOT = pa.list_(
@@ -35,15 +37,15 @@ _BALLOT = pa.list_(
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:
-    """For each `host`, the keys of its winning paths, surest first, and of its fixed boxes.
+    """Every path, as its `host` and `key`, that wins the vote or `is_fixed` in the template.
 
-    `winners` and `fixed` each hold the `PATHS_PER_HOST` paths with the most pages behind them;
-    pages of rarer templates fall back on their own scores. Pages without a host do not vote.
+    Among a page's winners, the one with the least `doubt` is used. Pages without a host do not
+    vote.
     """
     ballot = map_texts(
         _ballots, "array<struct<key: long, won: boolean, box: long, page: long>>", "html"
     )
-    tallies = (
+    return (
         spread(pages.select(host_of("url").alias("host"), "html").where("host != ''"))
         .select("host", F.inline(ballot))
         .groupBy("host", "key")
@@ -55,46 +57,73 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"texts > 0 AND texts * {PAGES_PER_FIXED_TEXT} <= pages AS is_fixed")
         .where(f"is_fixed OR votes >= greatest({MIN_VOTES}, {MIN_WIN_SHARE} * seen)")
-    )
-    support = F.expr("IF(is_fixed, seen, votes)").desc()
-    doubt = "IF(is_fixed, NULL, struct(-votes / (seen + 1) AS doubt, key))"
-    return (
-        top_per_group(tallies, ["host", "is_fixed"], [support, "key"], PATHS_PER_HOST)
-        .groupBy("host")
-        .agg(
-            F.expr(f"sort_array(collect_list({doubt})).key AS winners"),
-            F.expr("sort_array(collect_list(IF(is_fixed, key, NULL))) AS fixed"),
-        )
+        .selectExpr("host", "key", "is_fixed", "1 - votes / (seen + 1) AS doubt")
     )
 
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, paths: DataFrame | None = None, paths_per_row: int = PATHS_PER_ROW
+) -> DataFrame:
     """`page_id`, `url`, the main `text` of the whole `html`, its `path`, and `by_consensus`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are
     left out. Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line feeds; `<br>` ends a block. `paths` may be an earlier `vote_on_paths`.
+    All of a host's paths count, however many: `paths_per_row` shapes only the work.
 
     Every row gets one row, also if it is repeated or its id is null. Null or empty html gives the
     empty text. A page that has none of its host's winning paths, or no host, uses its own best
     container. Other columns are ignored.
     """
-    rules = broadcast_if_small(vote_on_paths(pages) if paths is None else paths, BROADCAST_HOSTS)
+    paths = materialize(vote_on_paths(pages) if paths is None else paths)
     hosted = pages.select(
         F.col("page_id").cast("long"),
         "url",
         host_of("url").alias("host"),
         text_of("html").alias("html"),
     )
-    return (
-        spread(hosted)
-        .join(rules, "host", "left")
-        .mapInArrow(
-            _extract, "page_id long, url string, text string, path string, by_consensus boolean"
-        )
+    return _with_host_paths(spread(hosted), paths, paths_per_row).mapInArrow(
+        _extract, "page_id long, url string, text string, path string, by_consensus boolean"
     )
 
 
+def _with_host_paths(pages: DataFrame, paths: DataFrame, paths_per_row: int) -> DataFrame:
+    """Add `winners` and `fixed`, which hold at least those of the host's paths that a page has."""
+    listed = top_per_group(paths, ["host"], ["key"], paths_per_row + 1)
+    by_host = broadcast_if_small(_as_lists(listed, "host"), BROADCAST_HOSTS)
+    overflows = (F.array_size(F.concat("winners", "fixed")) > paths_per_row).eqNullSafe(True)
+    joined = pages.join(by_host, "host", "left")
+    if by_host.where(overflows).isEmpty():
+        return joined
+    varied = joined.where(overflows).select(*pages.columns)
+    return joined.where(~overflows).unionByName(_with_own_paths(varied, paths))
+
+
+def _with_own_paths(pages: DataFrame, paths: DataFrame) -> DataFrame:
+    """Look up each page's paths one by one, once for all pages of the same layout."""
+    keys = map_texts(_candidate_keys, "array<long>", "html")
+    keyed = materialize(pages.withColumn("keys", keys)).withColumn("layout", F.xxhash64("keys"))
+    wanted = keyed.select("host", "layout", F.explode("keys").alias("key")).distinct()
+    by_layout = _as_lists(splittable_join(wanted, paths, ["host", "key"]), "host", "layout")
+    return splittable_join(keyed.drop("keys"), by_layout, ["host", "layout"], "left").drop("layout")
+
+
+def _as_lists(paths: DataFrame, *by: str) -> DataFrame:
+    """Each group's keys: its `winners`, surest first, and its `fixed` boxes."""
+    return paths.groupBy(*by).agg(
+        F.expr("sort_array(collect_list(IF(is_fixed, NULL, struct(doubt, key)))).key AS winners"),
+        F.expr("sort_array(collect_list(IF(is_fixed, key, NULL))) AS fixed"),
+    )
+
+
+def _candidate_keys(pages: list[str]) -> pa.Array:
+    return pa.array([sorted(_places_by_key(Page(html))) for html in pages], pa.list_(pa.int64()))
+
+
+def _places_by_key(page: Page) -> dict[int, int]:
+    return {page.containers[place].key: place for place in page.candidates()}
+
+
 def _ballots(pages: list[str]) -> pa.Array:
     return pa.array([_ballot(Page(html)) for html in pages], _BALLOT)
 
@@ -127,12 +156,11 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _main(page: Page, winners: list[int], fixed: list[int]) -> tuple[str, str, bool]:
     """The text, its container's path, and whether the host chose that container."""
-    places = {page.containers[place].key: place for place in page.candidates()}
-    own = page.best()
+    places, own = _places_by_key(page), page.best()
     if page.containers[own].is_article and page.containers[own].has_title:
         # A page that marks its titled article cannot be outvoted by some box beside it.
         titled = {container.key for container in page.containers if container.has_title}
         winners = [key for key in winners if key in titled]
     agreed = next((places[key] for key in winners if key in places), None)
     chosen = own if agreed is None else agreed
-    return page.text(page.containers[chosen].key, fixed), page.path(chosen), agreed is not None
+    return page.text(page.containers[chosen].key, set(fixed)), page.path(chosen), agreed is not None

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -88,6 +89,21 @@ def test_the_host_outvotes_a_misleading_page_and_exposes_a_fixed_box(spark):
     }
 
 
+def test_every_template_of_a_host_with_hundreds_gets_its_vote(spark):
+    def page(number: int, template: str, story: str) -> tuple:
+        markup = f"""<div class={template}><p>{story}</p><div class=k>Follow us</div></div>
+                     <div class=q><p>{prose(8, -number)}</p></div>"""
+        return number, "small.example" if number < 16 else "large.example", markup
+
+    templates = ["t" + "".join(letters) for letters in product("uvwxyz", repeat=3)]
+    stories = {n: prose(80, n) if n % 8 else "Short." for n in range(8 * len(templates))}
+    rows = [page(n, templates[n // 8], story) for n, story in stories.items()]
+    table = pages(spark, [*rows, (-1, "large.example", None), (-2, None, "<p>a")])
+    found = sorted(extract_main_text(table).collect())
+    assert {row.page_id: row.text for row in found} == stories | {-1: "", -2: "a"}
+    assert found == sorted(extract_main_text(table, paths_per_row=1_000).collect())
+
+
 def test_a_rare_template_that_marks_its_article_is_not_outvoted(spark):
     rows = [(n, "a.example", f"<div>{prose(30, n)}</div>") for n in range(9)]
     rows.append((9, "a.example", "<div>Sale</div><article><h1>Title</h1><p>Text</article>"))
