@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
 The scaling follows Wang and Manning, "Baselines and Bigrams" (2012). N-grams lie within words,
-whose edges count as characters, so inflected and compound insults are found in any language.
+whose edges count as characters, so inflected and compound insults are found in any language. A
+long text is judged passage by passage as well as whole, so that its length cannot hide a rant.
 """
 
 import math
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.arrays import from_lists, run_starts, to_lists
-from reelmart.llm.texts import BATCH_BYTES, WordFolding, in_batches, map_texts
+from reelmart.llm.arrays import from_lists, offsets_of, owners, ranges, run_starts, to_lists
+from reelmart.llm.texts import BATCH_BYTES, Characters, WordFolding, in_batches, map_texts
 from reelmart.llm.training import (
     MAX_LABELLED_ROWS,
     SparseRows,
@@ -35,6 +36,10 @@ MIN_G_STATISTIC, MIN_LOG_RATIO = 15.0, math.log(2)
 PENALTY, TOXIC_WEIGHT = 5.0, 4.0
 # A feature is the root of the n-gram's count per RATE_CHARS, in a text padded by PADDING_CHARS.
 RATE_CHARS, PADDING_CHARS = 1_000, 300
+# A text is cut into equal blocks of at least this size, and each two neighbours are a passage.
+BLOCK_CHARS = 1_000
+# Among n passages one may look bad by chance, so their odds are divided by n to this power.
+PASSAGE_DISCOUNT = 0.25
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -47,11 +52,32 @@ class GramFeatures:
     folding: WordFolding = field(default_factory=WordFolding)
 
     def of(self, texts: list[str]) -> SparseRows:
-        text, gram, count = _count_grams(texts, self.folding, self._wanted)
+        """A row for each whole text."""
+        characters = self.folding.apply(texts)
+        return self._rows(*_count_grams(characters, self._wanted), np.diff(characters.offsets))
+
+    def with_passages(self, texts: list[str]) -> tuple[SparseRows, SparseRows, np.ndarray]:
+        """The rows of the whole texts, those of their passages, and each passage's text."""
+        characters = self.folding.apply(texts)
+        blocks, text = _in_blocks(characters)
+        block, gram, count = _count_grams(blocks, self._wanted)
+        whole = self._rows(*_summed(text[block], gram, count), np.diff(characters.offsets))
+
+        # A passage is known by its first block, and takes the counts of that and the next.
+        firsts = np.flatnonzero(text[:-1] == text[1:])
+        bounds = np.searchsorted(block, np.arange(len(blocks.offsets)))
+        held = bounds[firsts + 2] - bounds[firsts]
+        taken = ranges(bounds[firsts], held)
+        counts = _summed(owners(offsets_of(held)), gram[taken], count[taken])
+        sizes = blocks.offsets[firsts + 2] - blocks.offsets[firsts]
+        return whole, self._rows(*counts, sizes), text[firsts]
+
+    def _rows(
+        self, row: np.ndarray, gram: np.ndarray, count: np.ndarray, sizes: np.ndarray
+    ) -> SparseRows:
         columns = np.searchsorted(self.grams, gram)
-        padded = np.array([len(one) + PADDING_CHARS for one in texts])
-        values = self.ratios[columns] * np.sqrt(count * RATE_CHARS / padded[text])
-        offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+        values = self.ratios[columns] * np.sqrt(count * RATE_CHARS / (sizes[row] + PADDING_CHARS))
+        offsets = np.searchsorted(row, np.arange(len(sizes) + 1))
         return SparseRows(columns, values, offsets, len(self.grams))
 
     @cached_property
@@ -70,11 +96,18 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | Column = "text") -> Column:
-        """From 0 to 1, how likely each whole text is toxic. A null text scores as an empty one."""
+        """From 0 to 1, how likely each text is toxic, as a whole or in its worst passage.
+
+        A null text scores as an empty one.
+        """
         features, weights, bias = self.features, self.weights, self.bias
 
         def chances(texts: list[str]) -> pa.Array:
-            return pa.array(sigmoid(features.of(texts).times(weights) + bias))
+            whole, passages, text = features.with_passages(texts)
+            logits = whole.times(weights) + bias
+            discounts = PASSAGE_DISCOUNT * np.log(np.bincount(text)[text])
+            np.maximum.at(logits, text, passages.times(weights) + bias - discounts)
+            return pa.array(sigmoid(logits))
 
         return map_texts(chances, "double", text)
 
@@ -128,7 +161,7 @@ def _telling_grams(sample: DataFrame) -> GramFeatures:
         for batch in batches:
             for label, of_class in enumerate(totals):
                 for texts in in_batches(batch["text"].filter(batch["label"].to_numpy() == label)):
-                    _, grams, counts = _count_grams(texts, folding)
+                    _, grams, counts = _count_grams(folding.apply(texts))
                     np.add.at(of_class, grams, np.minimum(counts, COUNT_PER_TEXT).astype(np.int32))
         seen = np.flatnonzero(totals[0] | totals[1]).astype(np.int32)
         yield pa.record_batch([seen, *totals[:, seen].copy("C")], ["gram", "clean", "toxic"])
@@ -159,23 +192,38 @@ def _telling_grams(sample: DataFrame) -> GramFeatures:
     )
 
 
+def _in_blocks(characters: Characters) -> tuple[Characters, np.ndarray]:
+    """The same characters with a row per block, and the text of each block."""
+    sizes = np.diff(characters.offsets)
+    blocks = np.maximum(sizes // BLOCK_CHARS, 1)
+    text, number = owners(offsets_of(blocks)), ranges(np.zeros_like(blocks), blocks)
+    starts = characters.offsets[text] + number * sizes[text] // blocks[text]
+    return Characters(characters.points, np.append(starts, len(characters.points))), text
+
+
 def _count_grams(
-    texts: list[str], folding: WordFolding, wanted: np.ndarray | None = None
+    characters: Characters, wanted: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every text's place, each hashed n-gram in it, and how often, sorted by the first two."""
-    characters = folding.apply(texts)
+    """Every row, each hashed n-gram that starts in it, and how often, sorted by the first two."""
     points = np.pad(characters.points, (1, GRAM_SIZES[-1]))
     keys, counts = [], []
     for first in range(0, len(characters.points), BATCH_BYTES):
         starts, grams = _grams(points[first : first + BATCH_BYTES + GRAM_SIZES[-1]], wanted)
-        text = np.searchsorted(characters.offsets, first + starts, "right") - 1
-        some, times = np.unique(text << HASH_BITS | grams, return_counts=True)
+        row = np.searchsorted(characters.offsets, first + starts, "right") - 1
+        some, times = np.unique(row << HASH_BITS | grams, return_counts=True)
         keys.append(some)
         counts.append(times)
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    return _summed(*np.divmod(np.concatenate(keys), 1 << HASH_BITS), np.concatenate(counts))
+
+
+def _summed(
+    row: np.ndarray, gram: np.ndarray, count: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same counts with one entry per row and n-gram, sorted by these."""
+    keys = row << HASH_BITS | gram
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(run_starts(keys[order]))
-    return *np.divmod(keys[order[firsts]], 1 << HASH_BITS), np.add.reduceat(counts[order], firsts)
+    return row[order[firsts]], gram[order[firsts]], np.add.reduceat(count[order], firsts)
 
 
 def _grams(points: np.ndarray, wanted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from reelmart.llm import queries
 from reelmart.llm.quality import drop_low_quality, fit_quality, score_quality, shrink, url_levels
 from reelmart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from reelmart.llm.training import SparseRows, fit_logistic, is_held_out, labelled_sample, sigmoid
-from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, words
 from tests.support import data_folder
 
 # An insult and a kind of junk, both made up for the tests.
@@ -87,6 +87,25 @@ def test_inflected_insults_are_caught_anywhere_and_odd_rows_stay(spark, training
     assert scores[0] == scores[1] and all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_short_rant_is_caught_wherever_it_lies_in_a_long_text(spark, training):
+    model, calm = fit_toxicity(*training), words(20_000, 3)
+    rant = f"{INSULT} {prose(8, 4)} " * 12
+    places = [0, 1, 137, 10_000, 19_950, 20_000]
+    rows = [(place, " ".join([*calm[:place], rant, *calm[place:]])) for place in places]
+    table = documents(spark, [*rows, (-1, " ".join(calm))])
+    assert [row.doc_id for row in drop_toxic(table, model).collect()] == [-1]
+
+
+def test_a_score_does_not_depend_on_the_texts_beside_it(spark, training):
+    model = fit_toxicity(*training)
+    texts = [f"{INSULT} {prose(size, size)} {INSULT}" for size in (0, 140, 290, 430, 30_000)]
+    texts += [prose(600, 1), ""]
+    table = documents(spark, enumerate(texts)).coalesce(1)
+    together = [score for score, in table.select(model.score()).collect()]
+    alone = [table.where(table.doc_id == key).select(model.score()).first()[0] for key in range(7)]
+    assert together == pytest.approx(alone)
+
+
 def test_quality_on_the_held_out_fifth_of_the_sample(spark):
     folder = data_folder("sf0.01")
     marks = queries.read_table(spark, folder, "labels").where(is_held_out())
