@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, word for word or lightly edited.
 
 Item-sized windows of each document are hashed by `WalkHasher` and looked up among the items' keys.
-Every collision is then verified by exact edit distance. The index travels to the documents, which
-are never shuffled.
+Every collision is then verified by exact edit distance. The index travels to the documents, so the
+search shuffles nothing.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.llm.arrays import distinct, find_all, offsets_of, owners, ranges, run_starts
 from reelmart.llm.edits import WINDOW_WORDS, WalkHasher, closest_passage
 from reelmart.llm.texts import WordFolding, Words, map_texts, text_of
+from reelmart.operators.joins import broadcast_if_small
 from reelmart.operators.partitions import spread
 from reelmart.sources.scratch import materialize
 
@@ -49,6 +50,11 @@ class Tolerance:
         """The edits allowed in so many words."""
         return np.floor(self.edit_share * words + 1e-9).astype(np.int64)
 
+    @cached_property
+    def hasher(self) -> WalkHasher:
+        """The hash family that reaches the recall."""
+        return WalkHasher.for_recall(self.edit_share, self.recall)
+
 
 def find_contamination(
     documents: DataFrame,
@@ -63,9 +69,7 @@ def find_contamination(
     is reported again, a repeated item only once, and either id may be null. Other columns are
     ignored.
     """
-    texts = spread(documents.select("doc_id", "text"))
-    passes = _matches_by_pass(benchmark, tolerance, bytes_per_pass)
-    return reduce(DataFrame.union, (texts.select("doc_id", F.inline(found)) for found in passes))
+    return _search(documents, F.col("doc_id"), _shares(benchmark, bytes_per_pass), tolerance)
 
 
 def drop_contaminated(
@@ -76,29 +80,49 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` would find nothing.
 
-    They are stored between passes, so that a task holds one index at a time.
+    The last pass filters the rows where they are read. Earlier ones, which only a large benchmark
+    needs, store just the digests of the texts that they catch, so the corpus is never rewritten.
     """
-    for number, found in enumerate(_matches_by_pass(benchmark, tolerance, bytes_per_pass)):
-        documents = (materialize(documents) if number else documents).where(F.size(found) == 0)
-    return documents
-
-
-def _matches_by_pass(
-    benchmark: DataFrame, tolerance: Tolerance, bytes_per_pass: int
-) -> Iterator[Column]:
-    """For each share of the benchmark, a column with the items of it that a `text` holds."""
-    hasher = WalkHasher.for_recall(tolerance.edit_share, tolerance.recall)
+    *earlier, last = _shares(benchmark, bytes_per_pass)
+    if earlier:
+        digest = F.unhex(F.sha2(text_of("text"), 256)).alias("digest")
+        caught = _search(documents, digest, earlier, tolerance).select("digest").distinct()
+        keyed = documents.select(F.struct("*").alias("document"), digest)
+        spared = keyed.join(broadcast_if_small(caught), "digest", "left_anti")
+        documents = spared.select("document.*")
+    return documents.where(F.size(_matches(last, tolerance)) == 0)
+
+
+def _shares(benchmark: DataFrame, bytes_per_pass: int) -> list[DataFrame]:
+    """The distinct items, dealt into at least one share of about `bytes_per_pass`."""
     item_id = F.col("item_id").cast("long")
     items = benchmark.select(item_id, text_of("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     passes = math.ceil(size / bytes_per_pass)
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        yield map_texts(
-            ItemIndex(share.toArrow(), tolerance, hasher).matches,
-            "array<struct<item_id: long, edits: long, end_word: long>>",
-            batch_bytes=_BATCH_BYTES,
-        )
+    share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    return [items.where(share == number) for number in range(passes)]
+
+
+def _search(
+    documents: DataFrame, key: Column, shares: list[DataFrame], tolerance: Tolerance
+) -> DataFrame:
+    """Each row's `key` with every match. A pass is stored before the next one's index is built."""
+    keyed = spread(documents.select(key, "text"))
+
+    def one_pass(share: DataFrame) -> DataFrame:
+        return keyed.select(keyed.columns[0], F.inline(_matches(share, tolerance)))
+
+    stored = [materialize(one_pass(share)) for share in shares[:-1]]
+    return reduce(DataFrame.union, stored, one_pass(shares[-1]))
+
+
+def _matches(share: DataFrame, tolerance: Tolerance) -> Column:
+    """The items of one share that a `text` holds."""
+    return map_texts(
+        ItemIndex(share.toArrow(), tolerance).matches,
+        "array<struct<item_id: long, edits: long, end_word: long>>",
+        batch_bytes=_BATCH_BYTES,
+    )
 
 
 class ItemIndex:
@@ -108,8 +132,8 @@ class ItemIndex:
     most its share of edits then so has one of them, and verification is of the whole item.
     """
 
-    def __init__(self, items: pa.Table, tolerance: Tolerance, hasher: WalkHasher):
-        self._tolerance, self._hasher = tolerance, hasher
+    def __init__(self, items: pa.Table, tolerance: Tolerance):
+        self._tolerance, self._hasher = tolerance, tolerance.hasher
         self._folding = WordFolding()
         self._ids = items["item_id"].to_pylist()
         self._items = words = self._words(items["text"].to_pylist())
@@ -122,7 +146,7 @@ class ItemIndex:
         starts = words.offsets[item] + self._start_in_item
         self._lengths = distinct(lengths).tolist()
 
-        keys = hasher.keys(words.hashes, starts, lengths, lengths)
+        keys = self._hasher.keys(words.hashes, starts, lengths, lengths)
         order = np.argsort(keys, axis=None)
         self._keys, self._window_of = keys.ravel()[order], (order // keys.shape[1]).astype(np.int32)
 

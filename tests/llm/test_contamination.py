@@ -6,9 +6,10 @@ from collections import Counter
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelmart.llm import queries
+from reelmart.llm import contamination, queries
 from reelmart.llm.contamination import drop_contaminated, find_contamination
 from reelmart.llm.edits import closest_passage
+from reelmart.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, words
 from tests.support import data_folder
 
@@ -75,6 +76,19 @@ def test_only_the_contaminated_rows_go(spark):
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+def test_a_large_benchmark_is_applied_whole_without_storing_any_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        contamination, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows)
+    )
+    items = [prose(20, seed) for seed in range(12)]
+    clean = [(0, prose(40, 99)), (None, None)]
+    table = documents(spark, [*enumerate(f"see {item}" for item in items), *clean])
+    kept = drop_contaminated(table, benchmark(spark, enumerate(items)), bytes_per_pass=500)
+    assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
+    assert stored and not any("text" in columns for columns in stored)
+
+
 def test_empty_tables_give_no_matches(spark):
     some = [(1, prose(20, 1))]
     assert find_contamination(documents(spark, []), benchmark(spark, some)).collect() == []
