@@ -2,16 +2,17 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from html.parser import HTMLParser
+
+from reelmart.llm.tags import END, START, attributes, scan
 
 # Elements by what they do to the text.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
 )
 CHROME = set("aside dialog footer form header menu nav".split())
 CONTAINERS = CHROME | set("article blockquote center div dl main ol section table td ul".split())
@@ -24,21 +25,26 @@ HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 ENDS_OPEN = {
     "li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"
 }
-# Words in a class, id or role that name a page's surroundings.
-CHROME_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer disqus foot footer gdpr header masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+# Words in a class, id or role that name adverts, and a page's other surroundings.
+ADVERT_WORDS = set(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+CHROME_WORDS = ADVERT_WORDS | set(
+    "alert alertdialog aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header "
+    "masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup "
+    "recommended related replies reply share sharing sidebar signup social subscribe toolbar "
+    "topbar widget".split()
 )
-# Classes that describe an element's state or subject, such as has-sidebar or tag-cookies.
-_DESCRIPTIVE = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
+# Classes that describe an element's state or subject, such as has-sidebar or comments-open.
+_DESCRIPTIVE = re.compile(
+    r"(?:has|is|no|with|without|tag|category)[-_]|.*[-_](?:open|closed|enabled|disabled)$"
+)
+# Steps of a path that name a story, and those that may be a frame around the whole page.
+_STORY = re.compile(r"\b(?:article|entry|post|story)\b")
+_FRAME = re.compile(r"^form\b|^div\b.*(?:[-_]sidebar|sidebar[-_])")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert so many digits; like `&#0`, they stand for no character.
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{99,}")
 _NAME_PART = re.compile(r"[^\W_]+")
 
 # Text counts for this much less with each container between it and the one scored.
@@ -75,6 +81,17 @@ class Container:
     def score(self) -> float:
         return self.mass * ARTICLE_BONUS**self.is_article * TITLE_BONUS**self.has_title
 
+    def absorb(self, inner: "Container", depth: int = 1) -> None:
+        """Count the text of a container that lies `depth` levels further in."""
+        self.has_title |= inner.has_title
+        self.has_main |= inner.has_main
+        self.links += inner.links
+        self.paragraphs += inner.paragraphs
+        self.chars += inner.chars
+        self.link_chars += inner.link_chars
+        self.mass += DECAY**depth * inner.mass
+        self.text_hash ^= inner.text_hash
+
 
 @dataclass(frozen=True)
 class Block:
@@ -85,11 +102,10 @@ class Block:
     is_heading: bool
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page. `containers` are in page order, so parents precede their children."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.containers = [Container("body", "body", 0, 0)]
         self.blocks: list[Block] = []
         # Each open element: its tag, and the container, block tag and visibility inside it.
@@ -97,10 +113,10 @@ class Page(HTMLParser):
         self._open = Counter()
         self._text: list[str] = []
         self._link_chars = 0
-        self.feed(_ENDLESS_REFERENCE.sub("&#0", html.removeprefix("\ufeff")))
-        self.close()
-        self._end_block()
+        self._read(html)
         self._sum_up()
+        if (place := self._buried_article()) is not None:
+            self._release(place)
 
     def candidates(self) -> list[int]:
         """The containers that may hold the article: those outside all chrome."""
@@ -112,11 +128,7 @@ class Page(HTMLParser):
 
     def path(self, place: int) -> str:
         """A container's generalised path, such as `body/div.post-#/article`."""
-        steps = []
-        while place:
-            steps.append(self.containers[place].step)
-            place = self.containers[place].parent
-        return "/".join(["body", *reversed(steps)])
+        return "/".join(reversed([container.step for container in self._outward(place)]))
 
     def text(self, key: int, skipped_keys: Collection[int] = ()) -> str:
         """The blocks in all candidates with that path, without chrome and skipped paths.
@@ -135,30 +147,50 @@ class Page(HTMLParser):
 
         return "\n".join(b.text for b in self.blocks if kept[b.container] or is_title(b))
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        for kind, tag, content in scan(html):
+            if kind == START:
+                self._start(tag, content)
+            elif kind == END:
+                self._end(tag)
+            elif self._stack[-1][3]:
+                self._text.append(content)
+                if self._open["a"]:
+                    self._link_chars += len(content.strip())
+        # The text before a hidden element that never ends still counts.
+        while not self._stack[-1][3]:
+            self._stack.pop()
+        self._end_block()
+
+    def _start(self, tag: str, written: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
             self._end_block()
             ended = ENDS_OPEN.get(tag, "").split() + ["p"] * (tag != "br")
             while self._stack[-1][2] in ended:
-                self.handle_endtag(self._stack[-1][2])
+                self._end(self._stack[-1][2])
         if tag in VOID:
             return
         _, container, block, seen = self._stack[-1]
-        values = {name: value or "" for name, value in attrs}
+        values = attributes(written) if written else {}
+        if tag == "a" and "href" not in values and ("name" in values or "id" in values):
+            # A jump target is no link, and is often left open.
+            return
         hidden = "hidden" in values or "style" in values and _HIDING.search(values["style"])
         if tag in UNSEEN or hidden:
             seen, block = False, tag
-        elif seen and (tag in CONTAINERS or values and _names_chrome(values)):
+        elif seen and (tag in CONTAINERS or _has_word(values, CHROME_WORDS)):
             if tag in BLOCKS or block in CONTAINERS or block == "body":
                 self._end_block()
                 container, block = self._add_container(tag, values, container), tag
+            elif _has_word(values, ADVERT_WORDS):
+                seen = False
         self._stack.append((tag, container, tag if tag in BLOCKS else block, seen))
         self._open[tag] += 1
         self.containers[container].links += seen and tag == "a"
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_block()
         while self._open[tag]:
@@ -169,22 +201,6 @@ class Page(HTMLParser):
             if closed == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if self._stack[-1][3]:
-            self._text.append(data)
-            if self._open["a"]:
-                self._link_chars += len(data.strip())
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the base class raises on keywords it does not know."""
-        return self.parse_bogus_comment(start)
-
-    def close(self) -> None:
-        """Read what is left, and leave any hidden element that the page never ended."""
-        super().close()
-        while not self._stack[-1][3]:
-            self._stack.pop()
-
     def _add_container(self, tag: str, values: dict[str, str], parent: int) -> int:
         classes = {_generalised(name) for name in _own_names(values.get("class", ""))}
         step = ".".join([tag, *sorted(classes)])
@@ -198,7 +214,7 @@ class Page(HTMLParser):
                 _hash(f"{self.containers[parent].key}/{step}"),
                 parent,
                 is_article=tag == "article" or values.get("itemprop") == "articleBody",
-                is_chrome=tag in CHROME or _names_chrome(values),
+                is_chrome=tag in CHROME or _has_word(values, CHROME_WORDS),
                 has_main=is_main,
             )
         )
@@ -222,23 +238,48 @@ class Page(HTMLParser):
     def _sum_up(self) -> None:
         """Settle which containers are chrome, and add the others' text to their parents."""
         for inner in self.containers[:0:-1]:
-            outer = self.containers[inner.parent]
-            is_header = "header" in inner.step
-            wraps_article = inner.has_main or inner.has_title and inner.paragraphs > 1
-            if wraps_article and not is_header:
+            if inner.has_main and "header" not in inner.step:
                 inner.is_chrome = False
             elif inner.links > 1 and inner.link_chars > MENU_LINK_SHARE * inner.chars:
                 inner.is_chrome |= not inner.is_article
+            if not inner.is_chrome:
+                self.containers[inner.parent].absorb(inner)
+
+    def _buried_article(self) -> int | None:
+        """An article inside seeming chrome, on a page that shows none outside it.
+
+        That is a title with paragraphs, or a story with only frames around it.
+        """
+        best = self.containers[self.best()]
+        if best.is_article or best.has_title and best.paragraphs:
+            return None
+        framed, found = [True], []
+        for place, container in enumerate(self.containers[1:], 1):
+            step, is_chrome = container.step, container.is_chrome
+            framed.append(framed[container.parent] and (not is_chrome or bool(_FRAME.match(step))))
+            is_story = framed[place] and not is_chrome and _STORY.search(step)
+            is_titled = container.has_title and container.paragraphs > 1
+            may_be_content = container.tag not in CHROME - {"form"} and "header" not in step
+            if container.score > best.score and (is_story or is_titled and may_be_content):
+                found.append(place)
+        return max(found, key=lambda place: self.containers[place].score, default=None)
+
+    def _release(self, place: int) -> None:
+        """Count a container and all those around it as content after all."""
+        for inner in self._outward(place):
             if inner.is_chrome:
-                continue
-            outer.has_title |= inner.has_title
-            outer.has_main |= inner.has_main
-            outer.links += inner.links
-            outer.paragraphs += inner.paragraphs
-            outer.chars += inner.chars
-            outer.link_chars += inner.link_chars
-            outer.mass += DECAY * inner.mass
-            outer.text_hash ^= inner.text_hash
+                inner.is_chrome = False
+                for depth, outer in enumerate(self._outward(inner.parent), 1):
+                    outer.absorb(inner, depth)
+                    if outer.is_chrome:
+                        break
+
+    def _outward(self, place: int) -> Iterator[Container]:
+        """A container, then each one around it up to the body."""
+        while place:
+            yield self.containers[place]
+            place = self.containers[place].parent
+        yield self.containers[0]
 
     def _below(self, roots: Collection[int], skipped_keys: Collection[int]) -> list[bool]:
         kept = [0 in roots]
@@ -252,9 +293,14 @@ def _own_names(names: str) -> list[str]:
     return [name for name in names.split() if not _DESCRIPTIVE.match(name)]
 
 
-def _names_chrome(values: dict[str, str]) -> bool:
-    names = _own_names(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-    return any(word.lower() in CHROME_WORDS for name in names for word in _WORD.findall(name))
+def _has_word(values: dict[str, str], words: Collection[str]) -> bool:
+    """Whether an element's class, id or role has one of the words."""
+    return any(
+        word.lower() in words
+        for attribute in values.keys() & {"class", "id", "role"}
+        for name in _own_names(values[attribute])
+        for word in _WORD.findall(name)
+    )
 
 
 def _generalised(name: str) -> str:

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 from collections import Counter
 from itertools import product
 
@@ -39,6 +40,34 @@ CASES = {
         f"T\n{LONG}\na\nb\nc\nd\ne\nf\nonly a link",
     ),
     "a form around the page": ("<form><main><p>Text</p></main><button>Go</button></form>", "Text"),
+    "a form around a story": ("<form><div class=post><p>One<p>Two</div></form>", "One\nTwo"),
+    "a frame named after its sidebar": (
+        f"""<div class=content-sidebar-wrap><form><article><h2>T</h2><p>{LONG}</article></form>
+        <div class=sidebar><p>{LONG}</div></div>""",
+        f"T\n{LONG}",
+    ),
+    "a menu that never ends": ("<nav><a>Home</a><div><h1>T</h1><p>a<p>b</div>", "T\na\nb"),
+    "a class that tells a state": ("<article class=comments-open>Text</article><p>by", "Text"),
+    "titled boxes beside and within the article": (
+        f"""<article><h1>T</h1><p>a<div id=comments><h1>Said</h1><p>{LONG}<p>b</div></article>
+        <aside><h1>More</h1><p>{LONG}<p>c</aside><footer><div><h1>Us</h1><p>{LONG}<p>d</footer>""",
+        "T\na",
+    ),
+    "only comments and teasers": (
+        f"""<section id=comments><article><p>{LONG}</article></section>
+        <div class=sidebar><article><p>{LONG}</article></div>""",
+        "",
+    ),
+    "spans within a block": (
+        "<p>a <span class=ad>Buy</span> b<pre>c <span class=comment># d</span></pre>",
+        "a b\nc # d",
+    ),
+    "an advert left open": ("<p>a <span class=ad>Buy<p>b", "a\nb"),
+    "a jump target left open": (f"<article><a name=top><p>{LONG}</article><div>by us</div>", LONG),
+    "brackets in values, comments and scripts": (
+        """<P title="a > b" x='<p>'>c<!-- <p> --><!--><br/>d<SCRIPT>"<!--"</script >e<svg/>f""",
+        "c\ndef",
+    ),
     "nothing but chrome": ("<nav>Home</nav><article></article><footer>Legal</footer>", ""),
     "plain text": ("just  1 < 2", "just 1 < 2"),
     "cut off": ("<p>kept<![what]><script>lost", "kept"),
@@ -63,6 +92,13 @@ def test_a_page_by_itself(case):
     assert alone(markup) == wanted
 
 
+@pytest.mark.parametrize("broken", ['<a b="', "<a ", "<!--", "<![", "</", "<?", "<script>", "<a"])
+def test_markup_that_never_ends_is_read_once(broken):
+    started = time.process_time()
+    assert alone("<p>kept" + broken * 300_000) == "kept"
+    assert time.process_time() - started < 5
+
+
 @settings(max_examples=500, database=None, deadline=None)
 @given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_tag_soup_gives_clean_blocks(pieces):
