@@ -29,7 +29,13 @@ from reelmart.llm.arrays import (
     to_lists,
 )
 from reelmart.llm.hamming import MultiIndex, hamming_groups
-from reelmart.llm.linking import assign_tiles, components, link_tiles, with_roots
+from reelmart.llm.linking import (
+    SCREEN_ABOVE_BLOCKS,
+    assign_tiles,
+    components,
+    link_tiles,
+    with_roots,
+)
 from reelmart.llm.texts import Characters, map_texts
 from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread
@@ -111,8 +117,9 @@ def near_duplicates(
     that share an id are one document, linked with whatever any of its texts is. Other columns are
     ignored.
 
-    A crowd of copies, or of near copies of one text, costs linear work. Only its members that miss
-    the threshold against its centre are compared with all the rest, in tiles of two blocks.
+    A crowd of copies, or of near copies of one text, costs linear work. So does one that shares a
+    passage but whose members have too much text of their own to be linked. Only those that neither
+    rule settles are compared with all the rest, in tiles of two blocks.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketches = materialize(spread(texts).select("id", F.inline(F.array(_sketch(similarity)))))
@@ -125,8 +132,12 @@ def near_duplicates(
     copied = representatives.where("last_id > id").selectExpr("digest", "id AS root")
     copies = sketches.where(linkable).join(copied, "digest").selectExpr("id AS node", "root")
 
+    def screen(members: DataFrame) -> DataFrame:
+        sets = _with_sets(members, texts, similarity)
+        return _isolated(sets.withColumn("smallest", F.lit(0)), similarity)
+
     signatures = representatives.select("id", "signature")
-    groups = hamming_groups(signatures, similarity.index(), documents_per_block)
+    groups = hamming_groups(signatures, similarity.index(), documents_per_block, screen)
     confirmed = _confirm(texts, groups, similarity, documents_per_block)
     roots = components(confirmed.union(copies).where("node != root"))
     return with_roots(sketches.select("id", "n_shingles"), roots, "component_id").selectExpr(
@@ -184,25 +195,50 @@ def _sketch(similarity: Similarity) -> Column:
     return map_texts(sketch, "struct<n_shingles: long, digest: binary, signature: array<long>>")
 
 
-def _confirm(
-    texts: DataFrame, groups: DataFrame, similarity: Similarity, documents_per_block: int
-) -> DataFrame:
-    """Edges that connect all members of a group whose full sets are linked."""
+def _with_sets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with every non-empty `version` of its text, as `shingles` and their `size`."""
 
     def sets_of(batch: list[str]) -> pa.Array:
         shingles, offsets = similarity.shingle_sets(batch)
         return to_lists(shingles.view(np.int64), offsets)
 
-    load = f"least(greatest(1 / {documents_per_block}, size / {SHINGLES_PER_BLOCK}), 1)"
-    sets = materialize(
-        texts.join(broadcast_if_small(groups), "id")
+    return materialize(
+        texts.join(broadcast_if_small(members), "id")
         .withColumn("version", F.xxhash64("text"))
         .dropDuplicates(["id", "version"])
-        .select(*groups.columns, "version", map_texts(sets_of, "array<long>").alias("shingles"))
+        .select(*members.columns, "version", map_texts(sets_of, "array<long>").alias("shingles"))
         .withColumn("size", F.size("shingles").cast("long"))
-        .withColumn("load", F.expr(load))
     ).where("size > 0")
 
+
+def _isolated(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids that cannot be linked with a set of another `node`, found without forming pairs.
+
+    A set shares at most those of its shingles that some other node has too, with a partner of at
+    least `smallest` shingles. If even that misses the threshold, every real partner does.
+    """
+    own = ["id", "version", "size", "smallest"]
+    held = sets.select(*own, "node", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.expr("min(node) < max(node) AS is_common"))
+    at_best = similarity.links(F.col("shared"), F.col("size") + F.greatest("shared", "smallest"))
+    return broadcast_if_small(
+        held.join(broadcast_if_small(common.where("is_common")), "shingle", "left")
+        .groupBy(*own)
+        .agg(F.count("is_common").alias("shared"))
+        .groupBy("id")
+        .agg(F.bool_or(at_best).alias("may_link"))
+        .where("NOT may_link")
+        .select("id")
+    )
+
+
+def _confirm(
+    texts: DataFrame, groups: DataFrame, similarity: Similarity, documents_per_block: int
+) -> DataFrame:
+    """Edges that connect all members of a group whose full sets are linked."""
+    load = f"least(greatest(1 / {documents_per_block}, size / {SHINGLES_PER_BLOCK}), 1)"
+    sets = _with_sets(groups, texts, similarity).withColumn("load", F.expr(load))
+
     central = F.max(F.struct("centrality", "id", "version")).alias("centre")
     crowds = sets.groupBy("group").agg(F.sum("load").alias("blocks"), central).where("blocks > 2")
     crowded = sets.join(broadcast_if_small(crowds), "group")
@@ -217,8 +253,16 @@ def _confirm(
     )
 
     members = sets.join(near_centre, ["id", "version"], "left").selectExpr(
-        "id", "group", "load", "root IS NOT NULL AS settled", "shingles"
+        "*", "root IS NOT NULL AS settled", "nvl(root, id) AS node"
+    )
+    costly = (
+        members.groupBy("group")
+        .agg(F.expr("sum(IF(settled, 0, load)) AS blocks"), F.min("size").alias("smallest"))
+        .where(f"blocks > {SCREEN_ABOVE_BLOCKS}")
     )
+    if not costly.isEmpty():
+        isolated = _isolated(members.join(broadcast_if_small(costly), "group"), similarity)
+        members = members.join(isolated, "id", "left_anti")
     tiled = assign_tiles(members).selectExpr("id AS node", "shingles", "tiles")
     others = link_tiles(tiled, similarity.linked_pairs)
     return others.union(near_centre.select("id", "root"))

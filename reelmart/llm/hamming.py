@@ -7,7 +7,7 @@ for every choice of `errors` symbols to blank out, and all close pairs meet in s
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, chain, combinations
 
@@ -17,8 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import balanced_cuts, from_lists, offsets_of, ranges, run_starts
-from reelmart.llm.linking import assign_tiles, components, link_tiles, with_roots
-from reelmart.operators.joins import splittable_join
+from reelmart.llm.linking import (
+    SCREEN_ABOVE_BLOCKS,
+    assign_tiles,
+    components,
+    link_tiles,
+    with_roots,
+)
 from reelmart.operators.partitions import spread_by
 from reelmart.sources.scratch import materialize
 
@@ -131,7 +136,10 @@ class MultiIndex:
 
 
 def hamming_groups(
-    signatures: DataFrame, index: MultiIndex, signatures_per_block: int = SIGNATURES_PER_BLOCK
+    signatures: DataFrame,
+    index: MultiIndex,
+    signatures_per_block: int = SIGNATURES_PER_BLOCK,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The connected groups of rows (`id`, `signature`) under "within the index's radius".
 
@@ -141,6 +149,9 @@ def hamming_groups(
     First every row is compared with the smallest id of each of its buckets, which connects a crowd
     of near copies in linear time. Then, in the buckets that still hold several groups, all pairs
     across these groups are compared.
+
+    A caller that knows more than the signatures can `screen` the largest of these buckets: given
+    each member's `id` and its group so far as `node`, it returns the ids that need no further link.
     """
     members = materialize(_shared_buckets(signatures, index))
     of_pivot = signatures.selectExpr("id AS pivot", "signature AS pivot_signature")
@@ -155,11 +166,7 @@ def hamming_groups(
     )
 
     labelled = materialize(with_roots(members.select("id", "group"), stars, "node"))
-    largest = labelled.groupBy("group", "node").count().groupBy("group")
-    main = largest.agg(F.max(F.struct("count", "node"))["node"].alias("main"))
-    mixed = splittable_join(labelled, main, ["group"]).selectExpr(
-        "id", "group", "node", "node = main AS settled", f"1 / {signatures_per_block} AS load"
-    )
+    mixed = _mixed_buckets(labelled, signatures_per_block, screen)
     rest = assign_tiles(mixed).join(signatures, "id").select("node", "signature", "tiles")
     roots = components(stars.union(link_tiles(rest, index.close_pairs)))
 
@@ -172,6 +179,25 @@ def hamming_groups(
     )
 
 
+def _mixed_buckets(
+    labelled: DataFrame, signatures_per_block: int, screen: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
+    """The members of buckets with several nodes; those of a bucket's largest node are `settled`."""
+    main = F.max(F.struct("count", "node"))["node"].alias("main")
+    others = F.expr("sum(count) - max(count) AS others")
+    nodes = labelled.groupBy("group", "node").count()
+    buckets = materialize(nodes.groupBy("group").agg(main, others).where("others > 0"))
+    members = labelled.join(buckets, "group")
+    is_costly = F.col("others") > SCREEN_ABOVE_BLOCKS * signatures_per_block
+    if screen and not buckets.where(is_costly).isEmpty():
+        costly = members.where(is_costly)
+        remaining = costly.join(screen(costly.select("id", "node").distinct()), "id", "left_anti")
+        members = materialize(members.where(~is_costly).unionByName(remaining))
+    return members.selectExpr(
+        "id", "group", "node", "node = main AS settled", f"1 / {signatures_per_block} AS load"
+    )
+
+
 def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     """The members of all buckets with more than one, with the bucket's `pivot` and rough `size`.
 

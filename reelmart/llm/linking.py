@@ -17,6 +17,8 @@ from reelmart.operators.partitions import spread_by
 from reelmart.sources.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
+# With more unsettled blocks than this, screening a group's members costs less than its tiles.
+SCREEN_ABOVE_BLOCKS = 8
 _EDGES = "node long, root long"
 
 # From rows sorted by `tile` and `node`, the places of linked rows, some pairs at a time.
@@ -26,7 +28,7 @@ Matcher = Callable[[pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
 def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each `node` with the smallest node of its component as `root`; roots get no row.
 
-    The edges are counted. Up to `edges_per_task` are solved by one task, more in shuffle rounds.
+    The edges are counted. Up to `edges_per_task` are solved by one task, more by repeated joins.
     """
     edges = materialize(edges.select("node", "root"))
     if edges.count() > edges_per_task:

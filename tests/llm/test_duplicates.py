@@ -54,6 +54,27 @@ def test_crowds_chains_ties_and_odd_texts_match_brute_force(spark):
     assert Counter(map(tuple, found.collect())) == Counter(brute_force(texts))
 
 
+def test_texts_that_only_share_a_passage_are_not_paired_and_no_link_is_lost(spark, monkeypatch):
+    tiled = []
+
+    def record(members):
+        tiled.append({key for key, in members.where("NOT settled").select("id").collect()})
+        return assign_tiles(members)
+
+    for module in (hamming, duplicates):
+        monkeypatch.setattr(module, "assign_tiles", record)
+        monkeypatch.setattr(module, "SCREEN_ABOVE_BLOCKS", 0)
+    apart = [words(70, 1) + words(40, seed) for seed in range(100, 250)]
+    almost = [words(100, 2) + words(13, seed) for seed in range(300, 400)]
+    partners = [edited(text, seed % 4, seed) for seed, text in enumerate(apart[:20] + almost[:20])]
+    chain = [words(70, 1) + words(200, 3)[start : start + 40] for start in range(0, 160, 7)]
+    texts = dict(enumerate(map(" ".join, [*apart, *almost, *partners, *chain])))
+    found = near_duplicates(documents(spark, texts.items()), TRIPLES, documents_per_block=16)
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(texts))
+    by_signature, by_set = tiled
+    assert by_signature.isdisjoint(range(20, 150)) and by_set.isdisjoint(range(170, 250))
+
+
 def test_the_query_matches_brute_force_on_the_sample(spark):
     folder = data_folder("sf0.01")
     texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
