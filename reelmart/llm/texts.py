@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import GOLDEN_RATIO, balanced_cuts, mix, offsets_of, ranges
+from reelmart.llm.memory import release_freed_memory
 
 # Small enough for a batch's arrays to stay in the processor's cache.
 BATCH_BYTES = 1 << 17
@@ -45,7 +46,9 @@ def map_texts(
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(some) for some in in_batches(texts, batch_bytes)])
+        values = pa.concat_arrays([function(some) for some in in_batches(texts, batch_bytes)])
+        release_freed_memory()
+        return values
 
     return over_texts(text_of(column))
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import balanced_cuts, distinct, from_lists, offsets_of
+from reelmart.llm.memory import release_freed_memory
 from reelmart.llm.texts import cuts_by_bytes, text_of
 from reelmart.operators.partitions import spread
 
@@ -159,7 +160,7 @@ class Encoder:
             found.append(pa.array(self._encode(some.tolist()), _IDS))
         self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays(found)
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
         return places[encoded.indices.to_numpy()]
 
 
