@@ -22,7 +22,8 @@ from reelmart.sources.scratch import materialize
 MIN_VOTES = 2
 # A path wins if it is the best on this share of the pages that have it.
 MIN_WIN_SHARE = 0.3
-# A box is part of the template if this many different pages share each of its texts, on average.
+# A box's text is part of the template only if it stands beside this many different stories, and so
+# do the texts at its path on average.
 PAGES_PER_FIXED_TEXT = 4
 # A host's paths travel as one row up to this many. Beyond it, each page looks up those it has.
 PATHS_PER_ROW = 64
@@ -31,34 +32,42 @@ BROADCAST_HOSTS = 150_000
 
 _BALLOT = pa.list_(
     pa.struct(
-        [("key", pa.int64()), ("won", pa.bool_()), ("box", pa.int64()), ("page", pa.int64())]
+        dict(key=pa.int64(), won=pa.bool_(), box=pa.int64(), story=pa.int64(), share=pa.float64())
     )
 )
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:
-    """Every path, as its `host` and `key`, that wins the vote or `is_fixed` in the template.
+    """The `host` and `key` of every path that wins the vote, and of every box that `is_fixed`.
 
-    Among a page's winners, the one with the least `doubt` is used. Pages without a host do not
-    vote.
+    A fixed box's key hashes its text as well as its path, so another text in its place is kept. A
+    text that is usually the bulk of its page's best container is never fixed, however often it
+    repeats. Among a page's winners, the one with the least `doubt` is used. Pages without a host do
+    not vote.
     """
-    ballot = map_texts(
-        _ballots, "array<struct<key: long, won: boolean, box: long, page: long>>", "html"
-    )
-    return (
+    fields = "key: long, won: boolean, box: long, story: long, share: double"
+    texts = materialize(
         spread(pages.select(host_of("url").alias("host"), "html").where("host != ''"))
-        .select("host", F.inline(ballot))
-        .groupBy("host", "key")
+        .select("host", F.inline(map_texts(_ballots, f"array<struct<{fields}>>", "html")))
+        .groupBy("host", "key", "box")
         .agg(
             F.count_if("won").alias("votes"),
             F.count("*").alias("seen"),
-            F.approx_count_distinct("box", 0.1).alias("texts"),
-            F.approx_count_distinct("page", 0.1).alias("pages"),
+            F.count_distinct("story").alias("stories"),
+            F.expr("count_if(share < 0.5) > count_if(share >= 0.5) AS is_minor"),
         )
-        .selectExpr("*", f"texts > 0 AND texts * {PAGES_PER_FIXED_TEXT} <= pages AS is_fixed")
-        .where(f"is_fixed OR votes >= greatest({MIN_VOTES}, {MIN_WIN_SHARE} * seen)")
-        .selectExpr("host", "key", "is_fixed", "1 - votes / (seen + 1) AS doubt")
+    ).withColumn("repeats", F.col("stories") >= PAGES_PER_FIXED_TEXT)
+    paths = texts.groupBy("host", "key").agg(
+        F.expr("sum(IF(repeats, 0, votes)) AS votes"),
+        F.sum("seen").alias("seen"),
+        F.expr(f"count(box) * {PAGES_PER_FIXED_TEXT} <= sum(stories) AS in_template"),
+    )
+    winners = paths.where(f"votes >= greatest({MIN_VOTES}, {MIN_WIN_SHARE} * seen)").selectExpr(
+        "host", "key", "false AS is_fixed", "1 - votes / (seen + 1) AS doubt"
     )
+    template = paths.where("in_template").select("host", "key")
+    fixed = splittable_join(texts.where("repeats AND is_minor"), template, ["host", "key"])
+    return winners.union(fixed.selectExpr("host", "box", "true", "1D"))
 
 
 def extract_main_text(
@@ -100,7 +109,7 @@ def _with_host_paths(pages: DataFrame, paths: DataFrame, paths_per_row: int) ->
 
 
 def _with_own_paths(pages: DataFrame, paths: DataFrame) -> DataFrame:
-    """Look up each page's paths one by one, once for all pages of the same layout."""
+    """Look up each page's paths and boxes one by one, once for all pages that have the same."""
     keys = map_texts(_candidate_keys, "array<long>", "html")
     keyed = materialize(pages.withColumn("keys", keys)).withColumn("layout", F.xxhash64("keys"))
     wanted = keyed.select("host", "layout", F.explode("keys").alias("key")).distinct()
@@ -117,7 +126,8 @@ def _as_lists(paths: DataFrame, *by: str) -> DataFrame:
 
 
 def _candidate_keys(pages: list[str]) -> pa.Array:
-    return pa.array([sorted(_places_by_key(Page(html))) for html in pages], pa.list_(pa.int64()))
+    keys = [sorted([*_places_by_key(page), *page.boxes().values()]) for page in map(Page, pages)]
+    return pa.array(keys, pa.list_(pa.int64()))
 
 
 def _places_by_key(page: Page) -> dict[int, int]:
@@ -129,19 +139,17 @@ def _ballots(pages: list[str]) -> pa.Array:
 
 
 def _ballot(page: Page) -> list[tuple]:
-    """Each path with text: whether it is the best, and hashes of its text and of the page's.
+    """Each path with text: whether it is the best, and its share of the best one's text.
 
-    Only a named box that is not the article itself can turn out to be fixed.
+    A box, which alone can turn out to be fixed, adds hashes of its text and of the story beside it.
     """
-    best, whole = page.containers[page.best()].key, page.containers[0].text_hash
-    boxes: dict[int, int | None] = {}
-    for container in map(page.containers.__getitem__, page.candidates()):
-        if container.chars:
-            is_box = container.tag in ("div", "section") and container.is_named
-            is_box &= not (container.is_article or container.has_title)
-            earlier = boxes.get(container.key) or 0
-            boxes[container.key] = earlier ^ container.text_hash if is_box else None
-    return [(key, key == best, box, whole) for key, box in boxes.items()]
+    best, boxes = page.best(), page.boxes()
+    stories, shares = page.stories_beside(boxes, best), page.shares(best)
+    candidates = map(page.containers.__getitem__, page.candidates())
+    return [
+        (key, key == page.containers[best].key, boxes.get(key), stories.get(key), shares.get(key))
+        for key in {container.key for container in candidates if container.chars}
+    ]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,4 +171,6 @@ def _main(page: Page, winners: list[int], fixed: list[int]) -> tuple[str, str, b
         winners = [key for key in winners if key in titled]
     agreed = next((places[key] for key in winners if key in places), None)
     chosen = own if agreed is None else agreed
-    return page.text(page.containers[chosen].key, set(fixed)), page.path(chosen), agreed is not None
+    repeated = set(fixed)
+    skipped = {key for key, box in page.boxes().items() if box in repeated}
+    return page.text(page.containers[chosen].key, skipped), page.path(chosen), agreed is not None

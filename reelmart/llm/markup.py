@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import accumulate
 
 from reelmart.llm.tags import END, START, attributes, scan
 
@@ -70,6 +71,7 @@ class Container:
     paragraphs: int = 0
     chars: int = 0
     link_chars: int = 0
+    heading_chars: int = 0
     mass: float = 0.0
     text_hash: int = 0
 
@@ -77,6 +79,16 @@ class Container:
     def is_named(self) -> bool:
         return self.step != self.tag
 
+    @property
+    def is_box(self) -> bool:
+        """Whether this is a named box other than the article, which a template may have filled."""
+        is_story = self.is_article or self.has_title
+        return self.tag in ("div", "section") and self.is_named and not is_story
+
+    @property
+    def prose_chars(self) -> int:
+        return self.chars - self.heading_chars
+
     @property
     def score(self) -> float:
         return self.mass * ARTICLE_BONUS**self.is_article * TITLE_BONUS**self.has_title
@@ -89,8 +101,9 @@ class Container:
         self.paragraphs += inner.paragraphs
         self.chars += inner.chars
         self.link_chars += inner.link_chars
+        self.heading_chars += inner.heading_chars
         self.mass += DECAY**depth * inner.mass
-        self.text_hash ^= inner.text_hash
+        self.text_hash += inner.text_hash
 
 
 @dataclass(frozen=True)
@@ -130,6 +143,49 @@ class Page:
         """A container's generalised path, such as `body/div.post-#/article`."""
         return "/".join(reversed([container.step for container in self._outward(place)]))
 
+    def boxes(self) -> dict[int, int]:
+        """For each path whose text lies only in boxes, a hash of the path and that text."""
+        sums, others = Counter(), set()
+        for container in map(self.containers.__getitem__, self.candidates()):
+            if container.chars and container.is_box:
+                sums[container.key] += container.text_hash
+            elif container.chars:
+                others.add(container.key)
+        return {key: _hash(f"{key}={text}") for key, text in sums.items() if key not in others}
+
+    def shares(self, outer: int) -> dict[int, float]:
+        """For each path within a container, its share of that one's text, headings aside."""
+        chars = Counter()
+        for container, kept in zip(self.containers, self._below({outer}, ())):
+            if kept:
+                chars[container.key] += container.prose_chars
+        return {key: own / (self.containers[outer].prose_chars or 1) for key, own in chars.items()}
+
+    def stories_beside(self, keys: Collection[int], outer: int) -> dict[int, int]:
+        """For each path, a hash of the longest paragraph outside it, if possible within `outer`.
+
+        Copies of one story agree in this, whatever their titles and dates.
+        """
+        if not keys:
+            return {}
+        shown, inside, nothing = self._below({0}, ()), self._below({outer}, ()), (False, 0, "")
+        ranked = [
+            ((inside[block.container], len(block.text), block.text), block.container)
+            for block in self.blocks
+            if shown[block.container] and not block.is_heading
+        ]
+        # Only the paths around the longest paragraph of all have to look for another.
+        around = list(self._outward(max(ranked, default=(nothing, 0))[1]))
+        depths = {container.key: depth for depth, container in enumerate(reversed(around))}
+        forks, longest = [0], [nothing] * len(around)
+        for container in self.containers[1:]:
+            forks.append(depths.get(container.key, forks[container.parent]))
+        for rank, place in ranked:
+            longest[forks[place]] = max(longest[forks[place]], rank)
+        outside = [text for _, _, text in accumulate(longest, max, initial=nothing)]
+        hashes = {text: _hash(text) for text in set(outside)}
+        return {key: hashes[outside[depths.get(key, -1)]] for key in keys}
+
     def text(self, key: int, skipped_keys: Collection[int] = ()) -> str:
         """The blocks in all candidates with that path, without chrome and skipped paths.
 
@@ -229,10 +285,11 @@ class Page:
             container, linked = self.containers[place], min(self._link_chars, len(text))
             container.chars += len(text)
             container.link_chars += linked
+            container.heading_chars += len(text) * (tag in HEADINGS)
             container.mass += len(text) - linked
             container.paragraphs += tag == "p"
             container.has_title |= tag == "h1"
-            container.text_hash ^= _hash(text)
+            container.text_hash += _hash(text)
         self._text, self._link_chars = [], 0
 
     def _sum_up(self) -> None:

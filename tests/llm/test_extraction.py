@@ -86,6 +86,11 @@ def pages(spark, rows):
     return table.selectExpr("*", "'extra' AS host", "'extra' AS text")
 
 
+def on_one_host(spark, markups: list[str], **options) -> list[str]:
+    table = pages(spark, [(n, "a.example", markup) for n, markup in enumerate(markups)])
+    return [row.text for row in sorted(extract_main_text(table, **options).collect())]
+
+
 @pytest.mark.parametrize("case", CASES)
 def test_a_page_by_itself(case):
     markup, wanted = CASES[case]
@@ -140,6 +145,40 @@ def test_every_template_of_a_host_with_hundreds_gets_its_vote(spark):
     assert found == sorted(extract_main_text(table, paths_per_row=1_000).collect())
 
 
+@pytest.mark.parametrize("copied, paths_per_row", [(LONG, 64), ("Paid.", 1)], ids=["long", "stub"])
+def test_a_host_of_mostly_copies_keeps_every_body(spark, copied, paths_per_row):
+    bodies = [copied] * 36 + [prose(60, seed) for seed in range(2, 6)]
+    markup = "<article><h1>Title {}</h1><div class=entry-content>{}</div><div class=k>Top</div>"
+    markups = [markup.format(n, body) for n, body in enumerate(bodies)]
+    found = on_one_host(spark, markups, paths_per_row=paths_per_row)
+    assert found == [f"Title {n}\n{body}" for n, body in enumerate(bodies)]
+
+
+def test_one_untitled_page_does_not_empty_its_host(spark):
+    bodies = [prose(60, seed) for seed in range(2, 12)]
+    contents = [f"<h1>T</h1><p>{body}" for body in bodies] + [LONG]
+    found = on_one_host(spark, [f"<article><div class=content>{content}" for content in contents])
+    assert found == [f"T\n{body}" for body in bodies] + [LONG]
+
+
+def test_a_copied_story_in_several_boxes_is_kept_whole(spark):
+    parts = {name: prose(40, seed) for seed, name in enumerate(["lead", "middle", "end"])}
+    boxes = "".join(f"<div class={name}>{text}</div>" for name, text in parts.items())
+    found = on_one_host(spark, [f"<article><h1>T{n}</h1><p>Day {n}{boxes}" for n in range(9)])
+    assert found == ["\n".join([f"T{n}", f"Day {n}", *parts.values()]) for n in range(9)]
+
+
+def test_a_box_goes_only_where_both_its_text_and_its_path_repeat(spark):
+    markups, wanted = [], []
+    for n in range(20):
+        story = [prose(30, 100 + 4 * n + part) for part in range(4)]
+        quote, note = prose(5, max(n, 5)), LONG if n else "A correction."
+        boxes = f"<div class=quote>{quote}</div><div class=k>{note}</div>"
+        markups.append("<article><p>" + "<p>".join(story) + boxes)
+        wanted.append("\n".join([*story, quote] if n else [*story, quote, note]))
+    assert on_one_host(spark, markups) == wanted
+
+
 def test_a_rare_template_that_marks_its_article_is_not_outvoted(spark):
     rows = [(n, "a.example", f"<div>{prose(30, n)}</div>") for n in range(9)]
     rows.append((9, "a.example", "<div>Sale</div><article><h1>Title</h1><p>Text</article>"))
