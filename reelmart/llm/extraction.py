@@ -82,7 +82,8 @@ def extract_main_text(
 
     Every row gets one row, also if it is repeated or its id is null. Null or empty html gives the
     empty text. A page that has none of its host's winning paths, or no host, uses its own best
-    container. Other columns are ignored.
+    container. If that container holds several unnamed ones at the winning path, the page uses the
+    innermost one around them all. Other columns are ignored.
     """
     paths = materialize(vote_on_paths(pages) if paths is None else paths)
     hosted = pages.select(
@@ -170,7 +171,11 @@ def _main(page: Page, winners: list[int], fixed: list[int]) -> tuple[str, str, b
         titled = {container.key for container in page.containers if container.has_title}
         winners = [key for key in winners if key in titled]
     agreed = next((places[key] for key in winners if key in places), None)
-    chosen = own if agreed is None else agreed
     repeated = set(fixed)
     skipped = {key for key, box in page.boxes().items() if box in repeated}
-    return page.text(page.containers[chosen].key, skipped), page.path(chosen), agreed is not None
+    chosen = own if agreed is None else agreed
+    key = page.containers[chosen].key
+    if (whole := page.around_parts(key, own)) is not None:
+        # The host's other pages hold in one container what this one divides among several.
+        return page.text_in({whole}, skipped), page.path(whole), False
+    return page.text(key, skipped), page.path(chosen), agreed is not None

@@ -186,15 +186,40 @@ class Page:
         hashes = {text: _hash(text) for text in set(outside)}
         return {key: hashes[outside[depths.get(key, -1)]] for key in keys}
 
+    def around_parts(self, key: int, outer: int) -> int | None:
+        """If `outer` has several unnamed containers at that path, the innermost one around them."""
+        parts = {
+            place
+            for place, (part, kept) in enumerate(zip(self.containers, self._below({outer}, ())))
+            if kept and part.key == key and part.chars and not part.is_named
+        }
+        if len(parts) < 2:
+            return None
+        while len(parts) > 1:
+            parts = {self.containers[place].parent for place in parts}
+        return parts.pop()
+
     def text(self, key: int, skipped_keys: Collection[int] = ()) -> str:
-        """The blocks in all candidates with that path, without chrome and skipped paths.
+        """The text in all candidates with that path.
 
-        Containers without a class or id share a path by accident, so only the best of them counts.
-        An article's own header keeps its headings.
+        Containers without a class or id may share a path by accident, so only the best of them
+        counts. A section is part of a larger text, and brings the sections beside it.
         """
         roots = [place for place in self.candidates() if self.containers[place].key == key]
         best = max(roots, key=lambda place: self.containers[place].score)
-        kept = self._below(set(roots) if self.containers[best].is_named else {best}, skipped_keys)
+        if self.containers[best].step == "section":
+            parent = self.containers[best].parent
+            roots = [place for place in roots if self.containers[place].parent == parent]
+        elif not self.containers[best].is_named:
+            roots = [best]
+        return self.text_in(set(roots), skipped_keys)
+
+    def text_in(self, roots: Collection[int], skipped_keys: Collection[int] = ()) -> str:
+        """The blocks in those containers, without chrome and skipped paths.
+
+        An article's own header keeps its headings.
+        """
+        kept = self._below(roots, skipped_keys)
 
         def is_title(block: Block) -> bool:
             holder = self.containers[block.container]

@@ -179,6 +179,23 @@ def test_a_box_goes_only_where_both_its_text_and_its_path_repeat(spark):
     assert on_one_host(spark, markups) == wanted
 
 
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_an_article_in_many_parts_is_whole_on_a_host_of_one_part_pages(spark, tag):
+    def markup(first: str, *others: str) -> str:
+        rest = "".join(f"<h2>Next</h2><{tag}><p>{text}</{tag}>" for text in others)
+        return f"""<main><{tag}><h1>T</h1><p>{first}</{tag}>{rest}<aside>More</aside></main>
+                   <div>by us</div>"""
+
+    stories = [[prose(60, n)] for n in range(9)] + [[prose(60, n) for n in range(10, 15)]]
+    found = on_one_host(spark, [markup(*parts) for parts in stories])
+    assert found == ["T\n" + "\nNext\n".join(parts) for parts in stories]
+
+
+def test_a_short_section_stays_with_the_long_one_beside_it():
+    markup = f"<main><section><h1>T</h1><p>{LONG}</section><section>End</section></main>"
+    assert alone(markup) == f"T\n{LONG}\nEnd"
+
+
 def test_a_rare_template_that_marks_its_article_is_not_outvoted(spark):
     rows = [(n, "a.example", f"<div>{prose(30, n)}</div>") for n in range(9)]
     rows.append((9, "a.example", "<div>Sale</div><article><h1>Title</h1><p>Text</article>"))
