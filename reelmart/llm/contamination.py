@@ -39,7 +39,8 @@ class Tolerance:
     Words are runs of letters, marks and digits, compared in lower case after NFKC. A passage is a
     copy if inserting, deleting or replacing at most `edit_share` of the item's words gives it.
     Such a passage is found with probability `recall` at least, an unedited one always. Items of
-    fewer than `min_words` words occur by chance and match nothing.
+    fewer than `min_words` words match only word for word. An item longer than `WINDOW_WORDS` is
+    divided into equal windows, and a copy of any one of them counts too.
     """
 
     edit_share: float = 0.15
@@ -65,9 +66,9 @@ def find_contamination(
     """One row per document row and benchmark item (`item_id`, `text`) that it holds a copy of.
 
     Returns `doc_id`, `item_id`, and the `edits` of the closest copy found, which ends after
-    `end_word` words; ties go to the first. Null and empty texts match nothing. A repeated document
-    is reported again, a repeated item only once, and either id may be null. Other columns are
-    ignored.
+    `end_word` words; ties go to the first. Edits are those of the whole item, so they include the
+    words that an excerpt leaves out. Null and empty texts match nothing. A repeated document is
+    reported again, a repeated item only once, and either id may be null. Other columns are ignored.
     """
     return _search(documents, F.col("doc_id"), _shares(benchmark, bytes_per_pass), tolerance)
 
@@ -129,7 +130,8 @@ class ItemIndex:
     """The hashed windows of some benchmark items.
 
     An item longer than `WINDOW_WORDS` is indexed as several equal windows. If the whole item has at
-    most its share of edits then so has one of them, and verification is of the whole item.
+    most its share of edits then so has one of them. Items under `min_words` need no windows: they
+    are looked up by a hash of all their words.
     """
 
     def __init__(self, items: pa.Table, tolerance: Tolerance):
@@ -145,6 +147,14 @@ class ItemIndex:
         lengths = (number + 1) * words.counts[item] // windows[item] - self._start_in_item
         starts = words.offsets[item] + self._start_in_item
         self._lengths = distinct(lengths).tolist()
+        self._window_starts, self._window_ends = starts, starts + lengths
+
+        # By number of words, the sorted hashes of the short items, and those items.
+        self._short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in distinct(words.counts[(windows == 0) & (words.counts > 0)]).tolist():
+            short = np.flatnonzero(words.counts == size)
+            hashes = words.grams(size)[words.offsets[short]]
+            self._short[size] = np.sort(hashes), short[np.argsort(hashes)]
 
         keys = self._hasher.keys(words.hashes, starts, lengths, lengths)
         order = np.argsort(keys, axis=None)
@@ -161,17 +171,44 @@ class ItemIndex:
         """For each text, its verified items with their edits and ends."""
         words = self._words(texts)
         best: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        for text, item, first, last in self._suspect_passages(words):
-            wanted = self._items.hashes[self._items.offsets[item] : self._items.offsets[item + 1]]
-            edits, end = closest_passage(wanted.tolist(), words.hashes[first:last].tolist())
-            if edits <= self._tolerance.edits(len(wanted)):
+        copied: set[tuple[int, int]] = set()
+        for wholes, parts in self._suspect_passages(words):
+            for text, item, first, last in _merged(wholes):
+                wanted = self._items.hashes[slice(*self._items.offsets[item : item + 2])]
+                edits, end = closest_passage(wanted.tolist(), words.hashes[first:last].tolist())
                 found = edits, int(first + end - words.offsets[text])
                 best[text][item] = min(found, best[text].get(item, found))
-        listed = [[(self._ids[item], *copy) for item, copy in copies.items()] for copies in best]
+                if edits <= self._tolerance.edits(len(wanted)):
+                    copied.add((text, item))
+            for text, window, first, last in _merged(parts):
+                pair = text, self._item_of[window]
+                if pair not in copied and self._holds_window(words.hashes[first:last], window):
+                    copied.add(pair)
+        listed = [
+            [(self._ids[item], *copy) for item, copy in copies.items() if (text, item) in copied]
+            for text, copies in enumerate(best)
+        ]
+        for text, item, end in self._short_copies(words):
+            listed[text].append((self._ids[item], 0, end))
         return pa.array(listed, _MATCHES)
 
-    def _suspect_passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Each text and item whose keys collide, with ranges of words around the collisions."""
+    def _holds_window(self, passage: np.ndarray, window: int) -> bool:
+        wanted = self._items.hashes[self._window_starts[window] : self._window_ends[window]]
+        edits, _ = closest_passage(wanted.tolist(), passage.tolist())
+        return edits <= self._tolerance.edits(len(wanted))
+
+    def _short_copies(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """Each text and short item that it holds word for word, with the end of the first copy."""
+        for size, (hashes, items) in self._short.items():
+            starts = np.flatnonzero(words.remaining() >= size)
+            asked, found = find_all(hashes, words.grams(size)[starts])
+            texts = np.searchsorted(words.offsets, starts[asked], "right") - 1
+            ends = starts[asked] + size - words.offsets[texts]
+            first = np.unique(texts * len(items) + found, return_index=True)[1]
+            yield from zip(texts[first], items[found[first]], ends[first].tolist())
+
+    def _suspect_passages(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Some collisions at a time: where their whole items may lie, and where their windows."""
         starts, lengths = self._windows(words)
         texts = np.searchsorted(words.offsets, starts, "right") - 1
         available = words.offsets[texts + 1] - starts
@@ -185,7 +222,9 @@ class ItemIndex:
             margin = lengths[own] + self._tolerance.edits(size)
             firsts = np.maximum(begins - margin, words.offsets[text])
             lasts = np.minimum(begins + size + margin, words.offsets[text + 1])
-            yield from _merged(np.stack([text, item, firsts, lasts]))
+            reach = lengths[own] + self._tolerance.edits(lengths[own])
+            near = np.clip([starts[own] - reach, starts[own] + lengths[own] + reach], firsts, lasts)
+            yield np.stack([text, item, firsts, lasts]), np.stack([text, indexed, *near])
 
     def _collisions(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of an indexed window and a row of `keys` that share a key."""
@@ -229,7 +268,7 @@ class ItemIndex:
 
 
 def _merged(passages: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """Columns of text, item, first and last word, with the overlapping ones of a pair joined."""
+    """Columns of text, item or window, first and last word, with a pair's overlaps joined."""
     text, item, firsts, lasts = passages[:, np.lexsort(passages[::-1])]
     is_new = run_starts(text) | run_starts(item) | (firsts > np.roll(lasts, 1))
     for start, end in pairwise([*np.flatnonzero(is_new), len(item)]):

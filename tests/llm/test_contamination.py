@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +24,12 @@ def brute_force(item: list, text: list) -> tuple[int, int]:
     return min(row), row.index(min(row))
 
 
+def holds_a_window(item: list, text: list) -> bool:
+    count = -(-len(item) // 64)
+    cuts = pairwise(number * len(item) // count for number in range(count + 1))
+    return any(brute_force(item[a:b], text)[0] <= (b - a) * 15 // 100 for a, b in cuts)
+
+
 def benchmark(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
 
@@ -37,7 +44,7 @@ def test_bit_vector_distance_equals_the_table(item, text):
 
 def test_edited_copies_of_short_and_long_items_reach_the_recall(spark):
     items = [words(size, size) for size in (5, 7, 14, 20, 33, 47, 60, 64, 65, 200)]
-    texts, wanted = {}, set()
+    texts, wanted, excerpts = {}, set(), set()
     for key in range(800):
         item = items[key % 10]
         allowed = len(item) * 15 // 100
@@ -45,9 +52,13 @@ def test_edited_copies_of_short_and_long_items_reach_the_recall(spark):
         texts[key] = words(key % 7 * 5, 1_000 + key) + copy + words(key % 3 * 9, 2_000 + key)
         if (closest := brute_force(item, texts[key]))[0] <= allowed:
             wanted.add((key, key % 10, *closest))
+        elif holds_a_window(item, texts[key]):
+            excerpts.add((key, key % 10, *closest))
     table = documents(spark, [(key, " ".join(text)) for key, text in texts.items()])
     copies = find_contamination(table, benchmark(spark, enumerate(map(" ".join, items))))
     found = set(map(tuple, copies.collect()))
+    assert excerpts and excerpts <= found
+    found -= excerpts
     assert found <= wanted
     assert len(found) >= 0.99 * len(wanted) and len(wanted) >= 600
 
@@ -64,9 +75,27 @@ def test_odd_rows_and_a_benchmark_that_needs_several_passes(spark):
     assert Counter(map(tuple, found.collect())) == Counter(
         [(1, 1, 0, 20), (1, 2, 0, 20)] * 2
         + [(None, None, 0, 30), (2, None, 0, 150_030), (3, 4, 0, 3 + len(unspaced))]
+        + [(105, 7, 0, 2)]
     )
 
 
+def test_short_items_match_word_for_word(spark):
+    items = [(1, "ba"), (2, "de fi"), (3, "De, fi!"), (4, "go hu ka le"), (5, "?")]
+    rows = [(1, "zu BA ba"), (2, "zu de-fi go hu ka le"), (3, "bade go hu zu le de"), (4, "fi")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert sorted(found.collect()) == [(1, 1, 0, 2), (2, 2, 0, 3), (2, 3, 0, 3), (2, 4, 0, 7)]
+
+
+def test_an_excerpt_of_a_long_item_is_a_copy(spark):
+    item = words(200, 1)
+    quoted = [item[:160], item[40:], edited(item[50:100], 5, 1), item[:30]]
+    table = documents(spark, enumerate(map(" ".join, quoted)))
+    items = benchmark(spark, [(1, " ".join(item))])
+    wanted = [(key, 1, *brute_force(item, quoted[key])) for key in range(3)]
+    assert sorted(find_contamination(table, items).collect()) == wanted
+    assert [row.doc_id for row in drop_contaminated(table, items).collect()] == [3]
+
+
 def test_only_the_contaminated_rows_go(spark):
     item, other = prose(20, 1), prose(20, 2)
     clean = [(1, "clean"), (None, "clean"), (3, None), (3, None)]
