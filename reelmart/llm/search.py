@@ -26,6 +26,11 @@ from reelmart.sources.scratch import materialize
 # Added to every bound, so that rounding can only send a row too many.
 _SLACK = 1e-5
 _SCORES_AT_ONCE = 1 << 21
+# An inner product is `carry` * 2 ** 64 + `score`, so one beyond 64 bits is still ranked exactly.
+_HITS = "query_id long, vec_id long, carry decimal(38, 0), score long"
+_HIT_COLUMNS = pa.schema(
+    dict(query_id=pa.int64(), vec_id=pa.int64(), carry=pa.decimal128(38), score=pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -45,12 +50,11 @@ class Layout:
 def quantize(vectors: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and `vector`, in which each component x of `embedding` is floor(scale * x).
 
-    Left out are vectors that are null, that hold a null or non-finite component, or whose squared
-    norm would not fit in 64 bits, since their scores might not either.
+    Left out are vectors that are null, or that hold a component which is null, is not finite, or
+    does not fit in 64 bits once scaled.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    return vectors.where(squared_norm < 2.0**63).select(
+    return vectors.where(F.forall(scaled, lambda x: (x >= -(2.0**63)) & (x < 2.0**63))).select(
         "vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector")
     )
 
@@ -61,7 +65,8 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, layout: Layout = Layout()
     Both tables have a `vec_id` and an integer `vector`, as from `quantize`; other columns are
     ignored. A query never finds its own id, and ties go to the smaller id. Shorter vectors are
     padded with zeros. Rows with a null id or vector take no part. Rows that share an id count as
-    one, with their best score. With fewer than `k` candidates, a query returns all.
+    one, with their best score. With fewer than `k` candidates, a query returns all. A score that
+    does not fit in 64 bits has its right rank, and is given as null.
     """
     queries, data = (
         rows.selectExpr("CAST(vec_id AS long)", "CAST(vector AS array<long>)").dropna()
@@ -73,14 +78,13 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, layout: Layout = Layout()
         spread_by(tiled_queries, *tile)
         .groupBy(*tile)
         .cogroup(spread_by(tiled_data, *tile).groupBy(*tile))
-        .applyInArrow(
-            lambda some, others: _solve(some, others, k), "query_id long, vec_id long, score long"
-        )
+        .applyInArrow(lambda some, others: _solve(some, others, k), _HITS)
         .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(F.struct("carry", "score")).alias("product"))
     )
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    best = top_per_group(found, ["query_id"], [F.desc("product"), "vec_id"], k)
+    score = F.when(F.col("product.carry") == 0, F.col("product.score"))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 @dataclass(frozen=True)
@@ -255,7 +259,7 @@ def plan_tiles(
 
 def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
     """The best `k` ids of one tile's data for each of its queries."""
-    found = [np.empty((3, 0), np.int64)]
+    found = [_HIT_COLUMNS.empty_table()]
     if len(queries) and len(data):
         data = data.sort_by("vec_id")
         ids, id_starts = np.unique(data["vec_id"].to_numpy(), return_index=True)
@@ -266,22 +270,37 @@ def _solve(queries: pa.Table, data: pa.Table, k: int) -> pa.Table:
             left, right = left.astype(float), right.astype(float)
         step = _SCORES_AT_ONCE // len(right) + 1
         for first in range(0, len(left), step):
-            scores = left[first : first + step] @ right.T
+            scores = _products(left[first : first + step], right)
             if len(ids) < len(right):
                 scores = np.maximum.reduceat(scores, id_starts, axis=1)
             found.append(_best(queries["vec_id"][first : first + step].to_numpy(), ids, scores, k))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+    return pa.concat_tables(found)
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products. Those that may not fit in 64 bits are taken in Python's integers."""
+    scores = left @ right.T
+    if scores.dtype == np.int64:
+        large = np.outer(*(np.linalg.norm(side, axis=1) for side in (left, right))) >= 2**62
+        for row in np.flatnonzero(large.any(axis=1)):
+            scores = scores.astype(object, copy=False)
+            scores[row, large[row]] = right[large[row]].astype(object) @ left[row].astype(object)
+    return scores
 
 
-def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Rows of query ids, ids and scores: the best k + 1 of each query, without its own id."""
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+    """The best k + 1 hits of each query, without its own id."""
     keep = min(k + 1, len(ids))
     last = np.partition(scores, -keep, axis=1)[:, [-keep]]
     above, tied = scores > last, scores == last
     room = keep - above.sum(axis=1, keepdims=True)
     rows, columns = (above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)).nonzero()
-    best = np.stack([query_ids[rows], ids[columns], scores[rows, columns].astype(np.int64)])
-    return best[:, best[0] != best[1]]
+    best, carry = scores[rows, columns], np.zeros(len(rows), np.int64)
+    if best.dtype == object:
+        carry = (best + 2**63) >> 64
+        best, carry = best - (carry << 64), pa.array(carry.tolist(), pa.decimal128(38))
+    hits = [query_ids[rows], ids[columns], carry, best.astype(np.int64)]
+    return pa.table(hits, _HIT_COLUMNS.names).cast(_HIT_COLUMNS).filter(hits[0] != hits[1])
 
 
 def _matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:

@@ -75,6 +75,19 @@ def test_quantizing_floors_and_leaves_out_unusable_vectors(spark):
     assert quantize(table, 256).collect() == [(0, [128, -1, 255])]
 
 
+def test_huge_vectors_take_part_and_overflowing_scores_keep_their_rank(spark):
+    embeddings = [[0.5, 0.25], [0.25, -0.5], [2e7, 0.0], [2.0**54, 1.0], [2.0**54, 2.0]]
+    embeddings += [[2.0**54, 3.0], [-(2.0**55), 0.0], [2.0**40, 2.0**40], [2.0**40, -(2.0**40)]]
+    table = spark.createDataFrame(enumerate(embeddings), "vec_id long, embedding array<float>")
+    rows = [(key, [int(256 * x) for x in vector]) for key, vector in enumerate(embeddings)]
+    wanted = [
+        (*hit, score if -(2**63) <= score < 2**63 else None)
+        for *hit, score in brute_force(rows, rows, 7)
+    ]
+    found = top_k(quantize(table, 256), quantize(table, 256), 7)
+    assert sorted(map(tuple, found.collect())) == wanted
+
+
 def test_the_query_equals_its_sql(spark):
     folder = data_folder("sf0.01")
     with connect(folder) as connection:
