@@ -4,6 +4,7 @@ They go through Hadoop, so they work on every store that the session can write t
 """
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,7 @@ class Folder:
     """A folder on any Hadoop file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -42,6 +44,11 @@ class Folder:
         """The path with its scheme; the catalog would resolve a relative one differently."""
         return self._system.makeQualified(self._path).toString()
 
+    def mount_path(self) -> str | None:
+        """The path for the operating system's own calls; None if only Hadoop reaches the store."""
+        uri = self._system.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._system.mkdirs(self._path)
@@ -57,6 +64,14 @@ class Folder:
         """Create an empty file. Having no content, it cannot be seen half-written."""
         self._system.create(self._hadoop_path(self._path, name), False).close()
 
+    def add_joined(self, name: str, start: bytes, pattern: str) -> None:
+        """Create a file of `start` and the bytes of the files matching `pattern`, as a stream."""
+        with closing(self._system.create(self._hadoop_path(self._path, name), False)) as joined:
+            joined.write(start)
+            for status in self._system.globStatus(self._hadoop_path(pattern)):
+                with closing(self._system.open(status.getPath())) as part:
+                    self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, joined, 1 << 20)
+
     def count(self) -> int:
         """How many entries the folder has, which is cheaper to ask than their names."""
         return len(self._listing())

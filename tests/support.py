@@ -7,6 +7,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -82,6 +83,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def task_counts(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of tasks of every stage run in it."""
+    context, counts = spark.sparkContext, []
+
+    def next_stage() -> int:
+        group = uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(0, 1, 1, 1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        (job,) = context.statusTracker().getJobIdsForGroup(group)
+        return context.statusTracker().getJobInfo(job).stageIds[0]
+
+    first = next_stage() + 1
+    yield counts
+    stages = map(context.statusTracker().getStageInfo, range(first, next_stage()))
+    counts.extend(stage.numTasks for stage in stages if stage and stage.numCompletedTasks)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, in its final form if the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
