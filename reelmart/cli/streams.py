@@ -10,7 +10,7 @@ from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.sources.archive import PURCHASE_FEED
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Inbox, Streams
+from reelmart.streaming.runtime import Inbox, Streams, reading_small_files
 
 
 def _reviews(streams: Streams, inbox: Inbox) -> StreamingQuery:
@@ -82,7 +82,9 @@ JOBS = {
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Process feed files as they arrive. Starting a job again on the same root resumes it."""
     streams = Streams(open_store(spark, options), options.interval)
-    JOBS[options.job](streams, Inbox(spark, options.inbox, options.max_files)).awaitTermination()
+    inbox = Inbox(spark, options.inbox, options.max_files)
+    with reading_small_files(spark):
+        JOBS[options.job](streams, inbox).awaitTermination()
 
 
 def add_commands(commands) -> None:

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.operators.partitions import spread_by
 from reelmart.plans.cleaning import exported_lines, flag_reviews
 from reelmart.session import side_by_side
 from reelmart.sources.archive import LOG_FEED, PURCHASE_FEED, REVIEW_FEED, Archive
@@ -18,7 +19,7 @@ from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
 from reelmart.streaming import matching, sessions, staging, totals
 from reelmart.streaming.alerts import MissingLogAlerts
-from reelmart.streaming.runtime import Inbox, Streams
+from reelmart.streaming.runtime import Inbox, Streams, reading_small_files
 
 # The deliveries of each table, in order.
 Arrivals = Mapping[str, Sequence[DataFrame]]
@@ -43,10 +44,11 @@ def stream_purchase_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     inbox = Inbox(spark, store.folder("inbox"))
     for half in (files.where(files.file_id <= middle), files.where(files.file_id > middle)):
-        writer = half.select("file_id", "csv_text").write.mode("append").partitionBy("file_id")
-        writer.text(f"{inbox.folder}/{PURCHASE_FEED}")
-        arriving = inbox.csv_files(PURCHASE_FEED)
-        staging.load_purchase_stream(Streams(store), arriving).awaitTermination()
+        dealt = spread_by(half.select("file_id", "csv_text"), "file_id")
+        dealt.write.mode("append").partitionBy("file_id").text(f"{inbox.folder}/{PURCHASE_FEED}")
+        with reading_small_files(spark):
+            arriving = inbox.csv_files(PURCHASE_FEED)
+            staging.load_purchase_stream(Streams(store), arriving).awaitTermination()
     return store.read(staging.PURCHASES_TABLE).drop(BATCH)
 
 

@@ -5,7 +5,7 @@ again on the same store resumes it.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
@@ -128,6 +128,21 @@ class Streams:
             yield writer.trigger(**trigger)
 
 
+def reading_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Defaults under which a stream's tasks follow its bytes instead of its number of files.
+
+    Spark would list each file or folder in a task of its own, several times per batch, and read
+    only 32 files in a task. A file source takes these settings from the session as it runs, so
+    the block has to last as long as the stream.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(2 * cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return _unless_set(spark, defaults)
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply defaults for a moment. A stream copies the session's settings when it starts."""

@@ -16,6 +16,7 @@ from reelmart.sources.store import Store
 from reelmart.sources.tables import BATCH
 from reelmart.streaming import events, matching, sessions, staging, totals
 from reelmart.streaming.alerts import ALERTS_TABLE, MissingLogAlerts
+from reelmart.streaming.queries import stream_purchase_load
 from reelmart.streaming.runtime import Inbox, Streams
 from tests.support import (
     assert_matches_sql,
@@ -27,6 +28,7 @@ from tests.support import (
     purchase,
     rows_scanned,
     settings,
+    task_counts,
     watch_lookups,
     write_archive,
     write_busy_archive,
@@ -93,6 +95,16 @@ def test_dropped_csv_files_are_loaded_once_across_restarts(tmp_path, streams, in
     assert_rows(quarantine, [(number, 2, "1,A", "wrong_field_count") for number in (7, 8)])
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_path):
+    # Made up for the test.
+    text = "header\n100,A,lamp,1,2021-01-01 00:00:00,2.5,7,Albrenia\n"
+    folder = write_archive(tmp_path, raw_files=[(n, PURCHASE_FEED, text) for n in range(120)])
+    with task_counts(spark) as tasks:
+        loaded = stream_purchase_load(spark, folder)
+    assert_rows(loaded.select("file_id", "customer_id"), [(n, "7") for n in range(120)])
+    assert max(tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_line_from_the_future_does_not_make_others_late(tmp_path, streams, inbox):
     for lines in (
         [(*purchase(date=at(5000)), at(0)), (*purchase(date=None), at(0))],
