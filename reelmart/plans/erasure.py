@@ -1,8 +1,10 @@
 """Erasing customers from a built warehouse, with their purchases, reviews and session logs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart import schemas
+from reelmart.operators.joins import BROADCAST_ROWS
 from reelmart.plans.warehouse import Warehouse
 from reelmart.sources.catalog import identifier
 from reelmart.sources.folders import Folder, remove_if_own, unique_name
@@ -68,10 +70,16 @@ def _remaining(warehouse: Warehouse, listed: DataFrame) -> tuple[DataFrame, Data
         warehouse.spark.table(identifier(name))
         for name in (names.purchases_typed, names.reviews, names.logs)
     )
+    listed = _as_lookup(listed)
     is_listed = reviews["cid"] == listed["customer_id"]
     erased_ids = reviews.join(listed, is_listed, "left_semi").select("id_review")
     return (
         lines.join(listed, "customer_id", "left_anti"),
         reviews.join(listed, is_listed, "left_anti"),
-        logs.join(erased_ids, "id_review", "left_anti"),
+        logs.join(_as_lookup(erased_ids), "id_review", "left_anti"),
     )
+
+
+def _as_lookup(ids: DataFrame) -> DataFrame:
+    """As `broadcast_if_small`, but without leaving a copy of the erased ids in scratch."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

@@ -17,7 +17,7 @@ from reelmart.quality.integrity import faulty_keys
 from reelmart.sources import folders
 from reelmart.sources.folders import unique_name
 from reelmart.sources.journal import Journal
-from tests.support import assert_rows, frame, log_xml, purchase, write_csv
+from tests.support import assert_rows, frame, log_xml, plan_of, purchase, settings, write_csv
 
 DAY = date(2021, 4, 25)
 FACT = (DAY, "Spring", "Mobile", "Aldmere", "Lumen", 5.0, 2, 2)
@@ -183,6 +183,22 @@ def test_an_interrupted_erasure_is_finished_and_leaves_no_trace(spark, tmp_path,
         assert "770077" not in str(content)
 
 
+def test_an_erasure_does_not_shuffle_the_stored_tables(spark, config, monkeypatch):
+    warehouse, plans = Warehouse(spark, config), []
+    warehouse.build()
+    restate = warehouse.restate
+
+    def watch(build_id, *tables):
+        plans.extend(map(plan_of, tables))
+        restate(build_id, *tables)
+
+    monkeypatch.setattr(warehouse, "restate", watch)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erase_customers(warehouse, frame(spark, "customer_id STRING", [("1",)]))
+    assert warehouse.facts().isEmpty()
+    assert len(plans) == 3 and not any("hashpartitioning" in plan for plan in plans)
+
+
 def test_an_erasure_names_the_folders_of_earlier_runs_and_leaves_them(spark, config, monkeypatch):
     warehouse = Warehouse(spark, config)
     warehouse.build()
