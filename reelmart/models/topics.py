@@ -7,6 +7,7 @@ a topic's leading words are recovered by counting the words of its reviews.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from reelmart.text.tokens import drop_stop_words
 WORD_BUCKETS = 1 << 20
 # Added to a review's share of a topic and to a topic's count of a word, so that neither dies out.
 _REVIEW_PRIOR, _WORD_PRIOR = 0.3, 0.01
-_REFINEMENTS, _REVIEWS_AT_ONCE = 6, 1_024
+_REFINEMENTS, _WORDS_AT_ONCE = 6, 8_192
 
 
 @dataclass(frozen=True)
@@ -33,11 +34,13 @@ class TopicModel:
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One partition's part of the next model's `counts`, a column per topic."""
+        # A word's chances are the same in every review, so they are multiplied in once, last.
         totals = np.zeros(self.counts.T.shape)
         for batch in batches:
-            for _, rows, shares, _ in self._infer(batch["buckets"]):
-                for of_topic, share in zip(totals, shares):
-                    np.add.at(of_topic, rows, share)
+            for _, rows, weights, scales, _ in self._infer(batch["buckets"]):
+                for of_topic, weight in zip(totals, weights):
+                    np.add.at(of_topic, rows.ravel(), (scales * weight).ravel())
+        totals *= self._chances
         used = np.flatnonzero(totals.any(axis=0))
         names = ["row", *map("topic_{}".format, range(len(totals)))]
         yield pa.record_batch([used, *(of_topic[used] for of_topic in totals)], names)
@@ -45,28 +48,46 @@ class TopicModel:
     def main_topics(self, reviews: pa.Array) -> pa.Array:
         """The topic with the largest share of each review; null if none of its words is known."""
         topics = np.full(len(reviews), -1, np.int32)
-        for places, _, _, mixtures in self._infer(reviews):
+        for places, *_, mixtures in self._infer(reviews):
             topics[places] = mixtures.argmax(axis=0)
         return pa.array(topics, mask=topics < 0)
 
+    @cached_property
+    def _chances(self) -> np.ndarray:
+        return (self.counts / self.counts.sum(axis=0)).T.copy()
+
+    @cached_property
+    def _row_of_bucket(self) -> np.ndarray:
+        rows = np.full(WORD_BUCKETS, -1, np.int32)
+        rows[self.buckets] = np.arange(len(self.buckets))
+        return rows
+
     def _infer(self, reviews: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some reviews' places, their words' rows, and the topic shares of words and reviews."""
-        chances = (self.counts / self.counts.sum(axis=0)).T.copy()
-        for first in range(0, len(reviews) if len(self.buckets) else 0, _REVIEWS_AT_ONCE):
-            some = reviews[first : first + _REVIEWS_AT_ONCE]
-            buckets = some.flatten().to_numpy()
-            rows = np.searchsorted(self.buckets, buckets)
-            known = self.buckets.take(rows, mode="clip") == buckets
-            owner = np.repeat(np.arange(len(some)), some.value_lengths().fill_null(0))[known]
-            places, starts, sizes = np.unique(owner, return_index=True, return_counts=True)
-            of_words, weights = chances.take(rows[known], axis=1), np.ones((1, len(places)))
+        """Some reviews' places, word rows, topic weights, word scales and topic mixtures.
+
+        A topic's share of a word is the word's chance in it, times its weight, times the scale.
+        """
+        for places, rows in self._by_length(reviews):
+            of_words = self._chances.take(rows, axis=1)
+            mixtures = np.ones((len(of_words), len(places)))
             for _ in range(_REFINEMENTS):
-                shares = of_words * np.repeat(weights, sizes, axis=1)
-                shares /= shares.sum(axis=0)
-                mixtures = np.add.reduceat(shares, starts, axis=1) + _REVIEW_PRIOR
                 # This is exp(digamma(x)) to within a few percent.
                 weights = (mixtures + 0.5) * np.exp(-1 / mixtures)
-            yield first + places, rows[known], shares, mixtures
+                scales = 1 / np.einsum("twr,tr->wr", of_words, weights)
+                mixtures = weights * np.einsum("twr,wr->tr", of_words, scales) + _REVIEW_PRIOR
+            yield places, rows, weights, scales, mixtures
+
+    def _by_length(self, reviews: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of reviews with equally many known words, and those words' rows as columns."""
+        rows = self._row_of_bucket[reviews.flatten().to_numpy()]
+        owners = np.repeat(np.arange(len(reviews)), reviews.value_lengths().fill_null(0))
+        sizes, rows = np.bincount(owners[rows >= 0]), rows[rows >= 0].astype(np.intp)
+        starts = np.cumsum(sizes) - sizes
+        for size in np.unique(sizes[sizes > 0]):
+            alike, step = np.flatnonzero(sizes == size), max(_WORDS_AT_ONCE // size, 1)
+            for first in range(0, len(alike), step):
+                places = alike[first : first + step]
+                yield places, rows[starts[places] + np.arange(size)[:, None]]
 
 
 def find_topics(

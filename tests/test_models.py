@@ -5,6 +5,7 @@ from datetime import datetime
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from reelmart.models.demand import forecast_demand
 from reelmart.models.neighbours import nearest_words
 from reelmart.models.recommendations import recommend
 from reelmart.models.repeat_purchase import forecast_repeat_purchases
-from reelmart.models.topics import find_topics
+from reelmart.models.topics import TopicModel, find_topics
 from reelmart.plans.cleaning import customer_lines, flag_reviews
 from reelmart.sources.archive import Archive
 from tests.support import assert_rows, at, data_folder, frame, rows_of, run_sql, write_archive
@@ -133,6 +134,35 @@ def test_topics_separate_planted_subjects_and_count_every_review(spark):
     assert_rows(described, [(subjects[0], 150, 0.0), (subjects[1], 150, 0.0), (None, 2, 0.5)])
 
 
+def test_a_topic_pass_equals_one_review_at_a_time_and_normalises_the_model_once():
+    divisions = []
+
+    class Watched(np.ndarray):
+        def __truediv__(self, other):
+            divisions.append(self.shape)
+            return np.asarray(self) / np.asarray(other)
+
+    random = np.random.default_rng(3)
+    counts = random.gamma(1, size=(30, 4))
+    reviews = [random.integers(0, 60, size).tolist() for size in [*range(20)] * 3 + [20_000]]
+    wanted, main_topics = np.zeros_like(counts), []
+    for review in reviews:
+        rows, weights = [bucket // 2 for bucket in review if bucket % 2 == 0], 1
+        for _ in range(6):
+            shares = (counts / counts.sum(axis=0))[rows] * weights
+            shares /= shares.sum(axis=1, keepdims=True)
+            mixture = shares.sum(axis=0) + 0.3
+            weights = (mixture + 0.5) * np.exp(-1 / mixture)
+        np.add.at(wanted, rows, shares)
+        main_topics.append(mixture.argmax() if rows else None)
+
+    model, lists = TopicModel(np.arange(0, 60, 2), counts.view(Watched)), pa.array(reviews)
+    (found,) = model.expected_counts(pa.table({"buckets": lists}).to_batches(25))
+    assert np.allclose(np.column_stack(found.columns[1:]), wanted, rtol=1e-12, atol=0)
+    assert model.main_topics(lists).to_pylist() == main_topics
+    assert divisions == [counts.shape]
+
+
 def test_neighbours_are_used_like_the_keyword_but_are_not_its_opposites(spark):
     random, written = Random(9), [None, ""]
     for _ in range(400):
