@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, enough: float = 1) -> DataFrame:
     """Repartition a scan ahead of heavy per-row work, unless it already has a split per core.
 
-    Large inputs have plenty of splits and are never shuffled by this.
+    Large inputs have plenty of splits and are never shuffled by this. Where the work costs little
+    more than a shuffle, splits for a smaller share of the cores are `enough`.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or scan.rdd.getNumPartitions() >= enough * cores:
         return scan
     return scan.repartition(cores)
 

@@ -6,7 +6,7 @@ over the splits' summaries then settles which case holds for each, and the few r
 straddle a cut are put together again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -14,12 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.operators.joins import broadcast_if_small
 from reelmart.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
 BYTE_ORDER_MARK = "\ufeff".encode()
+# A file's path, some of its whole records, and whether they are its first.
+Block = tuple[str, bytes, bool]
 
 # A quote opens a field only at the field's start; within a quoted field, quotes are doubled.
 _QUOTED_TEXT, _REST = r'(?:[^"]|"")*', r'(?:[^",\r][^,\r]*)?[,\r]'
@@ -34,15 +37,31 @@ _CHUNKS = (
 )
 
 
-def record_blocks(
-    spark: SparkSession, path: str, whole_file_bytes: int, multiline: bool = True
+def parse_blocks(
+    spark: SparkSession,
+    path: str,
+    parse: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]],
+    schema: StructType,
+    whole_file_bytes: int,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Every `file`'s bytes as rows of `text` that hold whole records; one of them `opens_file`.
+    """The rows of `schema` that `parse` makes of every file's bytes, in blocks of whole records.
 
     A file of up to `whole_file_bytes` is one block, and larger ones are split as Spark splits any
     text. Only if some line of these leaves a quote open are they copied to scratch to be pieced
     together. Without `multiline` that is not looked for.
     """
+
+    def parse_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        return parse(tuple(value.as_py() for value in row) for row in rows)
+
+    def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return parse(
+            (file, _joined(lines), split == number == 0)
+            for file, split, number, lines in _runs(batches)
+        )
+
     is_small = F.col("_metadata.file_size") <= whole_file_bytes
     columns = "_metadata.file_path AS file", "BINARY(value) AS text"
     small = spark.read.text(path, wholetext=True).where(is_small)
@@ -52,17 +71,16 @@ def record_blocks(
     leaves_open = F.arrow_udf(
         lambda text: pc.match_substring_regex(text, _ENDS_INSIDE[0]), "boolean"
     )
-    chunks = lines.mapInArrow(_chunks, _CHUNKS)
+    blocks = small.selectExpr(*columns, "true AS opens_file")
     if multiline and not lines.where("contains(text, '\"')").where(leaves_open("text")).isEmpty():
-        large = _realigned(materialize(chunks))
-    else:
-        large = chunks.selectExpr(*_BLOCK)
-    return small.selectExpr(*columns, "true AS opens_file").union(large)
+        large = _realigned(materialize(lines.mapInArrow(_chunks, _CHUNKS)))
+        return blocks.union(large).mapInArrow(parse_rows, schema)
+    return blocks.mapInArrow(parse_rows, schema).union(lines.mapInArrow(parse_lines, schema))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each split's lines as numbered chunks, with their `cases` for both states of its start."""
-    current, number, inside = None, 0, [False, True]
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int, pa.Array]]:
+    """Lines of about `CHUNK_BYTES` at a time, after their file, split and number in that split."""
+    current, number = None, 0
     for batch in batches:
         files = batch["file"].dictionary_encode().indices.to_numpy()
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
@@ -70,16 +88,24 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(keys).any(axis=0)) + 1
         for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
             place = batch["file"][first].as_py(), batch["split"][first].as_py()
-            if place != current:
-                current, number, inside = place, 0, [False, True]
-            lines = batch["text"][first:last]
-            cases = _cases(lines, sizes[first:last], inside)
-            text = b"\n".join([*lines.to_numpy(zero_copy_only=False), b""])
-            row = [
-                *([value] for value in (*place, number, text)), pa.array([cases], pa.list_(_CASE))
-            ]
-            yield pa.record_batch(row, ["file", "split", "number", "text", "cases"])
-            number, inside = number + 1, [case[-1] for case in cases]
+            current, number = place, number + 1 if place == current else 0
+            yield *place, number, batch["text"][first:last]
+
+
+def _joined(lines: pa.Array) -> bytes:
+    as_list = pa.ListArray.from_arrays([0, len(lines)], lines)
+    return pc.binary_join(as_list, pa.scalar(b"\n", lines.type))[0].as_py() + b"\n"
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each split's lines as numbered chunks, with their `cases` for both states of its start."""
+    for file, split, number, lines in _runs(batches):
+        if number == 0:
+            inside = [False, True]
+        cases = _cases(lines, pc.binary_length(lines).to_numpy() + 1, inside)
+        row = [[file], [split], [number], [_joined(lines)], pa.array([cases], pa.list_(_CASE))]
+        yield pa.record_batch(row, ["file", "split", "number", "text", "cases"])
+        inside = [case[-1] for case in cases]
 
 
 def _cases(lines: pa.Array, sizes: np.ndarray, starts: list[bool]) -> list[tuple]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmart import schemas
-from reelmart.sources.csv_blocks import BYTE_ORDER_MARK, record_blocks
+from reelmart.sources.csv_blocks import BYTE_ORDER_MARK, Block, parse_blocks
 
 # Quotes inside a quoted field are doubled, and white space is data.
 DIALECT = {
@@ -93,17 +93,17 @@ def read_fields(
     """
     names, pads = schema.names, schema == as_text(schema)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, text, opens_file in zip(*batch.columns):
-                try:
-                    records = _without_header(text.as_py()) if opens_file.as_py() else text.as_py()
-                    yield from _parse(records, names, pads).to_batches()
-                except ValueError as error:
-                    raise ValueError(f"{error} in {file}") from None
-
-    blocks = record_blocks(spark, path, settings.whole_file_bytes, settings.multiline)
-    return blocks.mapInArrow(parse, as_text(schema))
+    def parse(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for file, text, opens_file in blocks:
+            try:
+                records = _without_header(text) if opens_file else text
+                yield from _parse(records, names, pads).to_batches()
+            except ValueError as error:
+                raise ValueError(f"{error} in {file}") from None
+
+    return parse_blocks(
+        spark, path, parse, as_text(schema), settings.whole_file_bytes, settings.multiline
+    )
 
 
 def convert_fields(fields: DataFrame, schema: StructType, settings: CsvSettings) -> DataFrame:

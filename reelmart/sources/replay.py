@@ -35,7 +35,7 @@ def deliveries(feed: DataFrame, cuts: Sequence[str] = DELIVERY_CUTS) -> list[Dat
 def as_csv(feed: DataFrame, schema: StructType, path: str | None = None) -> str:
     """Write a feed as raw CSV files, by default to scratch, and return their folder."""
     path = path or f"{scratch_folder(feed.sparkSession, 'raw')}/csv"
-    write_feed(spread(feed.select(*schema.names)), path, schema)
+    write_feed(spread(feed.select(*schema.names), enough=0.5), path, schema)
     return path
 
 

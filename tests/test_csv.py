@@ -7,9 +7,9 @@ import pytest
 
 from reelmart import schemas
 from reelmart.plans.purchases import count_markers, load_purchases
-from reelmart.sources import csv_blocks
+from reelmart.sources import csv_blocks, replay
 from reelmart.sources.csv_feeds import USUAL_NULL_MARKERS, CsvSettings, read_feed
-from tests.support import assert_rows, at, purchase, settings, write_csv
+from tests.support import assert_rows, at, plan_of, purchase, settings, task_counts, write_csv
 
 SPLIT = CsvSettings(whole_file_bytes=0)
 BOTH_WAYS = pytest.mark.parametrize("way", [CsvSettings(), SPLIT], ids=["whole", "split"])
@@ -62,6 +62,15 @@ def test_one_large_file_gets_many_tasks_by_default(spark, tmp_path, monkeypatch)
     assert len(tasks) >= 9 and sum(count for _, count in tasks) == 200_000
 
 
+def test_lines_that_are_whole_records_leave_the_jvm_once(spark, tmp_path):
+    rows = [(str(number), "r", 'with, "quotes"') for number in range(300)]
+    text = "\n".join([HEADER, *(",".join(map(written, row)) for row in rows)])
+    records = read(spark, tmp_path, text, SPLIT)
+    assert_rows(records, rows)
+    above, branches = plan_of(records).split("Union", 1)
+    assert "MapInArrow" not in above and branches.count("MapInArrow") == branches.count("FileScan")
+
+
 @BOTH_WAYS
 @pytest.mark.parametrize("later", ["plain", '"with, a comma"'])
 def test_a_quote_that_never_closes_fails_the_job(spark, tmp_path, later, way):
@@ -122,3 +131,12 @@ def test_an_unreadable_value_fails_the_load_even_on_a_line_without_customer(spar
     )
     with pytest.raises(Exception, match="unreadable quantity: None"):
         load_purchases(spark, path, store.name("typed"), settings=MARKED)
+
+
+def test_a_feed_that_keeps_most_cores_busy_is_written_without_a_shuffle(spark):
+    splits = spark.sparkContext.defaultParallelism - 1
+    logs = spark.range(0, 90, 1, splits).selectExpr("STRING(id) AS id_review", "'<a/>' AS log")
+    with task_counts(spark) as tasks:
+        folder = replay.as_csv(logs, schemas.RAW_LOGS)
+    assert tasks == [splits]
+    assert_rows(read_feed(spark, folder, schemas.RAW_LOGS), logs)
