@@ -24,6 +24,7 @@ from reelmart.llm.linking import (
     link_tiles,
     with_roots,
 )
+from reelmart.operators.joins import broadcast_if_small, splittable_join
 from reelmart.operators.partitions import spread_by
 from reelmart.sources.scratch import materialize
 
@@ -31,6 +32,9 @@ SIGNATURES_PER_BLOCK = 512
 # Large buckets are spotted in a sample of the rows. That only spreads the work: a bucket that is
 # not among the MAX_HOT_BUCKETS largest is a tiny share of the index.
 HOT_SAMPLE_RATE, HOT_SAMPLE_HITS, MAX_HOT_BUCKETS = 64, 8, 100_000
+# A bucket is pooled if one crowd outnumbers the rest this many times, and is at most this many
+# times as large as its part in the bucket. A long chain of small buckets is thus never pooled.
+POOL_RATIO = 8
 _PAIRS_AT_ONCE = 1 << 13
 
 
@@ -166,7 +170,10 @@ def hamming_groups(
     )
 
     labelled = materialize(with_roots(members.select("id", "group"), stars, "node"))
-    mixed = _mixed_buckets(labelled, signatures_per_block, screen)
+    mixed = _mixed_buckets(labelled, stars)
+    if screen:
+        mixed = _screened(mixed, signatures_per_block, screen)
+    mixed = mixed.withColumn("load", F.lit(1 / signatures_per_block))
     rest = assign_tiles(mixed).join(signatures, "id").select("node", "signature", "tiles")
     roots = components(stars.union(link_tiles(rest, index.close_pairs)))
 
@@ -179,23 +186,48 @@ def hamming_groups(
     )
 
 
-def _mixed_buckets(
-    labelled: DataFrame, signatures_per_block: int, screen: Callable[[DataFrame], DataFrame] | None
-) -> DataFrame:
-    """The members of buckets with several nodes; those of a bucket's largest node are `settled`."""
+def _mixed_buckets(labelled: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members of buckets with several nodes; those of a bucket's largest node are `settled`.
+
+    A crowd fills nearly the same buckets under every mask, and a single outsider makes one mixed.
+    Such buckets are pooled into one `group`, which lists the crowd and each outsider only once.
+    """
     main = F.max(F.struct("count", "node"))["node"].alias("main")
-    others = F.expr("sum(count) - max(count) AS others")
+    counts = F.expr("max(count) AS of_main"), F.expr("sum(count) - max(count) AS others")
+    crowds = stars.selectExpr("node AS id", "root AS main")
+    sizes = crowds.groupBy("main").agg(F.expr("count(*) + 1 AS crowd"))
     nodes = labelled.groupBy("group", "node").count()
-    buckets = materialize(nodes.groupBy("group").agg(main, others).where("others > 0"))
-    members = labelled.join(buckets, "group")
-    is_costly = F.col("others") > SCREEN_ABOVE_BLOCKS * signatures_per_block
-    if screen and not buckets.where(is_costly).isEmpty():
-        costly = members.where(is_costly)
-        remaining = costly.join(screen(costly.select("id", "node").distinct()), "id", "left_anti")
-        members = materialize(members.where(~is_costly).unionByName(remaining))
-    return members.selectExpr(
-        "id", "group", "node", "node = main AS settled", f"1 / {signatures_per_block} AS load"
+    mixed = nodes.groupBy("group").agg(main, *counts).where("others > 0")
+    buckets = materialize(
+        splittable_join(mixed, sizes, ["main"], "left").selectExpr(
+            "group",
+            "main",
+            f"of_main >= greatest(others * {POOL_RATIO}, crowd / {POOL_RATIO}) AS is_pooled",
+        )
     )
+    listed = labelled.join(buckets, "group").where("NOT is_pooled OR node != main")
+    pools = broadcast_if_small(buckets.where("is_pooled").select("main").distinct())
+    pooled = crowds.join(pools, "main", "left_semi")
+    return materialize(
+        listed.selectExpr("id", "IF(is_pooled, xxhash64(main), group) AS group", "node", "main")
+        .union(pooled.selectExpr("explode(array(id, main))", "xxhash64(main)", "main node", "main"))
+        .distinct()
+        .selectExpr("id", "group", "node", "node = main AS settled")
+    )
+
+
+def _screened(
+    members: DataFrame, signatures_per_block: int, screen: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`members`, less those that `screen` rules out of the groups with many unsettled ones."""
+    others = members.where("NOT settled").groupBy("group").count()
+    groups = others.where(F.col("count") > SCREEN_ABOVE_BLOCKS * signatures_per_block)
+    if groups.isEmpty():
+        return members
+    groups = broadcast_if_small(groups)
+    costly = members.join(groups, "group", "left_semi")
+    remaining = costly.join(screen(costly.select("id", "node").distinct()), "id", "left_anti")
+    return materialize(members.join(groups, "group", "left_anti").unionByName(remaining))
 
 
 def _shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:

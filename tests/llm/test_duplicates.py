@@ -131,6 +131,31 @@ def test_the_join_finds_every_pair_within_the_radius(spark, errors, monkeypatch)
     assert dict(found.collect()) == wanted
 
 
+def test_a_crowd_is_listed_once_however_many_of_its_buckets_have_outsiders(spark, monkeypatch):
+    tiled = []
+    monkeypatch.setattr(
+        hamming, "assign_tiles", lambda members: tiled.append(members) or assign_tiles(members)
+    )
+    index = MultiIndex(chunks=6, width=5)
+    symbols = np.full((207, index.symbols), 7)
+    symbols[:200, 0] = np.arange(200)
+    # Six outsiders share one chunk each with the crowd. The last row is close to member 199 alone.
+    for chunk in range(index.chunks):
+        symbols[200 + chunk, np.arange(index.symbols) // index.width != chunk] = 210 + chunk
+    symbols[[[199], [206]], np.arange(1, index.symbols, index.width)] = 230
+    symbols[206, 2 :: index.width] = 240
+    symbols[206, -index.width :] = symbols[199, -index.width :] = 7
+    symbols[206, [3, 8]] = 240
+    close = (symbols[:, None] != symbols).sum(axis=2) <= index.radius
+    assert close[206].nonzero()[0].tolist() == [199, 206]
+
+    rows = list(enumerate(index.pack(symbols).tolist()))
+    signatures = spark.createDataFrame(rows, "id long, signature array<long>")
+    found = hamming_groups(signatures, index, signatures_per_block=32).select("id", "group")
+    assert dict(found.collect()) == dict.fromkeys([*range(200), 206], 0)
+    assert tiled[0].count() < 2 * len(rows)
+
+
 def test_a_settled_crowd_is_not_compared_with_itself(spark):
     members = spark.range(5_000).selectExpr(
         "id", "0L AS group", "id > 2 AS settled", "0.01D AS load"
