@@ -105,6 +105,19 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     )
 
 
+def test_dropping_a_crowd_of_near_copies_looks_up_few_signatures_per_text(spark, monkeypatch):
+    tiled = []
+    monkeypatch.setattr(
+        hamming, "assign_tiles", lambda members: tiled.append(members) or assign_tiles(members)
+    )
+    crowd = [[*words(150, 1), f"ending{number}"] for number in range(300)]
+    outsiders = [words(150, 1)[start : start + 85] for start in range(0, 66, 13)]
+    outsiders += [words(150, 1) + words(110, seed) for seed in range(10, 30)]
+    kept = drop_near_duplicates(documents(spark, enumerate(map(" ".join, crowd + outsiders))))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(300, 326)]
+    assert 0 < tiled[0].count() < 3 * 326
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 
