@@ -30,6 +30,7 @@ _OPENS = rf'(?:(?:"{_QUOTED_TEXT}")?{_REST})*"{_QUOTED_TEXT}'
 # Lines that end inside a quoted field, if they begin outside one and if they begin inside.
 _ENDS_INSIDE = rf"\A(?:\xEF\xBB\xBF)?{_OPENS}\z", rf'\A{_QUOTED_TEXT}(?:"{_REST}{_OPENS})?\z'
 _CASE = pa.struct([("first", pa.int32()), ("last", pa.int32()), ("ends_inside", pa.bool_())])
+_PLACE = ["file_hash", "split", "number"]
 _BLOCK = "file", "text", "split = 0 AND number = 0 AS opens_file"
 _CHUNKS = (
     "file string, split long, number long, text binary, "
@@ -134,29 +135,39 @@ def _realigned(chunks: DataFrame) -> DataFrame:
     cut = (
         chunks.withColumn("file_hash", F.xxhash64("file"))
         .join(starts_inside, ["file_hash", "split"], "left")
-        .selectExpr("file", "split", "number", "text", "inline(array(cases[nvl(state, 0)]))")
+        .selectExpr("file", *_PLACE, "text", "inline(array(cases[nvl(state, 0)]))")
     )
     whole = cut.where("first < last").withColumn(
         "text", F.expr("substr(text, first + 1, last - first)")
     )
-    fragments = cut.where("first IS DISTINCT FROM 0 OR ends_inside").selectExpr(
+    torn = cut.where("first IS DISTINCT FROM 0 OR ends_inside")
+    return whole.selectExpr(*_BLOCK).union(_straddling(torn))
+
+
+def _straddling(torn: DataFrame) -> DataFrame:
+    """A block for each record that lies in several chunks, from the chunks that hold its parts.
+
+    The text before a chunk's `first` continues a record, and that from its `last` begins the next.
+    """
+    in_file = Window.partitionBy("file").orderBy("split", "number")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    # One task numbers a file's records, so it gets only the places of the chunks, not their text.
+    numbered = torn.select(*_PLACE, F.count("last").over(earlier).alias("begun"))
+    fragments = torn.selectExpr(
         "file",
-        "split",
-        "number",
+        *_PLACE,
         """stack(2, 0, substr(text, 1, nvl(first, length(text))), 1, substr(text, last + 1))
            AS (begins, text)""",
     )
-    order = ["split", "number", "begins"]
-    straddling = (
+    return (
         fragments.where("length(text) > 0")
-        .withColumn("record", F.sum("begins").over(Window.partitionBy("file").orderBy(*order)))
-        .groupBy("file", "record")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "text"))).alias("parts"))
+        .join(broadcast_if_small(numbered), _PLACE)
+        .groupBy("file", F.expr("begun + begins AS record"))
+        .agg(F.sort_array(F.collect_list(F.struct("split", "number", "text"))).alias("parts"))
         .selectExpr(
             "file", "aggregate(parts.text, X'', (text, more) -> concat(text, more))", "false"
         )
     )
-    return whole.selectExpr(*_BLOCK).union(straddling)
 
 
 def _splits_inside_quotes(chunks: DataFrame) -> DataFrame:

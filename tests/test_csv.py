@@ -1,6 +1,7 @@
 """One CSV file is read by many tasks, and no record is lost or altered. All files are made up."""
 
 import gzip
+from collections import Counter
 from random import Random
 
 import pytest
@@ -62,6 +63,22 @@ def test_one_large_file_gets_many_tasks_by_default(spark, tmp_path, monkeypatch)
     assert len(tasks) >= 9 and sum(count for _, count in tasks) == 200_000
 
 
+def test_records_longer_than_a_chunk_are_put_together_by_many_tasks(spark, tmp_path):
+    rows = [(str(n), "r", f'line "{n}",\r\n' * (40 + n)) for n in range(120)]
+    write_csv(tmp_path / "even.csv", schemas.RAW_REVIEWS, rows[::2])
+    write_csv(tmp_path / "odd.csv", schemas.RAW_REVIEWS, rows[1::2])
+    unmerged = {
+        "spark.sql.files.maxPartitionBytes": "20000",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, unmerged):
+        records = read_feed(spark, str(tmp_path), schemas.RAW_REVIEWS, SPLIT)
+        found = records.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_rows([row[:-1] for row in found], rows)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 4
+
+
 def test_lines_that_are_whole_records_leave_the_jvm_once(spark, tmp_path):
     rows = [(str(number), "r", 'with, "quotes"') for number in range(300)]
     text = "\n".join([HEADER, *(",".join(map(written, row)) for row in rows)])
